@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from staylens.functions.literals import or_empty
+from staylens.functions.text import read_first
 from staylens.vocabulary import COARSE_GRAINS
 
 BOUND_SCHEMA = "struct<value:string, grain:string>"
@@ -41,8 +42,7 @@ def stay_interval(entities: Column | str) -> Column:
 
 def stay_date(interval: Column, end: str) -> Column:
     """The local date of an interval's 'from' or 'to' end; null if no such day exists."""
-    day = F.regexp_extract(interval[end]["value"], r"\A(?!0000)\d{4}-\d\d-\d\d", 0)
-    return day.try_cast("date")
+    return read_first(interval[end]["value"], r"\A(?!0000)(\d{4}-\d\d-\d\d)", "date")
 
 
 def grain_score(entities: Column | str) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from staylens.functions.literals import constant, or_zero
 from staylens.functions.masks import pack_bits
-from staylens.functions.text import or_blank, trimmed
+from staylens.functions.text import as_whole_words, or_blank, read_first, trimmed
 from staylens.vocabulary import (
     FLAG_PATTERNS,
     LISTING_KEYWORDS,
@@ -18,7 +18,7 @@ from staylens.vocabulary import (
     UNRATED,
 )
 
-DECIMAL_NUMBER = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+DECIMAL_NUMBER = r"\A([+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?)\z"
 SUPPLIER_HEADLINE = r"(?Uid)\AHeadLine\s*:\s*.+?Location\s*:\s*"
 WORD_CHARACTER = r"[\p{L}\p{N}_]"
 
@@ -48,7 +48,7 @@ def rating_score(rating: Column | str) -> Column:
 def coordinate(coords: Column | str, piece: int) -> Column:
     """Piece 0 (latitude) or 1 (longitude) of 'lat|lon'; null unless it is a finite decimal number."""
     text = trimmed(F.split_part(coords, F.lit("|"), F.lit(piece + 1)))
-    number = F.regexp_extract(text, DECIMAL_NUMBER, 0).try_cast("double")
+    number = read_first(text, DECIMAL_NUMBER, "double")
     return F.when(F.abs(number) < float("inf"), number)
 
 
@@ -59,7 +59,7 @@ def _mentions(text: Column, pattern: str) -> Column:
     if pattern.isalnum():
         return found
     if bare != pattern:
-        pattern = f"{bare}(?<!{WORD_CHARACTER}{bare})(?!{WORD_CHARACTER})"
+        pattern = as_whole_words(bare, WORD_CHARACTER)
     return found & text.rlike(f"(?d){pattern}")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from staylens.functions.literals import constant
-from staylens.functions.text import find_all
+from staylens.functions.text import as_whole_words, find_all, read_first
 from staylens.vocabulary import FLEXIBLE_CUES, RIGID_CUES, SEARCH_PHRASES
 
 # Characters that end a token, and the contractions that are cut from its end.
@@ -32,18 +32,18 @@ def wanted_amenities(text: Column | str) -> Column:
         phrase: name for name, phrases in SEARCH_PHRASES.items() for phrase in (name, *phrases)
     }
     names = constant(meaning, "map<string,string>")
-    mentions = find_all(F.lower(text), rf"(?<!\w)(?:{'|'.join(meaning)})(?!\w)")
+    mentions = find_all(F.lower(text), as_whole_words(f"(?:{'|'.join(meaning)})"))
     return F.array_distinct(F.transform(mentions, lambda phrase: names[phrase]))
 
 
 def party_size(text: Column | str) -> Column:
     """The first number followed by adults, guests or people; null if none or too large."""
-    return F.regexp_extract(text, PARTY_SIZE, 1).try_cast("int")
+    return read_first(text, PARTY_SIZE, "int")
 
 
 def price_cap(text: Column | str) -> Column:
     """The first number after '<' or 'under'; null if none or too large."""
-    return F.regexp_extract(text, PRICE_CAP, 1).try_cast("int")
+    return read_first(text, PRICE_CAP, "int")
 
 
 def cue_count(text: Column | str, cues: Sequence[str]) -> Column:
@@ -51,10 +51,10 @@ def cue_count(text: Column | str, cues: Sequence[str]) -> Column:
     lowered = F.lower(text)
 
     def occurs(pattern: str) -> Column:
-        return lowered.rlike(rf"(?<!\w)(?:{pattern})(?!\w)")
+        return lowered.rlike(as_whole_words(pattern))
 
     each = reduce(add, (occurs(cue).cast("int") for cue in cues))
-    return F.when(occurs("|".join(cues)), each).otherwise(0)
+    return F.when(occurs(f"(?:{'|'.join(cues)})"), each).otherwise(0)
 
 
 def cue_score(text: Column | str) -> Column:

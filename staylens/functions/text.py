@@ -1,5 +1,6 @@
 """Trimming, case and ASCII folding with Unicode rules."""
 
+import re
 import unicodedata
 from functools import cache
 
@@ -49,6 +50,21 @@ def find_all(text: Column | str, pattern: str) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 0)
 
 
+def read_first(text: Column | str, pattern: str, data_type: str) -> Column:
+    """Group 1 of the first match as a value of the type; null without a match or if it does not fit."""
+    # A failed cast costs an exception inside the JVM, so rows without a match must not reach it.
+    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit("")).try_cast(data_type)
+
+
+def as_whole_words(pattern: str, word_character: str = r"\w") -> str:
+    """The pattern where it touches no word character. It must have no alternation at its top level.
+
+    Its leading letters stay in front, where the regex engine can skip ahead to them.
+    """
+    lead = re.match(r"[a-z ]*(?![?*+{])", pattern).group()
+    return f"{lead}(?<!{word_character}{lead}){pattern.removeprefix(lead)}(?!{word_character})"
+
+
 def title_cased(lower_text: Column | str) -> Column:
     """Upper-case each letter that follows no letter, so 'nieuw-teldorp' gives 'Nieuw-Teldorp'."""
     pieces = find_all(lower_text, r"\p{L}+|\P{L}+")

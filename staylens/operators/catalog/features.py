@@ -1,5 +1,7 @@
 """The item feature table that pair building and the item tower read."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,8 +9,11 @@ from staylens.functions.listings import amenity_flag_columns, coordinate, rating
 from staylens.functions.literals import or_zero
 from staylens.functions.text import missing_as_null
 from staylens.plans.sizing import spread
+from staylens.sources.tables import write_table
 from staylens.vocabulary import FLAG_NAMES
 
+logger = logging.getLogger(__name__)
+
 FLAG_COLUMNS = tuple(f"amenity_{name}" for name in FLAG_NAMES)
 FEATURE_COLUMNS = (
     "rating_num", "lat", "lon", "has_description", "description_length", "has_attractions",
@@ -44,6 +49,13 @@ def item_features(listings: DataFrame) -> DataFrame:
     )
 
 
+def store_item_features(listings: DataFrame, path: str) -> DataFrame:
+    """Write `item_features` in place of any earlier table and report how many hotels it holds."""
+    stored = write_table(item_features(listings), path)
+    logger.info("Kept %d hotels", stored.count())
+    return stored
+
+
 def feature_vector(prefix: str = "") -> Column:
     """The 26 feature columns as one array of doubles, with 0 for null."""
     return F.array(*(F.coalesce(prefix + name, F.lit(0.0)) for name in FEATURE_COLUMNS))

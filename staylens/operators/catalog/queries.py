@@ -1,51 +1,23 @@
 """Catalogue jobs over the tables of a data folder."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.functions.listings import amenity_flag_columns, clean_description
 from staylens.operators.catalog import dictionaries, quality
 from staylens.operators.catalog.description_vectors import description_embeddings
-from staylens.operators.catalog.features import item_features
+from staylens.operators.catalog.features import store_item_features
 from staylens.operators.catalog.identity import identity_groups
-from staylens.operators.catalog.records import in_country, ranking_fields
+from staylens.operators.catalog.records import ranking_fields
+from staylens.operators.inputs import home_features, home_listings
 from staylens.plans.scratch import output_path
 from staylens.plans.sizing import spread
-from staylens.sources.delimited import read_catalog
-from staylens.sources.tables import read_table, read_tables, table_path, write_table
-from staylens.vocabulary import HOME_COUNTRY
-
-logger = logging.getLogger(__name__)
-
-
-def home_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The searchable listings: those of the home country."""
-    return in_country(read_table(spark, data_dir, "hotel_catalog"))
-
-
-def home_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The item features of the searchable listings, without storing them."""
-    return item_features(home_listings(spark, data_dir))
-
-
-def store_item_features(
-    spark: SparkSession,
-    catalog_path: str,
-    out_dir: str | None,
-    country: str = HOME_COUNTRY,
-    file_format: str = "parquet",
-) -> DataFrame:
-    """Build one country's item feature table from a Parquet catalogue or the supplier's CSV."""
-    features = item_features(in_country(read_catalog(spark, catalog_path, file_format), country))
-    stored = write_table(features, output_path(spark, out_dir, "item_features"))
-    logger.info("Kept %d hotels in %s", stored.count(), country)
-    return stored
+from staylens.sources.tables import read_table, read_tables, write_table
 
 
 def item_features_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the item feature table that pair building and the item tower read."""
-    return store_item_features(spark, table_path(data_dir, "hotel_catalog"), out_dir)
+    path = output_path(spark, out_dir, "item_features")
+    return store_item_features(home_listings(spark, data_dir), path)
 
 
 def catalog_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,11 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.plans.arrays import summarize
+from staylens.plans.joins import lookup
 from staylens.plans.scratch import materialize
 from staylens.sources.logs import distinct_impressions
 
 ITERATIONS = 20
 STARTING_CHANCE = 0.5
+PRIOR_CLICKS = 5.0
 
 
 def slot_counts(impressions: DataFrame) -> DataFrame:
@@ -30,6 +32,21 @@ def slot_counts(impressions: DataFrame) -> DataFrame:
     )
 
 
+def click_surplus(impressions: DataFrame) -> DataFrame:
+    """(hotel_id, clicks, expected): its clicks, and those an average hotel draws in the same slots."""
+    cells = materialize(slot_counts(impressions))
+    rates = cells.groupBy("slot").agg((F.sum("clicks") / F.sum("shown")).alias("rate"))
+    return lookup(cells, rates, "slot").groupBy("hotel_id").agg(
+        F.sum("clicks").alias("clicks"), F.sum(F.col("shown") * F.col("rate")).alias("expected")
+    )
+
+
+def click_appeal(impressions: DataFrame, prior: float = PRIOR_CLICKS) -> DataFrame:
+    """`click_surplus` with `appeal`, clicks over expected clicks. `prior` pulls rare hotels to 1."""
+    appeal = (F.col("clicks") + prior) / (F.col("expected") + prior)
+    return click_surplus(impressions).withColumn("appeal", appeal)
+
+
 def _hotel_histories(impressions: DataFrame) -> DataFrame:
     """Stored (slots, hotels): a list of counts per slot, and how many hotels have just that list."""
     slots = F.sort_array(F.collect_list(F.struct("slot", "shown", "clicks"))).alias("slots")

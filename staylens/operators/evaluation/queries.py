@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.operators.evaluation import experiment, interleaving, offline
-from staylens.operators.evaluation.position_bias import slot_examination
+from staylens.operators.evaluation.position_bias import click_appeal, slot_examination
 from staylens.plans.scratch import materialize
 from staylens.sources.tables import read_table, read_tables
 from staylens.vocabulary import SEED
@@ -49,3 +49,8 @@ def ab_bootstrap_interval(spark: SparkSession, data_dir: str, seed: int = SEED)
 def position_bias_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how likely each result slot is to be looked at, so that clicks can be debiased."""
     return slot_examination(read_table(spark, data_dir, "impressions"))
+
+
+def hotel_click_appeal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rate each hotel by its clicks relative to what its slots on the page would earn any hotel."""
+    return click_appeal(read_table(spark, data_dir, "impressions"))

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylens.operators.catalog.queries import home_listings
 from staylens.operators.index import documents
 from staylens.operators.index.live import LiveIndex
+from staylens.operators.inputs import home_listings
 from staylens.plans.scratch import output_path
 from staylens.sources import files
 from staylens.sources.tables import read_table, table_path

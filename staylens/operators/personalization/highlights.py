@@ -12,7 +12,7 @@ from staylens.functions.listings import clean_description
 from staylens.functions.literals import or_empty, or_zero
 from staylens.functions.text import find_all, trimmed
 from staylens.operators.catalog.records import current_records
-from staylens.operators.evaluation.position_bias import slot_counts
+from staylens.operators.evaluation.position_bias import click_surplus
 from staylens.plans.joins import lookup
 from staylens.plans.ordering import top_per_group
 from staylens.plans.scratch import materialize
@@ -47,7 +47,7 @@ def cued_passages(catalog: DataFrame) -> DataFrame:
     cues = find_all(F.lower("highlight"), rf"(?<!\w)(?:{'|'.join(patterns.values())})\b")
     kinds = (F.when(F.col("cue").rlike(f"^(?:{cue})$"), kind) for kind, cue in patterns.items())
     return (
-        spread(hotels, "hotel_id")
+        spread(hotels)
         .select("hotel_id", F.inline(passages))
         .withColumn("cue", F.explode(cues))
         .distinct()
@@ -55,15 +55,6 @@ def cued_passages(catalog: DataFrame) -> DataFrame:
     )
 
 
-def click_surplus(impressions: DataFrame) -> DataFrame:
-    """(hotel_id, clicks, expected): its clicks, and those an average hotel draws in the same slots."""
-    cells = materialize(slot_counts(impressions))
-    rates = cells.groupBy("slot").agg((F.sum("clicks") / F.sum("shown")).alias("rate"))
-    return lookup(cells, rates, "slot").groupBy("hotel_id").agg(
-        F.sum("clicks").alias("clicks"), F.sum(F.col("shown") * F.col("rate")).alias("expected")
-    )
-
-
 def hotel_highlights(catalog: DataFrame, impressions: DataFrame, k: int = HIGHLIGHTS) -> DataFrame:
     """For each hotel and kind of trip, its `k` passages whose cues have the most appeal in all."""
     cued = materialize(cued_passages(catalog))

@@ -135,7 +135,7 @@ def train_reranker(
 ) -> DataFrame:
     """Train on four fifths of the searches, register the model, and reorder every search's list."""
     grades = best_grades(judgments)
-    candidates = materialize(spread(first_stage(runs).join(grades, PAIR, "left"), "search_id"))
+    candidates = materialize(spread(first_stage(runs).join(grades, PAIR, "left")))
     test = held_out(candidates.where("first_place = 1"), ["search_id"], fifth, seed=seed)
     examples = materialize(with_inputs(candidates, log, catalog))
     model = Reranker.fit(examples.where(~test & F.col("grade").isNotNull()), seed)

@@ -2,16 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylens.operators.catalog.queries import home_listings
+from staylens.operators.inputs import destinations_as_typed, home_listings, logged_searches
 from staylens.operators.search import demand, rules
 from staylens.operators.search.bm25 import bm25_search
 from staylens.operators.search.fallback import fallback_lists
 from staylens.operators.understanding.cleaning import with_terms
-from staylens.operators.understanding.queries import (
-    destinations_as_typed,
-    logged_searches,
-    query_normalize,
-)
+from staylens.operators.understanding.queries import query_normalize
 from staylens.plans.scratch import materialize, output_path
 from staylens.sources.tables import read_table, read_tables, write_table
 
@@ -22,6 +18,11 @@ def search_topk(spark: SparkSession, data_dir: str, k: int = rules.RESULT_COUNT)
     return rules.search(log, home_listings(spark, data_dir), lexicon, k)
 
 
+def search_result_pages(spark: SparkSession, data_dir: str, k: int = rules.RESULT_COUNT) -> DataFrame:
+    """Answer every logged search with what a results page shows: name, place, stars and amenities."""
+    return rules.with_hotel_details(search_topk(spark, data_dir, k), home_listings(spark, data_dir))
+
+
 def search_exact_capped(spark: SparkSession, data_dir: str, cap: int = rules.CANDIDATE_CAP) -> DataFrame:
     """Answer searches as a keyword index does: exact city, capped candidates, then score and sort."""
     wishes = rules.search_wishes(logged_searches(spark, data_dir))

@@ -15,6 +15,7 @@ from staylens.functions.literals import or_empty
 from staylens.functions.masks import name_mask, shared_bits
 from staylens.functions.searches import wanted_amenities
 from staylens.functions.text import match_key, or_blank, trimmed
+from staylens.operators.catalog.records import ranking_fields
 from staylens.operators.understanding.destination import Gazetteer
 from staylens.operators.understanding.parsing import located_searches
 from staylens.operators.understanding.spelling import Speller
@@ -92,7 +93,7 @@ def best_answers(wishes: DataFrame, kinds: DataFrame, k: int) -> DataFrame:
     cities = kinds.select("city").distinct()
     asked = wishes.select(*WISH).distinct()
     asked = asked.join(cities, F.lower("scope") == F.col("city"), "left").fillna(ANYWHERE, ["city"])
-    scored = spread(asked, *WISH).join(kinds, "city")
+    scored = lookup(spread(asked), kinds, "city")
     scored = scored.withColumn("score", _wish_score(F.col("offered"), F.col("rating")))
     contenders = top_per_group(scored, WISH, [F.desc("score"), "first_line"], k)
     hits = F.transform(
@@ -113,7 +114,7 @@ def capped_answers(wishes: DataFrame, listings: DataFrame, cap: int) -> DataFram
     candidates = first.groupBy("city").agg(
         F.collect_list(F.struct("line_no", "rating", "offered")).alias("hotels")
     )
-    asked = spread(wishes.select(*WISH).distinct(), *WISH)
+    asked = spread(wishes.select(*WISH).distinct())
     hits = F.transform(
         "hotels",
         lambda hotel: F.struct(
@@ -185,3 +186,15 @@ def cap_loss(
         F.sum(searches * F.size(F.array_intersect(best, shown))).alias("kept_results"),
     )
     return totals.withColumn("recall", F.try_divide("kept_results", "best_results"))
+
+
+def with_hotel_details(results: DataFrame, listings: DataFrame) -> DataFrame:
+    """Add what a results page shows of each hit's listing."""
+    details = listings.select(
+        "line_no",
+        trimmed("hotel_name").alias("name"),
+        trimmed("city_name").alias("city"),
+        trimmed("address").alias("address"),
+        *ranking_fields(),
+    )
+    return lookup(results, details, "line_no").select(*results.columns, *details.columns[1:])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.operators.catalog.features import feature_vector
-from staylens.operators.catalog.queries import home_features
+from staylens.operators.inputs import home_features
 from staylens.operators.towers import item_tower, matching, query_tower
 from staylens.operators.towers.joint import train_joint_towers
 from staylens.operators.towers.moments import Scaler, feature_correlations, feature_moments

@@ -18,10 +18,12 @@ from staylens.operators.understanding.tfidf import (
     unit_weights,
 )
 from staylens.plans.arrays import as_lists
+from staylens.plans.scratch import materialize
 from staylens.sources import files
 
-ITERATIONS = 25
-PENALTY = 0.01
+ITERATIONS = 20
+# Few terms say anything about the class, so the penalty is L1, which zeroes all the others.
+PENALTY = 0.005
 
 # The score of a class that no training row has.
 UNSEEN_CLASS = -1e9
@@ -62,9 +64,10 @@ class TextClassifier:
             entries = F.sort_array(F.collect_list(F.struct("position", "weight")))
             rows = weights.groupBy(key, "label").agg(entries.alias("entries"))
             features = _sparse_vector(F.col("entries"), len(terms))
-            rows = rows.select("label", features.alias("features"))
-            trainer = LogisticRegression(family="multinomial", maxIter=ITERATIONS, regParam=PENALTY)
-            model = trainer.fit(rows)
+            trainer = LogisticRegression(
+                family="multinomial", maxIter=ITERATIONS, regParam=PENALTY, elasticNetParam=1.0
+            )
+            model = trainer.fit(materialize(rows.select("label", features.alias("features"))))
             coefficients[:, : model.numClasses] = model.coefficientMatrix.toArray().T
             intercepts[: model.numClasses] = model.interceptVector.toArray()
         intercepts = intercepts.clip(UNSEEN_CLASS, -UNSEEN_CLASS)

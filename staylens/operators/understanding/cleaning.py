@@ -15,8 +15,8 @@ from staylens.vocabulary import KEPT_STOP_WORDS, LISTING_AMENITIES
 
 def normalized_searches(log: DataFrame, *keep: str) -> DataFrame:
     """(search_id, normalized) and the `keep` columns, once per search."""
-    searches = spread(distinct_searches(log, "query_text", *keep), "search_id")
-    return searches.select("search_id", normalized("query_text").alias("normalized"), *keep)
+    searches = spread(distinct_searches(log, F.col("query_text").alias("_typed"), *keep), "search_id")
+    return searches.select("search_id", normalized("_typed").alias("normalized"), *keep)
 
 
 def _with_entries(searches: DataFrame, words: Column, dictionary: DataFrame) -> DataFrame:

@@ -7,12 +7,13 @@ of whole runs, and only runs that begin some name are followed up.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylens.functions.text import find_all, match_key, title_cased
+from staylens.functions.text import find_all, match_key, normalized, title_cased
 from staylens.plans.joins import lookup
 from staylens.plans.scratch import materialize
+from staylens.plans.sizing import spread
 
 NAME_RUNS = r"\w+|\W+"
 # Punctuation at either end of a text has no word boundary on its outer side.
@@ -51,4 +52,32 @@ class Gazetteer:
         mentions = lookup(stretches, self.names.select("city"), "city")
         best = F.min(F.struct("at", (-F.length("city")).alias("shortness"), "city"))["city"]
         found = mentions.groupBy("search_id").agg(title_cased(best).alias("destination"))
-        return searches.join(found, "search_id", "left")
+        return spread(searches.join(found, "search_id", "left"))
+
+
+def _plain_words(text: Column | str) -> Column:
+    """The text as lower-case ASCII words with single blanks and no punctuation."""
+    return F.trim(F.regexp_replace(F.lower(normalized(text)), r"\W+", " "))
+
+
+def missed_cities(located: DataFrame, listings: DataFrame) -> DataFrame:
+    """(city, reason, searches) for searches that named a city and yet were given no destination.
+
+    `located` must have kept `query_text`. Its text as typed is searched again, this time without
+    accents and punctuation on either side. The reason is 'accents' if the name is not ASCII,
+    'punctuation' if it begins or ends with such, and otherwise 'wording': spelling correction
+    changed the name, or it was typed with other punctuation.
+    """
+    cities = listings.select(match_key("city_name").alias("city")).distinct()
+    plain = cities.groupBy(_plain_words("city").alias("city_name")).agg(F.min("city").alias("city"))
+    plain = materialize(plain)
+    unplaced = located.where("destination IS NULL")
+    unplaced = materialize(unplaced.select("search_id", _plain_words("query_text").alias("typed")))
+    found = Gazetteer.of(plain).with_destination(unplaced, "typed")
+    counts = found.groupBy(F.lower("destination").alias("city_name")).agg(F.count("*").alias("searches"))
+    reason = (
+        F.when(F.col("city").rlike("[^ -~]"), "accents")
+        .when(F.col("city").rlike(r"\A\W|\W\z"), "punctuation")
+        .otherwise("wording")
+    )
+    return counts.join(plain, "city_name").select("city", reason.alias("reason"), "searches")

@@ -5,32 +5,18 @@ from pyspark.sql import functions as F
 
 from staylens.functions.dates import date_entities, grain_score
 from staylens.functions.searches import cue_count, cue_score, flexibility
-from staylens.functions.text import has_text
-from staylens.operators.catalog.queries import home_listings
 from staylens.operators.evaluation.classification import classification_report
+from staylens.operators.inputs import destinations_as_typed, home_listings, logged_searches
 from staylens.operators.understanding import budget, cleaning, parsing
-from staylens.operators.understanding.destination import Gazetteer
+from staylens.operators.understanding.destination import missed_cities
 from staylens.operators.understanding.spelling import Speller
 from staylens.operators.understanding.tfidf import tfidf_weights
 from staylens.plans.scratch import materialize
-from staylens.sources.registry import registry_in
+from staylens.sources.registry import ModelRegistry, registry_in
 from staylens.sources.tables import read_table, read_tables
 from staylens.vocabulary import FLEXIBLE_CUES, RIGID_CUES, TIER_LABELS
 
 
-def logged_searches(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
-    """The non-blank searches with corrected text, destination and the `keep` columns."""
-    log, lexicon = read_tables(spark, data_dir, "search_log", "lexicon")
-    cities = Gazetteer.of(home_listings(spark, data_dir))
-    return parsing.located_searches(log, Speller.of(lexicon), cities, *keep)
-
-
-def destinations_as_typed(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
-    """All searches with normalised text, the `keep` columns and the city named before correction."""
-    searches = cleaning.normalized_searches(read_table(spark, data_dir, "search_log"), *keep)
-    return Gazetteer.of(home_listings(spark, data_dir)).with_destination(searches, "normalized")
-
-
 def query_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring each search's text to lower-case ASCII with single blanks."""
     return cleaning.normalized_searches(read_table(spark, data_dir, "search_log"))
@@ -123,7 +109,7 @@ def budget_classifier_train(spark: SparkSession, data_dir: str, out_dir: str | N
     return budget.train_budget_classifier(texts, registry_in(spark, out_dir))
 
 
-def _registry_with_classifier(spark: SparkSession, data_dir: str, out_dir: str | None):
+def _registry_with_classifier(spark: SparkSession, data_dir: str, out_dir: str | None) -> ModelRegistry:
     registry = registry_in(spark, out_dir)
     if not registry.versions(budget.MODEL_NAME):
         budget.train_budget_classifier(read_table(spark, data_dir, "budget_texts"), registry)
@@ -133,7 +119,17 @@ def _registry_with_classifier(spark: SparkSession, data_dir: str, out_dir: str |
 def budget_tier_predict(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Label every search with a budget tier by the saved classifier, trained first if there is none."""
     registry = _registry_with_classifier(spark, data_dir, out_dir)
-    log, lexicon = read_tables(spark, data_dir, "search_log", "lexicon")
-    log = log.withColumn("has_text", has_text("query_text"))
-    searches = materialize(cleaning.corrected_searches(log, Speller.of(lexicon), "has_text"))
-    return budget.with_budget_tier(searches, registry, F.col("has_text")).drop("has_text")
+    return budget.search_tiers(*read_tables(spark, data_dir, "search_log", "lexicon"), registry)
+
+
+def query_understanding(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Give each search its complete reading: corrected text, structured columns and budget tier."""
+    registry = _registry_with_classifier(spark, data_dir, out_dir)
+    parsed = parsing.parsed_searches(logged_searches(spark, data_dir, "date_entities"), "corrected")
+    return budget.with_budget_tier(materialize(parsed), registry, F.lit(True)).drop("tier_code")
+
+
+def missed_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per city the searches that named it but were given no destination, and say why."""
+    located = logged_searches(spark, data_dir, "query_text")
+    return missed_cities(located, home_listings(spark, data_dir))

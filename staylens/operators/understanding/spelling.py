@@ -85,7 +85,7 @@ class Speller:
         # A longer word cannot be in reach, and its forms would grow with the square of its length.
         longest = self.words.agg(F.max(F.length("correction"))).scalar()
         in_reach = unknown.select("word").where(F.length("word") <= longest + MAX_EDITS)
-        forms = _with_shortened_forms(spread(in_reach, "word"), "word")
+        forms = _with_shortened_forms(spread(in_reach), "word")
         candidates = forms.join(self.forms.hint("shuffle_hash"), "form")
         preference = F.struct(
             F.coalesce(edit_count(F.col("word"), F.col("correction")), F.lit(MAX_EDITS + 1)).alias("edits"),

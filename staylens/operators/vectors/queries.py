@@ -26,6 +26,12 @@ def knn_approximate(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return neighbours.approximate_neighbours(*_probes_and_vectors(spark, data_dir), folder)
 
 
+def knn_recall(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Measure per probe how much of the exact answer the approximate index returns."""
+    approximate = knn_approximate(spark, data_dir, out_dir)
+    return neighbours.recall_per_probe(knn_exact(spark, data_dir), approximate)
+
+
 def knn_within_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each probe's nearest hotel vectors inside its destination city."""
     return neighbours.neighbours_within_city(*_probes_and_vectors(spark, data_dir))

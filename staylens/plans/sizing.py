@@ -59,7 +59,10 @@ def fits_broadcast(stored: DataFrame) -> bool:
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Put a modest input on all cores ahead of costly per-row work; leave a large one as it is."""
+    """Put a modest input on all cores ahead of costly per-row work; leave a large one as it is.
+
+    Give no keys for rows that were just shuffled by those keys, or Spark would skip the step.
+    """
     if input_bytes(rows) < cores(rows) * BYTES_PER_CORE:
         return rows.repartition(cores(rows), *keys)
     return rows

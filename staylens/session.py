@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # The longer jobs generate more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of each column operation triples the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
