@@ -22,6 +22,9 @@ from staylens.vocabulary import SEED, TRIP_CUES, TRIP_KINDS
 
 MODEL_NAME = "trip-kind"
 VOCABULARY_SIZE = 500
+L1_SHARE = 0.5
+# A count in the history becomes one made-up word for each of these levels that it reaches.
+HISTORY_LEVELS = (1, 2, 4, 16)
 
 # The words that lead up to a cue would give it away, so they are hidden with it.
 LEAD_IN = "(?:(?:for|with|near|by|close to|our|the|a) ){0,3}"
@@ -39,8 +42,9 @@ def _terms() -> Column:
     every_cue = "|".join(cue for cues in TRIP_CUES.values() for cue in cues)
     words = find_all(F.regexp_replace("normalized", rf"\b{LEAD_IN}(?:{every_cue})\b", " "), "[a-z]{3,}")
     facts = (
-        F.when(F.col(name) > 0, F.concat(F.lit(f"{name}:"), F.floor(F.log2(name))))
+        F.when(F.col(name) >= level, f"{name}:{level}")
         for name in (*TRIP_KINDS, "clicks", "bookings")
+        for level in HISTORY_LEVELS
     )
     return F.concat(words, F.array_compact(F.array(*facts)))
 
@@ -77,7 +81,7 @@ def train_trip_kinds(
     documents = materialize(_documents(log, impressions, seed))
     counts = term_counts(documents, "search_id", F.col("terms"), "user_id", "label", "fold")
     training, size = counts.where("fold = 'train'"), documents.where("fold = 'train'").count()
-    model = TextClassifier.fit(training, "search_id", len(TRIP_KINDS), size, VOCABULARY_SIZE)
+    model = TextClassifier.fit(training, "search_id", len(TRIP_KINDS), size, VOCABULARY_SIZE, L1_SHARE)
     predictions = materialize(model.predict(counts))
 
     report = classification_report(predictions.where("fold = 'test'"), TRIP_KINDS, "kind")

@@ -22,7 +22,6 @@ from staylens.plans.scratch import materialize
 from staylens.sources import files
 
 ITERATIONS = 20
-# Few terms say anything about the class, so the penalty is L1, which zeroes all the others.
 PENALTY = 0.005
 
 # The score of a class that no training row has.
@@ -52,9 +51,19 @@ class TextClassifier:
 
     @classmethod
     def fit(
-        cls, counts: DataFrame, key: str, classes: int, documents: int, size: int = VOCABULARY_SIZE
+        cls,
+        counts: DataFrame,
+        key: str,
+        classes: int,
+        documents: int,
+        size: int = VOCABULARY_SIZE,
+        l1_share: float = 1.0,
     ) -> "TextClassifier":
-        """Learn `label` from the `term_counts` of so many training documents. Reads them twice."""
+        """Learn `label` from the `term_counts` of so many training documents. Reads them twice.
+
+        A pure L1 penalty suits texts in which a few terms decide. A lower `l1_share` also keeps the
+        weaker hints that stronger ones make redundant.
+        """
         vocabulary = fit_vocabulary(counts, documents, size).toArrow()
         terms = vocabulary["term"].to_pylist()
         coefficients, intercepts = np.zeros((len(terms), classes)), np.full(classes, UNSEEN_CLASS)
@@ -65,7 +74,7 @@ class TextClassifier:
             rows = weights.groupBy(key, "label").agg(entries.alias("entries"))
             features = _sparse_vector(F.col("entries"), len(terms))
             trainer = LogisticRegression(
-                family="multinomial", maxIter=ITERATIONS, regParam=PENALTY, elasticNetParam=1.0
+                family="multinomial", maxIter=ITERATIONS, regParam=PENALTY, elasticNetParam=l1_share
             )
             model = trainer.fit(materialize(rows.select("label", features.alias("features"))))
             coefficients[:, : model.numClasses] = model.coefficientMatrix.toArray().T

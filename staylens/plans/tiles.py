@@ -54,7 +54,8 @@ def search_in_tiles(
             other: F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)),
         }
         copies = lookup(rows, layout, key).withColumns(position).drop("_lanes", "_shards")
-        return copies.repartition(tasks, *tile).groupBy(*tile)
+        # Renaming gives the columns new identities, which both sides need if they share a source.
+        return copies.toDF(*copies.columns).repartition(tasks, *tile).groupBy(*tile)
 
     def run(asking: pa.Table, offered: pa.Table) -> pa.Table:
         if len(asking) and len(offered):

@@ -15,10 +15,14 @@ CATALOG_ENCODING = "ISO-8859-1"
 # cannot be split, so a large delivery is read in parallel only if it comes as many files.
 CSV_DIALECT = {"header": True, "multiLine": True, "quote": '"', "escape": '"'}
 
+# Supplier column names that differ from the table's by more than case and underscores.
+HEADER_ALIASES = {"map": "mapcoords"}
+
 
 def _header_key(name: str) -> str:
     """' HotelCode' and 'hotel_code' name the same column."""
-    return name.strip().replace("_", "").lower()
+    key = name.strip().replace("_", "").lower()
+    return HEADER_ALIASES.get(key, key)
 
 
 def read_csv(spark: SparkSession, path: str, name: str, encoding: str = "UTF-8") -> DataFrame:
