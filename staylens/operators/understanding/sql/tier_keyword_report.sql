@@ -18,6 +18,7 @@ SELECT coalesce(tier, 'MACRO') AS tier,
     round_even(avg(r), 4) AS recall,
     round_even(avg(if(p + r = 0, 0, 2 * p * r / (p + r))), 4) AS f1,
     sum(support)::BIGINT AS support,
-    if(grouping(tier) = 1, (SELECT round_even(avg((label = guess)::INT), 4) FROM guesses), NULL) AS accuracy
+    if(grouping(tier) = 1, (SELECT round_even(coalesce(avg((label = guess)::INT), 0), 4) FROM guesses), NULL)
+        AS accuracy
 FROM classes
 GROUP BY ROLLUP (tier)
