@@ -12,20 +12,24 @@ VALUE_SCHEMA = (
     f"struct<type:string, value:string, grain:string, from:{BOUND_SCHEMA}, to:{BOUND_SCHEMA}>"
 )
 REPLY_SCHEMA = f"array<struct<dim:string, value:{VALUE_SCHEMA}>>"
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+END_MARKER = "end of reply"
 
 
 def date_entities(reply: Column | str) -> Column:
     """The reply's entities; empty if it is null, malformed or not a JSON array of objects.
 
-    Spark's JSON reader stops after the first value. Wrapping the reply in one more array makes it
-    read to the end, so trailing rubbish counts as malformed too.
+    Spark's JSON reader stops after the first value and steps over syntax errors inside a field. So
+    the reply is followed by a marker that must be reached, and its syntax is checked separately.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), reply, F.lit(",null]")))
-    replies = F.try_variant_get(wrapped, "$", f"array<{REPLY_SCHEMA}>")
-    sound = F.filter(
-        F.array(replies),
-        lambda read: (F.size(read) == 2) & F.forall(F.get(read, 0), lambda item: item.isNotNull()),
-    )
+    marked = F.concat(F.lit("["), reply, F.lit(f', [{{"dim": "{END_MARKER}"}}]]'))
+
+    def is_sound(read: Column) -> Column:
+        complete = F.get(F.get(read, 1), 0)["dim"] == END_MARKER
+        only_objects = F.forall(F.get(read, 0), lambda entity: entity.isNotNull())
+        return complete & only_objects & F.json_array_length(reply).isNotNull()
+
+    sound = F.filter(F.array(F.from_json(marked, f"array<{REPLY_SCHEMA}>", STRICT_JSON)), is_sound)
     return or_empty(F.get(F.get(sound, 0), 0))
 
 

@@ -22,36 +22,36 @@ TEXT_RUNS = r"\w+|(?<=\w)\W++(?=\w)"
 
 @dataclass(frozen=True)
 class Gazetteer:
-    """The stored lower-case city names (city, first_run, runs) and the most runs that any has."""
+    """The stored city names (city, title), how they open (first_run, runs), and the most runs of any."""
 
     names: DataFrame
+    openings: DataFrame
     most_runs: int
 
     @classmethod
     def of(cls, listings: DataFrame) -> "Gazetteer":
         cities = listings.select(match_key("city_name").alias("city")).distinct()
+        names = materialize(cities.withColumn("title", title_cased("city")))
         runs = find_all("city", NAME_RUNS)
-        names = materialize(
-            cities.select("city", F.get(runs, 0).alias("first_run"), F.array_size(runs).alias("runs"))
-        )
-        return cls(names, names.agg(F.max("runs")).first()[0] or 1)
+        openings = names.select(F.get(runs, 0).alias("first_run"), F.array_size(runs).alias("runs"))
+        openings = materialize(openings.distinct())
+        return cls(names, openings, openings.agg(F.max("runs")).first()[0] or 1)
 
     def with_destination(self, searches: DataFrame, text: str) -> DataFrame:
         """Add `destination`: the first city in the ASCII column `text`, the longest if several.
 
         It is title-cased, and null if the text names no city. Reads `searches` twice.
         """
-        cut = searches.select("search_id", find_all(F.lower(text), TEXT_RUNS).alias("text_runs"))
-        starts = cut.select("*", F.posexplode_outer("text_runs").alias("at", "first_run")).select(
-            "search_id", "at", "first_run", F.slice("text_runs", F.col("at") + 1, self.most_runs).alias("ahead")
+        starts = (
+            searches.select("search_id", find_all(F.lower(text), TEXT_RUNS).alias("ahead"))
+            .select("*", F.posexplode_outer("ahead").alias("at", "first_run"))
+            .withColumn("ahead", F.slice("ahead", F.col("at") + 1, self.most_runs))
         )
-        stretches = lookup(starts, self.names.select("first_run", "runs").distinct(), "first_run")
-        stretches = stretches.select(
+        stretches = lookup(starts, self.openings, "first_run").select(
             "search_id", "at", F.array_join(F.slice("ahead", 1, "runs"), "").alias("city")
         )
-        mentions = lookup(stretches, self.names.select("city"), "city")
-        best = F.min(F.struct("at", (-F.length("city")).alias("shortness"), "city"))["city"]
-        found = mentions.groupBy("search_id").agg(title_cased(best).alias("destination"))
+        best = F.min(F.struct("at", (-F.length("city")).alias("shortness"), "title"))["title"]
+        found = lookup(stretches, self.names, "city").groupBy("search_id").agg(best.alias("destination"))
         return spread(searches.join(found, "search_id", "left"))
 
 

@@ -31,30 +31,34 @@ def unit_vectors(rows: Rows) -> np.ndarray:
     return unit_rows(as_matrix(rows["vector"]))
 
 
-def _leading(parts: list[Matches], wanted: np.ndarray) -> Matches:
+def _joined(parts: list[Matches]) -> Matches:
+    return tuple(map(np.concatenate, zip(*parts, strict=True)))
+
+
+def _leading(matches: Matches, wanted: np.ndarray) -> Matches:
     """Each query's best matches in order, as many as it wants."""
-    row, item, cosine = map(np.concatenate, zip(*parts, strict=True))
+    row, item, cosine = matches
     order = np.lexsort((item, -np.round(cosine, COSINE_DECIMALS), row))
     row = row[order]
     kept = np.arange(len(row)) - np.searchsorted(row, row) < wanted[row]
     return row[kept], item[order[kept]], cosine[order[kept]]
 
 
-def _contenders(queries: Rows, items: Rows) -> list[Matches]:
-    """The matches that may be among a query's best and reach its `floor`, if it has one."""
+def _best_matches(queries: Rows, items: Rows) -> Matches:
+    """Each query's best matches. Those below its `floor`, if it has one, may be left out."""
     asking, offered = unit_vectors(queries), unit_vectors(items)
-    item_ids = items["item_id"].to_numpy()
-    depth = min(int(queries["k"].to_numpy().max()), len(items))
+    wanted, item_ids = queries["k"].to_numpy(), items["item_id"].to_numpy()
     floors = queries["floor"].to_numpy() if "floor" in queries.column_names else None
     parts = []
     for block in row_blocks(len(asking), len(offered)):
         cosines = asking[block] @ offered.T
+        depth = min(int(wanted[block].max()), len(offered))
         passing = None if floors is None else cosines >= floors[block, None] - TIE_WIDTH
         if passing is None or np.count_nonzero(passing) > depth * len(cosines):
             passing = cosines >= np.partition(cosines, -depth)[:, [-depth]] - TIE_WIDTH
         row, column = np.divmod(np.flatnonzero(passing), len(offered))
-        parts.append((row + block.start, item_ids[column], cosines[row, column]))
-    return parts
+        parts.append(_leading((row + block.start, item_ids[column], cosines[row, column]), wanted))
+    return _joined(parts)
 
 
 def _as_hits(queries: Rows, matches: Matches) -> pa.Table:
@@ -64,7 +68,7 @@ def _as_hits(queries: Rows, matches: Matches) -> pa.Table:
 
 
 def _best_hits(queries: Rows, items: Rows) -> pa.Table:
-    return _as_hits(queries, _leading(_contenders(queries, items), queries["k"].to_numpy()))
+    return _as_hits(queries, _best_matches(queries, items))
 
 
 def merge_hits(partials: DataFrame, queries: DataFrame, depth: int) -> DataFrame:
@@ -87,7 +91,7 @@ def search_few_queries(queries: DataFrame, items: DataFrame) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best: list[Matches] = []
         for batch in filter(len, batches):
-            best = [_leading(best + _contenders(asked, batch), wanted)]
+            best = [_leading(_joined([*best, _best_matches(asked, batch)]), wanted)]
         for matches in best:
             yield from _as_hits(asked, matches).to_batches()
 

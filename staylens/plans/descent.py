@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from staylens.functions.chance import ticket
 from staylens.plans.arrays import summarize_tasks
 from staylens.plans.scratch import materialize
-from staylens.plans.sizing import cores, is_small, shuffle_width
+from staylens.plans.sizing import task_count
 
 # One matrix per layer, whose last row is the bias. Hidden layers are ReLU, the last one is linear.
 Layers = list[np.ndarray]
@@ -92,9 +92,8 @@ def descend(
     `unpack` turns a batch into arrays with one row per example, and `gradients(layers, *arrays)`
     gives the gradient of a minibatch's loss.
     """
-    tasks = cores(examples) if is_small(examples) else shuffle_width(examples)
     draw = ticket("training order", seed, *keys)
-    shuffled = materialize(examples.repartition(tasks, draw).sortWithinPartitions(draw))
+    shuffled = materialize(examples.repartition(task_count(examples), draw).sortWithinPartitions(draw))
     for done in range(PASSES):
         rate = LEARNING_RATE * (1 - done / PASSES)
         improve = partial(_improve, layers, unpack, gradients, rate, decay, seed + done)

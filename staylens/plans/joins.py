@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.plans.scratch import materialize
-from staylens.plans.sizing import fits_broadcast, is_small, shuffle_width
+from staylens.plans.sizing import fits_broadcast, shuffle_width
 
 
 def lookup(
@@ -16,12 +16,10 @@ def lookup(
 ) -> DataFrame:
     """Join `facts`, whose keys may be badly skewed, to a `table` with few rows per key.
 
-    The table is measured, then broadcast if it is small and joined with salt if it is not.
+    The table is stored and measured, then broadcast if it is small and joined with salt if it is not.
     `how` may be inner, left, left_semi or left_anti.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if is_small(facts):
-        return facts.join(table, keys, how)
     table = materialize(table)
     if fits_broadcast(table):
         return facts.join(F.broadcast(table), keys, how)

@@ -8,12 +8,14 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.sources import files
 
 _scope_folders: ContextVar[list[str] | None] = ContextVar("scope_folders", default=None)
+_scratch_tables: WeakSet[DataFrame] = WeakSet()
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -58,8 +60,12 @@ def output_path(spark: SparkSession, out_dir: str | None, name: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into a scratch table and return that table."""
+    """Compute the rows once into a scratch table and return that table, unless they are one."""
+    if rows in _scratch_tables:
+        return rows
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _scratch_tables.add(stored)
+    return stored

@@ -6,8 +6,6 @@ Each limit can be set on the session as spark.staylens.NAME.
 from pyspark.sql import Column, DataFrame
 
 LIMITS = {
-    # Stored input so small that even its hottest key is no burden to one task.
-    "smallInputBytes": 8 << 20,
     # A stored table may be broadcast only if it is within both of these.
     "broadcastBytes": 16 << 20,
     "broadcastRows": 1_000_000,
@@ -19,6 +17,8 @@ LIMITS = {
 
 # Stored bytes per core below which a scan is unlikely to have a split for every core.
 BYTES_PER_CORE = 32 << 20
+# The fewest stored bytes that are worth a task of their own.
+BYTES_PER_TASK = 16 << 10
 
 
 def limit(rows: DataFrame, name: str) -> int:
@@ -45,17 +45,24 @@ def input_bytes(rows: DataFrame) -> int:
     return max(int(scans.apply(at).stats().sizeInBytes()) for at in range(scans.size()))
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether the rows come from so little input that skew cannot matter."""
-    return input_bytes(rows) <= limit(rows, "smallInputBytes")
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether a stored lookup table may go to every executor.
 
+    Files compress well, so rows are limited too. They need counting only if the table has more bytes
+    than that limit, as each distinct key takes at least one.
+    """
+    size, most_rows = input_bytes(stored), limit(stored, "broadcastRows")
+    return size <= limit(stored, "broadcastBytes") and (size <= most_rows or stored.count() <= most_rows)
 
-def fits_broadcast(stored: DataFrame) -> bool:
-    """Whether a stored table may go to every executor. Rows count too, as files compress well."""
-    return (
-        input_bytes(stored) <= limit(stored, "broadcastBytes")
-        and stored.count() <= limit(stored, "broadcastRows")
-    )
+
+def _tasks_for_modest_input(rows: DataFrame) -> int | None:
+    size, available = input_bytes(rows), cores(rows)
+    return min(available, 1 + size // BYTES_PER_TASK) if size < available * BYTES_PER_CORE else None
+
+
+def task_count(rows: DataFrame) -> int:
+    """How many tasks to shuffle costly work into: one per core at most, unless the input is large."""
+    return _tasks_for_modest_input(rows) or shuffle_width(rows)
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
@@ -63,6 +70,5 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
 
     Give no keys for rows that were just shuffled by those keys, or Spark would skip the step.
     """
-    if input_bytes(rows) < cores(rows) * BYTES_PER_CORE:
-        return rows.repartition(cores(rows), *keys)
-    return rows
+    tasks = _tasks_for_modest_input(rows)
+    return rows.repartition(tasks, *keys) if tasks else rows

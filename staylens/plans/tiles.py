@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from staylens.plans.joins import lookup
 from staylens.plans.scratch import materialize
-from staylens.plans.sizing import cores, is_small, limit, shuffle_width
+from staylens.plans.sizing import limit, task_count
 
 # A tile holds this many times fewer requests than items, which keeps tasks short and even.
 ITEMS_PER_REQUEST = 8
@@ -46,7 +46,7 @@ def search_in_tiles(
     shards = items.groupBy(key).agg(F.ceil(F.count("*") / item_rows).alias("_shards"))
     layout = materialize(lanes.join(shards, key))
     tile = [key, "_lane", "_shard"]
-    tasks = cores(items) if is_small(requests) and is_small(items) else shuffle_width(items)
+    tasks = max(task_count(requests), task_count(items))
 
     def placed(rows: DataFrame, row_id: str, own: str, other: str):
         position = {

@@ -11,7 +11,7 @@ from tests.awkward import awkward_tables
 from tests.support import write_rows
 
 # Limits under which even a few rows take the plans meant for a cluster: salted, tiled and indexed.
-CLUSTER_LIMITS = {"smallInputBytes": 0, "broadcastBytes": 0, "tileRows": 40, "cellRows": 12}
+CLUSTER_LIMITS = {"broadcastBytes": 0, "tileRows": 40, "cellRows": 12}
 
 
 @pytest.fixture(scope="session")

@@ -96,8 +96,12 @@ def test_opposite_cues_cancel(check):
 
 
 def test_a_reply_counts_only_as_a_whole_array_of_objects(check):
-    broken = ('[{"dim": "time"}] x', '{"dim": "time"}', "[{}, 1]", "[{}, null]", "[{}],[{}]", "[{", "", None)
-    check(lambda reply: F.size(dates.date_entities(reply)), {" [{}, {}] ": 2} | dict.fromkeys(broken, 0))
+    sound = {" [{}, {}] ": 2, '[{"dim": "twice", "dim": "time", "value": 3}]': 1}
+    broken = (
+        '[{"dim": "time"}] x', '{"dim": "time"}', "[{'dim': 'time'}]", '[{"value": {]"grain": 2}}]',
+        "[{}, 1]", "[{}, null]", "[{}], [{}]]", "[{", "", None,
+    )
+    check(lambda reply: F.size(dates.date_entities(reply)), sound | dict.fromkeys(broken, 0))
 
 
 def test_utc_dates_ignore_the_session_time_zone(check):

@@ -40,7 +40,6 @@ def test_salted_lookup_deals_hot_and_null_keys_over_many_tasks(spark, facts):
         "spark.sql.shuffle.partitions": 32,
         "spark.sql.adaptive.enabled": False,
         "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.staylens.smallInputBytes": 0,
         "spark.staylens.broadcastRows": 0,
     }
     for name, value in settings.items():
