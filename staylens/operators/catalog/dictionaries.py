@@ -4,10 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions.listings import clean_description
-from staylens.functions.text import find_all, title_cased, trimmed
+from staylens.functions.text import find_all, normalized, title_cased, trimmed
 from staylens.plans.ordering import numbered
+from staylens.plans.scratch import materialize
 from staylens.plans.sizing import spread
 
+# A word in fewer descriptions than this may well be a typo itself.
+MIN_LISTINGS = 20
+
+# English plural endings with their singular forms, in the order in which they are tried.
+PLURAL_ENDINGS = (("(?<!s)s", ""), ("(s|x|z|ch|sh)es", "$1"), ("ies", "y"), ("men", "man"))
+
 
 def city_dictionary(listings: DataFrame) -> DataFrame:
     """The searchable cities, longest name first, with how many listings an exact match reaches."""
@@ -42,3 +49,27 @@ def word_frequencies(catalog: DataFrame, lexicon: DataFrame) -> DataFrame:
     )
     known = lexicon.select("word", F.lit(True).alias("in_lexicon"))
     return counts.join(known, "word", "left").fillna(False, ["in_lexicon"])
+
+
+def extended_lexicon(lexicon: DataFrame, catalog: DataFrame, min_listings: int = MIN_LISTINGS) -> DataFrame:
+    """The lexicon plus the catalogue's own words, so that spelling correction leaves those alone.
+
+    New are the plain words of city names and those in at least `min_listings` descriptions. Their
+    frequency is their count there. A plural gets its singular as lemma if that is a word too.
+    """
+    described = word_frequencies(catalog, lexicon).where(F.col("listings") >= min_listings)
+    cities = catalog.groupBy("city_name").count()
+    named = cities.select(F.explode(find_all(normalized("city_name"), r"\w+")).alias("word"), "count")
+    new = materialize(
+        named.union(described.select("word", "occurrences"))
+        .where(F.col("word").rlike(r"\A[a-z]{3,}\z"))
+        .groupBy("word")
+        .agg(F.sum("count").alias("frequency"))
+        .join(lexicon, "word", "left_anti")
+    )
+    singulars = F.array(*(F.regexp_replace("word", f"{ending}$", base) for ending, base in PLURAL_ENDINGS))
+    guesses = new.select("word", F.posexplode(singulars).alias("rule", "lemma")).where("lemma != word")
+    known = lexicon.select("word").union(new.select("word")).toDF("lemma")
+    lemmas = guesses.join(known, "lemma").groupBy("word").agg(F.min_by("lemma", "rule").alias("lemma"))
+    added = new.join(lemmas, "word", "left").withColumn("is_stop", F.lit(False))
+    return lexicon.unionByName(added, allowMissingColumns=True)

@@ -65,6 +65,12 @@ def catalog_word_frequencies(
     return write_table(words, output_path(spark, out_dir, "word_frequencies"))
 
 
+def lexicon_extend(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store a lexicon that also knows the catalogue's towns and its common description words."""
+    lexicon = dictionaries.extended_lexicon(*read_tables(spark, data_dir, "lexicon", "hotel_catalog"))
+    return write_table(lexicon, output_path(spark, out_dir, "extended_lexicon"))
+
+
 def listing_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the listings that hotel code or name tie together, to expose confusable hotels."""
     return identity_groups(home_features(spark, data_dir))

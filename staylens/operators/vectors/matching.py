@@ -80,7 +80,9 @@ def merge_hits(partials: DataFrame, queries: DataFrame, depth: int) -> DataFrame
 
 def without_surplus_copies(items: DataFrame, depth: int) -> DataFrame:
     """Keep the `depth` lowest ids of equal vectors. Ties go by id, so no other can be a hit."""
-    return top_per_group(items, ["vector"], ["item_id"], depth).select("item_id", "vector")
+    # With the hash in front, the sort seldom has to compare whole arrays.
+    copies = [F.xxhash64("vector"), "vector"]
+    return top_per_group(items, copies, ["item_id"], depth).select("item_id", "vector")
 
 
 def search_few_queries(queries: DataFrame, items: DataFrame) -> DataFrame:

@@ -2,13 +2,15 @@
 
 from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from staylens.plans.scratch import scratch_folder, scratch_scope
 from staylens.sources.schemas import TABLE_SCHEMAS
 
-# A backlog is worked off in batches of this size, which also bounds the copies of one row in a task.
+# A backlog is worked off in batches of this size.
 BATCH_BYTES = 4 << 30
 
 
@@ -22,6 +24,24 @@ def read_stream(
     return reader.option("maxBytesPerTrigger", BATCH_BYTES).parquet(folder)
 
 
+def thinned(stream: DataFrame, key: str) -> DataFrame:
+    """Drop the copies of a row that lie close together in one task.
+
+    Unlike its batch form, a stream's `dropDuplicates` has no step before its shuffle, so without
+    this a flood of copies would all land in one task.
+    """
+
+    def firsts(batch: pa.RecordBatch) -> pa.RecordBatch:
+        return batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
+
+    return stream.mapInArrow(lambda batches: map(firsts, batches), stream.schema)
+
+
+def first_deliveries(stream: DataFrame, key: str, *columns: str) -> DataFrame:
+    """The id `key` and the given columns, only the first time that the id arrives."""
+    return thinned(stream.select(key, *columns), key).dropDuplicates([key])
+
+
 def checkpointed(stream: DataFrame, location: str, interval: str | None) -> DataStreamWriter:
     """A writer that runs every `interval`, such as '1 minute', or else stops once it has caught up."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}

@@ -8,7 +8,7 @@ from staylens.operators.catalog.features import feature_columns
 from staylens.operators.catalog.records import in_country
 from staylens.operators.index.live import LiveIndex
 from staylens.operators.towers.item_tower import ItemTower
-from staylens.streaming.batches import checkpointed, for_each_batch
+from staylens.streaming.batches import checkpointed, first_deliveries, for_each_batch
 from staylens.vocabulary import HOME_COUNTRY
 
 EMBEDDING_SCHEMA = "change_id bigint, hotel_id bigint, embedding array<float>, norm double"
@@ -40,7 +40,7 @@ def start_embeddings(
     """Embed each new or changed listing of the country once, with a tower that stays as it is."""
     upserts = in_country(changes, country).where("change_kind = 'upsert' AND hotel_code IS NOT NULL")
     features = upserts.select("change_id", F.col("hotel_code").alias("hotel_id"), *feature_columns())
-    embedded = tower.with_embedding(features.dropDuplicates(["change_id"]))
+    embedded = tower.with_embedding(first_deliveries(features, *features.columns))
     rows = embedded.select("change_id", "hotel_id", "embedding", "norm")
     return checkpointed(rows, location, interval).start(f"{location}/embeddings", "parquet")
 

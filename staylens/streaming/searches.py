@@ -13,7 +13,7 @@ from staylens.operators.understanding.cleaning import normalized_searches
 from staylens.operators.understanding.destination import Gazetteer
 from staylens.operators.understanding.spelling import Speller
 from staylens.sources.upserts import UpsertTable
-from staylens.streaming.batches import for_each_batch
+from staylens.streaming.batches import first_deliveries, for_each_batch, thinned
 
 ANSWER_SCHEMA = "search_id bigint, place int, line_no bigint, hotel_id bigint, score double"
 DEMAND_SCHEMA = "hour_start timestamp, destination string, searches bigint, flexible_searches bigint"
@@ -43,7 +43,7 @@ def start_answers(
     def answer(batch: DataFrame, number: int) -> None:
         table.upsert(engine.answer(batch), number)
 
-    new = searches.select("search_id", "query_text").dropDuplicates(["search_id"])
+    new = first_deliveries(searches, "search_id", "query_text")
     return for_each_batch(new, location, answer, interval)
 
 
@@ -78,8 +78,8 @@ def start_demand(
         )
         table.upsert(totals.where("touched").drop("touched"), number)
 
-    new = searches.select("search_id", "searched_at", "query_text", "date_entities")
-    return for_each_batch(new.dropDuplicates(["search_id"]), location, add_counts, interval)
+    new = first_deliveries(searches, "search_id", "searched_at", "query_text", "date_entities")
+    return for_each_batch(new, location, add_counts, interval)
 
 
 def outcome_table(spark: SparkSession, location: str) -> UpsertTable:
@@ -95,8 +95,9 @@ def start_outcomes(
     The two streams meet in one aggregation by search. Unlike a stream-stream outer join it needs no
     time bound, and it keeps a few totals per search instead of every impression's row.
     """
+    asked = thinned(searches.select("search_id", "test_arm"), "search_id")
     shown = impressions.select("search_id", "impression_id", "slot", "clicked", "booked", "booking_cents")
-    events = searches.select("search_id", "test_arm").unionByName(shown, allowMissingColumns=True)
+    events = asked.unionByName(thinned(shown, "impression_id"), allowMissingColumns=True)
     totals = events.dropDuplicates(["search_id", "impression_id"]).groupBy("search_id").agg(
         F.max("test_arm").alias("test_arm"),
         F.count("impression_id").alias("shown"),

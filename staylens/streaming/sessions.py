@@ -13,7 +13,7 @@ from staylens.functions.times import MINUTE, period_number
 from staylens.plans.joins import lookup
 from staylens.plans.scratch import materialize
 from staylens.sources.upserts import UpsertTable
-from staylens.streaming.batches import for_each_batch
+from staylens.streaming.batches import first_deliveries, for_each_batch
 
 GAP = 30 * MINUTE
 
@@ -95,6 +95,7 @@ class SessionStore:
 
 def start_sessions(searches: DataFrame, location: str, interval: str | None = None) -> StreamingQuery:
     """Group each signed-in traveller's searches into sessions that end after 30 idle minutes."""
-    new = searches.where("user_id IS NOT NULL").select("search_id", "user_id", "searched_at", "query_text")
+    signed_in = searches.where("user_id IS NOT NULL")
+    new = first_deliveries(signed_in, "search_id", "user_id", "searched_at", "query_text")
     store = SessionStore(searches.sparkSession, location)
-    return for_each_batch(new.dropDuplicates(["search_id"]), location, store.add, interval)
+    return for_each_batch(new, location, store.add, interval)

@@ -1,6 +1,7 @@
 """One Spark session and the shared input tables."""
 
 import os
+from contextlib import chdir
 from pathlib import Path
 
 import pytest
@@ -15,14 +16,16 @@ CLUSTER_LIMITS = {"broadcastBytes": 0, "tileRows": 40, "cellRows": 12}
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
         # Results must not depend on the session's time zone, so the tests use an unusual one.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
-    session = build_session("local[4]", settings)
+    # Started elsewhere, the workers cannot import the package, just as on a cluster.
+    with chdir(tmp_path_factory.mktemp("spark")):
+        session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

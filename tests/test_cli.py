@@ -15,7 +15,8 @@ def test_every_job_is_listed_with_a_summary():
 
 def test_jobs_chain_through_their_stored_output(spark, tmp_path, caplog):
     # A made-up delivery in the supplier's own layout.
-    delivery = "countyName, HotelCode, HotelRating\nEstrévia,1,FiveStar\nEstrévia,2,OneStar\nOther,3,OneStar\n"
+    rows = ("Estrévia,1,FiveStar", "Estrévia,2,OneStar", "Other,3,OneStar")
+    delivery = "\n".join(["countyName, HotelCode, HotelRating", *rows])
     (tmp_path / "raw.csv").write_text(delivery, encoding="latin-1")
     out = f"--out-dir {tmp_path}"
     main(f"features --catalog {tmp_path}/raw.csv --file-format csv --country Estrévia {out}".split())
@@ -24,12 +25,41 @@ def test_jobs_chain_through_their_stored_output(spark, tmp_path, caplog):
     main(f"pairs {inputs} {out} --save {tmp_path}/saved".split())
     assert "Kept 2 hotels" in caplog.text
     saved = spark.read.parquet(str(tmp_path / "saved")).select("q__budget_tier", "label", "i__hotel_id")
-    assert tuples(saved.distinct()) == [("BUDGET", 0, 1), ("BUDGET", 1, 2), ("LUXURY", 0, 2), ("LUXURY", 1, 1)]
+    expected = [("BUDGET", 0, 1), ("BUDGET", 1, 2), ("LUXURY", 0, 2), ("LUXURY", 1, 1)]
+    assert tuples(saved.distinct()) == expected
 
 
 def test_profile_and_ask_print_their_answers(awkward_dir, capsys):
     catalog = ["--catalog", f"{awkward_dir}/hotel_catalog.parquet"]
     main(["profile", *catalog])
     assert "-40|" in capsys.readouterr().out
-    main(["ask", "--text", "pool in aldm", "--k", "2", "--lexicon", f"{awkward_dir}/lexicon.parquet", *catalog])
+    lexicon = ["--lexicon", f"{awkward_dir}/lexicon.parquet"]
+    main(["ask", "--text", "pool in aldm", "--k", "2", *lexicon, *catalog])
     assert capsys.readouterr().out.lower().count("aldam") == 2
+
+
+def test_a_delivery_is_ingested_indexed_and_searched(spark, awkward_dir, tmp_path, caplog):
+    (tmp_path / "raw.csv").write_text("countyName, HotelCode, cityName\nNetherlands,8,Aldam\n")
+    catalog = f"--catalog {tmp_path}/catalog"
+    main(f"ingest --csv {tmp_path}/raw.csv --table {tmp_path}/catalog".split())
+    main(f"index {catalog} --vectors {tmp_path}/absent --location {tmp_path}/index".split())
+    assert "without vectors" in caplog.text and "Indexed 1 documents" in caplog.text
+    inputs = f"--searches {awkward_dir}/search_log.parquet --lexicon {awkward_dir}/lexicon.parquet"
+    main(f"search {catalog} {inputs} --save {tmp_path}/answers".split())
+    answers = spark.read.parquet(str(tmp_path / "answers"))
+    assert tuples(answers.select("place", "hotel_id").distinct()) == [(1, 8)]
+
+
+def test_tiers_are_trained_listed_and_applied(spark, awkward_dir, tmp_path, capsys):
+    (tmp_path / "texts.csv").write_text("text,label\n" + "cheap,2\nquiet,3\n" * 10)
+    out = f"--out-dir {tmp_path}"
+    main(f"runs {out}".split())
+    assert "budget-classifier" not in capsys.readouterr().out
+    main(f"train_tiers --texts {tmp_path}/texts.csv --file-format csv {out}".split())
+    main(f"runs {out}".split())
+    assert "budget-classifier" in capsys.readouterr().out
+    inputs = f"--searches {awkward_dir}/search_log.parquet --lexicon {awkward_dir}/lexicon.parquet"
+    main(f"label_tiers {inputs} {out} --save {tmp_path}/tiers".split())
+    tiers = spark.read.parquet(str(tmp_path / "tiers"))
+    cheap = tiers.where("corrected LIKE '%cheap%' AND corrected NOT LIKE '%quiet%'")
+    assert tuples(cheap.select("tier").distinct()) == [("BUDGET",)]

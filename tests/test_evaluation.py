@@ -20,7 +20,8 @@ def test_every_interleaved_list_is_a_legal_draft(spark, data_dir):
         ) GROUP BY ALL
     """
     lists = {(search, ranker): hotels for search, ranker, hotels in tuples(run_sql(data_dir, ranked))}
-    relevant = set(tuples(run_sql(data_dir, "SELECT search_id, hotel_id FROM judgments WHERE grade IN (1, 2, 3)")))
+    graded = run_sql(data_dir, "SELECT search_id, hotel_id FROM judgments WHERE grade IN (1, 2, 3)")
+    relevant = set(tuples(graded))
     result = queries.team_draft_interleave(spark, data_dir)
     drafts = result.toPandas().sort_values("place").groupby("search_id")
     contested = {search for search, _ in lists if all((search, team) in lists for team in interleaving.TEAMS)}
@@ -32,7 +33,8 @@ def test_every_interleaved_list_is_a_legal_draft(spark, data_dir):
         for pick in picks.itertuples():
             (rival,) = left.keys() - {pick.team}
             assert turns[pick.team] <= turns[rival] or not left[rival]
-            assert pick.hotel_id == left[pick.team][0] and pick.credit == ((search, pick.hotel_id) in relevant)
+            assert pick.hotel_id == left[pick.team][0]
+            assert pick.credit == ((search, pick.hotel_id) in relevant)
             turns[pick.team] += 1
             left = {team: [hotel for hotel in rest if hotel != pick.hotel_id] for team, rest in left.items()}
     assert abs((drafts.team.first() == "baseline").mean() - 0.5) < 1.5 / len(contested) ** 0.5
@@ -48,9 +50,11 @@ def test_bootstrap_intervals_agree_with_plain_resampling(spark, table):
     control, treatment = (arm[random.integers(300, size=(10_000, 300))].mean(axis=1) for arm in arms)
     ends = np.percentile(treatment - control, (2.5, 97.5), axis=0)
     assert np.allclose(found.difference, arms[1].mean(axis=0) - arms[0].mean(axis=0))
-    assert (abs(found[["ci_low", "ci_high"]].to_numpy().T - ends) < 0.35 * (treatment - control).std(axis=0)).all()
+    errors = abs(found[["ci_low", "ci_high"]].to_numpy().T - ends)
+    assert (errors < 0.35 * (treatment - control).std(axis=0)).all()
     assert experiment.bootstrap_intervals(users.repartition(5)).toPandas().equals(found)
-    assert {row[1:] for row in tuples(experiment.bootstrap_intervals(users.where("treated")))} == {(None,) * 3}
+    one_arm = experiment.bootstrap_intervals(users.where("treated"))
+    assert tuples(one_arm.drop("metric")) == [(None, None, None)] * 4
 
 
 def test_bootstrap_and_readout_report_the_same_differences(spark, data_dir):
@@ -60,8 +64,8 @@ def test_bootstrap_and_readout_report_the_same_differences(spark, data_dir):
 
 
 def test_position_bias_equals_row_by_row_expectation_maximisation(spark, data_dir):
-    sql = "SELECT hotel_id, slot, clicked IS TRUE AS click FROM distinct_impressions WHERE hotel_id IS NOT NULL"
-    rows = run_sql(data_dir, sql).to_pandas().assign(e=0.5, a=0.5)
+    sql = "SELECT hotel_id, slot, clicked IS TRUE AS click FROM distinct_impressions"
+    rows = run_sql(data_dir, sql).drop_null().to_pandas().assign(e=0.5, a=0.5)
     for _ in range(20):
         missed = 1 - rows.e * rows.a
         examined = (rows.e * (1 - rows.a) / missed).mask(rows.click, 1)

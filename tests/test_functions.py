@@ -63,8 +63,10 @@ def test_coordinates_must_be_plain_finite_numbers(check):
 
 def test_flags_need_whole_words_where_the_index_takes_substrings(check):
     check(listings.amenity_list, {"Spacious barbecue": ["spa", "bar"], None: []})
-    check(lambda value: listings.amenity_tests(value)["spa"], {"Spacious": False, "spaé": False, "SPA/x": True})
-    check(lambda value: listings.amenity_tests(value)["wifi"], {"Wi\x85Fi": True, "wi\nfi": False, None: False})
+    spa = {"Spacious": False, "spaé": False, "SPA/x": True}
+    check(lambda value: listings.amenity_tests(value)["spa"], spa)
+    wifi = {"Wi\x85Fi": True, "wi\nfi": False, None: False}
+    check(lambda value: listings.amenity_tests(value)["wifi"], wifi)
 
 
 def test_description_loses_one_headline_and_misread_punctuation(check):

@@ -12,7 +12,8 @@ def test_vectors_attach_by_name_and_bad_documents_are_set_aside(spark, table, tm
     names = (" Alpha", "Beta", "Gamma", None)
     listings = table("hotel_catalog", [listing(10 * n, hotel_name=name) for n, name in enumerate(names)])
     delivered = [("Alpha", [0.0] * 24), ("Alpha ", [0.5] * 24), ("Beta", [1.0]), (None, [1.0] * 24)]
-    vectors = table("hotel_vectors", [(n, None, name, None, values) for n, (name, values) in enumerate(delivered)])
+    rows = [(n, None, name, None, values) for n, (name, values) in enumerate(delivered)]
+    vectors = table("hotel_vectors", rows)
     location = str(tmp_path / "index")
 
     documents = build_index(listings, vectors, location)
@@ -39,7 +40,8 @@ def test_late_changes_lose_and_merging_again_writes_nothing(spark, table, tmp_pa
     index.merge(table("catalog_changes", first))
     index.merge(table("catalog_changes", late + unusable))
     assert tuples(index.documents().select("hotel_id", "change_id")) == [(3, 6), (4, None), (9, 7)]
-    assert tuples(index.set_aside.read().select("change_id", "reason")) == [(8, "no_hotel_code"), (9, "unknown_kind")]
+    reasons = index.set_aside.read().select("change_id", "reason")
+    assert tuples(reasons) == [(8, "no_hotel_code"), (9, "unknown_kind")]
 
     written = sorted(tmp_path.rglob("*"))
     index.merge(table("catalog_changes", first + late + unusable))

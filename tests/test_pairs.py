@@ -55,7 +55,8 @@ def test_pairs_are_drawn_from_the_true_matches_and_negative_pools(spark, request
     data_dir = request.getfixturevalue(tables)
     if tables == "awkward_dir":
         request.getfixturevalue("cluster_plans")
-    items = {row["line_no"]: row for row in run_sql(data_dir, "SELECT * FROM item_features_build").to_pylist()}
+    features = run_sql(data_dir, "SELECT * FROM item_features_build")
+    items = {row["line_no"]: row for row in features.to_pylist()}
     drawn = {}
     for pair in queries.training_pairs_build(spark, data_dir).toArrow().sort_by("draw").to_pylist():
         lines = drawn.setdefault((pair["request_id"], pair["label"]), [])
@@ -79,7 +80,7 @@ def test_pairs_are_drawn_from_the_true_matches_and_negative_pools(spark, request
 def lopsided(spark, table):
     """Many different luxury requests, twelve items of unequal kinds that match all, twenty that don't."""
     ratings = ["FiveStar"] * 10 + ["FourStar"] * 2 + ["OneStar"] * 20
-    rows = [listing(n, hotel_rating=rating, hotel_facilities=EVERY_AMENITY) for n, rating in enumerate(ratings)]
+    rows = [listing(n, hotel_rating=name, hotel_facilities=EVERY_AMENITY) for n, name in enumerate(ratings)]
     requests = generate_requests(spark, 3000).withColumn("budget_tier", F.lit("LUXURY"))
     distinct = requests.select("*", wish()).dropDuplicates(["wish"]).drop("wish")
     return materialize(distinct), materialize(item_features(table("hotel_catalog", rows)))

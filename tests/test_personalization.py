@@ -1,5 +1,7 @@
 """Recommendations, trip kinds and highlights. Search and hotel texts are made up."""
 
+from itertools import islice
+
 import pytest
 
 from staylens.operators.personalization import preferences, queries, trip_kind
@@ -17,11 +19,12 @@ def test_recommendations_beat_the_most_clicked_hotels(spark, large_dir, tmp_path
     clicks = run_sql(large_dir, CLICKS).to_pandas()
     later, earlier = (rows.groupby("user_id").hotel_id.agg(set) for _, rows in clicks.groupby("early"))
     by_clicks = clicks[clicks.early].hotel_id.value_counts().index.tolist()
-    popular = earlier.map(lambda seen: [hotel for hotel in by_clicks[: len(seen) + 10] if hotel not in seen][:10])
+    popular = earlier.map(lambda seen: list(islice((hotel for hotel in by_clicks if hotel not in seen), 10)))
     result = queries.traveller_preference_model(spark, large_dir, str(tmp_path)).toPandas()
 
     def hit_rate(lists):
-        return sum(not later.get(user, set()).isdisjoint(hotels) for user, hotels in lists.items()) / len(lists)
+        hits = (not later.get(user, set()).isdisjoint(hotels) for user, hotels in lists.items())
+        return sum(hits) / len(lists)
 
     learned = hit_rate(result.groupby("user_id").hotel_id.agg(list))
     assert learned > 1.2 * hit_rate(popular)
@@ -79,11 +82,11 @@ def test_trip_kinds_are_inferred_from_other_words_and_from_earlier_searches(tabl
 def test_highlights_come_from_the_current_record_and_follow_the_clicks(table):
     catalog = [
         listing(0, hotel_code=1, description="An outdated honeymoon suite."),
-        listing(1, description="HeadLine : x Location : Near the beach. Near a forest. Plain.", attractions=""),
+        listing(1, description="HeadLine : x Location : Near the beach. Near a forest. Plain."),
         listing(2, attractions="Forest - 1 km <br /> Station", hotel_facilities="Lift; Meeting room"),
         listing(3, description="Beach"),
         listing(4, hotel_code=None, description="Museum"),
-        listing(5),
+        listing(5, attractions=""),
     ]
     shown = [{"impression_id": n, "hotel_id": 2 + n % 2, "slot": 1, "clicked": n % 2 == 0} for n in range(40)]
     found = hotel_highlights(table("hotel_catalog", catalog), table("impressions", shown))

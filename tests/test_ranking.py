@@ -10,11 +10,12 @@ from staylens.sources.tables import read_tables
 from tests.support import assert_same_rows
 
 
-def mean_ndcg(rows, order):
+def mean_ndcg(rows):
     def gained(grades):
         return sum((2**grade - 1) / np.log2(place + 2) for place, grade in enumerate(grades[:10]))
 
-    lists = rows.sort_values(order, ascending=[False, True][-len(order) :]).groupby("search_id").grade.agg(list)
+    ordered = rows.sort_values(["score", "hotel_id"], ascending=[False, True])
+    lists = ordered.groupby("search_id").grade.agg(list)
     return np.mean([gained(grades) / gained(sorted(grades)[::-1]) for grades in lists if any(grades)])
 
 
@@ -24,9 +25,10 @@ def test_the_boosted_ranker_beats_ordering_by_id_and_reloads(spark, large_dir, t
     test = rows[rows.fold == "test"]
     assert np.isfinite(rows.score).all() and rows.groupby("search_id").fold.nunique().max() == 1
     assert test.search_id.nunique() == -(-rows.search_id.nunique() // 5)
-    learned, by_id = mean_ndcg(test, ["score", "hotel_id"]), mean_ndcg(test, ["hotel_id"])
+    learned, by_id = mean_ndcg(test), mean_ndcg(test.assign(score=0))
     assert learned > by_id + 0.1
-    assert registry.metrics(boosted.MODEL_NAME) == pytest.approx({"test_ndcg": learned, "test_ndcg_by_id": by_id})
+    logged = registry.metrics(boosted.MODEL_NAME)
+    assert logged == pytest.approx({"test_ndcg": learned, "test_ndcg_by_id": by_id})
 
     log, catalog = read_tables(spark, large_dir, "search_log", "hotel_catalog")
     signals = with_signals(scored.drop("score"), search_side(log, scored), hotel_side(catalog))
@@ -37,8 +39,9 @@ def test_grades_of_the_test_fold_never_reach_the_scores(spark, awkward_dir, regi
     judgments, *others = read_tables(spark, awkward_dir, "judgments", "search_log", "hotel_catalog")
     scored = boosted.train_ranker(judgments, *others, registry)
     unseen = F.col("search_id").isin({row.search_id for row in scored.where("fold = 'test'").collect()})
-    reversed_grades = judgments.withColumn("grade", F.when(unseen, 3 - F.col("grade")).otherwise(F.col("grade")))
-    assert_same_rows(boosted.train_ranker(reversed_grades, *others, registry).drop("grade"), scored.drop("grade"))
+    reversed_grade = F.when(unseen, 3 - F.col("grade")).otherwise(F.col("grade"))
+    rescored = boosted.train_ranker(judgments.withColumn("grade", reversed_grade), *others, registry)
+    assert_same_rows(rescored.drop("grade"), scored.drop("grade"))
 
 
 def test_the_neural_reranker_improves_on_the_first_stage(spark, large_dir, tmp_path, registry):

@@ -32,7 +32,8 @@ def data_dir(request):
 
 def test_reach_estimates_are_close_to_the_true_counts(spark, data_dir):
     exact = """
-        SELECT coalesce(destination, ''), count(*), count(DISTINCT user_id), count(DISTINCT nullif(normalized, ''))
+        SELECT coalesce(destination, ''), count(*), count(DISTINCT user_id),
+            count(DISTINCT nullif(normalized, ''))
         FROM query_destination JOIN distinct_searches USING (search_id) JOIN query_normalize USING (search_id)
         GROUP BY ALL
     """

@@ -40,7 +40,8 @@ def test_supplier_headers_are_recognised_and_rows_numbered_in_file_order(spark,
 
 def test_labelled_texts_from_csv(spark, tmp_path):
     (tmp_path / "texts.csv").write_text('text,label\n"cheap, café",2\nposh,\n', encoding="utf-8")
-    assert tuples(read_labelled_texts(spark, str(tmp_path), "csv")) == [(1, "cheap, café", 2), (2, "posh", None)]
+    texts = read_labelled_texts(spark, str(tmp_path), "csv")
+    assert tuples(texts) == [(1, "cheap, café", 2), (2, "posh", None)]
 
 
 def test_registry_versions_runs_and_hides_unfinished_ones(spark, registry):

@@ -38,18 +38,22 @@ def test_streamed_answers_equal_the_batch_answers(feed, awkward_dir):
 
 
 def test_the_streamed_index_equals_the_batch_merge(feed, awkward_dir):
-    assert_matches_sql(feed(commands.watch_index, ["catalog_changes"], awkward_dir), awkward_dir, "index_upsert")
+    documents = feed(commands.watch_index, ["catalog_changes"], awkward_dir)
+    assert_matches_sql(documents, awkward_dir, "index_upsert")
 
 
 def test_every_search_counts_once_in_its_own_hour(feed, awkward_dir):
     expected = """
         SELECT epoch_us(searched_at) // 3600000000 * 3600, coalesce(destination, ''), count(*),
             count(*) FILTER (flexible = 'YES')
-        FROM distinct_searches JOIN query_destination USING (search_id) JOIN query_flexibility USING (search_id)
+        FROM distinct_searches
+        JOIN query_destination USING (search_id)
+        JOIN query_flexibility USING (search_id)
         GROUP BY ALL
     """
     demand = feed(commands.watch_demand, ["search_log"], awkward_dir)
-    assert_same_rows(demand.withColumn("hour_start", demand.hour_start.cast("long")), run_sql(awkward_dir, expected))
+    in_seconds = demand.withColumn("hour_start", demand.hour_start.cast("long"))
+    assert_same_rows(in_seconds, run_sql(awkward_dir, expected))
 
 
 def test_outcomes_are_whole_whichever_side_arrives_first(feed, awkward_dir):
@@ -59,15 +63,17 @@ def test_outcomes_are_whole_whichever_side_arrives_first(feed, awkward_dir):
         FROM distinct_searches LEFT JOIN distinct_impressions USING (search_id)
         GROUP BY ALL
     """
-    assert_same_rows(feed(commands.watch_outcomes, ["search_log", "impressions"]), run_sql(awkward_dir, expected))
+    outcomes = feed(commands.watch_outcomes, ["search_log", "impressions"])
+    assert_same_rows(outcomes, run_sql(awkward_dir, expected))
 
 
-def test_streamed_embeddings_equal_those_of_the_same_catalogue_rows(spark, feed, awkward_dir, tmp_path, registry):
+def test_a_change_is_embedded_like_the_same_catalogue_row(spark, feed, awkward_dir, tmp_path, registry):
     train_item_tower(home_features(spark, awkward_dir), registry)
     streamed = feed(commands.watch_embeddings, ["catalog_changes"], str(tmp_path))
     changes = in_country(read_table(spark, awkward_dir, "catalog_changes")).distinct()
     upserts = changes.where("change_kind = 'upsert' AND hotel_code IS NOT NULL")
-    embedded = saved_item_tower(registry).with_embedding(item_features(upserts.withColumnRenamed("change_id", "line_no")))
+    features = item_features(upserts.withColumnRenamed("change_id", "line_no"))
+    embedded = saved_item_tower(registry).with_embedding(features)
     assert_same_rows(streamed, embedded.select("line_no", "hotel_id", "embedding", "norm"))
 
 

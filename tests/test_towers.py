@@ -83,16 +83,20 @@ def test_joint_encoders_separate_unseen_requests_and_work_alone(spark, sample_di
     folder = registry.folder(joint.MODEL_NAME)
     requests = joint.RequestEncoder.load(spark, folder).encode(np.stack(pairs.request))
     features = pairs[[f"i__{name}" for name in FEATURE_COLUMNS]].fillna(0).to_numpy()
-    assert np.allclose((requests * joint.ItemEncoder.load(spark, folder).encode(features)).sum(axis=1), pairs.score)
+    items = joint.ItemEncoder.load(spark, folder).encode(features)
+    assert np.allclose((requests * items).sum(axis=1), pairs.score)
 
 
 def test_gradients_agree_with_finite_differences():
     random = np.random.default_rng(4)
-    inputs, others, labels = random.normal(size=(8, 3)), random.normal(size=(8, 3)), random.integers(2, size=8)
+    (inputs, others), labels = random.normal(size=(2, 8, 3)), random.integers(2, size=8)
 
     def logistic_loss(logits):
         return np.mean(np.logaddexp(0, logits) - labels * logits)
 
+    def grade_loss(layers):
+        return logistic_loss(forward(layers, inputs)[-1][:, 0])
+
     def pair_loss(layers):
         sides = unit(forward(layers[:2], inputs)[-1]), unit(forward(layers[2:], others)[-1])
         return logistic_loss(joint.SHARPNESS * (sides[0] * sides[1]).sum(axis=1))
@@ -100,7 +104,7 @@ def test_gradients_agree_with_finite_differences():
     towers, single = random_layers([3, 5, 4], 1) + random_layers([3, 5, 4], 2), random_layers([3, 5, 1], 3)
     cases = (
         (towers, pair_loss, joint.pair_gradients(towers, inputs, others, labels)),
-        (single, lambda net: logistic_loss(forward(net, inputs)[-1][:, 0]), grade_gradients(single, inputs, 3 * labels)),
+        (single, grade_loss, grade_gradients(single, inputs, 3 * labels)),
     )
     for layers, loss, gradients in cases:
         nudges = [1e-7 * random.normal(size=layer.shape) for layer in layers]
@@ -139,5 +143,9 @@ def test_the_offline_chain_resumes_after_a_stop(spark, awkward_dir, tmp_path, mo
 def test_runs_can_be_compared_across_versions(spark, awkward_dir):
     log = queries.model_run_registry(spark, awkward_dir).toPandas()
     runs = log.groupby(["model_name", "version", "is_latest"]).size().to_dict()
-    assert runs == {("budget-classifier", 1, True): 9, ("item-tower", 1, False): 2, ("item-tower", 2, True): 2}
+    assert runs == {
+        ("budget-classifier", 1, True): 9,
+        ("item-tower", 1, False): 2,
+        ("item-tower", 2, True): 2,
+    }
     assert (log.groupby("entry").entry_value.nunique() == 1).all()

@@ -37,7 +37,8 @@ def test_corrections_equal_a_search_through_all_edits(table):
 
 def test_the_first_city_wins_and_then_the_longest(table):
     names = (" Aldam", "aldam noord", "Nieuw-Aldam", "Wâlde", "Zand (Oost)", "", None)
-    cities = Gazetteer.of(table("hotel_catalog", [listing(n, city_name=name) for n, name in enumerate(names)]))
+    listings = table("hotel_catalog", [listing(n, city_name=name) for n, name in enumerate(names)])
+    cities = Gazetteer.of(listings)
     expected = {
         "in aldam noord or nieuw-aldam": "Aldam Noord",
         "aldam noorden": "Aldam",
@@ -69,7 +70,7 @@ def test_the_stratified_split_takes_a_fifth_of_each_usable_label(spark, awkward_
         assert (rows.fold == "test").sum() == round(len(rows) / 5)
 
 
-def test_the_classifier_is_accurate_logged_and_the_same_after_reloading(spark, sample_dir, tmp_path, registry):
+def test_the_classifier_is_accurate_logged_and_reloadable(spark, sample_dir, tmp_path, registry):
     trained = queries.budget_classifier_train(spark, sample_dir, str(tmp_path))
     test = trained.where("fold = 'test'").toPandas()
     accuracy = (test.label == test.predicted).mean()
@@ -77,17 +78,19 @@ def test_the_classifier_is_accurate_logged_and_the_same_after_reloading(spark, s
     logged = registry.metrics(budget.MODEL_NAME)
     assert logged["accuracy"] == round(accuracy, 4) and logged["support_BUDGET"] == (test.label == 2).sum()
 
-    texts = budget.usable_texts(read_table(spark, sample_dir, "budget_texts")).toDF("search_id", "corrected", "label")
-    reloaded = budget.with_budget_tier(texts, registry, F.lit(True))
+    texts = budget.usable_texts(read_table(spark, sample_dir, "budget_texts"))
+    reloaded = budget.with_budget_tier(texts.toDF("search_id", "corrected", "label"), registry, F.lit(True))
     assert tuples(reloaded.select("search_id", "tier_code")) == tuples(trained.select("text_id", "predicted"))
 
     tiers = queries.budget_tier_predict(spark, sample_dir, str(tmp_path)).toPandas()
     assert registry.versions(budget.MODEL_NAME) == [1]
-    for words, tier in ((r"\b(?:affordable|inexpensive)\b", "BUDGET"), (r"\b(?:upscale|luxurious)\b", "LUXURY")):
+    telling = {"BUDGET": r"\b(?:affordable|inexpensive)\b", "LUXURY": r"\b(?:upscale|luxurious)\b"}
+    for tier, words in telling.items():
         assert (tiers.tier[tiers.corrected.str.contains(words)] == tier).mean() >= 0.9
 
     understood = queries.query_understanding(spark, sample_dir, str(tmp_path)).toPandas()
-    assert understood.set_index("search_id").tier.to_dict() == tiers.set_index("search_id").tier.dropna().to_dict()
+    labelled = tiers.set_index("search_id").tier.dropna()
+    assert understood.set_index("search_id").tier.to_dict() == labelled.to_dict()
 
 
 def test_tiers_stay_null_without_a_saved_classifier(spark, awkward_dir, registry):
@@ -96,5 +99,5 @@ def test_tiers_stay_null_without_a_saved_classifier(spark, awkward_dir, registry
 
 
 def test_training_copes_with_one_class_and_texts_without_words(table, registry):
-    texts = table("budget_texts", [(number, text, 1) for number, text in enumerate(["fair hotel", "?", ""] * 4)])
+    texts = table("budget_texts", [(n, text, 1) for n, text in enumerate(["fair hotel", "?", ""] * 4)])
     assert tuples(budget.train_budget_classifier(texts, registry).groupBy("predicted").count()) == [(1, 12)]

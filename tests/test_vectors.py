@@ -19,7 +19,7 @@ ITEMS = "item_id bigint, vector array<float>"
 
 
 @pytest.mark.parametrize("dimensions", [3, 24])
-def test_the_cell_index_is_exact_at_full_recall_and_reloads(spark, table, tmp_path, cluster_plans, dimensions):
+def test_a_stored_cell_index_is_exact_at_full_recall(spark, table, tmp_path, cluster_plans, dimensions):
     points = np.random.default_rng(3).normal(size=(300, dimensions)).astype(np.float32)
     points[::3] = points[0]
     items = table(ITEMS, list(enumerate(points.tolist())))
@@ -42,7 +42,8 @@ def test_the_candidate_list_is_five_times_k_and_at_least_500(table):
 def test_approximate_neighbours_recall_the_exact_ones(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     found = queries.knn_approximate(spark, data_dir).toPandas().sort_values(["probe_id", "place"])
-    truth = run_sql(data_dir, "SELECT probe_id, row_idx, cosine, vector_place, k FROM probe_cosines").to_pandas()
+    every_pair = "SELECT probe_id, row_idx, cosine, vector_place, k FROM probe_cosines"
+    truth = run_sql(data_dir, every_pair).to_pandas()
     exact = truth[truth.vector_place <= truth.k].groupby("probe_id")
     assert found.groupby("probe_id").row_idx.nunique().equals(exact.size())
     both = found.merge(truth, on=["probe_id", "row_idx"])
@@ -55,7 +56,8 @@ def test_recall_report(table):
     schema = "probe_id bigint, row_idx bigint, cosine double"
     exact = table(schema, [(1, 1, 0.9), (1, 2, 0.8), (2, 1, 0.5)])
     approximate = table(schema, [(1, 1, 0.9), (1, 3, 0.6), (2, 1, 0.5)])
-    assert tuples(neighbours.recall_per_probe(exact, approximate)) == [(1, 2, 1, 0.1, 0.5), (2, 1, 1, 0.0, 1.0)]
+    report = neighbours.recall_per_probe(exact, approximate)
+    assert tuples(report) == [(1, 2, 1, 0.1, 0.5), (2, 1, 1, 0.0, 1.0)]
 
 
 @pytest.mark.parametrize("indexed", [False, True])
