@@ -19,7 +19,8 @@ from staylens.vocabulary import (
 )
 
 DECIMAL_NUMBER = r"\A([+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?)\z"
-SUPPLIER_HEADLINE = r"(?Uid)\AHeadLine\s*:\s*.+?Location\s*:\s*"
+# The headline is the rest of a line, or a mere blank. Nothing backtracks, so long texts take linear time.
+SUPPLIER_HEADLINE = r"(?Uid)\AHeadLine\s*+:\s*+(?:.+?|(?<=[^\S\n]))Location\s*+:"
 WORD_CHARACTER = r"[\p{L}\p{N}_]"
 
 

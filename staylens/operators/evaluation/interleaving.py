@@ -13,6 +13,7 @@ from staylens.operators.evaluation.offline import (
     listed_hotels,
 )
 from staylens.plans.ordering import explode_ranked
+from staylens.plans.sizing import spread
 from staylens.vocabulary import SEED
 
 TEAMS = (BASELINE, CANDIDATE)
@@ -49,8 +50,8 @@ def interleave(runs: DataFrame, grades: DataFrame, length: int = CUTOFF, seed: i
         return F.sort_array(entries)["hotel_id"].alias(team)
 
     lists = heads.groupBy("search_id").agg(*map(list_of, TEAMS)).where(F.least(*map(F.size, TEAMS)) > 0)
-    picks = explode_ranked(lists.select("search_id", _draft(length, seed).alias("picks")), "picks")
-    judged = picks.join(grades.where("grade > 0"), PAIR, "left")
+    drafts = spread(lists).select("search_id", _draft(length, seed).alias("picks"))
+    judged = explode_ranked(drafts, "picks").join(grades.where("grade > 0"), PAIR, "left")
     credit = F.col("grade").isNotNull().cast("int").alias("credit")
     return judged.select("search_id", "place", "hotel_id", "team", credit)
 

@@ -49,7 +49,7 @@ def cued_passages(catalog: DataFrame) -> DataFrame:
     return (
         spread(hotels)
         .select("hotel_id", F.inline(passages))
-        .withColumn("cue", F.explode(cues))
+        .withColumn("cue", F.explode(F.array_distinct(cues)))
         .distinct()
         .withColumn("trip_kind", F.coalesce(*kinds))
     )

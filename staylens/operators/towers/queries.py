@@ -12,7 +12,12 @@ from staylens.operators.towers.joint import train_joint_towers
 from staylens.operators.towers.moments import Scaler, feature_correlations, feature_moments
 from staylens.operators.towers.offline_run import OfflineRun
 from staylens.operators.towers.pairs import store_pairs
-from staylens.operators.towers.requests import DEFAULT_REQUESTS, generate_requests, request_vector
+from staylens.operators.towers.requests import (
+    DEFAULT_REQUESTS,
+    generate_requests,
+    nan_count,
+    request_vector,
+)
 from staylens.operators.understanding.budget import train_budget_classifier
 from staylens.plans.scratch import materialize, output_path, scratch_folder
 from staylens.plans.splits import fold, held_out, quarter
@@ -43,11 +48,9 @@ def synthetic_requests_generate(
 def request_vectors_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode requests as the query tower's 24-value input and count the missing values."""
     requests = read_table(spark, data_dir, "trip_requests")
-    encoded = requests.select("request_id", request_vector().alias("vector"))
-    encoded = encoded.withColumn("nan_count", F.size(F.filter("vector", F.isnan)))
-    rows, missing = encoded.agg(F.count("*"), F.sum("nan_count")).first()
+    rows, missing = requests.agg(F.count("*"), F.sum(nan_count())).first()
     logger.info("Encoded %d requests with %d missing values", rows, missing or 0)
-    return encoded
+    return spread(requests, "request_id").select("request_id", request_vector().alias("vector"), nan_count())
 
 
 def request_split_random(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:

@@ -27,6 +27,7 @@ from staylens.plans.arrays import as_matrix, map_vectors, summarize, unit_rows
 from staylens.plans.descent import forward, random_layers
 from staylens.plans.joins import lookup
 from staylens.plans.scratch import materialize
+from staylens.plans.sizing import spread
 from staylens.plans.splits import fold, held_out, quarter
 from staylens.sources import files
 from staylens.sources.registry import ModelRegistry
@@ -136,9 +137,11 @@ def retrieve(
     requests: DataFrame, vectors: DataFrame, tower: QueryTower, k: int = DEFAULT_NEIGHBOURS
 ) -> DataFrame:
     """Each request's predicted vector and nearest vector rows. Equal requests are searched once."""
-    encoded = materialize(requests.select("request_id", request_vector(missing=0.0).alias("encoded")))
+    vector = request_vector(missing=0.0).alias("encoded")
+    encoded = materialize(spread(requests, "request_id").select("request_id", vector))
     queries = encoded.groupBy("encoded").agg(F.min("request_id").alias("query_id"), F.lit(k).alias("k"))
-    queries = materialize(queries.withColumn("vector", map_vectors(tower.predict, F.col("encoded"))))
+    predicted = map_vectors(tower.predict, F.col("encoded"))
+    queries = materialize(spread(queries).withColumn("vector", predicted))
     found = nearest(queries, searchable(vectors), TARGET_RECALL).select(
         "query_id", F.col("hits.item_id").alias("row_idxs"), F.get("hits.score", 0).alias("best_cosine")
     )

@@ -12,7 +12,9 @@ from staylens.plans.scratch import materialize
 from staylens.plans.sizing import limit, task_count
 
 # A tile holds this many times fewer requests than items, which keeps tasks short and even.
-ITEMS_PER_REQUEST = 8
+ITEMS_PER_REQUEST = 5
+# A task takes about as many rows as this many full tiles hold.
+TILES_PER_TASK = 5
 
 # Each request's best items, in order. `cost` is the rounded score negated, so that hits sort best
 # first with ties by item.
@@ -42,24 +44,29 @@ def search_in_tiles(
     """
     item_rows = limit(items, "tileRows")
     request_rows = max(item_rows // ITEMS_PER_REQUEST, 1)
-    lanes = requests.groupBy(key).agg(F.ceil(F.count("*") / request_rows).alias("_lanes"))
-    shards = items.groupBy(key).agg(F.ceil(F.count("*") / item_rows).alias("_shards"))
-    layout = materialize(lanes.join(shards, key))
+    asking = requests.groupBy(key).agg(F.count("*").alias("requests"))
+    offered = items.groupBy(key).agg(F.count("*").alias("items"))
+    lanes, shards = F.ceil(F.col("requests") / request_rows), F.ceil(F.col("items") / item_rows)
+    moved = F.col("requests") * shards + F.col("items") * lanes
+    layout = materialize(
+        asking.join(offered, key).select(key, lanes, shards, moved).toDF(key, "_lanes", "_shards", "_rows")
+    )
+    rows_moved = layout.agg(F.sum("_rows")).first()[0] or 0
+    tasks = max(task_count(requests), task_count(items), rows_moved // (TILES_PER_TASK * item_rows))
     tile = [key, "_lane", "_shard"]
-    tasks = max(task_count(requests), task_count(items))
 
     def placed(rows: DataFrame, row_id: str, own: str, other: str):
         position = {
             own: F.pmod(F.xxhash64(row_id), F.col(f"{own}s")),
             other: F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)),
         }
-        copies = lookup(rows, layout, key).withColumns(position).drop("_lanes", "_shards")
+        copies = lookup(rows, layout, key).withColumns(position).drop("_lanes", "_shards", "_rows")
         # Renaming gives the columns new identities, which both sides need if they share a source.
         return copies.toDF(*copies.columns).repartition(tasks, *tile).groupBy(*tile)
 
-    def run(asking: pa.Table, offered: pa.Table) -> pa.Table:
-        if len(asking) and len(offered):
-            return search(asking, offered)
+    def run(lane: pa.Table, shard: pa.Table) -> pa.Table:
+        if len(lane) and len(shard):
+            return search(lane, shard)
         none = np.empty(0, np.int64)
         return hits_table(none, none, none, np.empty(0), 0)
 

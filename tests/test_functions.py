@@ -3,6 +3,7 @@
 import re
 import unicodedata
 from datetime import date
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -78,6 +79,14 @@ def test_description_loses_one_headline_and_misread_punctuation(check):
     check(listings.clean_description, examples)
 
 
+def test_headline_removal_equals_the_plain_backtracking_pattern(check):
+    plain = re.compile(r"^HeadLine\s*:\s*.+?Location\s*:\s*")
+    texts = ("HeadLine:" + "".join(pieces) for pieces in product((" ", "\n", "x", "Location :"), repeat=5))
+    examples = {raw: " ".join(plain.sub("", raw.strip()).split()) for raw in texts}
+    endless = "HeadLine:" + " " * 50_000 + "x" * 1_000_000
+    check(listings.clean_description, examples | {endless: "HeadLine: " + "x" * 1_000_000})
+
+
 def test_tokens(check):
     examples = {"don't go, mid-june... b&b (kids')": ["do", "go", "b", "b"], "it's. EUR9 1.5": ["it", "EUR9"]}
     check(searches.tokens, examples)
