@@ -20,6 +20,7 @@ from staylens.operators.towers.requests import (
 )
 from staylens.operators.understanding.budget import train_budget_classifier
 from staylens.plans.scratch import materialize, output_path, scratch_folder
+from staylens.plans.sizing import spread
 from staylens.plans.splits import fold, held_out, quarter
 from staylens.sources import files
 from staylens.sources.registry import registry_in
@@ -50,7 +51,8 @@ def request_vectors_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = read_table(spark, data_dir, "trip_requests")
     rows, missing = requests.agg(F.count("*"), F.sum(nan_count())).first()
     logger.info("Encoded %d requests with %d missing values", rows, missing or 0)
-    return spread(requests, "request_id").select("request_id", request_vector().alias("vector"), nan_count())
+    vector = request_vector().alias("vector")
+    return spread(requests, "request_id").select("request_id", vector, nan_count())
 
 
 def request_split_random(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
