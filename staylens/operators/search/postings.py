@@ -1,0 +1,82 @@
+"""Finding the best documents inside one tile, from term weights that Spark has worked out.
+
+The MaxScore bound (Turtle and Flood, 1995) often spares scoring most of them. The result is exact.
+"""
+
+from collections.abc import Callable
+from functools import lru_cache
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+
+from staylens.plans.tiles import hits_table
+
+SCORE_DECIMALS = 6
+# Scores this close may be equal to six decimals, and then the item id decides.
+TIE_WIDTH = 2e-6
+# Terms whose weights a tile keeps at hand as one value per document.
+CACHED_TERMS = 256
+
+
+class Postings(NamedTuple):
+    """The positions of a tile's documents that hold a term, its weight in each, and the highest."""
+
+    holders: np.ndarray
+    weights: np.ndarray
+    peak: float
+
+
+def _postings(documents: pa.Table) -> dict[str, Postings]:
+    entries = documents["weights"].combine_chunks()
+    holder = entries.value_parent_indices().to_numpy()
+    terms = entries.flatten().field("term").dictionary_encode()
+    weight = entries.flatten().field("weight").to_numpy()
+    codes = terms.indices.to_numpy()
+    by_term = np.split(np.argsort(codes, kind="stable"), np.bincount(codes).cumsum()[:-1])
+    return {
+        term: Postings(holder[rows], weight[rows], weight[rows].max())
+        for term, rows in zip(terms.dictionary.to_pylist(), by_term, strict=True)
+    }
+
+
+def _best_for(
+    terms: list[str], postings: dict[str, Postings], weights_of: Callable[[str], np.ndarray], k: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The positions and scores of the `k` best documents.
+
+    The holders of the strongest term are scored first. The other documents are looked at only if the
+    remaining terms together could lift one of them to the k-th score so far.
+    """
+
+    def bar(scores: np.ndarray) -> float:
+        return max(np.partition(scores, -k)[-k] - TIE_WIDTH, 0) if len(scores) >= k else 0
+
+    terms = sorted(filter(postings.get, terms), key=lambda term: -postings[term].peak)
+    if not terms:
+        return np.empty(0, np.int64), np.empty(0)
+    found = postings[terms[0]].holders
+    scores = sum(weights_of(term)[found] for term in terms)
+    if sum(postings[term].peak for term in terms[1:]) > bar(scores):
+        totals = sum(map(weights_of, terms))
+        found = np.flatnonzero(totals > bar(scores))
+        scores = totals[found]
+    contending = np.flatnonzero(scores > bar(scores))
+    best = contending[np.argsort(-scores[contending].round(SCORE_DECIMALS), kind="stable")[:k]]
+    return found[best], scores[best]
+
+
+def best_documents(k: int, requests: pa.Table, documents: pa.Table) -> pa.Table:
+    """The `k` best hits for each (query_id, terms) among (item_id, weights)."""
+    documents = documents.sort_by("item_id")
+    postings = _postings(documents)
+
+    @lru_cache(CACHED_TERMS)
+    def weights_of(term: str) -> np.ndarray:
+        return np.bincount(postings[term].holders, postings[term].weights, len(documents))
+
+    answers = (_best_for(terms, postings, weights_of, k) for terms in requests["terms"].to_pylist())
+    best, scores = zip(*answers, strict=True)
+    item_ids = documents["item_id"].to_numpy()[np.concatenate(best)]
+    counts = np.fromiter(map(len, best), np.int64)
+    return hits_table(requests["query_id"], counts, item_ids, np.concatenate(scores), SCORE_DECIMALS)

@@ -41,7 +41,7 @@ def misspellings(log: DataFrame, speller: Speller) -> DataFrame:
 def corrected_searches(log: DataFrame, speller: Speller, *keep: str) -> DataFrame:
     """(search_id, corrected) and the `keep` columns. Each distinct word is corrected only once."""
     typed = F.explode(find_all(normalized("query_text"), CORRECTABLE_WORD)).alias("word")
-    vocabulary = spread(log, "search_id").select(typed).distinct()
+    vocabulary = spread(log).select(typed).distinct()
     fixes = speller.corrections(speller.unknown(vocabulary))
     words = F.split("normalized", " ")
     searches = _with_entries(

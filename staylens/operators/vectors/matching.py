@@ -18,7 +18,7 @@ from staylens.plans.sizing import shuffle_width, spread
 from staylens.plans.tiles import HITS_SCHEMA, hits_table, search_in_tiles
 
 COSINE_DECIMALS = 9
-# Cosines this close may round to the same value, and then the item id decides.
+# Cosines this close may be equal to nine decimals, and then the item id decides.
 TIE_WIDTH = 2e-9
 
 Rows = pa.Table | pa.RecordBatch

@@ -68,7 +68,8 @@ def task_count(rows: DataFrame) -> int:
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Put a modest input on all cores ahead of costly per-row work; leave a large one as it is.
 
-    Give no keys for rows that were just shuffled by those keys, or Spark would skip the step.
+    Keys must be free of skew. Give none for rows that were just shuffled by the same keys, or Spark
+    would skip the step.
     """
     tasks = _tasks_for_modest_input(rows)
     return rows.repartition(tasks, *keys) if tasks else rows

@@ -1,9 +1,9 @@
 """Random hold-out sets of an exact size, without sorting or shuffling the rows."""
 
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Hashable, Sequence
 from functools import reduce
-from operator import or_
+from operator import eq, le, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,8 +29,21 @@ def nearest_fifth(rows: int) -> int:
     return (rows + 2) // 5
 
 
-def _any_of(conditions) -> Column:
-    return reduce(or_, conditions, F.lit(False))
+def _histograms(rows: DataFrame, group: Column, bucket: Column) -> dict[Hashable, dict[int, int]]:
+    """Stratum -> bucket -> rows."""
+    histograms = defaultdict(dict)
+    for label, value, count in rows.groupBy(group, bucket).count().collect():
+        histograms[label][value] = count
+    return histograms
+
+
+def _find_rank(histogram: dict[int, int], rank: int) -> tuple[int, int]:
+    """The bucket that holds the row of this rank, counted from 1, and the row's rank inside it."""
+    for bucket, count in sorted(histogram.items()):
+        if rank <= count:
+            return bucket, rank
+        rank -= count
+    raise ValueError("Cannot hold out more rows than there are.")
 
 
 def held_out(
@@ -49,28 +62,24 @@ def held_out(
     """
     draw = ticket("fold", seed, *keys)
     group = F.col(stratum) if stratum else F.lit("all")
-    missing: dict = {}
-    in_question = F.lit(True)
+
+    def per_stratum(compare: Callable, value: Column, cuts: dict) -> Column:
+        tests = (group.eqNullSafe(label) & compare(value, cut) for label, cut in cuts.items())
+        return reduce(or_, tests, F.lit(False))
+
     shift = 64 - BITS_PER_PASS
+    histograms = _histograms(rows, group, F.shiftright(draw, shift))
+    ranks = {label: size(sum(histogram.values())) for label, histogram in histograms.items()}
+    cuts = {}
     while True:
-        prefix = F.shiftright(draw, shift)
-        histograms = defaultdict(list)
-        for label, value, count in rows.where(in_question).groupBy(group, prefix).count().collect():
-            histograms[label].append((value, count))
-        cuts, largest = {}, 0
-        for label, histogram in histograms.items():
-            missing.setdefault(label, size(sum(count for _, count in histogram)))
-            for value, count in sorted(histogram) if missing[label] else ():
-                if count >= missing[label]:
-                    cuts[label], largest = value, max(largest, count)
-                    break
-                missing[label] -= count
+        for label in filter(ranks.get, histograms):
+            cuts[label], ranks[label] = _find_rank(histograms[label], ranks[label])
         if shift == 0 or not cuts:
-            return _any_of(group.eqNullSafe(label) & (draw <= cut) for label, cut in cuts.items())
-        in_question = _any_of(
-            group.eqNullSafe(label) & (prefix == cut) for label, cut in cuts.items()
-        )
-        shift = 0 if largest <= 1 << BITS_PER_PASS else max(shift - BITS_PER_PASS, 0)
+            return per_stratum(le, draw, cuts)
+        in_question = rows.where(per_stratum(eq, F.shiftright(draw, shift), cuts))
+        few_left = all(histograms[label][cut] <= 1 << BITS_PER_PASS for label, cut in cuts.items())
+        shift = 0 if few_left else max(shift - BITS_PER_PASS, 0)
+        histograms = _histograms(in_question, group, F.shiftright(draw, shift))
 
 
 def fold(is_held_out: Column, name: str) -> Column:

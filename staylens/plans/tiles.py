@@ -33,6 +33,17 @@ def hits_table(
     return table.filter(counts > 0)
 
 
+def _layout(requests: DataFrame, items: DataFrame, key: str, item_rows: int) -> DataFrame:
+    """For each key on both sides: its lanes, its shards, and the rows that its tiles hold in all."""
+    asking = requests.groupBy(key).agg(F.count("*").alias("requests"))
+    offered = items.groupBy(key).agg(F.count("*").alias("items"))
+    lanes = F.ceil(F.col("requests") * ITEMS_PER_REQUEST / item_rows)
+    shards = F.ceil(F.col("items") / item_rows)
+    rows = F.col("requests") * shards + F.col("items") * lanes
+    layout = asking.join(offered, key).withColumns({"_lanes": lanes, "_shards": shards, "_rows": rows})
+    return materialize(layout.drop("requests", "items"))
+
+
 def search_in_tiles(
     requests: DataFrame, items: DataFrame, key: str, search: Callable[[pa.Table, pa.Table], pa.Table]
 ) -> DataFrame:
@@ -43,19 +54,13 @@ def search_in_tiles(
     of the best few items per request, so no table of pairs exists. Both inputs are read twice.
     """
     item_rows = limit(items, "tileRows")
-    request_rows = max(item_rows // ITEMS_PER_REQUEST, 1)
-    asking = requests.groupBy(key).agg(F.count("*").alias("requests"))
-    offered = items.groupBy(key).agg(F.count("*").alias("items"))
-    lanes, shards = F.ceil(F.col("requests") / request_rows), F.ceil(F.col("items") / item_rows)
-    moved = F.col("requests") * shards + F.col("items") * lanes
-    layout = materialize(
-        asking.join(offered, key).select(key, lanes, shards, moved).toDF(key, "_lanes", "_shards", "_rows")
-    )
+    layout = _layout(requests, items, key, item_rows)
     rows_moved = layout.agg(F.sum("_rows")).first()[0] or 0
     tasks = max(task_count(requests), task_count(items), rows_moved // (TILES_PER_TASK * item_rows))
     tile = [key, "_lane", "_shard"]
 
     def placed(rows: DataFrame, row_id: str, own: str, other: str):
+        """Give each row one place along its own side of the tiles, and a copy all along the other."""
         position = {
             own: F.pmod(F.xxhash64(row_id), F.col(f"{own}s")),
             other: F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)),

@@ -10,6 +10,8 @@ from staylens.operators.inputs import home_features
 from staylens.operators.towers.item_tower import saved_item_tower, train_item_tower
 from staylens.sources.tables import read_table
 from staylens.streaming import commands
+from staylens.streaming.batches import read_stream
+from staylens.streaming.sessions import SessionStore, start_sessions
 from tests.support import assert_matches_sql, assert_same_rows, at, run_sql, tuples, write_rows
 
 
@@ -103,3 +105,19 @@ def test_a_late_search_joins_two_stored_sessions(spark, tmp_path):
     joined = [(at(), at(minutes=110), 5), (at(minutes=141), at(minutes=141), 1)]
     assert deliver(55) == joined
     assert deliver(25) == joined
+
+
+def test_a_watching_job_takes_in_files_that_arrive_while_it_runs(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    stream = read_stream(spark, str(tmp_path / "inbox"), "search_log")
+    query = start_sessions(stream, str(tmp_path / "job"), interval="100 milliseconds")
+    try:
+        for number in (1, 2):
+            search = {"search_id": number, "user_id": number, "searched_at": at()}
+            write_rows(tmp_path / "arriving.parquet", "search_log", [search] * 500)
+            (tmp_path / "arriving.parquet").rename(tmp_path / "inbox" / f"{number}.parquet")
+            query.processAllAvailable()
+            sessions = SessionStore(spark, str(tmp_path / "job")).sessions()
+            assert sessions.where("searches = 1").count() == number
+    finally:
+        query.stop()

@@ -87,6 +87,23 @@ def test_joint_encoders_separate_unseen_requests_and_work_alone(spark, sample_di
     assert np.allclose((requests * items).sum(axis=1), pairs.score)
 
 
+def test_tower_search_answers_every_awkward_request_from_the_cell_index(spark, awkward_dir, cluster_plans):
+    vectors = valid_vectors(awkward_dir)
+    found = queries.tower_search(spark, awkward_dir).toPandas()
+    assert len(found) == 150 and {len(set(rows)) for rows in found.row_idxs} == {100}
+    cosines = unit(found.query_vector) @ unit(vectors.vector).T
+    listed = np.take_along_axis(cosines, np.searchsorted(vectors.row_idx, np.stack(found.row_idxs)), axis=1)
+    assert (np.diff(listed) < 2e-9).all()
+    assert (listed >= np.sort(cosines)[:, [-100]] - 2e-9).mean() >= 0.93
+
+
+def test_joint_scores_are_cosines_for_awkward_pairs_too(spark, awkward_dir):
+    scored = queries.two_tower_joint_train(spark, awkward_dir).toPandas()
+    assert scored.score.between(-1, 1).all()
+    negative, positive = scored[scored.fold == "validation"].groupby("label").score.mean()
+    assert positive > negative
+
+
 def test_gradients_agree_with_finite_differences():
     random = np.random.default_rng(4)
     (inputs, others), labels = random.normal(size=(2, 8, 3)), random.integers(2, size=8)

@@ -9,7 +9,7 @@ from staylens.operators.understanding.destination import Gazetteer, missed_citie
 from staylens.operators.understanding.parsing import located_searches
 from staylens.operators.understanding.spelling import Speller
 from staylens.sources.tables import read_table, read_tables
-from tests.support import listing, tuples
+from tests.support import assert_matches_sql, listing, tuples
 
 ALPHABET = "abcd"
 
@@ -93,6 +93,12 @@ def test_the_classifier_is_accurate_logged_and_reloadable(spark, sample_dir, tmp
     assert understood.set_index("search_id").tier.to_dict() == labelled.to_dict()
 
 
+def test_the_complete_reading_is_the_parse_plus_one_tier_per_text(spark, awkward_dir):
+    understood = queries.query_understanding(spark, awkward_dir)
+    assert_matches_sql(understood.drop("corrected", "tier"), awkward_dir, "query_parse")
+    assert (understood.toPandas().groupby("corrected").tier.nunique() == 1).all()
+
+
 def test_tiers_stay_null_without_a_saved_classifier(spark, awkward_dir, registry):
     tiers = budget.search_tiers(*read_tables(spark, awkward_dir, "search_log", "lexicon"), registry)
     assert tuples(tiers.groupBy("tier_code", "tier").count()) == [(None, None, 220)]
