@@ -9,7 +9,7 @@ SELECT amenity,
     count(*) FILTER (listed AND NOT flagged) AS list_only,
     count(*) FILTER (flagged AND NOT listed) AS flag_only,
     count(*) FILTER (NOT listed AND NOT flagged) AS in_neither
-FROM verdicts
-WHERE amenity IN ('pool', 'gym', 'wifi', 'spa', 'breakfast', 'parking', 'family rooms', 'restaurant',
-    'bar', 'bike rental')
+FROM unnest(['pool', 'gym', 'wifi', 'spa', 'breakfast', 'parking', 'family rooms', 'restaurant', 'bar',
+    'bike rental']) shared (amenity)
+LEFT JOIN verdicts USING (amenity)
 GROUP BY amenity

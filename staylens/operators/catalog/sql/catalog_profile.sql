@@ -1,13 +1,14 @@
 WITH cells AS (
-    SELECT *, column_name NOT IN ('line_no', 'hotel_code', 'city_code') AS is_text
+    SELECT *
     FROM (SELECT COLUMNS(*)::VARCHAR FROM hotel_catalog)
-    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
+    UNPIVOT INCLUDE NULLS (cell FOR source IN (COLUMNS(*)))
 )
 SELECT column_name,
-    count(*) AS row_count,
-    count(*) - count(cell) AS null_count,
+    count(source) AS row_count,
+    count(source) - count(cell) AS null_count,
     count(*) FILTER (regexp_full_match(cell, '[\s\v\x85\pZ]*')) AS blank_count,
     count(DISTINCT cell) AS distinct_count,
-    max(if(is_text, length(cell), NULL))::INT AS max_length
-FROM cells
+    max(if(column_type = 'VARCHAR', length(cell), NULL))::INT AS max_length
+FROM (DESCRIBE hotel_catalog)
+LEFT JOIN cells ON source = column_name
 GROUP BY column_name

@@ -1,13 +1,8 @@
 -- One row per item and model feature, with null as 0.
-SELECT line_no, feature, amount,
-    list_position([
-        'rating_num', 'lat', 'lon', 'has_description', 'description_length', 'has_attractions',
-        'wifi', 'pool', 'spa', 'gym', 'parking', 'breakfast', 'restaurant', 'bar', 'airport_shuttle',
-        'air_conditioning', 'front_desk_24h', 'non_smoking', 'garden', 'family_rooms', 'bike_rental',
-        'pets_allowed', 'room_service', 'laundry', 'concierge', 'lift'
-    ], replace(feature, 'amenity_', '')) AS feature_no
+SELECT line_no, feature, amount, feature_no
 FROM (
     SELECT line_no, coalesce(COLUMNS('^(rating_num|lat|lon|has_.*|description_length|amenity_.*)$'), 0)::DOUBLE
     FROM item_features_build
 )
 UNPIVOT (amount FOR feature IN (COLUMNS(* EXCLUDE line_no)))
+JOIN feature_order USING (feature)
