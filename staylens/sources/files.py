@@ -39,15 +39,19 @@ def write_json(spark: SparkSession, path: str, value) -> None:
         stream.close()
 
 
-def read_json(spark: SparkSession, path: str):
-    """The value stored by `write_json`; None if the file is missing or was left half-written."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The whole content of a small file."""
     system, located = locate(spark, path)
-    if not system.exists(located):
-        return None
     stream = system.open(located)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
-    except json.JSONDecodeError:
-        return None
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
+
+
+def read_json(spark: SparkSession, path: str):
+    """The value stored by `write_json`; None if the file is missing or was left half-written."""
+    try:
+        return json.loads(read_bytes(spark, path)) if exists(spark, path) else None
+    except json.JSONDecodeError:
+        return None
