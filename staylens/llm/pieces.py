@@ -1,7 +1,7 @@
 """Encoding texts as SentencePiece ids, and decoding them, with a compiled transducer. Nothing is shuffled.
 
 The shortest path through a text passes every point that no piece can span. So a block of texts is cut
-at the starts of words, and each distinct word is searched once.
+at those points, roughly into words, and each distinct word is searched once.
 """
 
 import os
@@ -16,11 +16,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from staylens.llm.blocks import blocks, flat_bytes, offsets_of, ranges, texts_of
-from staylens.llm.transducer import BLANK_MARK, Transducer, compile_model, pair_weights, shortest_paths
+from staylens.llm.blocks import blocks, flat_bytes, offsets_of, texts_of
+from staylens.llm.transducer import (
+    BLANK_MARK,
+    Transducer,
+    arc_weights,
+    compile_model,
+    shortest_path,
+    shortest_paths,
+)
 from staylens.sources import files
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
+# Longer words are too few to gain from being searched side by side. The ids are the same either way.
+LONG_WORD_BYTES = 64
 ENCODED_SCHEMA = "token_ids array<int>, n_tokens bigint, round_trip boolean"
 
 
@@ -40,24 +49,24 @@ def _normalized(machine: Transducer, texts: pa.Array) -> pa.Array:
     return texts
 
 
-def encode_texts(machine: Transducer, texts: pa.Array, weigh_pairs: Callable) -> pa.ListArray:
+def encode_texts(machine: Transducer, texts: pa.Array, weight: Callable[[int], float]) -> pa.ListArray:
     """The ids of each non-null text."""
     data, offsets = flat_bytes(_normalized(machine, texts))
-    if not len(data):
-        return pa.array([[]] * len(texts), pa.list_(pa.int32()))
     is_cut = np.zeros(len(data) + 1, bool)
-    if machine.breaks_at_words:
-        blank = data == ord(" ")
-        is_cut[1:-1] = blank[1:] & ~blank[:-1]
+    is_cut[1:-1] = machine.breaks[data[:-1].astype(np.uint16) << 8 | data[1:]]
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
     words = words.dictionary_encode()
 
-    ids, bounds = shortest_paths(machine, words.dictionary.to_numpy(zero_copy_only=False).tolist(), weigh_pairs)
-    used = words.indices.to_numpy()
-    counts = np.diff(bounds)[used]
-    return pa.ListArray.from_arrays(offsets_of(counts)[np.searchsorted(cuts, offsets)], ids[ranges(bounds[used], counts)])
+    distinct = words.dictionary.to_numpy(zero_copy_only=False)
+    is_long = pc.binary_length(words.dictionary).to_numpy() > LONG_WORD_BYTES
+    ids, bounds = shortest_paths(machine, distinct[~is_long].tolist(), weight)
+    together = pa.ListArray.from_arrays(bounds, ids)
+    alone = pa.array([shortest_path(machine, word, weight) for word in distinct[is_long]], together.type)
+    place = np.argsort(np.argsort(is_long, kind="stable"))
+    spelled = pa.concat_arrays([together, alone]).take(place[words.indices.to_numpy()])
+    return pa.ListArray.from_arrays(spelled.offsets.take(np.searchsorted(cuts, offsets)), spelled.values)
 
 
 def decode_ids(machine: Transducer, ids: pa.ListArray) -> pa.Array:
@@ -86,9 +95,9 @@ def encode(documents: DataFrame, machine: Transducer, keep: Sequence[str] = ("do
 
     def encode_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = Transducer(**shared.value)
-        weigh_pairs = pair_weights(own)
+        weight = arc_weights(own)
         for block in blocks(batches):
-            ids = encode_texts(own, block["text"], weigh_pairs)
+            ids = encode_texts(own, block["text"], weight)
             restored = pc.equal(decode_ids(own, ids), block["text"].cast(pa.binary()))
             counts = pc.list_value_length(ids).cast(pa.int64())
             yield pa.record_batch({"kept": block["kept"], "token_ids": ids, "n_tokens": counts, "round_trip": restored})

@@ -11,7 +11,7 @@ machine remembers the last piece, and an arc that may not follow it weighs infin
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import cache, lru_cache
 from itertools import pairwise
@@ -20,13 +20,12 @@ import numpy as np
 import pandas as pd
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
-from staylens.llm.blocks import offsets_of, ranges
+from staylens.llm.blocks import offsets_of
 
 # How a model writes a blank.
 BLANK_MARK = "▁"
-CODE_POINT_BITS = 21
-# An input symbol that no arc reads, which keeps the texts of one lattice apart.
-SEPARATOR = 0x110000
+# The input alphabet: all code points.
+SYMBOLS = 0x110000
 NO_PIECE = -1
 # What a unigram model charges for an unknown character on top of its rarest piece.
 UNKNOWN_PENALTY = 10.0
@@ -35,29 +34,37 @@ REMEMBERED_PAIRS = 1 << 19
 
 @dataclass(frozen=True)
 class Transducer:
-    """A compiled model. Arc number `a` of the trie is keyed by its state and symbol and leads to state `a + 1`."""
+    """A compiled model. Trie arc number `a` is keyed by its state and symbol and leads to state `a + 1`."""
 
     adds_prefix: bool
     squeezes_blanks: bool
-    arcs: pd.Index
+    trie: dict[int, int]
     emitted: np.ndarray
-    weights: np.ndarray
+    weights: list[float]
     unknown_id: int
-    byte_ids: np.ndarray | None
+    byte_ids: np.ndarray
     surfaces: list[bytes]
     merge_ranks: dict[str, float] | None
-    # Whether no piece reaches from a word into the blanks after it, so that every path passes there.
-    breaks_at_words: bool
+    # For every two bytes, whether no arc spans the point between them, so that every path passes it.
+    breaks: np.ndarray
+
+
+def _break_points(pieces: Iterable[str]) -> np.ndarray:
+    breaks = np.ones((256, 256), bool)
+    breaks[:, 0x80:0xC0] = False
+    for before, after in {pair for piece in pieces for pair in pairwise(piece.encode())}:
+        breaks[before, after] = False
+    return breaks.ravel()
 
 
 def compile_model(serialized: bytes) -> Transducer:
     """Compile the content of a unigram or BPE model file. Features that are not covered are refused."""
     model = ModelProto.FromString(serialized)
     kinds, spec, normalizer = ModelProto.SentencePiece, model.trainer_spec, model.normalizer_spec
-    if spec.model_type not in (TrainerSpec.UNIGRAM, TrainerSpec.BPE) or spec.treat_whitespace_as_suffix:
-        raise ValueError("Only unigram and BPE models that mark the start of words are supported.")
-    if normalizer.precompiled_charsmap or not normalizer.escape_whitespaces:
-        raise ValueError("Only the identity normaliser, with its options for blanks, is supported.")
+    if spec.model_type not in (TrainerSpec.UNIGRAM, TrainerSpec.BPE) or not spec.byte_fallback:
+        raise ValueError("Only unigram and BPE models with byte fallback are supported.")
+    if normalizer.precompiled_charsmap or spec.treat_whitespace_as_suffix or not normalizer.escape_whitespaces:
+        raise ValueError("Only normalisers that do no more than squeeze, prefix and mark blanks are supported.")
     if any(piece.type in (kinds.USER_DEFINED, kinds.UNUSED) for piece in model.pieces):
         raise ValueError("User-defined and unused pieces are not supported.")
 
@@ -70,26 +77,26 @@ def compile_model(serialized: bytes) -> Transducer:
         elif piece.type == kinds.NORMAL:
             text, state = piece.piece.replace(BLANK_MARK, " "), 0
             for character in text:
-                state = arcs.setdefault(state << CODE_POINT_BITS | ord(character), len(arcs) + 1)
+                state = arcs.setdefault(state * SYMBOLS + ord(character), len(arcs) + 1)
             emitted[state], costs[text] = piece_id, -piece.score
             surfaces.append(text.encode())
         else:
             surfaces.append(spec.unk_surface.encode() if piece.type == kinds.UNKNOWN else b"")
 
     merges = spec.model_type == TrainerSpec.BPE
-    weights = np.array([1.0 if merges else -piece.score for piece in model.pieces])
-    weights[spec.unk_id] = weights.max() + UNKNOWN_PENALTY
+    weights = [1.0 if merges else -piece.score for piece in model.pieces]
+    weights[spec.unk_id] = max(weights) + UNKNOWN_PENALTY
     return Transducer(
         adds_prefix=normalizer.add_dummy_prefix,
         squeezes_blanks=normalizer.remove_extra_whitespaces,
-        arcs=pd.Index(list(arcs)),
+        trie=arcs,
         emitted=np.array([emitted.get(state, NO_PIECE) for state in range(len(arcs) + 1)], np.int32),
         weights=weights,
         unknown_id=spec.unk_id,
-        byte_ids=byte_ids if spec.byte_fallback else None,
+        byte_ids=byte_ids,
         surfaces=surfaces,
         merge_ranks=costs if merges else None,
-        breaks_at_words=not any(" " in text.lstrip(" ") for text in costs),
+        breaks=_break_points(costs),
     )
 
 
@@ -113,14 +120,14 @@ def _merge_edges(text: str, ranks: dict[str, float]) -> tuple[list, list] | None
     return first, last
 
 
-def pair_weights(machine: Transducer) -> Callable[[np.ndarray, np.ndarray], np.ndarray | float]:
-    """A function for the extra weight of pieces after others: 0, or infinity where BPE rules them out.
+def arc_weights(machine: Transducer) -> Callable[[int], float]:
+    """The weight of a piece after another, as a function of `before * number of pieces + piece`.
 
-    These transitions are too many to list, so they are expanded on demand and remembered.
+    Under BPE these arcs are too many to list, so they are expanded on demand and remembered.
     """
-    ranks, size = machine.merge_ranks, len(machine.surfaces)
+    ranks, weights, size = machine.merge_ranks, machine.weights, len(machine.surfaces)
     if ranks is None:
-        return lambda before, pieces: 0.0
+        return lambda pair: weights[pair % size]
 
     @cache
     def edges(piece: int) -> tuple[list, list] | None:
@@ -140,67 +147,107 @@ def pair_weights(machine: Transducer) -> Callable[[np.ndarray, np.ndarray], np.n
             if across < tail_until and across <= head_until:
                 return math.inf
             i, j = (i + 1, j) if tail_until <= head_until else (i, j + 1)
-        return 0.0
-
-    def weigh(before: np.ndarray, pieces: np.ndarray) -> np.ndarray:
-        codes, pairs = pd.factorize(before.astype(np.int64) * size + pieces)
-        return np.fromiter(map(weight, pairs.tolist()), float, len(pairs))[codes]
-
-    return weigh
+        return weights[pair % size]
 
+    return weight
 
-def compose(machine: Transducer, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The start, end and piece of each lattice arc, shortest first. `symbols` must end in `SEPARATOR`."""
-    starts = np.flatnonzero(symbols != SEPARATOR).astype(np.int32)
-    states, found = np.zeros(len(starts), np.int64), []
-    while len(starts):
-        length = len(found) + 1
-        states = machine.arcs.get_indexer(states << CODE_POINT_BITS | symbols[starts + (length - 1)]) + 1
-        pieces = machine.emitted[states]
-        if length == 1:
-            pieces[pieces == NO_PIECE] = machine.unknown_id
-        complete = pieces != NO_PIECE
-        found.append((starts[complete], starts[complete] + length, pieces[complete]))
-        starts, states = starts[states > 0], states[states > 0]
-    return tuple(map(np.concatenate, zip(*found, strict=True)))
 
+def shortest_path(machine: Transducer, text: str, weight: Callable[[int], float]) -> list[int]:
+    """The ids of one normalised text.
 
-def shortest_paths(machine: Transducer, texts: list[str], weigh_pairs: Callable) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of normalised, non-empty texts as a ragged array. All lattices advance a position at a time.
-
-    One state per position is enough: unigram weights ignore the last piece, and under BPE only one
-    path of finite weight reaches a position.
+    One state per position is enough: unigram weights ignore the last piece, and under BPE only one path
+    of finite weight reaches a position. Of equally short paths, that with the longer last piece wins.
+    """
+    best = [(0.0, 0, NO_PIECE)] + [(math.inf, 0, NO_PIECE)] * len(text)
+    for start in range(len(text)):
+        (distance, _, before), state = best[start], 0
+        for end in range(start + 1, len(text) + 1):
+            state = machine.trie.get(state * SYMBOLS + ord(text[end - 1]), 0)
+            piece = machine.emitted.item(state)
+            if piece == NO_PIECE and end == start + 1:
+                piece = machine.unknown_id
+            if piece != NO_PIECE:
+                total = distance + weight(before * len(machine.surfaces) + piece)
+                best[end] = min(best[end], (total, start, piece))
+            if not state:
+                break
+    ids, end = [], len(text)
+    while end:
+        _, end, piece = best[end]
+        ids += machine.byte_ids[list(text[end].encode())][::-1].tolist() if piece == machine.unknown_id else [piece]
+    return ids[::-1]
+
+
+class Lattice:
+    """The search of `shortest_path` for many short texts at once, over their prefix tree.
+
+    Texts that begin alike share nodes, and all nodes of one depth are expanded together.
     """
+
+    def __init__(self, machine: Transducer, weight: Callable[[int], float], max_nodes: int) -> None:
+        self.machine, self.weight = machine, weight
+        self.arcs = pd.Index(np.fromiter(machine.trie, np.int64, len(machine.trie)))
+        self.distance = np.zeros(max_nodes)
+        self.last_piece, self.came_from, self.symbol = np.zeros((3, max_nodes), np.int32)
+        self.last_piece[0] = NO_PIECE
+        # Per deepest node and length: the trie state of the piece begun that far back, and where it began.
+        self.deepest = np.zeros(1, np.int32)
+        self.states, self.origins = np.zeros((2, 1, 1), np.int32)
+
+    def extend(self, parents: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """Read one more symbol after each of some deepest nodes, and return the nodes reached."""
+        codes, edges = pd.factorize(parents.astype(np.int64) * SYMBOLS + symbols)
+        parents, symbols = np.divmod(edges, SYMBOLS)
+        nodes = np.arange(len(edges), dtype=np.int32) + self.deepest[-1] + 1
+        states, origins = (table[parents - self.deepest[0]] for table in (self.states, self.origins))
+
+        row, back = np.nonzero(states >= 0)
+        reached = self.arcs.get_indexer(states[row, back].astype(np.int64) * SYMBOLS + symbols[row]) + 1
+        pieces = self.machine.emitted[reached]
+        pieces[(back == 0) & (pieces == NO_PIECE)] = self.machine.unknown_id
+        done = pieces != NO_PIECE
+        self.distance[nodes], self.symbol[nodes] = np.inf, symbols
+        self._relax(origins[row[done], back[done]], nodes[row[done]], pieces[done])
+
+        states[row, back] = np.where(reached > 0, reached, -1)
+        longest = back[reached > 0].max(initial=-1) + 1
+        self.states = np.column_stack([np.zeros_like(nodes), states[:, :longest]])
+        self.origins, self.deepest = np.column_stack([nodes, origins[:, :longest]]), nodes
+        return nodes[codes]
+
+    def _relax(self, starts: np.ndarray, ends: np.ndarray, pieces: np.ndarray) -> None:
+        before = self.last_piece[starts].astype(np.int64)
+        codes, pairs = pd.factorize(before * len(self.machine.surfaces) + pieces)
+        total = self.distance[starts] + np.fromiter(map(self.weight, pairs.tolist()), float)[codes]
+        np.minimum.at(self.distance, ends, total)
+        best = total == self.distance[ends]
+        self.last_piece[ends[best]], self.came_from[ends[best]] = pieces[best], starts[best]
+
+    def outputs(self, finals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids along the shortest path to each final node, as a ragged array."""
+        steps = [(np.arange(len(finals)), finals)]
+        while (earlier := self.came_from[steps[-1][1]]).any():
+            steps.append((steps[-1][0][earlier > 0], earlier[earlier > 0]))
+        paths, nodes = map(np.concatenate, zip(*reversed(steps), strict=True))
+        nodes, bounds = nodes[np.argsort(paths, kind="stable")], offsets_of(np.bincount(paths))
+        ids, counts = self.last_piece[nodes], np.ones(len(nodes), np.int64)
+        unknown = ids == self.machine.unknown_id
+        spelled = [chr(symbol).encode() for symbol in self.symbol[nodes[unknown]].tolist()]
+        counts[unknown] = list(map(len, spelled))
+        ids = np.repeat(ids, counts)
+        ids[np.repeat(unknown, counts)] = self.machine.byte_ids[np.frombuffer(b"".join(spelled), np.uint8)]
+        return ids, offsets_of(counts)[bounds]
+
+
+def shortest_paths(
+    machine: Transducer, texts: list[str], weight: Callable[[int], float]
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of normalised, non-empty texts as a ragged array."""
     lengths = np.fromiter(map(len, texts), np.int64, len(texts))
-    bounds = offsets_of(lengths + 1)
-    symbols = np.frombuffer(("\0".join(texts) + "\0").encode("utf-32-le"), np.uint32).copy()
-    symbols[bounds[1:] - 1] = SEPARATOR
-    depth = ranges(np.zeros_like(lengths), lengths + 1).astype(np.min_scalar_type(lengths.max()))
-    starts, ends, pieces = compose(machine, symbols)
-
-    distance = np.where(depth == 0, 0.0, np.inf)
-    last_piece, came_from = np.full(len(symbols), NO_PIECE, np.int32), np.zeros(len(symbols), np.int32)
-    by_depth = np.argsort(depth[ends], kind="stable")
-    for low, high in pairwise(np.cumsum(np.bincount(depth[ends])).tolist()):
-        arcs = by_depth[low:high]
-        start, end, piece = starts[arcs], ends[arcs], pieces[arcs]
-        total = distance[start] + machine.weights[piece] + weigh_pairs(last_piece[start], piece)
-        np.minimum.at(distance, end, total)
-        best = total == distance[end]
-        last_piece[end[best]], came_from[end[best]] = piece[best], start[best]
-
-    on_path, nodes = np.zeros(len(symbols), bool), bounds[1:] - 1
-    while len(nodes):
-        on_path[nodes] = True
-        nodes = came_from[nodes]
-        nodes = nodes[depth[nodes] > 0]
-
-    counts = on_path.astype(np.int64)
-    if machine.byte_ids is None:
-        return last_piece[on_path], offsets_of(counts)[bounds]
-    unknown = np.flatnonzero(on_path & (last_piece == machine.unknown_id))
-    spelled = [chr(symbol).encode() for symbol in symbols[unknown - 1].tolist()]
-    counts[unknown] = list(map(len, spelled))
-    ids = np.repeat(last_piece, counts)
-    ids[ids == machine.unknown_id] = machine.byte_ids[np.frombuffer(b"".join(spelled), np.uint8)]
-    return ids, offsets_of(counts)[bounds]
+    starts, symbols = offsets_of(lengths), np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
+    lattice = Lattice(machine, weight, len(symbols) + 1)
+    nodes, unfinished = np.zeros(len(texts), np.int32), np.arange(len(texts))
+    for depth in range(lengths.max(initial=0)):
+        unfinished = unfinished[lengths[unfinished] > depth]
+        nodes[unfinished] = lattice.extend(nodes[unfinished], symbols[starts[unfinished] + depth])
+    return lattice.outputs(nodes)
