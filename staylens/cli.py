@@ -10,8 +10,11 @@ from importlib import import_module
 from pyspark.sql import DataFrame
 
 from staylens import operators
+from staylens.plans.scratch import scratch_scope
 from staylens.session import build_session
 
+logger = logging.getLogger(__name__)
+
 SHOWN_ROWS = 20
 SHOWN_WIDTH = 60
 
@@ -55,8 +58,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     job, master, target = options.pop("job"), options.pop("master"), options.pop("save")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("staylens").setLevel(logging.INFO)
-    result = job(build_session(master), **options)
-    if target:
-        result.write.parquet(target)
-    else:
-        result.show(SHOWN_ROWS, SHOWN_WIDTH)
+    if options.get("out_dir", "") is None:
+        logger.warning("Without --out-dir, the tables and models that this job stores are gone when it ends.")
+    spark = build_session(master)
+    with scratch_scope(spark):
+        result = job(spark, **options)
+        if target:
+            result.write.parquet(target)
+        else:
+            result.show(SHOWN_ROWS, SHOWN_WIDTH)

@@ -30,9 +30,10 @@ def salted_join(facts: DataFrame, table: DataFrame, keys: list[str], how: str) -
     """Shuffle join that deals each hot key's facts over as many tasks as its share deserves.
 
     Only the table rows of hot keys are copied. A hot key holds more than one task's share of the
-    facts, so there are fewer hot keys than tasks, and their list is safe to broadcast.
+    facts, so there are fewer hot keys than tasks, and their list is safe to broadcast. The facts
+    are needed twice, so they are stored first.
     """
-    tasks = shuffle_width(facts)
+    facts, tasks = materialize(facts), shuffle_width(facts)
     counts = facts.groupBy(*keys).count()
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
     hot = counts.select(*keys, F.ceil(share * tasks).alias("_ways")).where("_ways > 1")

@@ -1,9 +1,9 @@
 """Intermediate tables in the cluster's shared checkpoint folder.
 
-A written table outlives any executor, cuts the lineage and tells the planner its true size.
+A written table outlives any executor, cuts the lineage and tells the planner its true size. Where
+spark.checkpoint.dir is unset, the session's warehouse folder serves, which all executors share too.
 """
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -19,13 +19,8 @@ _scratch_tables: WeakSet[DataFrame] = WeakSet()
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    if configured := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
-        return configured.rstrip("/")
-    if not context.master.startswith("local"):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="staylens-"))
-    return context.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return (configured or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def scratch_folder(spark: SparkSession) -> str:

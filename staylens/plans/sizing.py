@@ -3,22 +3,33 @@
 Each limit can be set on the session as spark.staylens.NAME.
 """
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 LIMITS = {
-    # A stored table may be broadcast only if it is within both of these.
+    # A stored table may be broadcast only if it is within all of these.
     "broadcastBytes": 16 << 20,
+    "broadcastUnpackedBytes": 64 << 20,
     "broadcastRows": 1_000_000,
     # Rows of one side that a Python task may hold in memory at once.
     "tileRows": 20_000,
-    # Vectors per cell that the vector index aims at.
-    "cellRows": 1_000,
+    # Vectors per cell and per district that the vector index aims at. They shape the index, and with
+    # it which neighbours an approximate search finds.
+    "cellRows": 250,
+    "districtRows": 100_000,
 }
 
 # Stored bytes per core below which a scan is unlikely to have a split for every core.
 BYTES_PER_CORE = 32 << 20
 # The fewest stored bytes that are worth a task of their own.
 BYTES_PER_TASK = 16 << 10
+# What any value takes in memory, besides the content of a text, array or map.
+VALUE_BYTES = 8
+
+_unpacked_sizes: WeakKeyDictionary[DataFrame, tuple[int, int]] = WeakKeyDictionary()
 
 
 def limit(rows: DataFrame, name: str) -> int:
@@ -45,14 +56,42 @@ def input_bytes(rows: DataFrame) -> int:
     return max(int(scans.apply(at).stats().sizeInBytes()) for at in range(scans.size()))
 
 
+def _unpacked_bytes(value: Column, kind: DataType) -> Column | int:
+    """About what a value takes in memory: a plain number if its type decides that."""
+    if isinstance(kind, StringType | BinaryType):
+        return VALUE_BYTES + F.coalesce(F.octet_length(value).cast("long"), F.lit(0))
+    if isinstance(kind, StructType):
+        return VALUE_BYTES + sum(_unpacked_bytes(value[field.name], field.dataType) for field in kind)
+    if isinstance(kind, MapType):
+        keys = _unpacked_bytes(F.map_keys(value), ArrayType(kind.keyType))
+        return keys + _unpacked_bytes(F.map_values(value), ArrayType(kind.valueType))
+    if isinstance(kind, ArrayType):
+        zero = F.lit(0).cast("long")
+        content = F.aggregate(value, zero, lambda total, each: total + _unpacked_bytes(each, kind.elementType))
+        return VALUE_BYTES + F.coalesce(content, zero)
+    return VALUE_BYTES
+
+
 def fits_broadcast(stored: DataFrame) -> bool:
     """Whether a stored lookup table may go to every executor.
 
-    Files compress well, so rows are limited too. They need counting only if the table has more bytes
-    than that limit, as each distinct key takes at least one.
+    Files compress well, so the rows and their unpacked bytes are limited too. Measuring them can be
+    skipped if rows have a fixed width and even one row per stored byte would fit.
     """
-    size, most_rows = input_bytes(stored), limit(stored, "broadcastRows")
-    return size <= limit(stored, "broadcastBytes") and (size <= most_rows or stored.count() <= most_rows)
+    size = input_bytes(stored)
+    if size > limit(stored, "broadcastBytes"):
+        return False
+
+    def within(rows: int, unpacked: int | None) -> bool:
+        most_rows, most_bytes = limit(stored, "broadcastRows"), limit(stored, "broadcastUnpackedBytes")
+        return rows <= most_rows and (unpacked or 0) <= most_bytes
+
+    width = sum(_unpacked_bytes(stored[field.name], field.dataType) for field in stored.schema)
+    if isinstance(width, int) and within(size, size * width):
+        return True
+    if stored not in _unpacked_sizes:
+        _unpacked_sizes[stored] = stored.coalesce(1).agg(F.count("*"), F.sum(F.lit(width))).collect()[0]
+    return within(*_unpacked_sizes[stored])
 
 
 def _tasks_for_modest_input(rows: DataFrame) -> int | None:

@@ -12,7 +12,7 @@ from tests.awkward import awkward_tables
 from tests.support import write_rows
 
 # Limits under which even a few rows take the plans meant for a cluster: salted, tiled and indexed.
-CLUSTER_LIMITS = {"broadcastBytes": 0, "tileRows": 40, "cellRows": 12}
+CLUSTER_LIMITS = {"broadcastBytes": 0, "tileRows": 40, "cellRows": 12, "districtRows": 50}
 
 
 @pytest.fixture(scope="session")
@@ -20,6 +20,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         # Results must not depend on the session's time zone, so the tests use an unusual one.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
