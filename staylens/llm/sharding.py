@@ -27,7 +27,7 @@ LOADS = {"size": 8.0, "tokens": 1.0, "rows": 1.0}
 # A group is heavy above this part of a shard, so each load makes at most 64 groups per shard heavy.
 HEAVY_FILL = 1 / 64
 # A group too large for any shard is cut into parts of this part of a shard.
-PART_FILL = 1 / 4
+PART_FILL = 1 / 16
 
 
 def pack(loads: np.ndarray, room: np.ndarray) -> np.ndarray:
