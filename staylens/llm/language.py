@@ -15,7 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylens.functions.chance import ticket
+from staylens.functions.chance import below, ticket
+from staylens.functions.literals import constant
 from staylens.llm.blocks import blocks, flat_bytes, offsets_of, ranges, row_sums
 from staylens.llm.columns import or_blank
 from staylens.llm.tables import join_on_id
@@ -113,6 +114,18 @@ def count_phrases(arcs: np.ndarray, stretches: np.ndarray) -> np.ndarray:
     return phrases
 
 
+def _drawn_ids(labelled: DataFrame, count: int, seed: int) -> DataFrame:
+    """The doc_id of up to `count` random documents of each language."""
+    ids = labelled.where(F.col("lang").isNotNull()).select("doc_id", "lang")
+    sizes = dict(ids.groupBy("lang").count().take(MAX_LANGUAGES + 1))
+    if len(sizes) > MAX_LANGUAGES:
+        raise ValueError(f"The labels name more than {MAX_LANGUAGES} languages.")
+    # Thinning first leaves about twice the sample to be ranked, however large a language is.
+    size = constant(sizes, "map<string,bigint>")[F.col("lang")]
+    likely = ids.where(below(size, "thinning", seed, "doc_id") < 2 * count + 100).distinct()
+    return top_per_group(likely, ["lang"], [ticket("language", seed, "doc_id")], count).select("doc_id")
+
+
 def fit_automata(
     labelled: DataFrame, sample_documents: int = 2_000, reference_bytes: int = 1 << 16, seed: int = 0
 ) -> list[Automaton]:
@@ -121,9 +134,8 @@ def fit_automata(
     Up to `sample_documents` are drawn per language, and distinct passages from all over them fill a
     reference of up to `reference_bytes`. Rows without a language or without letters teach nothing.
     """
-    ids = labelled.where(F.col("lang").isNotNull()).select("doc_id", "lang")
-    drawn = top_per_group(ids, ["lang"], [ticket("language", seed, "doc_id"), "doc_id"], sample_documents)
-    sample = join_on_id(labelled.select("doc_id", "lang", "text"), drawn.select("doc_id"), "left_semi")
+    drawn = _drawn_ids(labelled, sample_documents, seed)
+    sample = join_on_id(labelled.select("doc_id", "lang", "text"), drawn, "left_semi")
     cut = F.regexp_extract_all(F.make_valid_utf8("text"), F.lit(f"(?s).{{1,{PASSAGE_CHARS}}}"), 0)
     passages = sample.select("lang", F.explode(cut).alias("passage"))
     passages = passages.where(F.col("lang").isNotNull() & F.col("passage").rlike(r"\p{L}")).distinct()
@@ -137,8 +149,6 @@ def fit_automata(
         automaton = Automaton(rows["lang"][0].as_py(), len(reference), suffix_automaton(reference).tobytes())
         return pa.Table.from_pylist([automaton._asdict()])
 
-    if ids.select("lang").distinct().count() > MAX_LANGUAGES:
-        raise ValueError(f"The labels name more than {MAX_LANGUAGES} languages.")
     built = passages.groupBy("lang").applyInArrow(build, "lang string, reference_bytes bigint, arcs binary")
     return sorted(Automaton(*row) for row in built.collect())
 
