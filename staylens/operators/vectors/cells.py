@@ -1,48 +1,56 @@
-"""A stored vector index of k-means cells, for when both queries and items are many.
+"""A stored vector index of k-means cells in two levels, for when both queries and items are many.
 
-A query first searches its home cell. Its k-th hit there bounds the distance of its true neighbours,
-and another cell can hold one only if the border between the two cells lies within that distance.
-Visiting all such cells is exact. In many dimensions neighbours seldom lie straight across a border,
-so approximate search goes only a share of the distance, the index's `reach`. That share is measured
-on the data when the index is built.
+With c cells there are about sqrt(c) regions of sqrt(c) cells each. Only the regions' centres go to all
+tasks; the cells' centres are stored and shuffled with their items. A region too large for one task is
+dealt into districts, each with cells of its own. Both levels are fitted on all rows.
+
+A query first searches its nearest cells. Its k-th hit there bounds the distance of its true neighbours,
+and another region or cell can hold one only if its border lies within that distance. Visiting all of
+those is exact. In many dimensions neighbours seldom lie straight across a border, so approximate search
+goes only a share of the distance, the index's `reach`, which is measured when the index is built.
 """
 
+import math
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.functions.chance import below
-from staylens.operators.vectors.kmeans import closest, closest_centre, divide, random_rows
+from staylens.functions.chance import below, ticket
+from staylens.functions.literals import constant
+from staylens.operators.vectors.kmeans import closest, closest_centre, direction_sums, divide
 from staylens.operators.vectors.matching import (
+    NO_MATCHES,
     TIE_WIDTH,
+    Matches,
+    as_hits,
+    best_matches,
+    leading,
     merge_hits,
-    partial_hits_by_key,
     search_few_queries,
     unit_vectors,
     without_surplus_copies,
 )
-from staylens.plans.arrays import as_matrix, row_blocks, unit_rows
+from staylens.plans.arrays import as_lists, as_matrix, row_blocks, unit_rows
 from staylens.plans.ordering import explode_ranked
 from staylens.plans.scratch import materialize
-from staylens.plans.sizing import limit, spread
-from staylens.plans.tiles import HITS_SCHEMA
+from staylens.plans.sizing import limit, spread, task_count
+from staylens.plans.splits import random_rows
+from staylens.plans.tiles import HITS_SCHEMA, search_in_tiles
 from staylens.sources import files
 from staylens.sources.tables import write_table
 from staylens.vocabulary import SEED
 
-# The centres go to every task; this many take 6 MB. Beyond it cells grow and are searched in shards.
-MAX_CELLS = 32_768
-TRAINING_ROWS_PER_CELL = 250
 TRAINING_PASSES = 3
-
 CALIBRATION_QUERIES = 200
-CALIBRATION_DEPTH = 100
 TARGET_RECALL = 0.97
+QUERIES_PER_BLOCK = 4_000
 
-ITEM_SCHEMA = "item_id bigint, vector array<float>, cell bigint"
+# A row without an item_id is the centre of its cell.
+ROW_SCHEMA = "item_id bigint, vector array<float>, region bigint, district bigint, cell bigint"
 
 
 def _distance(cosine: np.ndarray) -> np.ndarray:
@@ -50,48 +58,123 @@ def _distance(cosine: np.ndarray) -> np.ndarray:
     return np.sqrt(2 - 2 * (cosine - TIE_WIDTH))
 
 
-def _border_distances(units: np.ndarray, home: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """How far each query lies from the plane between its home cell and every cell."""
+def _border_distances(units: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """How far each query lies from the plane between its nearest centre and every centre."""
     cosines = units @ centres.T
-    lead = cosines[np.arange(len(units)), home][:, None] - cosines
-    return lead / _distance(centres[home] @ centres.T)
+    lead = cosines.max(axis=1, keepdims=True) - cosines
+    return lead / _distance(centres[cosines.argmax(axis=1)] @ centres.T)
+
+
+def _in_reach(borders: np.ndarray, floors: np.ndarray, reach: float) -> np.ndarray:
+    """Flags for the borders to cross. A query with too few hits has no floor and crosses all."""
+    return borders <= np.where(np.isfinite(floors), reach * _distance(floors.clip(-1)), np.inf)[:, None]
+
+
+def _nearest_holding(borders: np.ndarray, sizes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Flags for each query's nearest cells or regions, until they hold as many items as it wants."""
+    order = borders.argsort(axis=1, kind="stable")
+    flags = np.empty(borders.shape, bool)
+    np.put_along_axis(flags, order, sizes[order].cumsum(axis=1) - sizes[order] < wanted[:, None], axis=1)
+    return flags
+
+
+def _fit_regions(items: DataFrame, total: int) -> tuple[np.ndarray, np.ndarray]:
+    """The regions' centres and sizes."""
+    regions = math.ceil(math.sqrt(total / limit(items, "cellRows")))
+    sums = unit_vectors(random_rows(items, "item_id", regions, total).toArrow())
+    for _ in range(TRAINING_PASSES if regions > 1 else 1):
+        centres = unit_rows(sums)
+        division = divide(items, centres)
+        sums = np.where(division.sums.any(axis=1, keepdims=True), division.sums, centres)
+    return centres[division.sizes > 0], division.sizes[division.sizes > 0]
+
+
+def _fit_cells(cell_rows: int, district: pa.Table) -> pa.Table:
+    """A district's items with their cell, followed by the cells' centres."""
+    items = district.sort_by("lot").drop_columns("lot")
+    units = unit_vectors(items)
+    stored = units[: math.ceil(len(units) / cell_rows)].astype(np.float32)
+    for _ in range(TRAINING_PASSES):
+        sums = direction_sums(units, closest(units, stored), len(stored))
+        stored = np.where(sums.any(axis=1, keepdims=True), unit_rows(sums), stored).astype(np.float32)
+    centres = items.select(["region", "district"]).slice(0, len(stored))
+    centres = centres.append_column("vector", as_lists(stored)).append_column(
+        "cell", [np.arange(len(stored))]
+    )
+    placed = items.append_column("cell", [closest(units, unit_vectors(centres))])
+    return pa.concat_tables([placed, centres], promote_options="permissive")
+
+
+def _cell_centres(district: pa.Table) -> np.ndarray:
+    return unit_vectors(district.filter(district["item_id"].is_null()).sort_by("cell"))
+
 
+def _search_district(reach: float, queries: pa.Table, district: pa.Table) -> pa.Table:
+    """Search each query's nearest cells that hold its `candidates`, then the other cells in reach."""
+    centres, items = _cell_centres(district), district.filter(district["item_id"].is_valid()).sort_by("cell")
+    offered, item_ids = unit_vectors(items), items["item_id"].to_numpy()
+    bounds = np.searchsorted(items["cell"].to_numpy(), np.arange(len(centres) + 1))
 
-def _fit_centres(items: DataFrame) -> np.ndarray:
-    total = items.count()
-    if not total:
-        return np.empty((0, 0))
-    cells = min(-(-total // limit(items, "cellRows")), MAX_CELLS)
-    centres = unit_vectors(random_rows(items, "item_id", cells).toArrow())
-    training = items.where(below(total, "cells", SEED, "item_id") < cells * TRAINING_ROWS_PER_CELL)
-    for _ in range(TRAINING_PASSES if cells > 1 else 0):
-        division = divide(training, centres)
-        centres = unit_rows(division.sums[division.sums.any(axis=1)])
-    return centres
+    def answer(block: pa.RecordBatch) -> pa.Table:
+        asking, wanted, floors = unit_vectors(block), block["k"].to_numpy(), block["floor"].to_numpy().copy()
 
+        def visit(flags: np.ndarray, found: Matches) -> Matches:
+            parts = [found]
+            for cell in np.flatnonzero(flags.any(axis=0) & (np.diff(bounds) > 0)):
+                who, inside = np.flatnonzero(flags[:, cell]), slice(bounds[cell], bounds[cell + 1])
+                row, *hit = best_matches(
+                    asking[who], offered[inside], item_ids[inside], wanted[who], floors[who]
+                )
+                parts.append((who[row], *hit))
+            return leading(parts, wanted)
 
-def _measure_reach(items: DataFrame, centres: np.ndarray, examples: DataFrame, recall: float) -> float:
+        borders = _border_distances(asking, centres)
+        nearest = _nearest_holding(borders, np.diff(bounds), block["candidates"].to_numpy())
+        row, _, cosine = found = visit(nearest, NO_MATCHES)
+        counts = np.bincount(row, minlength=len(block))
+        full = counts == wanted
+        floors[full] = np.maximum(floors[full], cosine[counts.cumsum()[full] - 1])
+        return as_hits(block, visit(_in_reach(borders, floors, reach) & ~nearest, found))
+
+    return pa.concat_tables(map(answer, queries.to_batches(QUERIES_PER_BLOCK)))
+
+
+def _measure_reach(rows: DataFrame, regions: np.ndarray, examples: DataFrame, recall: float) -> float:
     """The least reach at which the example queries find this share of their true neighbours."""
     examples = materialize(examples)
-    hits = search_few_queries(examples, items).withColumn("floor", F.element_at("hits", -1)["score"])
-    found = explode_ranked(hits, "hits").join(items.select("item_id", "cell"), "item_id")
-    cells = found.groupBy("query_id", "floor").agg(F.collect_list("cell").alias("cells"))
-    truth = cells.join(examples, "query_id").toArrow()
-    if not len(truth):
-        return 1.0
-    units = unit_vectors(truth)
-    borders = _border_distances(units, closest(units, centres), centres)
-    needed = np.take_along_axis(borders, as_matrix(truth["cells"], np.int64), axis=1)
-    return float(np.quantile(needed / _distance(truth["floor"].to_numpy())[:, None], recall))
+    hits = search_few_queries(examples, rows.where("item_id IS NOT NULL"))
+    truth = explode_ranked(hits.withColumn("floor", F.element_at("hits", -1)["score"]), "hits")
+    # There are no more true neighbours than the number of examples times the depth.
+    truth = F.broadcast(truth.join(examples, "query_id").select("item_id", "vector", "floor"))
+    cases = rows.drop("vector").join(truth, "item_id")
+    cases = cases.unionByName(rows.where("item_id IS NULL"), allowMissingColumns=True)
+
+    def needed(district: pa.Table) -> pa.Table:
+        found = district.filter(district["item_id"].is_valid())
+        if not len(found):
+            return pa.table({"reach": np.empty(0)})
+        units, case = unit_vectors(found), np.arange(len(found))
+        to_region = _border_distances(units, regions)[case, found["region"].to_numpy()]
+        to_cell = _border_distances(units, _cell_centres(district))[case, found["cell"].to_numpy()]
+        return pa.table({"reach": np.maximum(to_region, to_cell) / _distance(found["floor"].to_numpy())})
+
+    reaches = cases.groupBy("district").applyInArrow(needed, "reach double").toArrow()["reach"].to_numpy()
+    return math.ceil(100 * np.quantile(reaches, recall)) / 100 if len(reaches) else 1.0
+
+
+def _districts_of(region: str, first_districts: list[int]) -> Column:
+    firsts = constant(first_districts, "array<bigint>")
+    return F.sequence(firsts[F.col(region)], firsts[F.col(region) + 1] - 1)
 
 
 @dataclass(frozen=True)
 class CellIndex:
-    """The items with their cell, each cell's centre and size, the reach, and the largest k served."""
+    """The stored rows; each region's centre, size and first district; the reach; and the largest k served."""
 
-    items: DataFrame
-    centres: np.ndarray
+    rows: DataFrame
+    regions: np.ndarray
     sizes: np.ndarray
+    first_districts: list[int]
     reach: float
     depth: int
 
@@ -106,75 +189,93 @@ class CellIndex:
     ) -> "CellIndex":
         """Index (item_id, vector) under `folder` for a k up to `depth`. A recall of 1 is exact.
 
-        The reach is measured with `examples` of the queries to come, by default the items themselves.
+        The reach is measured at that depth with `CALIBRATION_QUERIES` of the `examples` of the queries to
+        come, by default the items themselves.
         """
+        spark = items.sparkSession
         items = materialize(spread(without_surplus_copies(items, depth), "item_id"))
-        centres = _fit_centres(items)
-        placed = items.withColumn("cell", closest_centre("vector", centres))
-        stored = write_table(placed, f"{folder}/items")
-        sizes = np.zeros(len(centres), np.int64)
-        for cell, count in stored.groupBy("cell").count().collect():
-            sizes[cell] = count
+        total = items.count()
+        regions, sizes = _fit_regions(items, total) if total else (np.empty((0, 0)), np.empty(0, np.int64))
+        first_districts = [0, *np.cumsum(-(-sizes // limit(items, "districtRows"))).tolist()]
+
+        choices = _districts_of("region", first_districts)
+        placed = items.withColumn("region", closest_centre("vector", regions)).withColumns(
+            {
+                "district": choices[below(F.size(choices), "district", SEED, "item_id")],
+                "lot": ticket("cell", SEED, "item_id"),
+            }
+        )
+        cell_rows = limit(items, "cellRows")
+        by_district = placed.repartition(task_count(items), "district").groupBy("district")
+        files.write_json(spark, f"{folder}/cells.json", None)
+        rows = by_district.applyInArrow(lambda district: _fit_cells(cell_rows, district), ROW_SCHEMA)
+        rows = write_table(rows, f"{folder}/rows")
+
         reach = 1.0
-        if recall < 1 and len(centres) > 1:
+        if recall < 1 and total:
             asking = items.withColumnRenamed("item_id", "query_id") if examples is None else examples
-            sample = random_rows(asking, "query_id", CALIBRATION_QUERIES, SEED + 1)
-            sample = sample.withColumn("k", F.lit(min(depth + 1, CALIBRATION_DEPTH)))
-            reach = _measure_reach(stored, centres, sample, recall)
-        layout = {"centres": centres, "sizes": sizes, "reach": reach, "depth": depth}
-        files.write_json(items.sparkSession, f"{folder}/cells.json", layout)
-        return cls(stored, **layout)
+            sample = random_rows(asking, "query_id", CALIBRATION_QUERIES, asking.count(), SEED + 1)
+            reach = _measure_reach(rows, regions, sample.withColumn("k", F.lit(depth + 1)), recall)
+        layout = dict(regions=regions, sizes=sizes, first_districts=first_districts, reach=reach, depth=depth)
+        files.write_json(spark, f"{folder}/cells.json", layout)
+        return cls(rows, **layout)
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "CellIndex":
-        saved = files.read_json(spark, f"{folder}/cells.json")
-        items = spark.read.schema(ITEM_SCHEMA).parquet(f"{folder}/items")
-        centres, sizes = np.array(saved["centres"]), np.array(saved["sizes"])
-        return cls(items, centres, sizes, saved["reach"], saved["depth"])
-
-    def _further_cells(self) -> Column:
-        """The cells in reach besides the home cell, and more until they hold enough candidates."""
-        centres, sizes, reach = self.centres, self.sizes, self.reach
-
-        def route(units, home, floor, wanted) -> pa.ListArray:
-            borders = _border_distances(units, home, centres)
-            # A home cell with too few items sets no floor, and then every cell is in reach.
-            bound = np.where(np.isfinite(floor), reach * _distance(floor.clip(-1)), np.inf)
-            for row in np.flatnonzero(sizes[home] < wanted):
-                order = borders[row].argsort()
-                enough = min(np.searchsorted(sizes[order].cumsum(), wanted[row]), len(order) - 1)
-                bound[row] = max(bound[row], borders[row, order[enough]])
-            visit = borders <= bound[:, None]
+    def load(cls, spark: SparkSession, folder: str) -> "CellIndex | None":
+        """The index under `folder`; None if no build has finished there."""
+        if (saved := files.read_json(spark, f"{folder}/cells.json")) is None:
+            return None
+        arrays = {name: np.array(saved[name]) for name in ("regions", "sizes")}
+        return cls(spark.read.schema(ROW_SCHEMA).parquet(f"{folder}/rows"), **saved | arrays)
+
+    def _further_regions(self) -> Column:
+        """The regions in reach besides the home region, and more until they hold enough candidates."""
+        regions, sizes, reach = self.regions, self.sizes, self.reach
+
+        def route(units, home, floors, wanted) -> pa.ListArray:
+            borders = _border_distances(units, regions)
+            visit, short = _in_reach(borders, floors, reach), sizes[home] < wanted
+            visit[short] |= _nearest_holding(borders[short], sizes, wanted[short])
             visit[np.arange(len(units)), home] = False
             offsets = np.concatenate([[0], visit.sum(axis=1).cumsum()]).astype(np.int32)
             return pa.ListArray.from_arrays(offsets, np.nonzero(visit)[1])
 
         @F.arrow_udf("array<bigint>")
-        def further(vector: pa.Array, cell: pa.Array, floor: pa.Array, wanted: pa.Array) -> pa.Array:
-            columns = (unit_rows(as_matrix(vector)), cell.to_numpy(), floor.to_numpy(), wanted.to_numpy())
-            blocks = row_blocks(len(vector), len(centres))
+        def further(vector: pa.Array, home: pa.Array, floor: pa.Array, wanted: pa.Array) -> pa.Array:
+            columns = (unit_rows(as_matrix(vector)), home.to_numpy(), floor.to_numpy(), wanted.to_numpy())
+            blocks = row_blocks(len(vector), len(regions))
             return pa.concat_arrays([route(*(column[rows] for column in columns)) for rows in blocks])
 
-        return further("vector", "cell", "floor", "candidates")
+        return further("vector", "region", "floor", "candidates")
+
+    def _visit(self, visits: DataFrame) -> DataFrame:
+        """The hits of each visit in every district of its `region`."""
+        district = F.explode(_districts_of("region", self.first_districts)).alias("district")
+        asking = visits.select("query_id", "vector", "k", "floor", "candidates", district)
+        # A district travels once per lane of queries, so lanes grow with the districts.
+        largest = int((self.sizes / np.diff(self.first_districts)).max())
+        tile_rows = max(largest, limit(self.rows, "tileRows"))
+        search = partial(_search_district, self.reach)
+        return search_in_tiles(asking, self.rows.drop("region"), "district", search, tile_rows, whole=True)
 
     def search(self, queries: DataFrame, candidates: Column | int = 0) -> DataFrame:
         """(query_id, hits) for (query_id, vector, k); each query sees at least `candidates` items."""
-        if not len(self.centres):
+        if not len(self.regions):
             return queries.sparkSession.createDataFrame([], HITS_SCHEMA)
         too_deep = F.raise_error(f"This index serves at most {self.depth} neighbours per query.")
         homed = spread(queries, "query_id").select(
             "query_id",
             "vector",
             F.when(F.col("k") > self.depth, too_deep).otherwise(F.col("k")).alias("k"),
-            F.lit(candidates).alias("candidates"),
-            closest_centre("vector", self.centres).alias("cell"),
+            F.greatest(F.lit(candidates), "k").alias("candidates"),
+            closest_centre("vector", self.regions).alias("region"),
+            F.lit(-np.inf).alias("floor"),
         )
         homed = materialize(homed)
-        at_home = merge_hits(partial_hits_by_key(homed, self.items, "cell"), homed, self.depth)
-        floor = F.coalesce(F.try_element_at("hits", "k")["score"], F.lit(-np.inf))
+        at_home = merge_hits(self._visit(homed), homed, self.depth)
+        floor = F.coalesce(F.try_element_at("hits", "k")["score"], "floor")
         routed = homed.join(at_home, "query_id", "left").withColumn("floor", floor)
-        routed = materialize(routed.withColumn("further", self._further_cells()))
-        visits = routed.select("query_id", "vector", "k", "floor", F.explode("further").alias("cell"))
-        partials = partial_hits_by_key(visits, self.items, "cell")
-        partials = partials.unionByName(routed.select("query_id", "hits").dropna())
-        return merge_hits(partials, homed, self.depth)
+        routed = materialize(routed.withColumn("further", self._further_regions()))
+        unseen = F.col("candidates") - constant(self.sizes.tolist(), "array<bigint>")[F.col("region")]
+        away = self._visit(routed.withColumn("candidates", unseen).withColumn("region", F.explode("further")))
+        return merge_hits(away.unionByName(routed.select("query_id", "hits").dropna()), homed, self.depth)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from staylens.plans.arrays import as_matrix, row_blocks, unit_rows
 from staylens.plans.ordering import merge_ranked, top_per_group
-from staylens.plans.sizing import shuffle_width, spread
+from staylens.plans.sizing import spread
 from staylens.plans.tiles import HITS_SCHEMA, hits_table, search_in_tiles
 
 COSINE_DECIMALS = 9
@@ -24,6 +24,7 @@ TIE_WIDTH = 2e-9
 Rows = pa.Table | pa.RecordBatch
 # Parallel arrays: the query's row, the item's id and their cosine.
 Matches = tuple[np.ndarray, np.ndarray, np.ndarray]
+NO_MATCHES = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
 
 
 def unit_vectors(rows: Rows) -> np.ndarray:
@@ -31,24 +32,19 @@ def unit_vectors(rows: Rows) -> np.ndarray:
     return unit_rows(as_matrix(rows["vector"]))
 
 
-def _joined(parts: list[Matches]) -> Matches:
-    return tuple(map(np.concatenate, zip(*parts, strict=True)))
-
-
-def _leading(matches: Matches, wanted: np.ndarray) -> Matches:
+def leading(parts: list[Matches], wanted: np.ndarray) -> Matches:
     """Each query's best matches in order, as many as it wants."""
-    row, item, cosine = matches
+    row, item, cosine = map(np.concatenate, zip(*parts, strict=True))
     order = np.lexsort((item, -np.round(cosine, COSINE_DECIMALS), row))
     row = row[order]
     kept = np.arange(len(row)) - np.searchsorted(row, row) < wanted[row]
     return row[kept], item[order[kept]], cosine[order[kept]]
 
 
-def _best_matches(queries: Rows, items: Rows) -> Matches:
-    """Each query's best matches. Those below its `floor`, if it has one, may be left out."""
-    asking, offered = unit_vectors(queries), unit_vectors(items)
-    wanted, item_ids = queries["k"].to_numpy(), items["item_id"].to_numpy()
-    floors = queries["floor"].to_numpy() if "floor" in queries.column_names else None
+def best_matches(
+    asking: np.ndarray, offered: np.ndarray, item_ids: np.ndarray, wanted: np.ndarray, floors=None
+) -> Matches:
+    """The best matches among unit vectors. Those below a query's entry in `floors` may be left out."""
     parts = []
     for block in row_blocks(len(asking), len(offered)):
         cosines = asking[block] @ offered.T
@@ -57,18 +53,23 @@ def _best_matches(queries: Rows, items: Rows) -> Matches:
         if passing is None or np.count_nonzero(passing) > depth * len(cosines):
             passing = cosines >= np.partition(cosines, -depth)[:, [-depth]] - TIE_WIDTH
         row, column = np.divmod(np.flatnonzero(passing), len(offered))
-        parts.append(_leading((row + block.start, item_ids[column], cosines[row, column]), wanted))
-    return _joined(parts)
+        parts.append(leading([(row + block.start, item_ids[column], cosines[row, column])], wanted))
+    return tuple(map(np.concatenate, zip(*parts, strict=True)))
+
+
+def _match_rows(queries: Rows, items: Rows) -> Matches:
+    item_ids, wanted = items["item_id"].to_numpy(), queries["k"].to_numpy()
+    return best_matches(unit_vectors(queries), unit_vectors(items), item_ids, wanted)
 
 
-def _as_hits(queries: Rows, matches: Matches) -> pa.Table:
+def as_hits(queries: Rows, matches: Matches) -> pa.Table:
     row, item, cosine = matches
     counts = np.bincount(row, minlength=len(queries))
     return hits_table(queries["query_id"], counts, item, cosine, COSINE_DECIMALS)
 
 
 def _best_hits(queries: Rows, items: Rows) -> pa.Table:
-    return _as_hits(queries, _best_matches(queries, items))
+    return as_hits(queries, _match_rows(queries, items))
 
 
 def merge_hits(partials: DataFrame, queries: DataFrame, depth: int) -> DataFrame:
@@ -78,11 +79,11 @@ def merge_hits(partials: DataFrame, queries: DataFrame, depth: int) -> DataFrame
     return merged.select("query_id", F.slice("hits", 1, "k").alias("hits"))
 
 
-def without_surplus_copies(items: DataFrame, depth: int) -> DataFrame:
+def without_surplus_copies(items: DataFrame, depth: int, *within: str) -> DataFrame:
     """Keep the `depth` lowest ids of equal vectors. Ties go by id, so no other can be a hit."""
     # With the hash in front, the sort seldom has to compare whole arrays.
-    copies = [F.xxhash64("vector"), "vector"]
-    return top_per_group(items, copies, ["item_id"], depth).select("item_id", "vector")
+    copies = [F.xxhash64("vector"), "vector", *within]
+    return top_per_group(items, copies, ["item_id"], depth).select("item_id", "vector", *within)
 
 
 def search_few_queries(queries: DataFrame, items: DataFrame) -> DataFrame:
@@ -93,13 +94,12 @@ def search_few_queries(queries: DataFrame, items: DataFrame) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best: list[Matches] = []
         for batch in filter(len, batches):
-            best = [_leading(_joined([*best, _best_matches(asked, batch)]), wanted)]
+            best = [leading([*best, _match_rows(asked, batch)], wanted)]
         for matches in best:
-            yield from _as_hits(asked, matches).to_batches()
+            yield from as_hits(asked, matches).to_batches()
 
     offered = items.select("item_id", "vector").where(F.lit(len(asked) > 0))
-    partials = offered.coalesce(shuffle_width(items)).mapInArrow(scan, HITS_SCHEMA)
-    return merge_hits(partials, queries, int(wanted.max(initial=1)))
+    return merge_hits(offered.mapInArrow(scan, HITS_SCHEMA), queries, int(wanted.max(initial=1)))
 
 
 def search_few_items(queries: DataFrame, items: DataFrame) -> DataFrame:

@@ -67,7 +67,9 @@ def _unpacked_bytes(value: Column, kind: DataType) -> Column | int:
         return keys + _unpacked_bytes(F.map_values(value), ArrayType(kind.valueType))
     if isinstance(kind, ArrayType):
         zero = F.lit(0).cast("long")
-        content = F.aggregate(value, zero, lambda total, each: total + _unpacked_bytes(each, kind.elementType))
+        content = F.aggregate(
+            value, zero, lambda total, each: total + _unpacked_bytes(each, kind.elementType)
+        )
         return VALUE_BYTES + F.coalesce(content, zero)
     return VALUE_BYTES
 

@@ -8,7 +8,7 @@ from operator import eq, le, or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylens.functions.chance import ticket
+from staylens.functions.chance import below, ticket
 from staylens.vocabulary import SEED
 
 BITS_PER_PASS = 10
@@ -85,3 +85,10 @@ def held_out(
 def fold(is_held_out: Column, name: str) -> Column:
     """The column 'fold': `name` for held-out rows and 'train' for the others."""
     return F.when(is_held_out, name).otherwise("train").alias("fold")
+
+
+def random_rows(rows: DataFrame, key: str, count: int, total: int, seed: int = SEED) -> DataFrame:
+    """A seeded choice of at most `count` of the `total` rows, to start or to calibrate a model with."""
+    # Thinning first keeps every partition from sending `count` rows of its own to the final merge.
+    likely = rows.where(below(total, "thinning", seed, key) < 2 * count + 100)
+    return likely.orderBy(ticket("start", seed, key)).limit(count)

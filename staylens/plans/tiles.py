@@ -33,28 +33,34 @@ def hits_table(
     return table.filter(counts > 0)
 
 
-def _layout(requests: DataFrame, items: DataFrame, key: str, item_rows: int) -> DataFrame:
+def _layout(requests: DataFrame, items: DataFrame, key: str, item_rows: int, whole: bool) -> DataFrame:
     """For each key on both sides: its lanes, its shards, and the rows that its tiles hold in all."""
     asking = requests.groupBy(key).agg(F.count("*").alias("requests"))
     offered = items.groupBy(key).agg(F.count("*").alias("items"))
     lanes = F.ceil(F.col("requests") * ITEMS_PER_REQUEST / item_rows)
-    shards = F.ceil(F.col("items") / item_rows)
+    shards = F.ceil(F.lit(1.0) if whole else F.col("items") / item_rows)
     rows = F.col("requests") * shards + F.col("items") * lanes
     layout = asking.join(offered, key).withColumns({"_lanes": lanes, "_shards": shards, "_rows": rows})
     return materialize(layout.drop("requests", "items"))
 
 
 def search_in_tiles(
-    requests: DataFrame, items: DataFrame, key: str, search: Callable[[pa.Table, pa.Table], pa.Table]
+    requests: DataFrame,
+    items: DataFrame,
+    key: str,
+    search: Callable[[pa.Table, pa.Table], pa.Table],
+    tile_rows: int | None = None,
+    whole: bool = False,
 ) -> DataFrame:
     """Run `search(requests, items)` so that each request meets every item of its key exactly once.
 
     Requests carry `query_id` and items `item_id`. A key with many items is cut into shards and one
     with many requests into lanes; each lane and shard form a tile. `search` returns a `hits_table`
     of the best few items per request, so no table of pairs exists. Both inputs are read twice.
+    With `whole`, the caller has bounded each key's items and they are not cut.
     """
-    item_rows = limit(items, "tileRows")
-    layout = _layout(requests, items, key, item_rows)
+    item_rows = tile_rows or limit(items, "tileRows")
+    layout = _layout(requests, items, key, item_rows, whole)
     rows_moved = layout.agg(F.sum("_rows")).first()[0] or 0
     tasks = max(task_count(requests), task_count(items), rows_moved // (TILES_PER_TASK * item_rows))
     tile = [key, "_lane", "_shard"]

@@ -58,7 +58,9 @@ def test_broadcast_is_refused_beyond_the_limit(facts, request):
 
 
 def test_a_table_that_is_small_only_when_packed_is_not_broadcast(spark):
-    repetitive = spark.range(100).selectExpr("id", "array_repeat(repeat(chr(65 + id % 2), 999), 999) AS texts")
+    repetitive = spark.range(100).selectExpr(
+        "id", "array_repeat(repeat(chr(65 + id % 2), 999), 999) AS texts"
+    )
     assert not fits_broadcast(materialize(repetitive))
 
 
