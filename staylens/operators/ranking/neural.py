@@ -14,18 +14,11 @@ from pyspark.sql import functions as F
 
 from staylens.functions.literals import or_empty
 from staylens.functions.text import find_all
-from staylens.operators.evaluation.offline import (
-    PAIR,
-    TOP_GRADE,
-    best_grades,
-    first_places,
-    listed_hotels,
-    mean_ndcg,
-)
+from staylens.operators.evaluation.offline import LIST, PAIR, TOP_GRADE, best_grades, listed_hotels, mean_ndcg
 from staylens.operators.ranking.features import SIGNALS, hotel_side, search_side, with_signals
 from staylens.plans.arrays import as_matrix
 from staylens.plans.descent import PASSES, Layers, backward, descend, forward, logistic, random_layers
-from staylens.plans.ordering import top_per_group
+from staylens.plans.ordering import running, top_per_group
 from staylens.plans.scratch import materialize
 from staylens.plans.sizing import spread
 from staylens.plans.splits import fifth, fold, held_out
@@ -47,9 +40,11 @@ WEIGHT_DECAY = 0.5
 
 
 def first_stage(runs: DataFrame, k: int = RERANKED) -> DataFrame:
-    """(search_id, hotel_id, fused, first_place): the best `k` of the rankers' first `k` hotels."""
+    """(search_id, hotel_id, fused, first_place): the best `k` hotels by the votes of the whole lists."""
+    listed = listed_hotels(runs).withColumns({"list": F.struct(*LIST), "place": F.lit(1).cast("long")})
+    placed = running(listed, "list", [F.desc_nulls_last("score"), "hotel_id"], {"place": F.sum})
     votes = F.sum(FUSION_OFFSET / (FUSION_OFFSET + F.col("place")))
-    fused = first_places(listed_hotels(runs), k).groupBy(*PAIR).agg(F.round(votes, 9).alias("fused"))
+    fused = placed.groupBy(*PAIR).agg(F.round(votes, 9).alias("fused"))
     return top_per_group(fused, ["search_id"], [F.desc("fused"), "hotel_id"], k, "first_place")
 
 

@@ -11,8 +11,8 @@ from staylens.functions.vectors import TOWER_DIMENSIONS
 from staylens.operators.catalog.features import FEATURE_COLUMNS, feature_vector
 from staylens.operators.towers.moments import Scaler, feature_moments
 from staylens.operators.towers.requests import (
-    INPUT_LIMIT,
     REQUEST_RANGES,
+    compressed,
     request_vector,
     scaled_requests,
 )
@@ -57,7 +57,7 @@ class ItemEncoder:
     scaler: Scaler
 
     def scaled(self, features: np.ndarray) -> np.ndarray:
-        return self.scaler.apply(features).clip(-INPUT_LIMIT, INPUT_LIMIT)
+        return compressed(self.scaler.apply(features))
 
     def encode(self, features: np.ndarray) -> np.ndarray:
         return unit_rows(forward(self.layers, self.scaled(features))[-1])

@@ -1,17 +1,19 @@
 """Training small neural networks across the cluster, for losses that Spark ML does not offer.
 
-In each pass every task improves its own copy of the weights on its share of the rows, and the
-copies are averaged (McMahan et al., "Communication-Efficient Learning of Deep Networks from
-Decentralized Data", 2017). The rows never move after one initial shuffle; only weights do.
+The rows are hashed into shards whose number follows from the row count alone. In each pass every shard
+improves its own copy of the weights, and the copies are averaged (McMahan et al.,
+"Communication-Efficient Learning of Deep Networks from Decentralized Data", 2017). So the model is the
+same on any cluster and file layout. The rows never move after one initial shuffle; only weights do.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from staylens.functions.chance import ticket
 from staylens.plans.arrays import summarize_tasks
@@ -22,9 +24,12 @@ from staylens.plans.sizing import task_count
 Layers = list[np.ndarray]
 
 PASSES = 6
-MINIBATCH_ROWS = 128
-MIN_STEPS = 80
+SHARD_ROWS = 10_000
+# A pass cuts each shard into this many minibatches, so that every row is used exactly once.
+STEPS_PER_PASS = 80
 LEARNING_RATE = 0.01
+# Weights are averaged as whole multiples of this, so that the order of adding cannot matter.
+WEIGHT_UNIT = 2.0**-20
 
 
 def random_layers(sizes: Sequence[int], seed: int) -> Layers:
@@ -56,26 +61,25 @@ def logistic(logits: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(logits / 2)) / 2
 
 
-def _improve(start: Layers, unpack, gradients, rate: float, decay: float, seed: int, batches):
-    """Run AdamW over one task's rows; yield the row count and the weights times that count."""
+def _improve(start: Layers, unpack, gradients, rate: float, decay: float, seed: int, shard: pa.RecordBatch):
+    """Run AdamW over one shard; return its row count and the weights times that count."""
     layers = [layer.copy() for layer in start]
     moments = [np.zeros((2, *layer.shape)) for layer in layers]
-    random = np.random.default_rng(seed)
-    rows = step = 0
+    columns, order = unpack(shard), np.random.default_rng(seed).permutation(len(shard))
+    for step, chosen in enumerate(filter(len, np.array_split(order, STEPS_PER_PASS)), 1):
+        slopes = gradients(layers, *(column[chosen] for column in columns))
+        for layer, (mean, square), slope in zip(layers, moments, slopes, strict=True):
+            mean += 0.1 * (slope - mean)
+            square += 0.01 * (slope * slope - square)
+            scale = np.sqrt(square / (1 - 0.99**step)) + 1e-8
+            layer -= rate * (mean / (1 - 0.9**step) / scale + decay * layer)
+    return (len(shard), *(len(shard) * WEIGHT_UNIT * np.rint(layer / WEIGHT_UNIT) for layer in layers))
+
+
+def _per_shard(improve: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
-        columns = unpack(batch)
-        rows += len(batch)
-        steps = max(-(-len(batch) // MINIBATCH_ROWS), MIN_STEPS - step)
-        for chosen in np.resize(random.permutation(len(batch)), (steps, MINIBATCH_ROWS)):
-            step += 1
-            slopes = gradients(layers, *(column[chosen] for column in columns))
-            for layer, (mean, square), slope in zip(layers, moments, slopes, strict=True):
-                mean += 0.1 * (slope - mean)
-                square += 0.01 * (slope * slope - square)
-                scale = np.sqrt(square / (1 - 0.99**step)) + 1e-8
-                layer -= rate * (mean / (1 - 0.9**step) / scale + decay * layer)
-    if rows:
-        yield (rows, *(rows * layer for layer in layers))
+        for rows in batch["rows"]:
+            yield improve(pa.RecordBatch.from_struct_array(rows.values).sort_by("_lot"))
 
 
 def descend(
@@ -92,12 +96,15 @@ def descend(
     `unpack` turns a batch into arrays with one row per example, and `gradients(layers, *arrays)`
     gives the gradient of a minibatch's loss.
     """
-    draw = ticket("training order", seed, *keys)
-    shuffled = materialize(examples.repartition(task_count(examples), draw).sortWithinPartitions(draw))
+    shards = examples.count() // SHARD_ROWS + 1
+    dealt = examples.withColumn("_lot", ticket("training order", seed, *keys))
+    dealt = dealt.select(F.pmod("_lot", F.lit(shards)).alias("shard"), F.struct("*").alias("row"))
+    by_shard = dealt.repartition(task_count(examples), "shard").groupBy("shard")
+    packed = materialize(by_shard.agg(F.collect_list("row").alias("rows")))
     for done in range(PASSES):
         rate = LEARNING_RATE * (1 - done / PASSES)
         improve = partial(_improve, layers, unpack, gradients, rate, decay, seed + done)
-        if (summary := summarize_tasks(shuffled, improve)) is None:
+        if (summary := summarize_tasks(packed, partial(_per_shard, improve))) is None:
             break
         rows, *totals = summary
         layers = [total / rows for total in totals]
