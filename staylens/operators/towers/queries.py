@@ -11,7 +11,7 @@ from staylens.operators.towers import item_tower, matching, query_tower
 from staylens.operators.towers.joint import train_joint_towers
 from staylens.operators.towers.moments import Scaler, feature_correlations, feature_moments
 from staylens.operators.towers.offline_run import OfflineRun
-from staylens.operators.towers.pairs import store_pairs
+from staylens.operators.towers.pairs import store_pairs, training_pairs
 from staylens.operators.towers.requests import (
     DEFAULT_REQUESTS,
     generate_requests,
@@ -121,8 +121,9 @@ def item_embeddings_build(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def query_tower_train(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train and register the query tower, and check its predictions by cosine."""
-    pairs = training_pairs_build(spark, data_dir, out_dir)
-    vectors = read_table(spark, data_dir, "hotel_vectors")
+    requests, vectors = read_tables(spark, data_dir, "trip_requests", "hotel_vectors")
+    features = materialize(home_features(spark, data_dir))
+    pairs = training_pairs(requests, features, negatives=False, item_columns=["hotel_id"])
     return query_tower.train_query_tower(pairs, vectors, registry_in(spark, out_dir))
 
 

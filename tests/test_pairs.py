@@ -9,7 +9,6 @@ from staylens.operators.catalog.features import item_features
 from staylens.operators.towers import pairs, queries
 from staylens.operators.towers.matching import Supply, item_offers, wish
 from staylens.operators.towers.requests import generate_requests
-from staylens.plans.ordering import numbered
 from staylens.plans.scratch import materialize
 from staylens.sources.tables import read_table
 from staylens.vocabulary import FLAG_NAMES, TIER_BANDS
@@ -93,11 +92,23 @@ def test_every_eligible_item_is_equally_likely(lopsided):
         assert list(counts.values()) == pytest.approx([counts.total() / eligible] * eligible, rel=0.25)
 
 
-def test_wishes_left_short_of_negatives_are_drawn_again(lopsided):
-    requests, features = lopsided
-    items = numbered(item_offers(features), ["offer", "line_no"], "position")
-    supply = Supply.of(items)
-    wishes = materialize(supply.counts(requests.select(wish())))
-    drawn = pairs.draw_negatives(wishes, supply, items, seed=1, spare=1)
+def test_a_tiny_pool_is_drawn_from_by_counts_alone(spark, table):
+    ratings = ["FiveStar"] * 4990 + ["OneStar"] * 10
+    rows = [listing(n, hotel_rating=name, hotel_facilities=EVERY_AMENITY) for n, name in enumerate(ratings)]
+    offered = materialize(item_offers(item_features(table("hotel_catalog", rows))))
+    supply = Supply.of(offered)
+    items = pairs.lined_up(offered, supply)
+    requests = generate_requests(spark, 3000).withColumn("budget_tier", F.lit("LUXURY"))
+    wishes = materialize(supply.counts(requests.select(wish()).distinct()))
+
+    assert tuples(supply.barred_by_shelf(wishes).groupBy("barred").count()) == [(4990, wishes.count())]
+    drawn = pairs.draw_negatives(wishes, supply, items, seed=1).join(
+        items.where("line_no >= 4990"), "position"
+    )
     sizes = drawn.groupBy("wish").agg(F.count("*").alias("rows"), F.count_distinct("line_no").alias("items"))
     assert tuples(sizes.groupBy("rows", "items").count()) == [(4, 4, wishes.count())]
+
+
+def test_positives_are_the_same_without_negatives(lopsided):
+    alone = pairs.training_pairs(*lopsided, negatives=False, item_columns=["hotel_id"])
+    assert tuples(alone) == tuples(pairs.training_pairs(*lopsided).where("label = 1").select(alone.columns))
