@@ -42,8 +42,7 @@ class ItemTower:
         scaler = Scaler.of(moments)
         if moments is None:
             return cls(scaler, np.empty((0, len(FEATURE_COLUMNS))), np.empty(0), np.empty(0))
-        scatter = moments.scatter / np.outer(scaler.divisors, scaler.divisors)
-        squares, directions = np.linalg.eigh(scatter)
+        squares, directions = np.linalg.eigh(moments.correlations * moments.rows)
         squares = np.where(squares > RANK_TOLERANCE * squares.max(), squares, 0)[::-1]
         kept, loadings = squares[:components], directions.T[::-1][:components]
         largest = np.take_along_axis(loadings, np.abs(loadings).argmax(1, keepdims=True), axis=1)

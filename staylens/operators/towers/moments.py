@@ -14,40 +14,63 @@ from staylens.plans.arrays import as_matrix, summarize
 
 
 class Moments(NamedTuple):
-    """A row count, the column means and the summed products of the deviations from them."""
+    """A row count, the column means and the summed products of the deviations from them.
+
+    Each column is measured in its own unit, a power of two near its largest magnitude. That loses no
+    digit, and no sum can overflow whatever finite values come.
+    """
 
     rows: int
     means: np.ndarray
     scatter: np.ndarray
+    units: np.ndarray
 
     @property
     def deviations(self) -> np.ndarray:
         """The population standard deviations."""
         return np.sqrt(self.scatter.diagonal() / self.rows)
 
+    @property
+    def correlations(self) -> np.ndarray:
+        """Pearson's correlation of every two columns; 0 where one is constant."""
+        divisors = np.where(self.deviations > 0, self.deviations, 1)
+        return self.scatter / self.rows / np.outer(divisors, divisors)
+
+    def measured_in(self, units: np.ndarray) -> "Moments":
+        ratio = self.units / units
+        return Moments(self.rows, self.means * ratio, self.scatter * np.outer(ratio, ratio), units)
+
 
 def _batch_moments(batch: pa.RecordBatch) -> Moments:
     values = as_matrix(batch["values"])
+    largest = np.abs(values).max(axis=0, initial=np.finfo(float).tiny)
+    units = np.ldexp(0.5, np.frexp(largest)[1])
+    values = values / units
     # Measuring from the first row keeps a constant column at exactly zero.
     shifted = values - values[0]
     centred = shifted - shifted.mean(axis=0)
-    return Moments(len(values), values[0] + shifted.mean(axis=0), centred.T @ centred)
+    return Moments(len(values), values[0] + shifted.mean(axis=0), centred.T @ centred, units)
 
 
 def _merge(*summaries: tuple) -> Moments:
     """The moments of two parts together (Chan, Golub and LeVeque, 1979)."""
     one, other = map(Moments._make, summaries)
+    units = np.maximum(one.units, other.units)
+    one, other = one.measured_in(units), other.measured_in(units)
     rows = one.rows + other.rows
     gap, share = other.means - one.means, other.rows / rows
     scatter = one.scatter + other.scatter + np.outer(gap, gap) * (one.rows * share)
-    return Moments(rows, one.means + gap * share, scatter)
+    return Moments(rows, one.means + gap * share, scatter, units)
 
 
 def feature_moments(features: DataFrame, prefix: str = "") -> Moments | None:
     """The moments of a feature table, with null as 0; None if it has no rows."""
     vectors = features.select(feature_vector(prefix).alias("values"))
     summary = summarize(vectors, _batch_moments, _merge)
-    return summary and Moments._make(summary)
+    moments = summary and Moments._make(summary)
+    if moments and not np.isfinite(moments.scatter).all():
+        raise ValueError("The features hold NaN or infinite values, so nothing can be learned from them.")
+    return moments
 
 
 @dataclass(frozen=True)
@@ -59,8 +82,9 @@ class Scaler:
 
     @classmethod
     def of(cls, moments: Moments | None) -> "Scaler":
-        zeros = np.zeros(len(FEATURE_COLUMNS))
-        return cls(moments.means, moments.deviations) if moments else cls(zeros, zeros)
+        if moments is None:
+            return cls(*np.zeros((2, len(FEATURE_COLUMNS))))
+        return cls(moments.means * moments.units, moments.deviations * moments.units)
 
     @classmethod
     def from_saved(cls, saved: dict) -> "Scaler":
@@ -71,13 +95,14 @@ class Scaler:
         return np.where(self.deviations > 0, self.deviations, 1)
 
     def apply(self, values: np.ndarray) -> np.ndarray:
-        return (values - self.means) / self.divisors
+        """Standardise rows. Halving first keeps the difference of two huge values finite."""
+        return (values / 2 - self.means / 2) / self.divisors * 2
 
     def column(self, vector: Column) -> Column:
         """`apply` as a column expression."""
         pairs = np.column_stack([self.means, self.divisors]).tolist()
         scales = constant(pairs, "array<array<double>>")
-        return F.zip_with(vector, scales, lambda value, scale: (value - scale[0]) / scale[1])
+        return F.zip_with(vector, scales, lambda value, scale: (value / 2 - scale[0] / 2) / scale[1] * 2)
 
 
 def feature_correlations(features: DataFrame) -> DataFrame:
@@ -85,10 +110,11 @@ def feature_correlations(features: DataFrame) -> DataFrame:
     first, second = np.triu_indices(len(FEATURE_COLUMNS))
     covariance = correlation = pa.nulls(len(first), pa.float64())
     if moments := feature_moments(features):
-        covariance = moments.scatter[first, second] / moments.rows
-        spread = moments.deviations[first] * moments.deviations[second]
-        ratio = covariance / np.where(spread > 0, spread, 1)
-        correlation = pa.array(ratio.clip(-1, 1), mask=spread == 0)
+        with np.errstate(over="ignore"):
+            covariance = moments.scatter[first, second] / moments.rows * moments.units[first]
+            covariance *= moments.units[second]
+        constant_pair = (moments.deviations[first] == 0) | (moments.deviations[second] == 0)
+        correlation = pa.array(moments.correlations[first, second].clip(-1, 1), mask=constant_pair)
     names = np.array(FEATURE_COLUMNS)
     columns = [names[first], names[second], covariance, correlation]
     pairs = pa.table(columns, ["feature_a", "feature_b", "covariance", "correlation"])

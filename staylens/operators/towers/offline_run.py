@@ -2,11 +2,13 @@
 
 Each stage reads only stored output and then leaves a receipt. The receipt is voided before the
 stage starts, so half-written output never counts as finished. It also names the receipts of the
-stage's inputs, so running an early stage again makes the later ones out of date.
+stage's inputs and the state of its input files, so a changed table, or running an early stage again,
+makes the later ones out of date.
 """
 
 import logging
 import uuid
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +21,7 @@ from staylens.operators.towers.item_tower import saved_item_tower, store_embeddi
 from staylens.operators.towers.pairs import store_pairs
 from staylens.sources import files
 from staylens.sources.registry import registry_in
-from staylens.sources.tables import read_table, table_path
+from staylens.sources.tables import files_state, read_table, table_path
 
 logger = logging.getLogger(__name__)
 
@@ -45,15 +47,18 @@ class OfflineRun:
     def __init__(self, spark: SparkSession, data_dir: str, out_dir: str):
         self.spark, self.data_dir, self.out_dir = spark, data_dir, out_dir
         self.registry = registry_in(spark, out_dir)
+        self._table_state = cache(lambda table: files_state(spark, table_path(data_dir, table)))
 
     def _receipt_path(self, stage: str) -> str:
         return f"{self.out_dir}/receipts/{stage}.json"
 
     def _input_ids(self, stage: str) -> dict[str, str | None]:
-        return {earlier: (self.receipt(earlier) or {}).get("id") for earlier in STAGES[stage][1]}
+        tables, stages = STAGES[stage]
+        receipts = {earlier: (self.receipt(earlier) or {}).get("id") for earlier in stages}
+        return {table: self._table_state(table) for table in tables} | receipts
 
     def receipt(self, stage: str) -> dict | None:
-        """What a stage reported, if it has finished and its inputs have not been rebuilt since."""
+        """What a stage reported, if it has finished and its inputs have not changed since."""
         receipt = files.read_json(self.spark, self._receipt_path(stage))
         return receipt if receipt and receipt["inputs"] == self._input_ids(stage) else None
 
@@ -64,6 +69,7 @@ class OfflineRun:
         for path in (table_path(self.data_dir, table) for table in STAGES[stage][0]):
             if not files.exists(self.spark, path):
                 raise MissingInput(f"Stage {stage} needs the table {path}, which does not exist.")
+        self._table_state.cache_clear()
         inputs = self._input_ids(stage)
         if unfinished := ", ".join(earlier for earlier, found in inputs.items() if found is None):
             raise MissingInput(f"Stage {stage} needs the output of {unfinished}; run that first.")
@@ -73,7 +79,8 @@ class OfflineRun:
         files.write_json(self.spark, self._receipt_path(stage), receipt)
 
     def run(self) -> None:
-        """Run every stage that has not finished."""
+        """Run every stage that has not finished or is out of date."""
+        self._table_state.cache_clear()
         for stage in STAGES:
             if self.receipt(stage) is None:
                 self.run_stage(stage)

@@ -3,7 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from staylens.sources import files
 from staylens.sources.schemas import TABLE_SCHEMAS
 
 
@@ -33,3 +35,11 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     writer.partitionBy(*partition_by).parquet(path)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return stored.select(*rows.columns) if partition_by else stored
+
+
+def files_state(spark: SparkSession, path: str) -> str:
+    """A digest of the names, sizes and times of a table's files. Their content is not read."""
+    if not files.exists(spark, path):
+        return "missing"
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return str(listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])

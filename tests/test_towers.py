@@ -1,5 +1,7 @@
 """The towers against numpy and held-out rows, and the offline chain across stops."""
 
+import shutil
+
 import numpy as np
 import pytest
 
@@ -9,8 +11,8 @@ from staylens.operators.towers import joint, offline_run, queries, query_tower
 from staylens.operators.towers.item_tower import ItemTower
 from staylens.operators.towers.offline_run import MissingInput, OfflineRun
 from staylens.operators.towers.requests import request_vector
-from staylens.plans.descent import forward, random_layers
-from tests.support import listing, run_sql, tuples, unit, valid_vectors
+from staylens.plans.descent import SHARD_ROWS, descend, forward, random_layers
+from tests.support import listing, run_sql, tuples, unit, valid_vectors, write_rows
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
@@ -166,3 +168,45 @@ def test_runs_can_be_compared_across_versions(spark, awkward_dir):
         ("item-tower", 2, True): 2,
     }
     assert (log.groupby("entry").entry_value.nunique() == 1).all()
+
+
+def test_a_changed_catalogue_makes_the_chain_out_of_date(spark, awkward_dir, tmp_path):
+    data_dir = shutil.copytree(awkward_dir, tmp_path / "data")
+    OfflineRun(spark, str(data_dir), str(tmp_path)).run_stage("item_features_build")
+    assert OfflineRun(spark, str(data_dir), str(tmp_path)).receipt("item_features_build")
+    write_rows(data_dir / "hotel_catalog.parquet", "hotel_catalog", [listing(1)])
+    assert OfflineRun(spark, str(data_dir), str(tmp_path)).receipt("item_features_build") is None
+
+
+@pytest.mark.parametrize("latitudes", [("1e200", "52", "53"), ("1.7e308", "-1.7e308", "-1.7e308")])
+def test_huge_coordinates_are_standardised_like_any_others(spark, tmp_path, latitudes):
+    rows = [listing(n, map_coords=f"{latitude}|4") for n, latitude in enumerate(latitudes)]
+    write_rows(tmp_path / "hotel_catalog.parquet", "hotel_catalog", rows)
+    standardized = [row[2] for row in tuples(queries.item_features_standardize(spark, str(tmp_path)))]
+    assert [row[FEATURE_COLUMNS.index("lat")] for row in standardized] == pytest.approx(
+        [2**0.5, -(0.5**0.5), -(0.5**0.5)]
+    )
+    assert queries.item_tower_fit(spark, str(tmp_path)).first().singular_value == pytest.approx(3**0.5)
+
+
+def test_training_gives_the_same_weights_for_any_tasks_and_files(spark, tmp_path):
+    examples = spark.range(2 * SHARD_ROWS + 500).selectExpr(
+        "id", "sin(id) AS x", "int(sin(id) > 0) * 3 AS grade"
+    )
+    examples.coalesce(1).write.parquet(str(tmp_path / "one"))
+    examples.repartition(7).write.parquet(str(tmp_path / "many"))
+    narrow = spark.newSession()
+    narrow.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1)
+    narrow.conf.set("spark.sql.files.maxPartitionNum", 1)
+
+    def unpack(batch):
+        return [batch["x"].to_numpy()[:, None], batch["grade"].to_numpy()]
+
+    layouts = (
+        spark.read.parquet(str(tmp_path / "one")), narrow.read.parquet(str(tmp_path / "many")), examples
+    )
+    first, *others = (
+        descend(rows, ["id"], random_layers([1, 8, 1], 0), unpack, grade_gradients, 0) for rows in layouts
+    )
+    assert all(np.array_equal(a, b) for other in others for a, b in zip(first, other, strict=True))
+    assert np.sign(forward(first, np.array([[-0.5], [0.5]]))[-1]).ravel().tolist() == [-1, 1]
