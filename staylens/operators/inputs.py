@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staylens.operators.catalog.features import item_features
 from staylens.operators.catalog.records import in_country
+from staylens.operators.understanding import budget
 from staylens.operators.understanding.cleaning import normalized_searches
 from staylens.operators.understanding.destination import Gazetteer
 from staylens.operators.understanding.parsing import located_searches
 from staylens.operators.understanding.spelling import Speller
+from staylens.sources.registry import ModelRegistry, registry_in
 from staylens.sources.tables import read_table, read_tables
 
 
@@ -32,3 +34,11 @@ def destinations_as_typed(spark: SparkSession, data_dir: str, *keep: str) -> Dat
     """All searches with normalised text, the `keep` columns and the city named before correction."""
     searches = normalized_searches(read_table(spark, data_dir, "search_log"), *keep)
     return Gazetteer.of(home_listings(spark, data_dir)).with_destination(searches, "normalized")
+
+
+def registry_with_classifier(spark: SparkSession, data_dir: str, out_dir: str | None) -> ModelRegistry:
+    """The output folder's registry, after training a budget classifier if it holds none."""
+    registry = registry_in(spark, out_dir)
+    if not registry.versions(budget.MODEL_NAME):
+        budget.train_budget_classifier(read_table(spark, data_dir, "budget_texts"), registry)
+    return registry

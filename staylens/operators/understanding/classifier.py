@@ -1,22 +1,18 @@
 """A linear text classifier: TF-IDF features and Spark ML's multinomial logistic regression."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from staylens.functions.literals import or_zero
-from staylens.operators.understanding.tfidf import (
-    VOCABULARY_SIZE,
-    fit_vocabulary,
-    raw_weight,
-    unit_weights,
-)
+from staylens.functions.literals import constant, or_zero
+from staylens.operators.understanding.tfidf import VOCABULARY_SIZE, fit_vocabulary, raw_weight
 from staylens.plans.arrays import as_lists
 from staylens.plans.scratch import materialize
 from staylens.sources import files
@@ -28,16 +24,29 @@ PENALTY = 0.005
 UNSEEN_CLASS = -1e9
 
 
-def _sparse_vector(entries: Column, size: int) -> Column:
-    """A Spark ML vector from sorted (position, weight) structs. JSON is SQL's one way to make it."""
-    stored = F.struct(
-        F.lit(0).alias("type"),
-        F.lit(size).alias("size"),
-        entries["position"].alias("indices"),
-        entries["weight"].alias("values"),
-    )
-    schema = StructType([StructField("vector", VectorUDT())])
-    return F.from_json(F.to_json(F.struct(stored.alias("vector"))), schema)["vector"]
+def _training_rows(counts: DataFrame, key: str, vocabulary: pa.Table) -> DataFrame:
+    """(label, features) per document: its TF-IDF weights as a sparse Spark ML vector of unit length."""
+    size = len(vocabulary)
+    positions = vocabulary.append_column("position", pa.array(range(size), pa.int32()))
+    known = counts.join(F.broadcast(counts.sparkSession.createDataFrame(positions)), "term")
+    entries = F.sort_array(F.collect_list(F.struct("position", raw_weight())))
+    documents = known.groupBy(key, "label").agg(entries.alias("entries")).drop(key)
+
+    def as_vectors(batch: pa.RecordBatch) -> pa.RecordBatch:
+        row, offsets = batch["entries"].value_parent_indices().to_numpy(), batch["entries"].offsets
+        indices, weights = (field.to_numpy() for field in batch["entries"].flatten().flatten())
+        sparse = {
+            "type": np.zeros(len(batch), np.int8),
+            "size": np.full(len(batch), size, np.int32),
+            "indices": pa.ListArray.from_arrays(offsets, indices),
+            "values": pa.ListArray.from_arrays(offsets, weights / np.sqrt(np.bincount(row, weights**2))[row]),
+        }
+        return pa.record_batch(
+            {"label": batch["label"], "features": pa.record_batch(sparse).to_struct_array()}
+        )
+
+    schema = StructType([counts.schema["label"], StructField("features", VectorUDT())])
+    return documents.mapInArrow(lambda batches: map(as_vectors, batches), schema)
 
 
 @dataclass(frozen=True)
@@ -58,25 +67,24 @@ class TextClassifier:
         documents: int,
         size: int = VOCABULARY_SIZE,
         l1_share: float = 1.0,
+        penalty: float = PENALTY,
+        class_weights: Sequence[float] | None = None,
     ) -> "TextClassifier":
         """Learn `label` from the `term_counts` of so many training documents. Reads them twice.
 
         A pure L1 penalty suits texts in which a few terms decide. A lower `l1_share` also keeps the
-        weaker hints that stronger ones make redundant.
+        weaker hints that stronger ones make redundant. `class_weights` let rare classes count for more.
         """
         vocabulary = fit_vocabulary(counts, documents, size).toArrow()
         terms = vocabulary["term"].to_pylist()
         coefficients, intercepts = np.zeros((len(terms), classes)), np.full(classes, UNSEEN_CLASS)
         if terms:
-            positions = vocabulary.append_column("position", pa.array(range(len(terms)), pa.int32()))
-            weights = unit_weights(counts, key, counts.sparkSession.createDataFrame(positions))
-            entries = F.sort_array(F.collect_list(F.struct("position", "weight")))
-            rows = weights.groupBy(key, "label").agg(entries.alias("entries"))
-            features = _sparse_vector(F.col("entries"), len(terms))
+            rows = materialize(_training_rows(counts, key, vocabulary))
+            weight = constant(list(class_weights or [1] * classes), "array<double>")[F.col("label")]
             trainer = LogisticRegression(
-                family="multinomial", maxIter=ITERATIONS, regParam=PENALTY, elasticNetParam=l1_share
+                family="multinomial", maxIter=ITERATIONS, regParam=penalty, elasticNetParam=l1_share
             )
-            model = trainer.fit(materialize(rows.select("label", features.alias("features"))))
+            model = trainer.setWeightCol("weight").fit(rows.withColumn("weight", weight))
             coefficients[:, : model.numClasses] = model.coefficientMatrix.toArray().T
             intercepts[: model.numClasses] = model.interceptVector.toArray()
         intercepts = intercepts.clip(UNSEEN_CLASS, -UNSEEN_CLASS)

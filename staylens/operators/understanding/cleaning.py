@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylens.functions.literals import constant
+from staylens.functions.literals import constant, or_zero
 from staylens.functions.searches import tokens, wanted_amenities
 from staylens.functions.text import find_all, normalized
 from staylens.operators.understanding.spelling import CORRECTABLE_WORD, Speller
 from staylens.plans.joins import lookup
+from staylens.plans.scratch import materialize
 from staylens.plans.sizing import spread
 from staylens.sources.logs import distinct_searches
 from staylens.vocabulary import KEPT_STOP_WORDS, LISTING_AMENITIES
@@ -20,14 +21,18 @@ def normalized_searches(log: DataFrame, *keep: str) -> DataFrame:
 
 
 def _with_entries(searches: DataFrame, words: Column, dictionary: DataFrame) -> DataFrame:
-    """Add `entries`, a map from each search's words to what a (word, entry) table holds for them.
+    """Add `entries`: each of a search's words, in order, with what a (word, entry) table holds for it.
 
-    Only the words that the table knows are regrouped, and a map is never larger than its text.
+    Words are looked up one per row and regrouped by position, so the cost is linear in the text. The
+    search's own columns travel with its first word only.
     """
-    asked = searches.select("search_id", F.explode(F.array_distinct(words)).alias("word"))
-    entries = F.map_from_entries(F.collect_list(F.struct("word", "entry")))
-    found = lookup(asked, dictionary, "word").groupBy("search_id").agg(entries.alias("entries"))
-    return searches.join(found, "search_id", "left")
+    own = F.struct(*searches.drop("search_id").columns)
+    placed = searches.select("*", F.posexplode_outer(words).alias("at", "word"))
+    placed = placed.select("search_id", "at", "word", F.when(or_zero("at") == 0, own).alias("own"))
+    entries = F.sort_array(F.collect_list(F.when(F.col("at").isNotNull(), F.struct("at", "word", "entry"))))
+    by_search = lookup(placed, dictionary, "word", "left").groupBy("search_id")
+    regrouped = by_search.agg(F.first("own", ignorenulls=True).alias("own"), entries.alias("entries"))
+    return regrouped.select("search_id", "own.*", "entries")
 
 
 def misspellings(log: DataFrame, speller: Speller) -> DataFrame:
@@ -40,16 +45,14 @@ def misspellings(log: DataFrame, speller: Speller) -> DataFrame:
 
 def corrected_searches(log: DataFrame, speller: Speller, *keep: str) -> DataFrame:
     """(search_id, corrected) and the `keep` columns. Each distinct word is corrected only once."""
-    typed = F.explode(find_all(normalized("query_text"), CORRECTABLE_WORD)).alias("word")
-    vocabulary = spread(log).select(typed).distinct()
-    fixes = speller.corrections(speller.unknown(vocabulary))
-    words = F.split("normalized", " ")
-    searches = _with_entries(
-        normalized_searches(log, *keep), words, fixes.select("word", F.col("correction").alias("entry"))
+    searches = materialize(normalized_searches(log, *keep))
+    vocabulary = searches.select(F.explode(find_all("normalized", CORRECTABLE_WORD)).alias("word")).distinct()
+    fixes = speller.corrections(speller.unknown(vocabulary)).select(
+        "word", F.col("correction").alias("entry")
     )
-    fixed = F.transform(words, lambda word: F.coalesce(F.try_element_at("entries", word), word))
-    corrected = F.when(F.col("entries").isNull(), F.col("normalized")).otherwise(F.array_join(fixed, " "))
-    return searches.select("search_id", corrected.alias("corrected"), *keep)
+    searches = _with_entries(spread(searches, "search_id"), F.split("normalized", " "), fixes)
+    fixed = F.transform("entries", lambda typed: F.coalesce(typed["entry"], typed["word"]))
+    return searches.select("search_id", F.array_join(fixed, " ").alias("corrected"), *keep)
 
 
 def _token_meanings(lexicon: DataFrame) -> DataFrame:
@@ -63,19 +66,14 @@ def _token_meanings(lexicon: DataFrame) -> DataFrame:
 
 
 def with_terms(searches: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Add tokens, lemmas, expanded_terms and expansions of `corrected`. Reads `searches` twice."""
-    tokenized = searches.withColumn("tokens", tokens("corrected"))
-    tokenized = _with_entries(tokenized, F.col("tokens"), _token_meanings(lexicon))
-
-    def entry(token: Column) -> Column:
-        return F.try_element_at("entries", token)
-
-    kept = F.filter("tokens", lambda token: ~entry(token)["dropped"].eqNullSafe(True))
-    expanded = F.filter(F.transform(kept, entry), lambda found: found["synonyms"].isNotNull())
+    """Add tokens, lemmas, expanded_terms and expansions of `corrected`."""
+    tokenized = _with_entries(searches, tokens("corrected"), _token_meanings(lexicon))
+    kept = F.filter("entries", lambda token: ~token["entry"]["dropped"].eqNullSafe(True))
+    expanded = F.filter(kept["entry"], lambda entry: entry["synonyms"].isNotNull())
     return tokenized.withColumn("expanded", F.array_distinct(expanded)).select(
         *searches.columns,
-        "tokens",
-        F.transform(kept, lambda token: F.coalesce(entry(token)["lemma"], token)).alias("lemmas"),
+        F.col("entries.word").alias("tokens"),
+        F.transform(kept, lambda token: F.coalesce(token["entry"]["lemma"], token["word"])).alias("lemmas"),
         F.col("expanded.lemma").alias("expanded_terms"),
         F.col("expanded.synonyms").alias("expansions"),
     )

@@ -6,13 +6,18 @@ from pyspark.sql import functions as F
 from staylens.functions.dates import date_entities, grain_score
 from staylens.functions.searches import cue_count, cue_score, flexibility
 from staylens.operators.evaluation.classification import classification_report
-from staylens.operators.inputs import destinations_as_typed, home_listings, logged_searches
+from staylens.operators.inputs import (
+    destinations_as_typed,
+    home_listings,
+    logged_searches,
+    registry_with_classifier,
+)
 from staylens.operators.understanding import budget, cleaning, parsing
 from staylens.operators.understanding.destination import missed_cities
 from staylens.operators.understanding.spelling import Speller
 from staylens.operators.understanding.tfidf import tfidf_weights
 from staylens.plans.scratch import materialize
-from staylens.sources.registry import ModelRegistry, registry_in
+from staylens.sources.registry import registry_in
 from staylens.sources.tables import read_table, read_tables
 from staylens.vocabulary import FLEXIBLE_CUES, RIGID_CUES, TIER_LABELS
 
@@ -31,8 +36,7 @@ def spelling_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 def query_preprocess(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean each search: correct spelling, tokenise, drop stop words, lemmatise, expand synonyms."""
     log, lexicon = read_tables(spark, data_dir, "search_log", "lexicon")
-    corrected = materialize(cleaning.corrected_searches(log, Speller.of(lexicon)))
-    return cleaning.with_terms(corrected, lexicon)
+    return cleaning.with_terms(cleaning.corrected_searches(log, Speller.of(lexicon)), lexicon)
 
 
 def amenity_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,22 +113,15 @@ def budget_classifier_train(spark: SparkSession, data_dir: str, out_dir: str | N
     return budget.train_budget_classifier(texts, registry_in(spark, out_dir))
 
 
-def _registry_with_classifier(spark: SparkSession, data_dir: str, out_dir: str | None) -> ModelRegistry:
-    registry = registry_in(spark, out_dir)
-    if not registry.versions(budget.MODEL_NAME):
-        budget.train_budget_classifier(read_table(spark, data_dir, "budget_texts"), registry)
-    return registry
-
-
 def budget_tier_predict(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Label every search with a budget tier by the saved classifier, trained first if there is none."""
-    registry = _registry_with_classifier(spark, data_dir, out_dir)
+    registry = registry_with_classifier(spark, data_dir, out_dir)
     return budget.search_tiers(*read_tables(spark, data_dir, "search_log", "lexicon"), registry)
 
 
 def query_understanding(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Give each search its complete reading: corrected text, structured columns and budget tier."""
-    registry = _registry_with_classifier(spark, data_dir, out_dir)
+    registry = registry_with_classifier(spark, data_dir, out_dir)
     parsed = parsing.parsed_searches(logged_searches(spark, data_dir, "date_entities"), "corrected")
     return budget.with_budget_tier(materialize(parsed), registry, F.lit(True)).drop("tier_code")
 
