@@ -4,6 +4,7 @@ Unlike `rand`, they do not depend on row order or partitioning, so a task that i
 its executor was lost draws the same values.
 """
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,3 +17,12 @@ def ticket(purpose: str, seed: int, *keys: Column | str) -> Column:
 def below(bound: Column | int, purpose: str, seed: int, *keys: Column | str) -> Column:
     """A uniform whole number from 0 to `bound` - 1; null where the bound is 0."""
     return F.try_mod(F.shiftrightunsigned(ticket(purpose, seed, *keys), 1), F.lit(bound))
+
+
+def ticket_streams(tickets: np.ndarray, length: int) -> np.ndarray:
+    """For each ticket, a row of `length` further uniform 64-bit numbers, by the SplitMix64 generator."""
+    steps = np.arange(1, length + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    state = tickets.view(np.uint64)[:, None] + steps
+    for shift, multiplier in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        state = (state ^ state >> np.uint64(shift)) * np.uint64(multiplier)
+    return state ^ state >> np.uint64(31)

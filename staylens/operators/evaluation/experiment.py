@@ -1,12 +1,14 @@
 """The A/B test, with the user as the unit: Welch's t and bootstrap intervals."""
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylens.functions.chance import ticket
-from staylens.plans.arrays import as_matrix, summarize
+from staylens.functions.chance import ticket, ticket_streams
+from staylens.plans.arrays import as_matrix, row_blocks, summarize
 from staylens.sources.logs import distinct_impressions, distinct_searches
 from staylens.vocabulary import SEED
 
@@ -14,6 +16,8 @@ ARMS = ("control", "treatment")
 METRICS = ("searches", "clicks", "bookings", "revenue_cents")
 RESAMPLES = 1000
 INTERVAL_PERCENTILES = (2.5, 97.5)
+# A uniform 64-bit number has a Poisson(1) count of these bounds below it.
+POISSON_BOUNDS = np.cumsum([2**64 / math.e / math.factorial(count) for count in range(14)]).astype(np.uint64)
 
 
 def user_outcomes(log: DataFrame, impressions: DataFrame) -> DataFrame:
@@ -59,28 +63,27 @@ def welch_readout(users: DataFrame) -> DataFrame:
 def bootstrap_intervals(users: DataFrame, resamples: int = RESAMPLES, seed: int = SEED) -> DataFrame:
     """Per metric, the difference of the means and its 95% interval by the Poisson bootstrap.
 
-    Each user enters each resample a Poisson(1) number of times, which needs no shared state. The m
-    users with equal outcomes enter Poisson(m) times together, so they are drawn as one row.
+    Each user enters each resample a Poisson(1) number of times, drawn from a hash of the id. So tasks
+    share no state, and the totals of a block of users are one matrix product.
     """
-    alike = users.groupBy("treated", *METRICS).count()
-    alike = alike.select(
+    drawn = users.select(
         "treated",
-        "count",
-        F.shiftrightunsigned(ticket("bootstrap", seed, "treated", *METRICS), 1).alias("seed"),
+        ticket("bootstrap", seed, "user_id").alias("lot"),
         F.array(F.lit(1), *METRICS).alias("values"),
     )
 
     def resample(batch: pa.RecordBatch) -> list[np.ndarray]:
         """Per arm and resample, the users and metric totals. Resample 0 is the data as it is."""
-        totals = np.zeros((len(ARMS), 1 + resamples, 1 + len(METRICS)))
-        groups = batch.select(["treated", "count", "seed"]).to_pylist()
-        for group, values in zip(groups, as_matrix(batch["values"]), strict=True):
-            drawn = np.random.default_rng(group["seed"]).poisson(group["count"], resamples)
-            totals[int(group["treated"])] += np.outer(np.append(group["count"], drawn), values)
-        return [totals]
+        treated, lots = batch["treated"].to_numpy(zero_copy_only=False), batch["lot"].to_numpy()
+        by_arm = np.stack([~treated, treated])[:, :, None] * as_matrix(batch["values"])
+        resampled = sum(
+            np.searchsorted(POISSON_BOUNDS, ticket_streams(lots[block], resamples)).T @ by_arm[:, block]
+            for block in row_blocks(len(batch), resamples)
+        )
+        return [np.concatenate([by_arm.sum(axis=1, keepdims=True), resampled], axis=1)]
 
     figures = [pa.nulls(len(METRICS), pa.float64())] * 3
-    summary = summarize(alike, resample)
+    summary = summarize(drawn, resample)
     if summary and summary[0][:, 0, 0].all():
         totals = summary[0][:, summary[0][:, :, 0].all(axis=0)]
         control, treatment = totals[:, :, 1:] / totals[:, :, :1]

@@ -45,7 +45,8 @@ def test_bootstrap_intervals_agree_with_plain_resampling(spark, table):
     random = np.random.default_rng(6)
     arms = [random.poisson((3, 1 + lift, 0.2, 5), size=(300, 4)) ** 2 for lift in (0, 0.3)]
     rows = [(bool(treated), *user) for treated, arm in enumerate(arms) for user in arm.tolist()]
-    users = table("treated boolean, searches long, clicks long, bookings long, revenue_cents long", rows)
+    schema = "user_id long, treated boolean, searches long, clicks long, bookings long, revenue_cents long"
+    users = table(schema, [(user_id, *row) for user_id, row in enumerate(rows)])
     found = experiment.bootstrap_intervals(users).toPandas()
     control, treatment = (arm[random.integers(300, size=(10_000, 300))].mean(axis=1) for arm in arms)
     ends = np.percentile(treatment - control, (2.5, 97.5), axis=0)
