@@ -10,7 +10,7 @@ from staylens.plans.ordering import latest_per_key
 from staylens.plans.scratch import materialize
 from staylens.plans.sizing import spread
 from staylens.sources.schemas import TABLE_SCHEMAS
-from staylens.sources.upserts import UpsertTable
+from staylens.sources.upserts import UpsertTable, among
 from staylens.vocabulary import HOME_COUNTRY
 
 ENTRY_SCHEMA = """
@@ -69,7 +69,8 @@ class LiveIndex:
         unusable = unusable.join(self.set_aside.read(), "change_id", "left_anti")
 
         winners = latest_per_key(checked.where("reason IS NULL"), ["hotel_code"], VERSION)
-        held = self.entries.read().where("change_id IS NOT NULL")
+        touched = among(changes.select(F.col("hotel_code").alias("hotel_id")), "hotel_id")
+        held = self.entries.read().where(touched).where("change_id IS NOT NULL")
         held = held.select(F.col("hotel_id").alias("hotel_code"), F.struct(*VERSION).alias("held"))
         newer = winners.join(held, "hotel_code", "left")
         newer = newer.where(F.col("held").isNull() | (F.struct(*VERSION) > F.col("held")))

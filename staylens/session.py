@@ -2,6 +2,7 @@
 
 from pyspark.sql import SparkSession
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 SETTINGS = {
@@ -10,7 +11,7 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # The streams remember every id that they have seen, which belongs on disk and not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE,
+    STATE_STORE: ROCKSDB_STATE,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # The longer jobs generate more classes than the default cache of 100 holds.

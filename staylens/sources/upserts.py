@@ -1,58 +1,104 @@
 """A Parquet table that takes updates at a cost that follows the update, not the table.
 
-Each update is a numbered folder ROOT/NNNNNNNNNN-delta, and a reader takes every key's row from the
-newest folder that has it. Now and then everything is folded into ROOT/NNNNNNNNNN-snapshot. A folder
-counts only once Spark has marked it complete, and finished folders are never changed or removed.
+Each update is a numbered folder ROOT/NNNNNNNNNN-delta, which counts once Spark has marked it complete.
+With a key, a reader takes every key's row from the newest folder that has it, and now and then all is
+folded into a snapshot. Without one, deltas are merged into packs and packs into larger packs, so that
+both the live folders and the rewrites of a row grow only with the logarithm of the updates.
 """
 
+import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.plans.ordering import latest_per_key
 from staylens.sources import files
 
+DELTA, SNAPSHOT = 0, math.inf
+TIER_NAMES = {DELTA: "delta", SNAPSHOT: "snapshot"}
+# The most keys that are pushed into a scan one by one.
+LISTED_KEYS = 200
+
+
+class Part(NamedTuple):
+    """A folder. It replaces those of lower tiers up to its number, and a snapshot also earlier snapshots."""
+
+    number: int
+    tier: float
+
+    @classmethod
+    def named(cls, name: str) -> "Part":
+        number, kind = name.split("-")
+        tiers = {known: tier for tier, known in TIER_NAMES.items()}
+        return cls(int(number), tiers[kind] if kind in tiers else int(kind.removeprefix("pack")))
+
+    @property
+    def name(self) -> str:
+        return f"{self.number:010d}-{TIER_NAMES.get(self.tier, f'pack{self.tier}')}"
+
+
+def among(rows: DataFrame, column: str) -> Column:
+    """A filter that a Parquet scan can apply and that lets all of these rows' values of a column pass."""
+    values = rows.select(column).dropna()
+    listed = [row[0] for row in values.distinct().take(LISTED_KEYS + 1)]
+    if len(listed) <= LISTED_KEYS:
+        return F.col(column).isin(listed)
+    return F.col(column).between(*values.agg(F.min(column), F.max(column)).first())
+
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """The table under `root`, with one writer at a time. Without a `key`, rows are only appended."""
+    """The table under `root`, with one writer at a time. Without a `key`, rows are only appended.
+
+    Merged folders are sorted by `clustered_by`, or else by the key, so that filters on it skip most files.
+    """
 
     spark: SparkSession
     root: str
     schema: str
     key: Sequence[str] = ()
     deltas_per_snapshot: int = 32
+    clustered_by: Sequence[str] = ()
+    _written: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
+
+    def _folder(self, part: Part) -> str:
+        return f"{self.root}/{part.name}"
 
-    def _folder(self, number: int, kind: str) -> str:
-        return f"{self.root}/{number:010d}-{kind}"
+    def _parts(self) -> list[Part]:
+        markers = files.matching(self.spark, f"{self.root}/[0-9]*-*/_SUCCESS")
+        return sorted(Part.named(marker.split("/")[-2]) for marker in markers)
 
-    def _numbers(self, kind: str) -> list[int]:
-        markers = files.matching(self.spark, f"{self.root}/*-{kind}/_SUCCESS")
-        return [int(marker.split("/")[-2].split("-")[0]) for marker in markers]
+    def live(self) -> list[Part]:
+        """The folders that a read touches, newest first."""
+        found: list[Part] = []
+        for part in reversed(self._parts()):
+            if not found or SNAPSHOT > found[-1].tier <= part.tier:
+                found.append(part)
+        return found
 
-    def _live(self) -> tuple[list[int], list[int]]:
-        """The last snapshot, if there is one, and the deltas after it."""
-        snapshot = self._numbers("snapshot")[-1:]
-        return snapshot, [number for number in self._numbers("delta") if [number] > snapshot]
+    def _load(self, parts: list[Part]) -> DataFrame:
+        return self.spark.read.schema(f"{self.schema}, _update bigint").parquet(*map(self._folder, parts))
 
-    def _load(self, numbers: list[int], kind: str) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, _update bigint")
-        return reader.parquet(*(self._folder(number, kind) for number in numbers))
+    def _store(self, rows: DataFrame, part: Part) -> None:
+        stamped = rows.withColumn("_update", F.lit(part.number).cast("long"))
+        stamped.write.mode("overwrite").parquet(self._folder(part))
+        self._written.add(self._folder(part))
 
-    def _store(self, rows: DataFrame, number: int, kind: str) -> None:
-        stamped = rows.withColumn("_update", F.lit(number).cast("long"))
-        stamped.write.mode("overwrite").parquet(self._folder(number, kind))
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        order = self.clustered_by or self.key
+        return rows.orderBy(*order) if order else rows.hint("rebalance")
 
     def last_update(self) -> int:
         """The number of the last finished update; -1 for a table that has none."""
-        return max(self._numbers("*"), default=-1)
+        return max((part.number for part in self._parts()), default=-1)
 
     def start(self, rows: DataFrame) -> None:
         """Store the rows as update 0, unless the table exists already."""
         if self.last_update() < 0:
-            self._store(rows, 0, "snapshot")
+            self._store(self._clustered(rows), Part(0, SNAPSHOT))
 
     def upsert(self, rows: DataFrame, number: int | None = None) -> None:
         """Store rows with distinct keys as the given update, by default the next one.
@@ -62,16 +108,28 @@ class UpsertTable:
         last = self.last_update()
         number = last + 1 if number is None else number
         if number > last:
-            self._store(rows, number, "delta")
-        if self.key and len(self._live()[1]) >= self.deltas_per_snapshot:
-            self._store(self.read(), max(number, last), "snapshot")
+            self._store(rows, Part(number, DELTA))
+        tier, enough = DELTA, max(self.deltas_per_snapshot, 2)
+        while len(full := [part for part in self.live() if part.tier == tier]) >= enough:
+            if tier == DELTA:
+                self._retire()
+            tier = SNAPSHOT if self.key else tier + 1
+            merged = self.read() if self.key else self._load(full)
+            self._store(self._clustered(merged), Part(full[0].number, tier))
+
+    def _retire(self) -> None:
+        """Remove what this object wrote and an earlier merge replaced. Readers have had a cycle to finish."""
+        for folder in self._written.intersection(self.superseded()):
+            system, located = files.locate(self.spark, folder)
+            system.delete(located, True)
+            self._written.remove(folder)
 
     def read(self) -> DataFrame:
         """The current rows. Only the deltas are sorted; the snapshot is just filtered by their keys."""
-        snapshot, deltas = self._live()
-        rows = self._load(snapshot, "snapshot")
-        if deltas:
-            changed = self._load(deltas, "delta")
+        live = self.live()
+        rows = self._load([part for part in live if part.tier == SNAPSHOT])
+        if later := [part for part in live if part.tier < SNAPSHOT]:
+            changed = self._load(later)
             if self.key:
                 rows = rows.join(changed.select(*self.key), list(self.key), "left_anti")
                 changed = latest_per_key(changed, self.key, ["_update"])
@@ -79,11 +137,6 @@ class UpsertTable:
         return rows.drop("_update")
 
     def superseded(self) -> list[str]:
-        """The folders that reads no longer touch, for a retention job to clear."""
-        live = dict(zip(("snapshot", "delta"), self._live(), strict=True))
-        return [
-            self._folder(number, kind)
-            for kind, kept in live.items()
-            for number in self._numbers(kind)
-            if number not in kept
-        ]
+        """The folders that reads no longer touch. Those left by earlier runs are for a retention job."""
+        live = self.live()
+        return [self._folder(part) for part in self._parts() if part not in live]

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from staylens.plans.scratch import scratch_folder, scratch_scope
+from staylens.session import ROCKSDB_STATE, STATE_STORE
 from staylens.sources.schemas import TABLE_SCHEMAS
 
 # A backlog is worked off in batches of this size.
@@ -43,7 +44,12 @@ def first_deliveries(stream: DataFrame, key: str, *columns: str) -> DataFrame:
 
 
 def checkpointed(stream: DataFrame, location: str, interval: str | None) -> DataStreamWriter:
-    """A writer that runs every `interval`, such as '1 minute', or else stops once it has caught up."""
+    """A writer that runs every `interval`, such as '1 minute', or else stops once it has caught up.
+
+    Unless the session has chosen a state store, it gets the one that keeps state on disk.
+    """
+    settings = stream.sparkSession.conf
+    settings.set(STATE_STORE, settings.get(STATE_STORE, ROCKSDB_STATE))
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return stream.writeStream.option("checkpointLocation", f"{location}/checkpoint").trigger(**trigger)
 

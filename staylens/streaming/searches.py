@@ -25,7 +25,7 @@ OUTCOME_SCHEMA = """
 
 def answer_table(spark: SparkSession, location: str) -> UpsertTable:
     """The results that `start_answers` keeps under `location`."""
-    return UpsertTable(spark, f"{location}/answers", ANSWER_SCHEMA)
+    return UpsertTable(spark, f"{location}/answers", ANSWER_SCHEMA, clustered_by=["search_id"])
 
 
 def start_answers(

@@ -12,7 +12,7 @@ from staylens.functions.text import normalized
 from staylens.functions.times import MINUTE, period_number
 from staylens.plans.joins import lookup
 from staylens.plans.scratch import materialize
-from staylens.sources.upserts import UpsertTable
+from staylens.sources.upserts import UpsertTable, among
 from staylens.streaming.batches import first_deliveries, for_each_batch
 
 GAP = 30 * MINUTE
@@ -67,14 +67,15 @@ class SessionStore:
     """The activity log and the sessions stored under one folder."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self.log = UpsertTable(spark, f"{location}/activity", ACTIVITY_SCHEMA)
+        self.log = UpsertTable(spark, f"{location}/activity", ACTIVITY_SCHEMA, clustered_by=["last"])
         self.table = UpsertTable(spark, f"{location}/sessions", SESSION_SCHEMA, ["user_id", "first"])
 
     def add(self, searches: DataFrame, number: int) -> None:
         """Take in the batch of new, distinct, signed-in searches with this number."""
         new = materialize(activity(searches))
         self.log.upsert(new, number)
-        reopened = materialize(_overlapping(self.table.read().where("searches > 0"), _spans(new, GAP)))
+        touched = self.table.read().where(among(new, "user_id") & (F.col("searches") > 0))
+        reopened = materialize(_overlapping(touched, _spans(new, GAP)))
         spans = materialize(_spans(new.unionByName(reopened, allowMissingColumns=True), 0))
         # A constant bound lets the scan skip the older files of the log.
         recent = self.log.read().where(F.col("last") >= spans.agg(F.min("since")).first()[0])

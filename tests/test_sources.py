@@ -5,7 +5,7 @@ import pytest
 from staylens.sources import files
 from staylens.sources.delimited import ingest_catalog, read_catalog, read_labelled_texts
 from staylens.sources.registry import ModelNotFound
-from staylens.sources.upserts import UpsertTable
+from staylens.sources.upserts import UpsertTable, among
 from tests.support import tuples
 
 ODD_TEXTS = (
@@ -87,3 +87,23 @@ def test_upserts_survive_replays_half_written_folders_and_snapshots(spark, table
     assert [folder.rsplit("/", 1)[1][9:] for folder in stored.superseded()] == [
         "0-snapshot", "1-delta", "2-delta", "3-delta",
     ]
+
+
+@pytest.mark.parametrize("key", [["key"], []])
+def test_many_updates_leave_few_folders_and_lose_no_row(spark, table, tmp_path, key):
+    schema = "key int, value int"
+    UpsertTable(spark, str(tmp_path), schema, key).upsert(table(schema, [(0, 0)]))
+    stored = UpsertTable(spark, str(tmp_path), schema, key, deltas_per_snapshot=3)
+    for number in range(1, 20):
+        stored.upsert(table(schema, [(number % 5, number)]))
+        # Besides the live folders: the other run's one, and what the last merge of two tiers replaced.
+        assert len(stored.live()) <= 5 and len(stored.superseded()) <= 1 + 2 * 3
+    assert tuples(stored.read()) == sorted((number % 5, number) for number in range(15 if key else 0, 20))
+    assert (tmp_path / "0000000000-delta").exists(), "what another run wrote is never removed"
+
+
+@pytest.mark.parametrize(("count", "pushed"), [(20, "In(id"), (500, "LessThanOrEqual(id,499)")])
+def test_the_keys_of_a_batch_reach_the_scan(spark, table, capsys, count, pushed):
+    rows = table("id bigint", [(number,) for number in range(1000)]).where(among(spark.range(count), "id"))
+    rows.explain("formatted")
+    assert pushed in capsys.readouterr().out and rows.count() == count
