@@ -9,8 +9,9 @@ from staylens.plans.ordering import numbered
 from staylens.plans.scratch import materialize
 from staylens.plans.sizing import spread
 
-# A word in fewer descriptions than this may well be a typo itself.
+# A word may well be a typo itself unless it is in this many descriptions, and in this share of all.
 MIN_LISTINGS = 20
+MIN_LISTING_SHARE = 0.001
 
 # English plural endings with their singular forms, in the order in which they are tried.
 PLURAL_ENDINGS = (("(?<!s)s", ""), ("(s|x|z|ch|sh)es", "$1"), ("ies", "y"), ("men", "man"))
@@ -54,10 +55,12 @@ def word_frequencies(catalog: DataFrame, lexicon: DataFrame) -> DataFrame:
 def extended_lexicon(lexicon: DataFrame, catalog: DataFrame, min_listings: int = MIN_LISTINGS) -> DataFrame:
     """The lexicon plus the catalogue's own words, so that spelling correction leaves those alone.
 
-    New are the plain words of city names and those in at least `min_listings` descriptions. Their
-    frequency is their count there. A plural gets its singular as lemma if that is a word too.
+    New are the plain words of city names and those in at least `min_listings` descriptions and
+    `MIN_LISTING_SHARE` of all. Their frequency is their count there.
+    A plural gets its singular as lemma if that is a word too.
     """
-    described = word_frequencies(catalog, lexicon).where(F.col("listings") >= min_listings)
+    needed = max(min_listings, MIN_LISTING_SHARE * catalog.count())
+    described = word_frequencies(catalog, lexicon).where(F.col("listings") >= needed)
     cities = catalog.groupBy("city_name").count()
     named = cities.select(F.explode(find_all(normalized("city_name"), r"\w+")).alias("word"), "count")
     new = materialize(
@@ -73,3 +76,12 @@ def extended_lexicon(lexicon: DataFrame, catalog: DataFrame, min_listings: int =
     lemmas = guesses.join(known, "lemma").groupBy("word").agg(F.min_by("lemma", "rule").alias("lemma"))
     added = new.join(lemmas, "word", "left").withColumn("is_stop", F.lit(False))
     return lexicon.unionByName(added, allowMissingColumns=True)
+
+
+def with_city_words(lexicon: DataFrame, cities: DataFrame) -> DataFrame:
+    """The lexicon plus the words of the lower-case `city` names that it lacks, as the rarest of all."""
+    words = cities.select(F.explode(find_all(normalized("city"), "[a-z]+")).alias("word")).distinct()
+    added = words.join(lexicon, "word", "left_anti").withColumns(
+        {"frequency": F.lit(1), "is_stop": F.lit(False)}
+    )
+    return lexicon.unionByName(added, allowMissingColumns=True)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staylens.functions.listings import amenity_flag_columns, clean_description
 from staylens.operators.catalog import dictionaries, quality
-from staylens.operators.catalog.description_vectors import description_embeddings
+from staylens.operators.catalog.description_vectors import store_description_vectors
 from staylens.operators.catalog.features import store_item_features
 from staylens.operators.catalog.identity import identity_groups
 from staylens.operators.catalog.records import ranking_fields
@@ -80,5 +80,5 @@ def description_embeddings_build(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Store a 384-value text vector for every searchable listing's description."""
-    vectors = description_embeddings(home_listings(spark, data_dir))
-    return write_table(vectors, output_path(spark, out_dir, "description_embeddings"))
+    path = output_path(spark, out_dir, "description_embeddings")
+    return store_description_vectors(home_listings(spark, data_dir), path)

@@ -1,5 +1,6 @@
 WITH mentions AS (
-    SELECT word, occurrences FROM catalog_word_frequencies WHERE listings >= 20
+    SELECT word, occurrences FROM catalog_word_frequencies
+    WHERE listings >= greatest(20, 0.001 * (SELECT count(*) FROM hotel_catalog))
     UNION ALL
     SELECT unnest(regexp_extract_all(strip_accents(replace(lower(city_name), 'ß', 'ss')), '\w+')), 1
     FROM hotel_catalog

@@ -2,13 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staylens.operators.catalog.description_vectors import MODEL_FILE, TextModel, store_description_vectors
 from staylens.operators.inputs import destinations_as_typed, home_listings, logged_searches
 from staylens.operators.search import demand, rules
 from staylens.operators.search.bm25 import bm25_search
 from staylens.operators.search.fallback import fallback_lists
+from staylens.operators.search.semantic import semantic_search
 from staylens.operators.understanding.cleaning import with_terms
 from staylens.operators.understanding.queries import query_normalize
-from staylens.plans.scratch import materialize, output_path
+from staylens.plans.scratch import output_path
 from staylens.sources.tables import read_table, read_tables, write_table
 
 
@@ -37,11 +39,20 @@ def retrieval_cap_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def description_bm25_search(spark: SparkSession, data_dir: str, k: int = rules.RESULT_COUNT) -> DataFrame:
     """Rank the hotels of each search's destination by BM25 relevance, with synonym expansion."""
-    located = materialize(logged_searches(spark, data_dir).where("destination IS NOT NULL"))
+    located = logged_searches(spark, data_dir).where("destination IS NOT NULL")
     searches = with_terms(located, read_table(spark, data_dir, "lexicon"))
     return bm25_search(searches, home_listings(spark, data_dir), k)
 
 
+def description_semantic_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Retrieve hotels for every search from the stored description vectors, built first if missing."""
+    listings, path = home_listings(spark, data_dir), output_path(spark, out_dir, "description_embeddings")
+    if (model := TextModel.load(spark, f"{path}/{MODEL_FILE}")) is None:
+        store_description_vectors(listings, path)
+        model = TextModel.load(spark, f"{path}/{MODEL_FILE}")
+    return semantic_search(logged_searches(spark, data_dir), spark.read.parquet(path), listings, model)
+
+
 def fallback_ranking(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store each city's default top 50 hotels, to serve when retrieval or models are down."""
     lists = fallback_lists(*read_tables(spark, data_dir, "hotel_catalog", "impressions"))

@@ -7,7 +7,7 @@ the catalogue side does not grow with the log.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.functions.listings import amenity_list_mask, rating_score
@@ -22,7 +22,7 @@ from staylens.operators.understanding.spelling import Speller
 from staylens.plans.joins import lookup
 from staylens.plans.ordering import explode_ranked, merge_ranked, top_per_group
 from staylens.plans.scratch import materialize
-from staylens.plans.sizing import spread
+from staylens.plans.sizing import spread, task_count
 from staylens.vocabulary import LISTING_AMENITIES
 
 # The rule score: points for the right city, per wanted amenity, and per rating point above par.
@@ -37,6 +37,7 @@ CANDIDATE_CAP = 200
 # The scope that holds every hotel; no city has this name.
 ANYWHERE = ""
 WISH = ["scope", "wanted"]
+KIND = ["city", "rating", "offered"]
 
 
 def rule_score(city_match: Column, overlap: Column, rating: Column) -> Column:
@@ -57,15 +58,18 @@ def search_wishes(located: DataFrame, *keep: str) -> DataFrame:
     return materialize(searches.select("search_id", scope.alias("scope"), wanted.alias("wanted"), *keep))
 
 
-def _scoped_hotels(listings: DataFrame, city: Column) -> DataFrame:
-    """Each listing once for its city, if it has one, and once for `ANYWHERE`."""
-    hotels = spread(listings, "line_no").select(
+def _hotels(listings: DataFrame, city: Column) -> DataFrame:
+    return spread(listings, "line_no").select(
         city.alias("city"),
         "line_no",
         F.col("hotel_code").alias("hotel_id"),
         rating_score("hotel_rating").alias("rating"),
         amenity_list_mask("hotel_facilities").alias("offered"),
     )
+
+
+def _scoped(hotels: DataFrame) -> DataFrame:
+    """Each row once for its city, if it has one, and once for `ANYWHERE`."""
     scopes = F.array_distinct(F.array(or_blank("city"), F.lit(ANYWHERE)))
     return hotels.withColumn("city", F.explode(scopes))
 
@@ -74,28 +78,36 @@ def _wish_score(offered: Column, rating: Column) -> Column:
     return rule_score(F.col("city") != ANYWHERE, shared_bits(offered, F.col("wanted")), rating)
 
 
-def shortlists(listings: DataFrame, k: int) -> DataFrame:
+def kinds_of(hotels: DataFrame, k: int) -> DataFrame:
     """The first `k` listings of each kind, that is rating and amenity set, per city and anywhere.
 
     Listings of one kind always score alike and ties go by line number, so no later one can be among
-    the best `k`. A city has at most 6 x 1,024 kinds, however many listings it holds.
+    the best `k`. A city has at most 6 x 1,024 kinds, however many listings it holds. `hotels` has the
+    columns city (in lower case), line_no, hotel_id, rating and offered (amenities as bits).
     """
-    kind = ["city", "rating", "offered"]
-    leading = top_per_group(_scoped_hotels(listings, match_key("city_name")), kind, ["line_no"], k)
-    return leading.groupBy(*kind).agg(
+    return top_per_group(_scoped(hotels), KIND, ["line_no"], k).groupBy(*KIND).agg(
         F.min("line_no").alias("first_line"),
         F.sort_array(F.collect_list(F.struct("line_no", "hotel_id"))).alias("hotels"),
     )
 
 
-def best_answers(wishes: DataFrame, kinds: DataFrame, k: int) -> DataFrame:
-    """(scope, wanted, best): the `k` best hotels of the city, ignoring case, or else of anywhere."""
+def shortlists(listings: DataFrame, k: int) -> DataFrame:
+    """`kinds_of` the listings of a catalogue."""
+    return kinds_of(_hotels(listings, match_key("city_name")), k)
+
+
+def _scored_kinds(wishes: DataFrame, kinds: DataFrame) -> DataFrame:
+    """Each distinct wish with every kind of its city, ignoring case, or else of anywhere, and its score."""
     cities = kinds.select("city").distinct()
     asked = wishes.select(*WISH).distinct()
     asked = asked.join(cities, F.lower("scope") == F.col("city"), "left").fillna(ANYWHERE, ["city"])
     scored = lookup(spread(asked), kinds, "city")
-    scored = scored.withColumn("score", _wish_score(F.col("offered"), F.col("rating")))
-    contenders = top_per_group(scored, WISH, [F.desc("score"), "first_line"], k)
+    return scored.withColumn("score", _wish_score(F.col("offered"), F.col("rating")))
+
+
+def best_answers(wishes: DataFrame, kinds: DataFrame, k: int) -> DataFrame:
+    """(scope, wanted, best): the `k` best hotels of the city, ignoring case, or else of anywhere."""
+    contenders = top_per_group(_scored_kinds(wishes, kinds), WISH, [F.desc("score"), "first_line"], k)
     hits = F.transform(
         "hotels",
         lambda hotel: F.struct(
@@ -108,9 +120,41 @@ def best_answers(wishes: DataFrame, kinds: DataFrame, k: int) -> DataFrame:
     return merge_ranked(contenders.select(*WISH, hits.alias("best")), WISH, "best", k)
 
 
+def best_per_search(wishes: DataFrame, kinds: DataFrame, k: int) -> DataFrame:
+    """`search_wishes` with the `best` hotels in place of the wish; none for a search without candidates."""
+    return lookup(wishes, best_answers(wishes, kinds, k), WISH).drop(*WISH)
+
+
+def retrieved_hotels(wishes: DataFrame, listings: DataFrame, k: int) -> DataFrame:
+    """(scope, wanted, hotel_id, rule_place): the first `k` different hotels, each at its best listing.
+
+    A hotel may be listed under several kinds, and is counted in just one. Once the better kinds count
+    `k` hotels, a kind need not be opened.
+    """
+    coded = _scoped(_hotels(listings.where("hotel_code IS NOT NULL"), match_key("city_name")))
+    firsts = coded.groupBy(*KIND, "hotel_id").agg(F.min("line_no").alias("line_no"))
+    counts_here = F.col("line_no") == F.min("line_no").over(Window.partitionBy("city", "hotel_id"))
+    kinds = (
+        top_per_group(firsts, KIND, ["line_no"], k)
+        .withColumn("counts_here", counts_here)
+        .groupBy(*KIND)
+        .agg(
+            F.count_if("counts_here").alias("size"),
+            F.collect_list(F.struct("line_no", "hotel_id")).alias("hotels"),
+        )
+    )
+    down_to_here = F.sum("size").over(Window.partitionBy(*WISH).orderBy(F.desc("score")))
+    better = down_to_here - F.sum("size").over(Window.partitionBy(*WISH, "score"))
+    scored = _scored_kinds(wishes, materialize(kinds)).repartition(task_count(wishes), *WISH)
+    listed = scored.withColumn("better", better).where(F.col("better") < k).select("*", F.inline("hotels"))
+    standing = F.min(F.struct((-F.col("score")).alias("cost"), "line_no")).alias("standing")
+    hotels = listed.groupBy(*WISH, "hotel_id").agg(standing)
+    return top_per_group(hotels, WISH, ["standing"], k, "rule_place").drop("standing")
+
+
 def capped_answers(wishes: DataFrame, listings: DataFrame, cap: int) -> DataFrame:
     """(scope, wanted, line_nos, scores): the first `cap` listings spelled like the scope, ranked."""
-    first = top_per_group(_scoped_hotels(listings, trimmed("city_name")), ["city"], ["line_no"], cap)
+    first = top_per_group(_scoped(_hotels(listings, trimmed("city_name"))), ["city"], ["line_no"], cap)
     candidates = first.groupBy("city").agg(
         F.collect_list(F.struct("line_no", "rating", "offered")).alias("hotels")
     )
@@ -141,13 +185,18 @@ class SearchEngine:
 
     @classmethod
     def of(cls, listings: DataFrame, speller: Speller, k: int = RESULT_COUNT) -> "SearchEngine":
-        return cls(speller, Gazetteer.of(listings), materialize(shortlists(listings, k)), k)
+        """The catalogue is scanned once: its shortlists also tell its cities."""
+        kinds = materialize(shortlists(listings, k))
+        return cls(speller, Gazetteer.of(kinds.withColumnRenamed("city", "city_name")), kinds, k)
+
+    def best_lists(self, log: DataFrame) -> DataFrame:
+        """(search_id, best): each non-blank search's best hotels as one ranked array."""
+        wishes = search_wishes(located_searches(log, self.speller, self.cities))
+        return best_per_search(wishes, self.kinds, self.k)
 
     def answer(self, log: DataFrame) -> DataFrame:
         """(search_id, place, line_no, hotel_id, score) for each non-blank search's best hotels."""
-        wishes = search_wishes(located_searches(log, self.speller, self.cities))
-        answered = lookup(wishes, best_answers(wishes, self.kinds, self.k), WISH)
-        return explode_ranked(answered.select("search_id", "best"), "best").drop("cost")
+        return explode_ranked(self.best_lists(log), "best").drop("cost")
 
 
 def search(log: DataFrame, listings: DataFrame, lexicon: DataFrame, k: int = RESULT_COUNT) -> DataFrame:

@@ -8,11 +8,15 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from staylens.functions.text import match_key
 from staylens.operators.catalog.description_vectors import description_embeddings
+from staylens.operators.catalog.queries import description_embeddings_build
 from staylens.operators.inputs import home_listings
+from staylens.operators.search.queries import description_semantic_search
 from staylens.operators.vectors import neighbours, queries
-from staylens.operators.vectors.cells import CellIndex
+from staylens.operators.vectors.cells import TARGET_RECALL, CellIndex
 from staylens.operators.vectors.kmeans import cluster
+from staylens.sources.tables import read_table
 from tests.support import listing, run_sql, tuples, unit, valid_vectors
 
 ITEMS = "item_id bigint, vector array<float>"
@@ -60,20 +64,32 @@ def test_recall_report(table):
     assert tuples(report) == [(1, 2, 1, 0.1, 0.5), (2, 1, 1, 0.0, 1.0)]
 
 
-@pytest.mark.parametrize("indexed", [False, True])
+@pytest.mark.parametrize(("recall", "tiled"), [(1.0, False), (TARGET_RECALL, False), (TARGET_RECALL, True)])
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
-def test_every_hotel_gets_its_ten_nearest_others(spark, request, tables, indexed):
+def test_every_hotel_gets_its_ten_nearest_others(spark, request, tables, recall, tiled):
     data_dir = request.getfixturevalue(tables)
-    if indexed:
+    if tiled:
         request.getfixturevalue("cluster_plans")
     hotels = valid_vectors(data_dir).dropna().drop_duplicates("hotel_id", keep="last").sort_values("hotel_id")
     cosines = unit(hotels.vector) @ unit(hotels.vector).T
     np.fill_diagonal(cosines, -2)
-    found = queries.similar_hotels(spark, data_dir).toPandas()
+    found = neighbours.most_similar(read_table(spark, data_dir, "hotel_vectors"), recall=recall).toPandas()
     own, other = (np.searchsorted(hotels.hotel_id, found[name]) for name in ("hotel_id", "similar_id"))
     assert len(set(zip(own, other, strict=True))) == len(found) == 10 * len(hotels)
     assert np.allclose(found.cosine, cosines[own, other])
-    assert (found.cosine >= np.sort(cosines)[own, -10] - 1e-9).mean() >= (0.93 if indexed else 1)
+    assert (found.cosine >= np.sort(cosines)[own, -10] - 1e-9).mean() >= (0.93 if recall < 1 else 1)
+
+
+def test_similar_hotels_are_the_same_for_any_tile_size(spark, sample_dir):
+    usual = tuples(queries.similar_hotels(spark, sample_dir).drop("cosine"))
+    cramped = spark.newSession()
+    cramped.conf.set("spark.staylens.tileRows", 50)
+    assert tuples(queries.similar_hotels(cramped, sample_dir).drop("cosine")) == usual
+
+
+def test_recall_holds_at_two_hundred_neighbours(spark, large_dir):
+    report = queries.knn_recall(spark, large_dir).where("neighbours = 200").toPandas()
+    assert len(report) >= 5 and report.found.sum() / report.neighbours.sum() >= 0.9
 
 
 @pytest.mark.parametrize("tables", ["large_dir", "awkward_dir"])
@@ -117,3 +133,25 @@ def test_near_description_vectors_share_more_words_than_random_ones(spark, sampl
 
     cosines = unit(rows.embedding) @ unit(rows.embedding).T - 2 * np.eye(len(rows))
     assert overlap(cosines.argmax(axis=1)) > 1.5 * overlap(np.random.default_rng(0).permutation(len(rows)))
+
+
+def test_searches_find_the_nearest_stored_descriptions_of_their_city(spark, sample_dir, tmp_path):
+    stored = description_embeddings_build(spark, sample_dir, str(tmp_path))
+    cities = home_listings(spark, sample_dir).select("line_no", match_key("city_name").alias("city"))
+    items = stored.join(cities, "line_no").where("array_max(embedding) > 0").toPandas().set_index("line_no")
+    found = description_semantic_search(spark, sample_dir, str(tmp_path)).toPandas()
+    parsed = run_sql(sample_dir, "SELECT search_id, lower(destination) AS city FROM query_parse").to_pandas()
+    assert sorted(found.search_id) == sorted(parsed.search_id)
+
+    offered, near = unit(items.embedding), []
+    for row in found.merge(parsed).itertuples():
+        local = (items.city == row.city).to_numpy()
+        candidates = (local if local.any() else ~local) & any(row.query_vector)
+        places = items.index.get_indexer(row.line_nos)
+        assert len(set(places)) == min(100, candidates.sum()) and candidates[places].all()
+        if len(places):
+            cosines = offered @ unit(row.query_vector)
+            assert row.best_cosine == pytest.approx(cosines[places[0]])
+            assert (np.diff(cosines[places]) < 2e-9).all()
+            near += list(cosines[places] >= np.sort(cosines[candidates])[-len(places)] - 1e-9)
+    assert np.mean(near) >= 0.93
