@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylens.operators.index import documents
+from staylens.operators.index import documents, serving
 from staylens.operators.index.live import LiveIndex
-from staylens.operators.inputs import home_listings
-from staylens.plans.scratch import output_path
+from staylens.operators.inputs import home_listings, registry_with_classifier
+from staylens.operators.search.rules import RESULT_COUNT
+from staylens.plans.scratch import output_path, scratch_folder
 from staylens.sources import files
-from staylens.sources.tables import read_table, table_path
+from staylens.sources.tables import read_table, read_tables, table_path
 
 
 def search_index_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -18,6 +19,32 @@ def search_index_build(spark: SparkSession, data_dir: str, out_dir: str | None =
     return documents.build_index(home_listings(spark, data_dir), vectors, location)
 
 
+def _built_index(spark: SparkSession, data_dir: str, out_dir: str | None) -> str:
+    out_dir = out_dir or scratch_folder(spark)
+    location = output_path(spark, out_dir, "search_index")
+    try:
+        documents.current_folder(spark, location)
+    except documents.IndexNotFound:
+        search_index_build(spark, data_dir, out_dir)
+    return location
+
+
+def index_search_response(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = RESULT_COUNT
+) -> DataFrame:
+    """Answer every search in full from the stored index and classifier, made first if missing."""
+    log, lexicon = read_tables(spark, data_dir, "search_log", "lexicon")
+    location = _built_index(spark, data_dir, out_dir)
+    registry = registry_with_classifier(spark, data_dir, out_dir)
+    return serving.search_responses(log, location, lexicon, registry, k, home_listings(spark, data_dir))
+
+
+def index_vector_retrieve(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Return each probe's nearest documents from the stored index, which is built first if missing."""
+    probes = read_table(spark, data_dir, "vector_requests")
+    return serving.nearest_documents(probes, _built_index(spark, data_dir, out_dir))
+
+
 def index_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, before a load, how many documents would be accepted or rejected, and why."""
     vectors = read_table(spark, data_dir, "hotel_vectors")

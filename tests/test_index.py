@@ -2,9 +2,14 @@
 
 from datetime import date
 
+import pytest
+from pyspark.sql import functions as F
+
 from staylens.operators.feature_store.daily import store_all_dates, store_one_date
-from staylens.operators.index.documents import build_index, read_index, read_rejected
+from staylens.operators.index.documents import IndexNotFound, build_index, read_index, read_rejected
 from staylens.operators.index.live import LiveIndex
+from staylens.operators.index.serving import nearest_documents, search_responses
+from staylens.operators.vectors.cells import CellIndex
 from tests.support import at, listing, tuples
 
 
@@ -58,3 +63,41 @@ def test_recomputing_one_date_replaces_only_that_date(spark, table, tmp_path):
     store_one_date(shown(-28, -27, 0, 0, 1, 1.99, 2, 2), path, date(2025, 3, 4))
     stored = spark.read.parquet(path).select("feature_date", "shown", "shown_28d")
     assert tuples(stored) == [(date(2025, 3, 3), 1, 0), (date(2025, 3, 4), 2, 3), (date(2025, 3, 5), 1, 2)]
+
+
+def test_a_failed_rebuild_leaves_the_earlier_index_in_service(spark, table, tmp_path):
+    def rebuild(name, **changed):
+        listings = table("hotel_catalog", [listing(1, hotel_name=name)]).withColumns(changed)
+        return build_index(listings, None, str(tmp_path))
+
+    with pytest.raises(IndexNotFound):
+        read_index(spark, str(tmp_path))
+    for name in ("First", "Second"):
+        rebuild(name)
+    with pytest.raises(Exception, match="made-up failure"):
+        rebuild("Broken", address=F.raise_error("made-up failure").cast("string"))
+    assert tuples(read_index(spark, str(tmp_path)).select("name")) == [("Second",)]
+    assert tuples(rebuild("Third").select("name")) == [("Third",)]
+
+
+def test_without_an_index_or_a_classifier_the_catalogue_still_answers(table, tmp_path, registry):
+    log = table("search_log", [{"search_id": 1, "query_text": "zand for 2 adults"}])
+    lexicon = table("lexicon", [(word, 9, None, False, None) for word in ("sand", "for", "adults")])
+    listings = table("hotel_catalog", [listing(5, city_name="Oud"), listing(7, city_name="Zand ")])
+    found = search_responses(log, str(tmp_path / "nowhere"), lexicon, registry, fallback_listings=listings)
+    assert tuples(found.select("destination", "guests", "tier", "id", "city")) == [
+        ("Zand", 2, None, 2, "Zand")
+    ]
+
+
+def test_further_probes_are_answered_from_the_stored_cells(table, tmp_path, monkeypatch):
+    vectors = [[1.0] * 24, [1.0] * 12 + [-1.0] * 12]
+    listings = table("hotel_catalog", [listing(n, hotel_name=f"Inn {n}") for n in range(3)])
+    delivered = table(
+        "hotel_vectors", [(n, None, f"Inn {n}", None, values) for n, values in enumerate(vectors)]
+    )
+    build_index(listings, delivered, str(tmp_path))
+    for n, values in enumerate(vectors):
+        found = nearest_documents(table("vector_requests", [(1, values, 1, None)]), str(tmp_path))
+        assert tuples(found.select("name")) == [(f"Inn {n}",)]
+        monkeypatch.setattr(CellIndex, "build", None)
