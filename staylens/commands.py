@@ -5,7 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from staylens.operators.catalog import quality
 from staylens.operators.catalog.features import store_item_features
 from staylens.operators.catalog.records import in_country
+from staylens.operators.index import serving
 from staylens.operators.index.documents import build_index
+from staylens.operators.ranking import boosted, funnel
 from staylens.operators.search import rules
 from staylens.operators.towers.pairs import store_pairs
 from staylens.operators.towers.requests import DEFAULT_REQUESTS, generate_requests
@@ -109,6 +111,41 @@ def ask(
     return rules.with_hotel_details(results, listings).drop("search_id").orderBy("place")
 
 
+def respond(
+    spark: SparkSession,
+    searches: str,
+    location: str,
+    lexicon: str,
+    out_dir: str,
+    k: int = rules.RESULT_COUNT,
+    catalog: str | None = None,
+) -> DataFrame:
+    """Answer a table of searches in full from a stored index, or from the catalogue if that is missing."""
+    log, words = read_parquet(spark, searches, "search_log"), read_parquet(spark, lexicon, "lexicon")
+    listings = in_country(read_catalog(spark, catalog)) if catalog else None
+    return serving.search_responses(log, location, words, registry_in(spark, out_dir), k, listings)
+
+
+def nearest(spark: SparkSession, probes: str, location: str) -> DataFrame:
+    """Answer a table of vector probes with the nearest documents of a stored index."""
+    return serving.nearest_documents(read_parquet(spark, probes, "vector_requests"), location)
+
+
+def rank(
+    spark: SparkSession,
+    searches: str,
+    catalog: str,
+    lexicon: str,
+    out_dir: str,
+    retrieved: int = funnel.RETRIEVED,
+    k: int = funnel.RANKED,
+) -> DataFrame:
+    """Answer a table of searches with the ranking model saved under an output folder."""
+    log, words = read_parquet(spark, searches, "search_log"), read_parquet(spark, lexicon, "lexicon")
+    model = boosted.load_ranker(registry_in(spark, out_dir))
+    return funnel.ranked_search(log, read_catalog(spark, catalog), words, model, retrieved, k)
+
+
 def runs(spark: SparkSession, out_dir: str) -> DataFrame:
     """List the parameters and metrics of every model version saved under an output folder."""
     return registry_in(spark, out_dir).log().orderBy("model_name", "version", "kind", "entry")

@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylens.operators.ranking.boosted import train_ranker
+from staylens.operators.ranking import boosted, funnel
+from staylens.operators.ranking.clicks import train_click_ranker
 from staylens.operators.ranking.features import impression_features
 from staylens.operators.ranking.neural import train_reranker
 from staylens.operators.understanding.queries import query_parse
 from staylens.plans.scratch import output_path
 from staylens.sources.registry import registry_in
-from staylens.sources.tables import read_tables, write_table
+from staylens.sources.tables import read_table, read_tables, write_table
 
 
 def rank_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -21,7 +22,29 @@ def rank_features(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def ltr_train(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn a ranking model from graded judgments and check it by NDCG@10 on unseen searches."""
     tables = read_tables(spark, data_dir, "judgments", "search_log", "hotel_catalog")
-    return train_ranker(*tables, registry_in(spark, out_dir))
+    return boosted.train_ranker(*tables, registry_in(spark, out_dir))
+
+
+def ltr_search(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    retrieved: int = funnel.RETRIEVED,
+    k: int = funnel.RANKED,
+) -> DataFrame:
+    """Answer every search with the saved ranking model, which is trained first if there is none."""
+    registry = registry_in(spark, out_dir)
+    log, catalog, lexicon = read_tables(spark, data_dir, "search_log", "hotel_catalog", "lexicon")
+    if not registry.versions(boosted.MODEL_NAME):
+        boosted.train_ranker(read_table(spark, data_dir, "judgments"), log, catalog, registry)
+    model = boosted.load_ranker(registry) if registry.versions(boosted.MODEL_NAME) else None
+    return funnel.ranked_search(log, catalog, lexicon, model, retrieved, k)
+
+
+def click_ranker_train(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Learn a ranking model from clicks, corrected for position, and check it against judgments."""
+    tables = read_tables(spark, data_dir, "impressions", "judgments", "search_log", "hotel_catalog")
+    return train_click_ranker(*tables, registry_in(spark, out_dir))
 
 
 def neural_reranker_train(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -4,10 +4,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from staylens.operators.ranking import boosted, neural, queries
-from staylens.operators.ranking.features import hotel_side, search_side, with_signals
+from staylens.operators.ranking import boosted, clicks, neural, queries
+from staylens.operators.ranking.features import SIGNALS, hotel_side, search_side, with_signals
+from staylens.operators.search.queries import search_topk
 from staylens.sources.tables import read_tables
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, listing, tuples
 
 
 def mean_ndcg(rows):
@@ -61,3 +62,49 @@ def test_the_reranker_only_reorders_and_reloads(spark, awkward_dir, tmp_path, re
     again = model.rerank(neural.with_inputs(neural.first_stage(runs), *others))
     columns = ("search_id", "hotel_id", "score")
     assert_same_rows(again.select(*columns), reranked.select(*columns))
+
+
+def test_a_vote_from_place_51_counts(table):
+    # Hotel 50 is 50th in one list and 51st in the other, which beats being 21st in only one.
+    lists = {"baseline": range(1, 51), "candidate": [*range(101, 151), 50]}
+    runs = [
+        (1, ranker, hotel, -float(at)) for ranker, hotels in lists.items() for at, hotel in enumerate(hotels)
+    ]
+    (row,) = neural.first_stage(table("ranker_runs", runs)).where("hotel_id = 50").collect()
+    assert (row.fused, row.first_place) == (pytest.approx(10 / 60 + 10 / 61), 41)
+
+
+def test_a_city_inside_another_name_is_not_named(table):
+    log = table("search_log", [{"search_id": 1, "query_text": "Heavenly stay in Aven op Zand"}])
+    catalog = [listing(n, city_name=name) for n, name in enumerate(["Aven", "Aven op Zand", "Zand", None])]
+    pairs = table("search_id bigint, hotel_id bigint", [(1, n) for n in range(4)])
+    rows = tuples(with_signals(pairs, search_side(log), hotel_side(table("hotel_catalog", catalog))))
+    assert [signals[SIGNALS.index("city_named")] for *_, signals in rows] == [0, 1, 0, 0]
+
+
+def test_the_funnel_equals_scoring_the_first_hotels_one_by_one(spark, awkward_dir, tmp_path, registry):
+    found = queries.ltr_search(spark, awkward_dir, str(tmp_path), retrieved=7, k=3)
+    log, catalog = read_tables(spark, awkward_dir, "search_log", "hotel_catalog")
+    ranked = search_topk(spark, awkward_dir, 1000).dropna().toPandas().sort_values("place")
+    first = ranked[["search_id", "hotel_id"]].drop_duplicates().groupby("search_id").head(7)
+    first = spark.createDataFrame(first.assign(rule_place=first.groupby("search_id").cumcount() + 1))
+    scored = boosted.with_score(
+        with_signals(first, search_side(log), hotel_side(catalog)), boosted.load_ranker(registry)
+    )
+    ordered = scored.toPandas().sort_values(["score", "hotel_id"], ascending=[False, True])
+    expected = [
+        (search_id, len(rows), *(rows[name].tolist()[:3] for name in ("hotel_id", "score", "rule_place")))
+        for search_id, rows in ordered.groupby("search_id")
+    ]
+    assert_same_rows(found, expected)
+
+
+def test_the_click_ranker_agrees_with_unseen_judges_and_reloads(spark, large_dir, tmp_path, registry):
+    scored = queries.click_ranker_train(spark, large_dir, str(tmp_path))
+    rows = scored.toPandas()
+    assert np.isfinite(rows.score).all() and mean_ndcg(rows) > mean_ndcg(rows.assign(score=0)) + 0.18
+    assert registry.metrics(clicks.MODEL_NAME)["held_out_ndcg"] == pytest.approx(mean_ndcg(rows))
+
+    log, catalog = read_tables(spark, large_dir, "search_log", "hotel_catalog")
+    pairs = with_signals(scored.drop("train_shown", "score"), search_side(log, scored), hotel_side(catalog))
+    assert_same_rows(clicks.ClickRanker.load(spark, registry.folder(clicks.MODEL_NAME)).score(pairs), scored)
