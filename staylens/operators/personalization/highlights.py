@@ -1,8 +1,8 @@
 """Highlights from a hotel's own texts that suit each kind of traveller.
 
 The description, facilities and attractions are cut into passages, and a passage suits a kind of trip
-if it holds one of that kind's cues. Cues are weighed by the log: one counts for more if the hotels
-that mention it draw more clicks than their slots on the page would explain.
+if it holds one of that kind's cues and does not deny it. Cues are weighed by the log: one counts for
+more if the hotels that mention it draw more clicks than their slots on the page would explain.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from staylens.functions.listings import clean_description
 from staylens.functions.literals import or_empty, or_zero
-from staylens.functions.text import find_all, trimmed
+from staylens.functions.text import trimmed
 from staylens.operators.catalog.records import current_records
 from staylens.operators.evaluation.position_bias import click_surplus
 from staylens.plans.joins import lookup
@@ -27,25 +27,47 @@ MARKUP = r"<[^<>]*>"
 SENTENCE_BREAK = rf"{MARKUP}| (?<=[.!?] )(?<!St\. )(?=\p{{Lu}})"
 LIST_BREAK = rf"{MARKUP}|[,;|\n]"
 
+CUE_PATTERNS = {kind: "|".join(cues) for kind, cues in TRIP_CUES.items()}
+CUE = rf"(?<!\w)(?:{'|'.join(CUE_PATTERNS.values())})\b"
+# Words that deny a cue from before it, those that may stand in between, and those that deny it afterwards.
+DENIALS = "no|not|non|never|without|except|unsuitable|cannot|[a-z]+n['’]t"
+LINKS = (
+    "a|an|any|the|our|for|to|young|small|suitable|recommended|ideal|meant|intended|"
+    "allow|accept|admit|accommodate|cater|have|offer|near|close"
+)
+REFUSALS = "not|no longer|[a-z]+n['’]t|cannot|prohibited|forbidden|unavailable|closed"
+CUES = rf"{CUE}(?: (?:(?:or|and|nor) )?{CUE}){{0,3}}"
+DENIED = (
+    rf"\b(?:{DENIALS})(?: (?:{LINKS}|[a-z]+ n?or)){{0,4}}[ -]{CUES}"
+    rf"|{CUES}(?: (?:is|are|under|and [a-z]+|[0-9]+)){{0,3}} (?:{REFUSALS})\b(?! far| only)"
+)
 
-def _passages(text: Column, breaks: str, source: str) -> Column:
+
+def _affirmed_cues(text: Column) -> Column:
+    """The cues of a text as they are written there, except those that it denies."""
+    return F.array_remove(F.regexp_extract_all(text, F.lit(f"(?iu){DENIED}|({CUE})"), 1), "")
+
+
+def _passages(pieces: Column, source: str) -> Column:
     return F.transform(
-        or_empty(F.split(text, breaks)),
+        or_empty(pieces),
         lambda piece: F.struct(F.lit(source).alias("source"), trimmed(piece).alias("highlight")),
     )
 
 
 def cued_passages(catalog: DataFrame) -> DataFrame:
-    """(hotel_id, source, highlight, cue, trip_kind) for every cue in a hotel's current texts."""
+    """(hotel_id, source, highlight, cue, trip_kind) for every cue in a hotel's current texts.
+
+    Facilities are often listed without separators, so there the cue's own phrase is the passage.
+    """
     hotels = current_records(catalog, "description", "hotel_facilities", "attractions")
     passages = F.concat(
-        _passages(clean_description("description"), SENTENCE_BREAK, "description"),
-        _passages(F.col("hotel_facilities"), LIST_BREAK, "facilities"),
-        _passages(F.col("attractions"), LIST_BREAK, "attractions"),
+        _passages(F.split(clean_description("description"), SENTENCE_BREAK), "description"),
+        _passages(_affirmed_cues(F.col("hotel_facilities")), "facilities"),
+        _passages(F.split("attractions", LIST_BREAK), "attractions"),
     )
-    patterns = {kind: "|".join(cues) for kind, cues in TRIP_CUES.items()}
-    cues = find_all(F.lower("highlight"), rf"(?<!\w)(?:{'|'.join(patterns.values())})\b")
-    kinds = (F.when(F.col("cue").rlike(f"^(?:{cue})$"), kind) for kind, cue in patterns.items())
+    cues = _affirmed_cues(F.lower("highlight"))
+    kinds = (F.when(F.col("cue").rlike(f"^(?:{cue})$"), kind) for kind, cue in CUE_PATTERNS.items())
     return (
         spread(hotels)
         .select("hotel_id", F.inline(passages))

@@ -2,13 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staylens.operators.catalog.records import in_country
 from staylens.operators.personalization.affinity import amenity_affinity
 from staylens.operators.personalization.highlights import hotel_highlights
 from staylens.operators.personalization.history import context_features
 from staylens.operators.personalization.preferences import train_preferences
+from staylens.operators.personalization.reordering import SHORTLIST, personalize
 from staylens.operators.personalization.trip_kind import train_trip_kinds
+from staylens.operators.search.rules import RESULT_COUNT, SearchEngine
+from staylens.operators.understanding.spelling import Speller
+from staylens.sources import files
 from staylens.sources.registry import registry_in
-from staylens.sources.tables import read_tables
+from staylens.sources.tables import read_table, read_tables, table_path
 
 
 def traveller_context_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,7 +24,17 @@ def traveller_context_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def traveller_context_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn the kind of trip behind each search from its text and the traveller's history."""
     log, impressions = read_tables(spark, data_dir, "search_log", "impressions")
-    return train_trip_kinds(log, impressions, registry_in(spark, out_dir))
+    was_asked = files.exists(spark, table_path(data_dir, "trip_labels"))
+    replies = read_table(spark, data_dir, "trip_labels") if was_asked else None
+    return train_trip_kinds(log, impressions, registry_in(spark, out_dir), replies)
+
+
+def personalized_search(spark: SparkSession, data_dir: str, k: int = RESULT_COUNT) -> DataFrame:
+    """Reorder each search's 50 best hotels by what the traveller clicked before, and keep the best."""
+    log, impressions, catalog = read_tables(spark, data_dir, "search_log", "impressions", "hotel_catalog")
+    speller = Speller.of(read_table(spark, data_dir, "lexicon"))
+    shortlists = SearchEngine.of(in_country(catalog), speller, SHORTLIST).best_lists(log)
+    return personalize(shortlists, log, impressions, catalog, k)
 
 
 def traveller_amenity_affinity(spark: SparkSession, data_dir: str) -> DataFrame:

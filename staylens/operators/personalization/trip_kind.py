@@ -1,15 +1,15 @@
-"""The kind of trip behind a search, learned without hand labels.
+"""The kind of trip behind a search, from its wording and from what the traveller did before it.
 
-Some searches state their kind ("for our anniversary"), and these serve as labels. The telling words
-are hidden from the model, so it must learn from the rest of the text and from what the traveller did
-earlier. That is all it has for the many searches that state nothing.
+The labels are what travellers replied when asked. Without replies, the searches that state their kind
+("for our anniversary") stand in for them. Classes are weighted so that a rare kind counts as much as a
+common one, and a search with neither words nor history gets no kind.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions.literals import constant
-from staylens.functions.text import find_all
+from staylens.functions.text import find_all, match_key
 from staylens.operators.evaluation.classification import classification_report, report_metrics
 from staylens.operators.personalization.history import engagement_events, events, totals_before
 from staylens.operators.understanding.classifier import TextClassifier
@@ -21,13 +21,16 @@ from staylens.sources.registry import ModelRegistry
 from staylens.vocabulary import SEED, TRIP_CUES, TRIP_KINDS
 
 MODEL_NAME = "trip-kind"
-VOCABULARY_SIZE = 500
+# Words are hashed, so the model has a fixed size and yet leaves no word out.
+WORD_BUCKETS = 1 << 14
 L1_SHARE = 0.5
-# A count in the history becomes one made-up word for each of these levels that it reaches.
+PENALTY = 0.01
+# What the history counts: earlier trips known to be of each kind, earlier searches stating it, and actions.
+FACTS = (*(f"{source}_{kind}" for source in ("known", "stated") for kind in TRIP_KINDS), "clicks", "bookings")
+# A count becomes one made-up word for each of these levels that it reaches.
 HISTORY_LEVELS = (1, 2, 4, 16)
-
-# The words that lead up to a cue would give it away, so they are hidden with it.
-LEAD_IN = "(?:(?:for|with|near|by|close to|our|the|a) ){0,3}"
+# A prediction is passed on as the trip's kind only if it is at least this sure.
+MIN_CONFIDENCE = 0.3
 
 
 def stated_kind(text: Column) -> Column:
@@ -37,67 +40,86 @@ def stated_kind(text: Column) -> Column:
     return F.when(is_clear, F.array_position(named, True) - 1).cast("int")
 
 
+def _labels(replies: DataFrame) -> DataFrame:
+    """(search_id, label) from each search's last reply that names a known kind, in any letter case."""
+    code = F.array_position(constant(TRIP_KINDS, "array<string>"), match_key("trip_kind")).cast("int") - 1
+    known = replies.withColumn("label", code).where("label >= 0")
+    return known.groupBy("search_id").agg(F.max_by("label", "label_id").alias("label"))
+
+
 def _terms() -> Column:
-    """The words that name no kind, and a made-up word for each fact of the traveller's history."""
-    every_cue = "|".join(cue for cues in TRIP_CUES.values() for cue in cues)
-    words = find_all(F.regexp_replace("normalized", rf"\b{LEAD_IN}(?:{every_cue})\b", " "), "[a-z]{3,}")
-    facts = (
-        F.when(F.col(name) >= level, f"{name}:{level}")
-        for name in (*TRIP_KINDS, "clicks", "bookings")
-        for level in HISTORY_LEVELS
-    )
-    return F.concat(words, F.array_compact(F.array(*facts)))
+    """The hashed words, and a made-up word for each fact of the traveller's history."""
+    words = find_all("normalized", "[a-z]{3,}")
+    hashed = F.transform(words, lambda word: F.pmod(F.xxhash64(word), F.lit(WORD_BUCKETS)).cast("string"))
+    facts = (F.when(F.col(name) >= level, f"{name}:{level}") for name in FACTS for level in HISTORY_LEVELS)
+    return F.concat(F.coalesce(hashed, F.array()), F.array_compact(F.array(*facts)))
 
 
-def _documents(log: DataFrame, impressions: DataFrame, seed: int) -> DataFrame:
-    """(search_id, user_id, label, fold, terms) for every search."""
+def _documents(log: DataFrame, impressions: DataFrame, replies: DataFrame | None, seed: int) -> DataFrame:
+    """(search_id, user_id, stated, label, fold, terms) for every search."""
     searches = normalized_searches(log, "user_id", "searched_at")
-    searches = materialize(searches.withColumn("label", stated_kind(F.col("normalized"))))
-    stating = searches.where("label IS NOT NULL")
-    kinds = {kind: (F.col("label") == code).cast("long") for code, kind in enumerate(TRIP_KINDS)}
-    timelines = [
-        events(stating, "search_id", F.unix_micros("searched_at"), **kinds),
-        engagement_events(impressions),
-    ]
-    history = totals_before(searches, timelines, dict.fromkeys((*kinds, "clicks", "bookings"), F.sum))
-    test = held_out(stating, ["search_id"], fifth, "label", seed)
-    return searches.join(history.drop("user_id"), "search_id", "left").select(
-        "search_id",
-        "user_id",
-        "label",
-        F.when(F.col("label").isNotNull(), fold(test, "test")).alias("fold"),
-        _terms().alias("terms"),
-    )
+    searches = searches.withColumn("stated", stated_kind(F.col("normalized")))
+    if replies is None:
+        searches = materialize(searches.withColumn("label", F.col("stated")))
+    else:
+        searches = materialize(searches.join(_labels(replies), "search_id", "left"))
+    test = held_out(searches.where("label IS NOT NULL"), ["search_id"], fifth, "label", seed)
+    searches = searches.withColumn("fold", F.when(F.col("label").isNotNull(), fold(test, "test")))
+
+    sources = {"known": F.when(F.col("fold") == "train", F.col("label")), "stated": F.col("stated")}
+    kinds = {
+        f"{source}_{kind}": (value == code).cast("long")
+        for source, value in sources.items()
+        for code, kind in enumerate(TRIP_KINDS)
+    }
+    telling = searches.where("fold = 'train' OR stated IS NOT NULL")
+    trips = events(telling, "search_id", F.unix_micros("searched_at"), **kinds)
+    history = totals_before(searches, [trips, engagement_events(impressions)], dict.fromkeys(FACTS, F.sum))
+    documents = searches.join(history.drop("user_id"), "search_id", "left")
+    return documents.select("search_id", "user_id", "stated", "label", "fold", _terms().alias("terms"))
 
 
 def train_trip_kinds(
-    log: DataFrame, impressions: DataFrame, registry: ModelRegistry, seed: int = SEED
+    log: DataFrame,
+    impressions: DataFrame,
+    registry: ModelRegistry,
+    replies: DataFrame | None = None,
+    seed: int = SEED,
 ) -> DataFrame:
-    """Train and register the model, and give each search its stated and its predicted kind.
+    """Train and register the model, and give each search its stated, labelled and predicted kind.
 
-    `trip_kind` is the stated kind where there is one, else the prediction. `fold` is null for the
-    searches that state none. The run's metrics compare the model with always naming the commonest.
+    `trip_kind` is the prediction if it reaches `MIN_CONFIDENCE`, else null. `fold` is null for searches
+    without a label. The run's metrics compare the model with always naming the commonest kind.
     """
-    documents = materialize(_documents(log, impressions, seed))
-    counts = term_counts(documents, "search_id", F.col("terms"), "user_id", "label", "fold")
-    training, size = counts.where("fold = 'train'"), documents.where("fold = 'train'").count()
-    model = TextClassifier.fit(training, "search_id", len(TRIP_KINDS), size, VOCABULARY_SIZE, L1_SHARE)
+    documents = materialize(_documents(log, impressions, replies, seed))
+    documents = documents.withColumn("has_evidence", F.size("terms") > 0)
+    described = ("user_id", "stated", "label", "fold", "has_evidence")
+    counts = materialize(term_counts(documents, "search_id", F.col("terms"), *described))
+    sizes = dict(documents.where("fold = 'train'").groupBy("label").count().collect())
+    size, terms = sum(sizes.values()), WORD_BUCKETS + len(FACTS) * len(HISTORY_LEVELS)
+    weights = [size / len(sizes) / sizes[code] if code in sizes else 0 for code in range(len(TRIP_KINDS))]
+    training = counts.where("fold = 'train'")
+    model = TextClassifier.fit(
+        training, "search_id", len(TRIP_KINDS), size, terms, L1_SHARE, PENALTY, weights
+    )
     predictions = materialize(model.predict(counts))
 
     report = classification_report(predictions.where("fold = 'test'"), TRIP_KINDS, "kind")
     metrics = report_metrics(report)
     supports = [metrics[f"support_{kind}"] for kind in TRIP_KINDS]
     metrics["accuracy_of_commonest"] = max(supports) / max(sum(supports), 1)
-    params = dict(vocabulary_size=VOCABULARY_SIZE, train_samples=size, seed=seed)
+    params = dict(word_buckets=WORD_BUCKETS, penalty=PENALTY, train_samples=size, seed=seed)
     registry.register(MODEL_NAME, model.save, params, metrics)
 
     names = constant(TRIP_KINDS, "array<string>")
+    predicted = F.when(F.col("has_evidence"), F.get(names, "predicted"))
     return predictions.select(
         "search_id",
         "user_id",
-        F.get(names, F.coalesce("label", "predicted")).alias("trip_kind"),
-        F.get(names, "label").alias("stated_kind"),
-        F.get(names, "predicted").alias("predicted_kind"),
-        "confidence",
+        F.when(F.col("confidence") >= MIN_CONFIDENCE, predicted).alias("trip_kind"),
+        F.get(names, "stated").alias("stated_kind"),
+        F.get(names, "label").alias("labelled_kind"),
+        predicted.alias("predicted_kind"),
+        F.when(F.col("has_evidence"), F.col("confidence")).alias("confidence"),
         "fold",
     )

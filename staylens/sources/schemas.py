@@ -34,4 +34,5 @@ TABLE_SCHEMAS = {
     """,
     "ranker_runs": "search_id bigint, ranker string, hotel_id bigint, score double",
     "judgments": "search_id bigint, hotel_id bigint, judge_id bigint, grade int",
+    "trip_labels": "label_id bigint, search_id bigint, trip_kind string",
 }

@@ -135,18 +135,18 @@ MISREAD_PUNCTUATION = {"\x91": "'", "\x92": "'", "\x93": '"', "\x94": '"', "\x96
 # Kind of trip -> regular expressions for the wording that gives it away, in searches and hotel texts.
 TRIP_CUES = {
     "family": (
-        "(family|kids|child)[ -]friendly", "family (rooms?|suites?|apartments?)", "family",
-        "families", "kids?", "child(ren)?", "toddlers?", "playground", "cots", "cr[eè]che",
+        "(?:family|kids|child)[ -]friendly", "family (?:rooms?|suites?|apartments?)", "family",
+        "families", "kids?", "child(?:ren)?", "toddlers?", "playground", "cots", "cr[eè]che",
     ),
     "business": (
-        "(business|work) trip", "business", "conference", "congress", "meeting( rooms?)?",
+        "(?:business|work) trip", "business", "conference", "congress", "meeting(?: rooms?)?",
         "trade fair", "office park",
     ),
-    "romantic": ("romantic", "anniversary", "honeymoon", "couples?", "candlelit"),
+    "romantic": ("romantic", "anniversary", "honeymoon", "couples", "couple(?! of)", "candlelit"),
     "outdoor": (
-        "(bike|bicycle) (rental|hire)", "bicycles?", "cycling", "cyclists", "walkers", "hiking",
+        "(?:bike|bicycle) (?:rental|hire)", "bicycles?", "cycling", "cyclists", "walkers", "hiking",
         "beach", "dunes", "forest", "heath", "lake",
     ),
-    "culture": ("museums?", "gallery", "opera", "theatre", "castle", "old town", "canals?"),
+    "sightseeing": ("museums?", "gallery", "opera", "theatre", "castle", "old town", "canals?"),
 }
 TRIP_KINDS = tuple(TRIP_CUES)

@@ -4,8 +4,10 @@ from itertools import islice
 
 import pytest
 
+from staylens.functions.text import has_text
 from staylens.operators.personalization import preferences, queries, trip_kind
 from staylens.operators.personalization.highlights import hotel_highlights
+from staylens.sources.tables import read_table
 from tests.support import assert_same_rows, at, listing, run_sql, tuples
 
 CLICKS = """
@@ -97,3 +99,25 @@ def test_highlights_come_from_the_current_record_and_follow_the_clicks(table):
         (2, "outdoor", 1, "Forest - 1 km", "attractions"),
         (3, "outdoor", 1, "Beach", "description"),
     ]
+
+
+def test_trip_kinds_of_the_sample_meet_the_travellers_replies(spark, large_dir, tmp_path, registry):
+    kinds = queries.traveller_context_model(spark, large_dir, str(tmp_path))
+    assert registry.metrics(trip_kind.MODEL_NAME)["f1_macro"] > 0.6
+    blank = read_table(spark, large_dir, "search_log").where(~has_text("query_text")).where("user_id IS NULL")
+    of_blank = kinds.join(blank, "search_id").select("trip_kind", "predicted_kind")
+    assert tuples(of_blank.distinct()) == [(None, None)]
+
+
+def test_denied_cues_make_no_highlight(table):
+    denied = [
+        "Not suitable for young children.", "Kids are not allowed", "No pets or children", "A couple of bars"
+    ]
+    affirmed = [
+        "No smoking, near the beach", "Not far from the lake", "The museum is not far", "Ideal for a couple"
+    ]
+    catalog = table(
+        "hotel_catalog", [listing(n, description=text) for n, text in enumerate(affirmed + denied)]
+    )
+    found = hotel_highlights(catalog, table("impressions", []))
+    assert tuples(found.select("hotel_id", "highlight")) == list(enumerate(affirmed))
