@@ -63,8 +63,8 @@ def _close(one, other):
 
 
 def assert_same_rows(actual, expected):
-    """Equal rows in any order, with floats equal to nine digits."""
-    actual, expected = tuples(actual), tuples(expected)
+    """Equal rows in any order, with floats equal to nine digits. A list must be sorted already."""
+    actual, expected = tuples(actual), expected if isinstance(expected, list) else tuples(expected)
     assert len(actual) == len(expected), f"{len(actual)} rows in place of {len(expected)}"
     for found, wanted in zip(actual, expected, strict=True):
         assert _close(found, wanted), f"{found} in place of {wanted}"
