@@ -6,6 +6,7 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -18,24 +19,31 @@ logger = logging.getLogger(__name__)
 SHOWN_ROWS = 20
 SHOWN_WIDTH = 60
 
+Jobs = dict[str, Callable[..., DataFrame]]
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of the command modules and of each area's `queries` module."""
-    areas = (area.name for area in pkgutil.iter_modules(operators.__path__) if area.ispkg)
-    names = ("commands", "streaming.commands", *(f"operators.{area}.queries" for area in areas))
+
+def jobs_in(*modules: ModuleType) -> Jobs:
+    """The public functions that these modules define."""
     return {
         name: job
-        for module in (import_module(f"staylens.{name}") for name in names)
+        for module in modules
         for name, job in inspect.getmembers(module, inspect.isfunction)
         if job.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def jobs() -> Jobs:
+    """The jobs of the command modules and of each area's `queries` module."""
+    areas = (area.name for area in pkgutil.iter_modules(operators.__path__) if area.ispkg)
+    names = ("commands", "streaming.commands", *(f"operators.{area}.queries" for area in areas))
+    return jobs_in(*(import_module(f"staylens.{name}") for name in names))
+
+
+def build_parser(offered: Jobs | None = None) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("staylens", description="Lodging search jobs on Spark.")
     parser.add_argument("--master", help="Spark master; by default the one that spark-submit chose")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in (offered or jobs()).items():
         summary = inspect.getdoc(job).splitlines()[0]
         command = commands.add_parser(name, help=summary, description=summary)
         command.set_defaults(job=job)
@@ -44,7 +52,7 @@ def build_parser() -> argparse.ArgumentParser:
             required = parameter.default is inspect.Parameter.empty
             command.add_argument(
                 f"--{parameter.name.replace('_', '-')}",
-                type=int if parameter.annotation is int else str,
+                type=parameter.annotation if parameter.annotation in (int, float) else str,
                 required=required,
                 default=None if required else parameter.default,
                 help="required" if required else "default: %(default)s",
@@ -53,8 +61,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, offered: Jobs | None = None) -> None:
+    options = vars(build_parser(offered).parse_args(argv))
     job, master, target = options.pop("job"), options.pop("master"), options.pop("save")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("staylens").setLevel(logging.INFO)
