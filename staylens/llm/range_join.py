@@ -20,13 +20,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylens.functions.chance import ticket
 from staylens.functions.literals import or_zero
 from staylens.llm.pairing import compare_in_tiles, component_leaders, is_one_block, with_blocks
 from staylens.plans.arrays import as_matrix, row_blocks, unit_rows
 from staylens.plans.components import component_roots
 from staylens.plans.joins import lookup
 from staylens.plans.scratch import materialize
+from staylens.plans.splits import random_rows
 
 # Pivots go to every executor. Beyond this many, cells grow and are cut into more tiles.
 MAX_PIVOTS = 2_048
@@ -53,7 +53,7 @@ def _distances(units: np.ndarray, others: np.ndarray) -> np.ndarray:
 def cells_to_join(
     units: np.ndarray, pivots: np.ndarray, apart: np.ndarray, radius: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Each unit vector's home cell, and a flag for every cell it takes part in. `apart` holds pivot distances.
+    """Each unit vector's home cell, and flags for all cells it takes part in. Pivots lie `apart`.
 
     A neighbour living at pivot q is no farther from q than from the home pivot p, so the triangle
     inequality gives d(x, q) <= d(x, p) + 2 radius. The way to it also crosses the plane halfway between
@@ -70,9 +70,9 @@ def cells_to_join(
 
 def _memberships(points: DataFrame, cell_rows: int, radius: float, seed: int) -> DataFrame:
     """(id, group, passive): each point's home cell, and the cells that it visits as a passive member."""
-    wanted = min(math.ceil(points.count() / cell_rows), MAX_PIVOTS)
-    drawn = defaultdict(list)
-    for row in points.orderBy(ticket("pivot", seed, "id"), "id").limit(wanted).collect():
+    total, drawn = points.count(), defaultdict(list)
+    wanted = min(math.ceil(total / cell_rows), MAX_PIVOTS)
+    for row in random_rows(points, "id", wanted, total, seed).collect():
         drawn[len(row.vector)].append(row.vector)
     pivots_by_length = {length: unit_rows(_scaled(pa.array(vectors))) for length, vectors in drawn.items()}
     shared = points.sparkSession.sparkContext.broadcast(pivots_by_length)
@@ -88,8 +88,9 @@ def _memberships(points: DataFrame, cell_rows: int, radius: float, seed: int) ->
                 for rows in row_blocks(len(units), len(pivots)):
                     home, joined = cells_to_join(units[rows], pivots, apart, radius)
                     row, cell = np.nonzero(joined)
+                    group = length * MAX_PIVOTS + cell
                     yield pa.record_batch(
-                        {"id": ids[rows][row], "group": length * MAX_PIVOTS + cell, "passive": cell != home[row]}
+                        {"id": ids[rows][row], "group": group, "passive": cell != home[row]}
                     )
 
     return points.select("id", "vector").mapInArrow(place, "id bigint, group bigint, passive boolean")
@@ -103,10 +104,12 @@ def _within(left: np.ndarray, right: np.ndarray, threshold: float) -> np.ndarray
         cosines = left_units[rows] @ right_units.T
         close[rows] = cosines >= threshold - COSINE_SLACK
         candidates = np.flatnonzero(close[rows])
-        row, column = np.divmod(candidates[cosines.flat[candidates] < threshold + COSINE_SLACK], len(right))
-        one, other = left[rows][row], right[column]
-        lengths = np.sqrt((one * one).sum(axis=1) * (other * other).sum(axis=1))
-        close[rows][row, column] = (one * other).sum(axis=1) / lengths >= threshold
+        doubtful = candidates[cosines.flat[candidates] < threshold + COSINE_SLACK]
+        for part in row_blocks(len(doubtful), right.shape[1]):
+            row, column = np.divmod(doubtful[part], len(right))
+            one, other = left[rows][row], right[column]
+            lengths = np.sqrt((one * one).sum(axis=1) * (other * other).sum(axis=1))
+            close[rows][row, column] = (one * other).sum(axis=1) / lengths >= threshold
     return close
 
 
@@ -146,7 +149,9 @@ def cosine_duplicates(
     vector = F.col("embedding")
     digest = F.struct(*(F.xxhash64(F.lit(half), vector).alias(half) for half in ("high", "low")))
     rows = embeddings.select(
-        F.col("vec_id").cast("long").alias("vec_id"), "embedding", F.when(_usable(vector), digest).alias("digest")
+        F.col("vec_id").cast("long").alias("vec_id"),
+        "embedding",
+        F.when(_usable(vector), digest).alias("digest"),
     )
     points = materialize(
         rows.where(F.col("digest").isNotNull())
@@ -163,7 +168,9 @@ def cosine_duplicates(
     roots = component_roots(links, "id", "leader").withColumnRenamed("node", "id")
     classes = points.drop("vector").join(degrees, "id", "left").join(roots, "id", "left")
     classes = classes.select(
-        "digest", (or_zero("linked") + F.col("copies") - 1).alias("n_links"), F.coalesce("root", "id").alias("root")
+        "digest",
+        (or_zero("linked") + F.col("copies") - 1).alias("n_links"),
+        F.coalesce("root", "id").alias("root"),
     )
     found = lookup(rows.drop("embedding"), classes.where("n_links > 0"), "digest", "left")
     component = F.coalesce("root", "vec_id")
