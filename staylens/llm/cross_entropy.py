@@ -127,7 +127,8 @@ def fit_models(
         gains = _units(1 + np.maximum(_columns(batch) - 1, 0) / backed_off)
         return pa.record_batch([batch["bigram"], *gains, batch["frequent"]], batch.schema.names)
 
-    repeated = counts.where("background > 1").withColumn("frequent", _at_least(counts, "background", frequent_share))
+    is_frequent = _at_least(counts, "background", frequent_share)
+    repeated = counts.where("background > 1").withColumn("frequent", is_frequent)
     gains = materialize(repeated.mapInArrow(lambda batches: map(gain, batches), repeated.schema))
     frequent = gains.where("frequent").toArrow()
     return BigramModels(
@@ -171,10 +172,12 @@ def score_documents(documents: DataFrame, models: BigramModels) -> DataFrame:
         rare = frequent.get_indexer(bigrams) < 0
         return {"doc_id": block["doc_id"].to_numpy()[row_numbers(bounds)[rare]], "bigram": bigrams[rare]}
 
-    losses = map_blocks(texts, local_losses, "doc_id bigint, n_tokens bigint, target bigint, background bigint")
+    loss_schema = "doc_id bigint, n_tokens bigint, target bigint, background bigint"
+    losses = map_blocks(texts, local_losses, loss_schema)
     gained = map_blocks(texts, rare_uses, "doc_id bigint, bigram bigint").join(models.rare_gains, "bigram")
-    rebates = gained.select("doc_id", F.lit(0).alias("n_tokens"), *((-F.col(model)).alias(model) for model in MODELS))
-    totals = losses.unionByName(rebates).groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in ("n_tokens", *MODELS)))
+    rebates = gained.select("doc_id", *((-F.col(model)).alias(model) for model in MODELS))
+    sums = (F.sum(name).alias(name) for name in ("n_tokens", *MODELS))
+    totals = losses.unionByName(rebates, allowMissingColumns=True).groupBy("doc_id").agg(*sums)
 
     def per_token(units: Column) -> Column:
         return F.try_divide(units, F.col("n_tokens") * UNITS_PER_BIT)

@@ -1,6 +1,6 @@
 """Language identification by cross-parsing (Ziv and Merhav, 1993).
 
-A suffix automaton of a language's reference text accepts exactly its substrings. Walking a text through
+A suffix automaton of a language's exemplar text accepts exactly its substrings. Walking a text through
 it, and starting over at every dead end, cuts the text into longest matches. The number of these phrases,
 times the bits that one costs, estimates the cross-entropy; the cheapest language wins.
 """
@@ -28,7 +28,7 @@ MAX_LANGUAGES = 256
 PASSAGE_CHARS = 256
 # Texts are parsed in stretches of so many bytes, side by side. A phrase ends with its stretch.
 STRETCH_BYTES = 512
-# Bits that a phrase costs besides its position in the reference.
+# Bits that a phrase costs besides its position in the exemplar.
 PHRASE_BITS = 8
 PADDING, BLANK = 0, ord(" ")
 
@@ -37,7 +37,7 @@ class Automaton(NamedTuple):
     """A language's suffix automaton. `arcs` packs int32 triples of state, byte and next state."""
 
     lang: str
-    reference_bytes: int
+    exemplar_bytes: int
     arcs: bytes
 
 
@@ -51,7 +51,7 @@ def normalize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.where(lettered, data, BLANK)[kept], offsets - dropped_before
 
 
-def suffix_automaton(reference: bytes) -> np.ndarray:
+def suffix_automaton(exemplar: bytes) -> np.ndarray:
     """The arcs of the smallest automaton for a text's suffixes (Blumer et al., 1985). The root is 0."""
     moves: list[dict[int, int]] = [{}]
     link, depth, last = [-1], [0], 0
@@ -62,7 +62,7 @@ def suffix_automaton(reference: bytes) -> np.ndarray:
         depth.append(own_depth)
         return len(moves) - 1
 
-    for byte in reference:
+    for byte in exemplar:
         state, last = last, add_state({}, 0, depth[last] + 1)
         while state >= 0 and byte not in moves[state]:
             moves[state][byte] = last
@@ -91,7 +91,7 @@ def as_stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
 
 
 def count_phrases(arcs: np.ndarray, stretches: np.ndarray) -> np.ndarray:
-    """The number of longest matches in each stretch. A byte that the reference lacks is a phrase alone."""
+    """The number of longest matches in each stretch. A byte that the exemplar lacks is a phrase alone."""
     source, byte, target = arcs.T
     alphabet = byte[source == 0]
     # Columns of the table: padding, any unknown byte, then the alphabet.
@@ -127,12 +127,12 @@ def _drawn_ids(labelled: DataFrame, count: int, seed: int) -> DataFrame:
 
 
 def fit_automata(
-    labelled: DataFrame, sample_documents: int = 2_000, reference_bytes: int = 1 << 16, seed: int = 0
+    labelled: DataFrame, sample_documents: int = 2_000, exemplar_bytes: int = 1 << 16, seed: int = 0
 ) -> list[Automaton]:
     """Learn an automaton for each `lang` from the `text` of a bounded sample.
 
-    Up to `sample_documents` are drawn per language, and distinct passages from all over them fill a
-    reference of up to `reference_bytes`. Rows without a language or without letters teach nothing.
+    Up to `sample_documents` are drawn per language, and distinct passages from all over them fill an
+    exemplar of up to `exemplar_bytes`. Rows without a language or without letters teach nothing.
     """
     drawn = _drawn_ids(labelled, sample_documents, seed)
     sample = join_on_id(labelled.select("doc_id", "lang", "text"), drawn, "left_semi")
@@ -140,16 +140,16 @@ def fit_automata(
     passages = sample.select("lang", F.explode(cut).alias("passage"))
     passages = passages.where(F.col("lang").isNotNull() & F.col("passage").rlike(r"\p{L}")).distinct()
     # Short passages and dropped punctuation leave room, so more are drawn than would fit at full length.
-    enough = 3 * math.ceil(reference_bytes / PASSAGE_CHARS)
+    enough = 3 * math.ceil(exemplar_bytes / PASSAGE_CHARS)
     passages = top_per_group(passages, ["lang"], [ticket("passage", seed, "passage"), "passage"], enough)
 
     def build(rows: pa.Table) -> pa.Table:
         joined = " ".join(rows.sort_by("place")["passage"].to_pylist())
-        reference = normalize(pa.array([joined]))[0][:reference_bytes].tobytes()
-        automaton = Automaton(rows["lang"][0].as_py(), len(reference), suffix_automaton(reference).tobytes())
+        exemplar = normalize(pa.array([joined]))[0][:exemplar_bytes].tobytes()
+        automaton = Automaton(rows["lang"][0].as_py(), len(exemplar), suffix_automaton(exemplar).tobytes())
         return pa.Table.from_pylist([automaton._asdict()])
 
-    built = passages.groupBy("lang").applyInArrow(build, "lang string, reference_bytes bigint, arcs binary")
+    built = passages.groupBy("lang").applyInArrow(build, "lang string, exemplar_bytes bigint, arcs binary")
     return sorted(Automaton(*row) for row in built.collect())
 
 
@@ -158,9 +158,9 @@ def _predict(texts: pa.Array, automata: Sequence[Automaton]) -> pa.StructArray:
     stretches, bounds = as_stretches(data, offsets)
     # Two rows of infinite cost stand in for a winner and a runner-up that may not exist.
     bits = np.full((len(automata) + 2, len(texts)), np.inf)
-    for row, (_, reference_bytes, arcs) in enumerate(automata):
+    for row, (_, exemplar_bytes, arcs) in enumerate(automata):
         phrases = count_phrases(np.frombuffer(arcs, np.int32).reshape(-1, 3), stretches)
-        bits[row] = row_sums(phrases, bounds) * (math.log2(reference_bytes) + PHRASE_BITS)
+        bits[row] = row_sums(phrases, bounds) * (math.log2(exemplar_bytes) + PHRASE_BITS)
     best, second = np.sort(bits, axis=0)[:2]
     known = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False) & np.isfinite(best)
     names = pa.array([*(lang for lang, _, _ in automata), UNDETERMINED])
@@ -190,8 +190,11 @@ def predicted_language(documents: DataFrame, automata: Sequence[Automaton]) -> C
     return predict.asNondeterministic()(F.make_valid_utf8(or_blank(documents["text"])))
 
 
-def keep_identified(documents: DataFrame, automata: Sequence[Automaton], min_score: float = 0.05) -> DataFrame:
+def keep_identified(
+    documents: DataFrame, automata: Sequence[Automaton], min_score: float = 0.05
+) -> DataFrame:
     """The documents with a clear language, which replaces `lang`. All other columns pass through."""
-    judged = documents.select(F.struct("*").alias("row"), predicted_language(documents, automata).alias("found"))
+    found = predicted_language(documents, automata)
+    judged = documents.select(F.struct("*").alias("row"), found.alias("found"))
     clear = judged.where((F.col("found.lang") != UNDETERMINED) & (F.col("found.score") >= min_score))
     return clear.select(F.col("row").withField("lang", F.col("found.lang")).alias("row")).select("row.*")

@@ -32,7 +32,8 @@ def document_sizes(documents: DataFrame) -> DataFrame:
     Rows that share a doc_id are one document of their summed size, under the least of their sources.
     """
     sizes = documents.select("doc_id", "source", word_count("text").alias("size"))
-    return materialize(sizes.groupBy("doc_id").agg(F.min("source").alias("source"), F.sum("size").alias("size")))
+    merged = sizes.groupBy("doc_id").agg(F.min("source").alias("source"), F.sum("size").alias("size"))
+    return materialize(merged)
 
 
 def source_sizes(sizes: DataFrame) -> DataFrame:
@@ -84,7 +85,8 @@ def fair_schedule(
         with_targets(sizes, targets)
         .where("size > 0 AND target > 0")
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
-        .withColumns({"queue": _queue(), "lot": ticket("mix", seed, "doc_id", "epoch"), "served": F.col("size")})
+        .withColumn("lot", ticket("mix", seed, "doc_id", "epoch"))
+        .withColumns({"queue": _queue(), "served": F.col("size")})
     )
     timed = running(queued, "queue", ["epoch", "lot", "doc_id"], {"served": F.sum}).select(
         "doc_id", "source", "size", "epoch", (F.col("served") / F.col("target")).alias("finish")

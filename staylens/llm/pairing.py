@@ -24,7 +24,9 @@ def with_blocks(members: DataFrame, capacity: int) -> DataFrame:
         return F.ceil(or_zero(F.sum(F.when(chosen, F.col("weight")))) / capacity)
 
     layout = members.groupBy("group").agg(
-        blocks_for(~passive).alias("actives"), blocks_for(passive).alias("passives"), F.sum("weight").alias("total")
+        blocks_for(~passive).alias("actives"),
+        blocks_for(passive).alias("passives"),
+        F.sum("weight").alias("total"),
     )
     placed = lookup(members, layout.where(F.col("total") > capacity).drop("total"), "group", "left")
     actives, passives, lot = F.col("actives"), F.col("passives"), F.xxhash64("id")

@@ -108,7 +108,7 @@ class Recognizer:
 
 
 PHONE_WORDS = "phone telephone tel mobile cell call fax telefon téléphone teléfono"
-REFERENCE_WORDS = "order invoice serial isbn sku tracking"
+PAPERWORK_WORDS = "order invoice serial isbn sku tracking"
 
 # Kinds that their form alone gives away: context cannot push them below `MIN_SCORE`.
 # The look-behinds keep a search from starting again inside a run that has just failed.
@@ -136,7 +136,7 @@ EVIDENT = (
         score=0.7,
         confirms=is_card_number,
         supporting="card credit debit visa mastercard amex karte carte tarjeta",
-        doubting=REFERENCE_WORDS,
+        doubting=PAPERWORK_WORDS,
     ),
     Recognizer(
         kind="phone",
@@ -145,7 +145,7 @@ EVIDENT = (
         score=0.7,
         confirms=is_phone_number,
         supporting=PHONE_WORDS,
-        doubting=REFERENCE_WORDS,
+        doubting=PAPERWORK_WORDS,
     ),
 )
 
@@ -176,7 +176,7 @@ RECOGNIZERS = (
         score=0.35,
         confirms=is_social_security_number,
         supporting="ssn social security taxpayer",
-        doubting=REFERENCE_WORDS,
+        doubting=PAPERWORK_WORDS,
     ),
     Recognizer(
         kind="local_phone",
@@ -185,7 +185,7 @@ RECOGNIZERS = (
         score=0.3,
         confirms=is_phone_number,
         supporting=PHONE_WORDS,
-        doubting=REFERENCE_WORDS,
+        doubting=PAPERWORK_WORDS,
     ),
 )
 

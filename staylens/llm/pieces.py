@@ -100,7 +100,9 @@ def encode(documents: DataFrame, machine: Transducer, keep: Sequence[str] = ("do
             ids = encode_texts(own, block["text"], weight)
             restored = pc.equal(decode_ids(own, ids), block["text"].cast(pa.binary()))
             counts = pc.list_value_length(ids).cast(pa.int64())
-            yield pa.record_batch({"kept": block["kept"], "token_ids": ids, "n_tokens": counts, "round_trip": restored})
+            yield pa.record_batch(
+                {"kept": block["kept"], "token_ids": ids, "n_tokens": counts, "round_trip": restored}
+            )
 
     added = StructType.fromDDL(ENCODED_SCHEMA)
     encoded = texts.mapInArrow(encode_task, StructType([texts.schema["kept"], *added]))

@@ -53,7 +53,9 @@ def fit_log_ratios(
 def _mean_log_ratio(hashes: Column, log_ratios: Sequence[float]) -> Column:
     table = constant(list(log_ratios), "array<double>")
     total = F.aggregate(
-        _features(hashes), F.lit(0.0), lambda so_far, feature: so_far + table[F.pmod(feature, len(log_ratios))]
+        _features(hashes),
+        F.lit(0.0),
+        lambda so_far, feature: so_far + table[F.pmod(feature, len(log_ratios))],
     )
     return total / F.greatest(2 * F.size(hashes) - 1, F.lit(1))
 

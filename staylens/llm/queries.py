@@ -54,7 +54,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix the sources to their target weights and tell how many words are taken of each document."""
     sizes = mixing.document_sizes(read_corpus(spark, data_dir))
     targets, schedule = mixing.plan_mix(sizes)
-    takes = schedule.groupBy("doc_id").agg(F.sum("size").alias("taken"), F.min("position").alias("first_position"))
+    takes = schedule.groupBy("doc_id").agg(
+        F.sum("size").alias("taken"), F.min("position").alias("first_position")
+    )
     mixed = mixing.with_targets(sizes, targets).join(takes, "doc_id", "left")
     taken = or_zero("taken").alias("taken")
     return mixed.select("doc_id", "size", "source_size", "target", taken, "source", "first_position")

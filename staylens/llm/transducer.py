@@ -63,8 +63,9 @@ def compile_model(serialized: bytes) -> Transducer:
     kinds, spec, normalizer = ModelProto.SentencePiece, model.trainer_spec, model.normalizer_spec
     if spec.model_type not in (TrainerSpec.UNIGRAM, TrainerSpec.BPE) or not spec.byte_fallback:
         raise ValueError("Only unigram and BPE models with byte fallback are supported.")
-    if normalizer.precompiled_charsmap or spec.treat_whitespace_as_suffix or not normalizer.escape_whitespaces:
-        raise ValueError("Only normalisers that do no more than squeeze, prefix and mark blanks are supported.")
+    marks_word_starts = normalizer.escape_whitespaces and not spec.treat_whitespace_as_suffix
+    if normalizer.precompiled_charsmap or not marks_word_starts:
+        raise ValueError("Only normalisers that just squeeze, prefix and mark blanks are supported.")
     if any(piece.type in (kinds.USER_DEFINED, kinds.UNUSED) for piece in model.pieces):
         raise ValueError("User-defined and unused pieces are not supported.")
 
@@ -174,7 +175,10 @@ def shortest_path(machine: Transducer, text: str, weight: Callable[[int], float]
     ids, end = [], len(text)
     while end:
         _, end, piece = best[end]
-        ids += machine.byte_ids[list(text[end].encode())][::-1].tolist() if piece == machine.unknown_id else [piece]
+        if piece == machine.unknown_id:
+            ids += map(machine.byte_ids.item, reversed(text[end].encode()))
+        else:
+            ids.append(piece)
     return ids[::-1]
 
 

@@ -32,7 +32,9 @@ def test_the_machine_finds_the_first_turn_out_of_order_across_stretches(crowded)
         "ua" * 1500: (3000, True, True),
         "ua" * 512 + "aua" * 400: (1024, False, False),
     }
-    turns = [(at, turn, ROLES[role], "") for at, roles in enumerate(expected) for turn, role in enumerate(roles)]
+    turns = [
+        (at, turn, ROLES[role], "") for at, roles in enumerate(expected) for turn, role in enumerate(roles)
+    ]
     verdicts = tuples(validate_turns(crowded("conversations", turns)))
     assert [verdict[1:] for verdict in verdicts] == list(expected.values())
 
@@ -42,14 +44,17 @@ def test_any_roles_and_texts_are_read_back(crowded):
     bits = [*INSTRUCT.controls, "\\", "[", "<", "INST]", "/s>", "[\\INST]", "\n", "$1", "é"]
     noise = ["".join(chance.choices(bits, k=chance.randint(1, 6))) for _ in range(400)]
     texts = [*ODD_TEXTS, prose(1, 200_000), *noise]
-    turns = [(at % 20, at, chance.choice([*ROLES.values(), noise[at % 400]]), text) for at, text in enumerate(texts)]
+    roles = [*ROLES.values()] * 20 + noise[:40]
+    turns = [(at % 20, at, chance.choice(roles), text) for at, text in enumerate(texts)]
     read = by_id(format_chats(crowded("conversations", turns)).select("conv_id", parse_turns("text")))
     for conv_id in range(20):
         assert read[conv_id][1] == [(role or "", text or "") for _, _, role, text in turns[conv_id::20]]
 
 
 def test_ties_repeats_and_nulls_have_a_fixed_order(crowded):
-    turns = [(None, None, "user", "last"), (None, 0, "user", "b"), (None, 0, "user", "a"), (None, 0, "user", "a")]
+    turns = [
+        (None, None, "user", "last"), (None, 0, "user", "b"), (None, 0, "user", "a"), (None, 0, "user", "a")
+    ]
     (row,) = format_chats(crowded("conversations", turns)).collect()
     assert row.text == "<s>[INST]a[/INST][INST]a[/INST][INST]b[/INST][INST]last[/INST]" and not row.valid
     assert chat_digests(format_chats(crowded("conversations", []))).count() == 0

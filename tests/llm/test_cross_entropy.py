@@ -34,7 +34,9 @@ def plain_model(training, vocabulary):
 
 @pytest.mark.parametrize("frequent_share", [1e-6, 0.002, 2.0])
 def test_losses_equal_the_plain_models_wherever_bigrams_are_looked_up(corpus, frequent_share):
-    texts = [*(prose(seed, 90, "ab" if seed < 12 else "abc") for seed in range(30)), prose(0, 50_000), *ODD_TEXTS]
+    texts = [
+        *(prose(seed, 90, "ab" if seed < 12 else "abc") for seed in range(30)), prose(0, 50_000), *ODD_TEXTS
+    ]
     documents = corpus(texts)
     rows = by_id(score_documents(documents, fit_models(documents, F.col("doc_id") < 8, 1e-6, frequent_share)))
 
@@ -43,7 +45,9 @@ def test_losses_equal_the_plain_models_wherever_bigrams_are_looked_up(corpus, fr
     target, background = plain_model(texts[:8], vocabulary), plain_model(texts, vocabulary)
     for at, text in enumerate(texts):
         if words_of(text):
-            expected = (len(words_of(text)) + 1, target(text), background(text), target(text) - background(text))
+            expected = (
+                len(words_of(text)) + 1, target(text), background(text), target(text) - background(text)
+            )
             assert rows[at][1:] == pytest.approx(expected, abs=1e-5)
         else:
             assert rows[at][1:] == (0, None, None, None)

@@ -8,27 +8,28 @@ from pyspark.sql import functions as F
 from staylens.llm import language, queries
 from staylens.llm.blocks import flat_bytes, row_sums
 from staylens.llm.tables import read_corpus
-from tests.llm.support import prose
 from tests.support import tuples
 
 
-def plain_phrases(text, reference):
+def plain_phrases(text, exemplar):
     phrases, start = 0, 0
     while start < len(text):
         end = start + 1
-        while end % language.STRETCH_BYTES and end < len(text) and text[start : end + 1] in reference:
+        while end % language.STRETCH_BYTES and end < len(text) and text[start : end + 1] in exemplar:
             end += 1
         phrases, start = phrases + 1, end
     return phrases
 
 
 @settings(max_examples=60, deadline=None, database=None)
-@given(st.text("abc ", min_size=1, max_size=80), st.lists(st.text("abcd ", max_size=40), min_size=1, max_size=5))
-def test_phrases_are_the_longest_matches(reference, texts):
-    texts = [*texts, reference * 30]
+@given(
+    st.text("abc ", min_size=1, max_size=80), st.lists(st.text("abcd ", max_size=40), min_size=1, max_size=5)
+)
+def test_phrases_are_the_longest_matches(exemplar, texts):
+    texts = [*texts, exemplar * 30]
     stretches, bounds = language.as_stretches(*flat_bytes(pa.array(texts)))
-    phrases = language.count_phrases(language.suffix_automaton(reference.encode()), stretches)
-    assert row_sums(phrases, bounds).tolist() == [plain_phrases(text, reference) for text in texts]
+    phrases = language.count_phrases(language.suffix_automaton(exemplar.encode()), stretches)
+    assert row_sums(phrases, bounds).tolist() == [plain_phrases(text, exemplar) for text in texts]
 
 
 def test_a_text_is_normalised_without_regard_to_its_neighbours():
@@ -49,16 +50,21 @@ def test_held_out_documents_are_identified_and_their_labels_unused(spark, sample
 
 
 def test_odd_tied_long_and_repeated_texts(crowded, corpus):
-    labelled = [(0, "abab" * 9, "ab"), (1, "cdcd" * 9, "cd"), (2, "cdcd", None), (3, None, "ef"), (4, "42", "ef")]
+    labelled = [
+        (0, "abab" * 9, "ab"), (1, "cdcd" * 9, "cd"), (2, "cdcd", None), (3, None, "ef"), (4, "42", "ef")
+    ]
     automata = language.fit_automata(crowded("documents", [(*row, None, None) for row in labelled]))
     documents = corpus([None, "", "12 !", "zzz", "CDCD" * 300_000, "abab", "abab"])
     found = documents.select("doc_id", language.predicted_language(documents, automata).alias("it"))
     rows = tuples(found.select("doc_id", "it.lang", F.col("it.score") > 0))
-    assert [row[1:] for row in rows] == [("und", False)] * 3 + [("ab", False), ("cd", True)] + [("ab", True)] * 2
+    expected = [("und", False)] * 3 + [("ab", False), ("cd", True), ("ab", True), ("ab", True)]
+    assert [row[1:] for row in rows] == expected
 
     kept = language.keep_identified(documents, automata)
     assert kept.columns == documents.columns
-    assert tuples(kept.select("doc_id", "lang", "found")) == [(4, "cd", "extra"), (5, "ab", "extra"), (6, "ab", "extra")]
+    assert tuples(kept.select("doc_id", "lang", "found")) == [
+        (4, "cd", "extra"), (5, "ab", "extra"), (6, "ab", "extra")
+    ]
 
 
 def test_nothing_is_learned_from_an_empty_table(corpus):

@@ -20,7 +20,8 @@ def all_pairs_result(texts, percent):
     sets = {doc_id: shingles(text) for doc_id, text in texts.items()}
 
     def linked(one, other):
-        shared = len(one & other) if 100 * min(len(one), len(other)) >= percent * max(len(one), len(other)) else 0
+        smaller, larger = sorted((len(one), len(other)))
+        shared = len(one & other) if 100 * smaller >= percent * larger else 0
         return shared and 100 * shared >= percent * (len(one) + len(other) - shared)
 
     lowest = lowest_reachable(sets, [(a, b) for a, b in combinations(sets, 2) if linked(sets[a], sets[b])])
@@ -51,7 +52,8 @@ def hard_texts():
 @pytest.mark.parametrize("percent", [80, 85])
 def test_hard_cases_equal_all_pairs(corpus, percent):
     texts = hard_texts()
-    assert tuples(near_duplicates(corpus(texts), percent / 100)) == all_pairs_result(dict(enumerate(texts)), percent)
+    found = near_duplicates(corpus(texts), percent / 100)
+    assert tuples(found) == all_pairs_result(dict(enumerate(texts)), percent)
 
 
 def test_small_tiles_and_shuffle_joins_change_nothing(corpus, cluster_plans):

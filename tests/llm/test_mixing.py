@@ -11,7 +11,9 @@ from tests.support import tuples
 
 def test_excess_is_reshared_until_no_target_is_above_its_limit(table):
     sources = [("a", 10, 5.0), ("b", 100, 2.0), ("c", 1000, 1.0), (None, 1000, 2.0), ("unweighted", 50, None)]
-    targets = mixing.source_targets(table("source string, source_size bigint, weight double", sources), 700, 2)
+    targets = mixing.source_targets(
+        table("source string, source_size bigint, weight double", sources), 700, 2
+    )
     assert dict(targets.select("source", "target").collect()) == pytest.approx(
         {"a": 20, "b": 200, "c": 160, None: 320, "unweighted": 0}
     )
@@ -24,8 +26,9 @@ def test_the_schedule_equals_a_plain_queue_whatever_the_layout(crowded):
     targets, schedule = mixing.plan_mix(sizes)
     assert dict(targets.select("source", "weight").collect()) == {"Z": 5, "a": 2, "hot": 1, "é": 5, None: 2}
 
-    copies = mixing.with_targets(sizes, targets).withColumn("epoch", F.explode(F.lit([0, 1]))).where("size > 0")
-    queue = copies.withColumn("lot", ticket("mix", 0, "doc_id", "epoch")).toPandas().sort_values(["epoch", "lot"])
+    copies = mixing.with_targets(sizes, targets).withColumn("epoch", F.explode(F.lit([0, 1])))
+    copies = copies.where("size > 0").withColumn("lot", ticket("mix", 0, "doc_id", "epoch"))
+    queue = copies.toPandas().sort_values(["epoch", "lot"])
     queue["finish"] = queue.groupby("source", dropna=False)["size"].cumsum() / queue.target
     queue = queue.sort_values(["finish", "doc_id"])
     taken = queue[queue["size"].cumsum() <= 1.5 * sum(at % 7 for at in range(600))]

@@ -37,7 +37,9 @@ def plain_spans(text):
 
 def test_evident_kinds_equal_the_plain_patterns(spark, sample_dir, tmp_path):
     chance = random.Random(3)
-    bits = ["a@b.c", "_x", "@", ".", "1.2", "0256", "+", "+31 (0)", "4111 1111", "11111111", " ", "-", "😀", "7"]
+    bits = [
+        "a@b.c", "_x", "@", ".", "1.2", "0256", "+", "+31 (0)", "4111 1111", "11111111", " ", "-", "😀", "7"
+    ]
     texts = ["".join(chance.choices(bits, k=chance.randint(1, 14))) for _ in range(5000)]
     texts += [*ODD_TEXTS, *(row.text for row in read_corpus(spark, sample_dir).collect())]
     rows = [{"doc_id": at, "text": text} for at, text in enumerate(texts)]
@@ -62,20 +64,31 @@ def test_checksums_and_context_decide_what_is_masked(corpus):
         "Call +1 (202) 555-0143": "Call [PHONE]",
         "root@192.0.2.1 logged in": "[EMAIL] logged in",
     }
-    clean = [*ODD_TEXTS, "DE89370400440532013001", "Part 078-05-1120", "Sizes 202 555 0143", "1.2.3.256", "std::bad"]
+    clean = [
+        *ODD_TEXTS,
+        "DE89370400440532013001",
+        "Part 078-05-1120",
+        "Sizes 202 555 0143",
+        "1.2.3.256",
+        "std::bad",
+    ]
     documents = corpus([*masked, *clean])
     found = tuples(documents.union(documents).select("doc_id", redacted("text")))
     assert [text for _, text in found[::2]] == [*masked.values(), *clean] and found[::2] == found[1::2]
 
 
-@pytest.mark.parametrize(("text", "score"), [("1.2.3.4", 0.7), ("Host 1.2.3.4", 1.0), ("1.2.3.4 release", 0.5)])
+@pytest.mark.parametrize(
+    ("text", "score"), [("1.2.3.4", 0.7), ("Host 1.2.3.4", 1.0), ("1.2.3.4 release", 0.5)]
+)
 def test_nearby_words_move_the_score(text, score):
     assert [span.score for recognizer in RECOGNIZERS for span in recognizer.spans(text)] == [score]
 
 
 def test_long_runs_take_linear_time_and_the_end_is_reached(corpus):
     runs = ["a" * 10**6, "1" * 10**6, "0" * 10**6 + ".1.2", "1 " * 10**6, "+1" + " " * 10**6, "a." * 10**6]
-    found = corpus([f"{run} @ jo@example.com" for run in runs]).select("doc_id", personal_spans("text", EVIDENT))
+    found = corpus([f"{run} @ jo@example.com" for run in runs]).select(
+        "doc_id", personal_spans("text", EVIDENT)
+    )
     assert [spans for _, spans in found.sort("doc_id").collect()] == [
         [("email", len(run) + 3, len(run) + 17, 0.9)] for run in runs
     ]

@@ -19,7 +19,8 @@ from tests.llm.support import ODD_TEXTS, by_id, prose
 MODEL = (Path(os.environ["TOKENIZER_DIR"]) / pieces.DEFAULT_MODEL).read_bytes()
 MACHINE, LIBRARY = compile_model(MODEL), SentencePieceProcessor(model_proto=MODEL)
 WEIGHT = arc_weights(MACHINE)
-FRAGMENTS = st.sampled_from(sorted(MACHINE.merge_ranks)) | st.text(max_size=3) | st.text(" ▁\na=", max_size=20)
+RUNS = st.text(" ▁\na=", max_size=20)
+FRAGMENTS = st.sampled_from(sorted(MACHINE.merge_ranks)) | st.text(max_size=3) | RUNS
 
 
 @settings(max_examples=60, deadline=None, database=None)
@@ -72,7 +73,9 @@ def test_odd_and_long_texts_decode_to_themselves(corpus):
 
 
 def test_bad_ids_decode_without_failing(table):
-    rows = table("n int, token_ids array<int>", [(0, None), (1, [1, 2]), (2, [None, 99_999]), (3, [3 + 0xFF])])
+    rows = table(
+        "n int, token_ids array<int>", [(0, None), (1, [1, 2]), (2, [None, 99_999]), (3, [3 + 0xFF])]
+    )
     assert [row.text for row in pieces.decode(rows, MACHINE).sort("n").collect()] == ["", "", "⁇  ⁇ ", "�"]
 
 

@@ -47,7 +47,9 @@ def test_held_out_labels_are_met(spark, large_dir):
     log_ratios = fit_log_ratios(with_trust(documents, labels.where("doc_id % 4 > 0")), F.col("trusted"))
     unseen = labels.where("doc_id % 4 = 0")
     verdicts = judge_quality(documents.join(unseen, "doc_id"), log_ratios).join(unseen, "doc_id")
-    kept = dict(verdicts.where("NOT base_failed").groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
+    kept = dict(
+        verdicts.where("NOT base_failed").groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect()
+    )
     assert kept[1] > 0.98 and kept[0] < 0.15
 
 

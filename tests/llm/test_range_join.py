@@ -19,7 +19,9 @@ def all_pairs_result(vectors, threshold):
     return [(at, int(links), lowest[at], lowest[at] == at) for at, links in enumerate(linked.sum(axis=1))]
 
 
-@pytest.mark.parametrize(("dimensions", "threshold", "cell_rows"), [(3, 0.995, 25), (8, 0.9, 40), (8, 0.9, 4000)])
+@pytest.mark.parametrize(
+    ("dimensions", "threshold", "cell_rows"), [(3, 0.995, 25), (8, 0.9, 40), (8, 0.9, 4000)]
+)
 def test_no_link_is_lost_at_a_border_or_counted_twice(crowded, dimensions, threshold, cell_rows):
     random = np.random.default_rng(dimensions)
     spread = random.normal(size=(600, dimensions))
@@ -33,7 +35,8 @@ def test_far_cells_are_not_visited():
     pivots = np.eye(4)
     apart = np.linalg.norm(pivots[:, None] - pivots, axis=2)
     home, joined = cells_to_join(unit([[9, 1, 0, 0], [5, 4, 0, 0], [4, 5, 0, 0]]), pivots, apart, 0.3)
-    assert home.tolist() == [0, 0, 1] and [np.flatnonzero(row).tolist() for row in joined] == [[0], [0, 1], [1]]
+    assert home.tolist() == [0, 0, 1]
+    assert [np.flatnonzero(row).tolist() for row in joined] == [[0], [0, 1], [1]]
 
 
 def test_the_sample_equals_all_pairs(spark, sample_dir):

@@ -27,7 +27,8 @@ def test_a_group_goes_where_the_room_is_shaped_like_it():
 
 
 def test_the_sample_is_balanced_and_equal_texts_stay_together(spark, sample_dir):
-    placed = queries.balanced_shards(spark, sample_dir).join(read_corpus(spark, sample_dir), "doc_id").toPandas()
+    documents = read_corpus(spark, sample_dir)
+    placed = queries.balanced_shards(spark, sample_dir).join(documents, "doc_id").toPandas()
     assert len(placed) == 1000 and set(placed.shard) == set(range(40)) and imbalance(placed) < 0.08
     assert (placed.groupby("text").shard.nunique() == 1).all()
     assert_gapless(placed)
