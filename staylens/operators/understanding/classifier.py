@@ -18,7 +18,8 @@ from staylens.plans.scratch import materialize
 from staylens.sources import files
 
 ITERATIONS = 20
-PENALTY = 0.005
+# The best of `budget.penalty_accuracies`, which looks at the train fold alone.
+PENALTY = 0.01
 
 # The score of a class that no training row has.
 UNSEEN_CLASS = -1e9
