@@ -38,7 +38,7 @@ class ChatTemplate:
 
     begin: str
     frames: Mapping[str, Frame]
-    transitions: Mapping[str, Mapping[str, str]]
+    transitions: dict[str, dict[str, str]]
     final_states: tuple[str, ...]
     stranger: Frame = Frame("[ROLE]", "[/TURN]")
     name_end: str = "[/ROLE]"
@@ -90,7 +90,7 @@ def _control_leads(template: ChatTemplate) -> str:
 
 
 def escape(text: Column, template: ChatTemplate = INSTRUCT) -> Column:
-    """Break up each control string with one more backslash after its first character. Nothing else changes."""
+    """Break up each control string with one more backslash after its first character."""
     return F.regexp_replace(text, _control_leads(template), r"$1\\")
 
 
@@ -111,7 +111,7 @@ def validate_turns(turns: DataFrame, template: ChatTemplate = INSTRUCT) -> DataF
     Returns conv_id, valid_turns (turns before the first one out of order), valid (there is no such
     turn) and complete (valid, and ending in a final state).
     """
-    table = constant({state: dict(moves) for state, moves in template.transitions.items()}, "map<string,map<string,string>>")
+    table = constant(template.transitions, "map<string,map<string,string>>")
     states = constant(list(template.transitions), "array<string>")
 
     def progress(state: Column, accepted: Column) -> Column:
@@ -133,12 +133,16 @@ def validate_turns(turns: DataFrame, template: ChatTemplate = INSTRUCT) -> DataF
         .agg(_in_order(F.col("turn"), "role")["role"].alias("roles"))
         .select("conv_id", "stretch", effects.alias("effects"))
     )
-    chains = stretches.groupBy("conv_id").agg(_in_order(F.col("stretch"), "effects")["effects"].alias("chain"))
-    runs = chains.select("conv_id", F.aggregate("chain", progress(states[0], F.lit(0)), take_stretch).alias("run"))
+    chain = _in_order(F.col("stretch"), "effects")["effects"]
+    whole_run = F.aggregate(chain, progress(states[0], F.lit(0)), take_stretch)
+    runs = stretches.groupBy("conv_id").agg(whole_run.alias("run"))
     valid = F.col("run.state").isNotNull()
     complete = valid & F.col("run.state").isin(*template.final_states)
     return runs.select(
-        "conv_id", F.col("run.accepted").alias("valid_turns"), valid.alias("valid"), complete.alias("complete")
+        "conv_id",
+        F.col("run.accepted").alias("valid_turns"),
+        valid.alias("valid"),
+        complete.alias("complete"),
     )
 
 
@@ -169,10 +173,13 @@ def format_chats(turns: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFra
     """
     emitted = F.flatten(_in_order(F.col("turn"), "role", "segments")["segments"])
     segments = F.array_prepend(emitted, _segment(template.begin)).alias("segments")
-    examples = turn_segments(turns, template).groupBy("conv_id").agg(segments)
-    examples = examples.withColumn("text", F.array_join("segments.text", ""))
-    verdicts = validate_turns(turns, template).withColumnRenamed("conv_id", "judged_id")
-    return examples.join(verdicts, F.col("conv_id").eqNullSafe(F.col("judged_id"))).drop("judged_id")
+    # As a struct, a null id joins like any other, and the join reuses the partitioning of the grouping.
+    key = F.struct("conv_id").alias("key")
+    examples = turn_segments(turns, template).groupBy(key).agg(segments)
+    verdicts = validate_turns(turns, template)
+    text = F.array_join("segments.text", "").alias("text")
+    judged = examples.join(verdicts.select(key, "*"), "key")
+    return judged.select("conv_id", "segments", text, *verdicts.columns[1:])
 
 
 def parse_turns(formatted: Column | str, template: ChatTemplate = INSTRUCT) -> Column:
@@ -204,7 +211,9 @@ def loss_text(segments: Column | str, template: ChatTemplate = INSTRUCT) -> Colu
 
 def chat_digests(examples: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFrame:
     """Counts and SHA-256 digests read back from `format_chats`, for auditing it against its input."""
-    read = examples.withColumns({"turns": parse_turns("text", template), "loss": loss_text("segments", template)})
+    read = examples.withColumns(
+        {"turns": parse_turns("text", template), "loss": loss_text("segments", template)}
+    )
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     return read.select(
         "conv_id",
