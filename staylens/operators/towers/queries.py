@@ -123,7 +123,7 @@ def query_tower_train(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Train and register the query tower, and check its predictions by cosine."""
     requests, vectors = read_tables(spark, data_dir, "trip_requests", "hotel_vectors")
     features = materialize(home_features(spark, data_dir))
-    pairs = training_pairs(requests, features, negatives=False, item_columns=["hotel_id"])
+    pairs = training_pairs(requests, features, negatives=0, item_columns=["hotel_id"])
     return query_tower.train_query_tower(pairs, vectors, registry_in(spark, out_dir))
 
 

@@ -99,16 +99,15 @@ def test_a_tiny_pool_is_drawn_from_by_counts_alone(spark, table):
     supply = Supply.of(offered)
     items = pairs.lined_up(offered, supply)
     requests = generate_requests(spark, 3000).withColumn("budget_tier", F.lit("LUXURY"))
-    wishes = materialize(supply.counts(requests.select(wish()).distinct()))
+    wishes = materialize(requests.select(wish()).distinct())
 
-    assert tuples(supply.barred_by_shelf(wishes).groupBy("barred").count()) == [(4990, wishes.count())]
-    drawn = pairs.draw_negatives(wishes, supply, items, seed=1).join(
-        items.where("line_no >= 4990"), "position"
-    )
+    assert tuples(supply.counts_by_shelf(wishes).groupBy("barred").count()) == [(4990, wishes.count())]
+    drawn = pairs.drawn_positions(pairs.draws_on_shelves(wishes, supply, items, seed=1), supply, items)
+    drawn = drawn.where("label = 0").join(items.where("line_no >= 4990"), "position")
     sizes = drawn.groupBy("wish").agg(F.count("*").alias("rows"), F.count_distinct("line_no").alias("items"))
     assert tuples(sizes.groupBy("rows", "items").count()) == [(4, 4, wishes.count())]
 
 
 def test_positives_are_the_same_without_negatives(lopsided):
-    alone = pairs.training_pairs(*lopsided, negatives=False, item_columns=["hotel_id"])
+    alone = pairs.training_pairs(*lopsided, negatives=0, item_columns=["hotel_id"])
     assert tuples(alone) == tuples(pairs.training_pairs(*lopsided).where("label = 1").select(alone.columns))
