@@ -17,9 +17,9 @@ from staylens.plans.arrays import as_lists
 from staylens.plans.scratch import materialize
 from staylens.sources import files
 
-ITERATIONS = 20
-# The best of `budget.penalty_accuracies`, which looks at the train fold alone.
-PENALTY = 0.01
+# The best pair by `budget.penalty_accuracies`, which looks at the train fold alone.
+ITERATIONS = 10
+PENALTY = 0.005
 
 # The score of a class that no training row has.
 UNSEEN_CLASS = -1e9
