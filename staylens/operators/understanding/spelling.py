@@ -20,12 +20,12 @@ CORRECTABLE_WORD = "(?<![^ ])[a-z]{3,}+(?![^ ])"
 
 
 def _with_shortened_forms(words: DataFrame, column: str) -> DataFrame:
-    """One row per way of deleting at most two letters. A position past the end deletes nothing."""
+    """One row per way of deleting at most two letters, hashed. A position past the end deletes nothing."""
     length = F.length(column)
     once = words.withColumn("_first", F.explode(F.sequence(F.lit(1), length + 1)))
     twice = once.withColumn("_second", F.explode(F.sequence("_first", F.greatest("_first", length))))
     form = F.overlay(F.overlay(column, F.lit(""), "_first", 1), F.lit(""), "_second", 1)
-    return twice.select(*words.columns, form.alias("form"))
+    return twice.select(*words.columns, F.xxhash64(form).alias("form"))
 
 
 def _swaps(word: Column) -> Column:

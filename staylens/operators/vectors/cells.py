@@ -48,6 +48,7 @@ TRAINING_PASSES = 3
 CALIBRATION_QUERIES = 200
 TARGET_RECALL = 0.97
 QUERIES_PER_BLOCK = 4_000
+MIN_TILE_ROWS = 1_000
 
 # A row without an item_id is the centre of its cell.
 ROW_SCHEMA = "item_id bigint, vector array<float>, region bigint, district bigint, cell bigint"
@@ -253,8 +254,7 @@ class CellIndex:
         district = F.explode(_districts_of("region", self.first_districts)).alias("district")
         asking = visits.select("query_id", "vector", "k", "floor", "candidates", district)
         # A district travels once per lane of queries, so lanes grow with the districts.
-        largest = int((self.sizes / np.diff(self.first_districts)).max())
-        tile_rows = max(largest, limit(self.rows, "tileRows"))
+        tile_rows = 2 * max(int((self.sizes / np.diff(self.first_districts)).max()), MIN_TILE_ROWS)
         search = partial(_search_district, self.reach)
         return search_in_tiles(asking, self.rows.drop("region"), "district", search, tile_rows, whole=True)
 
