@@ -60,7 +60,7 @@ def materialize(rows: DataFrame) -> DataFrame:
         return rows
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     stored = spark.read.schema(rows.schema).parquet(path)
     _scratch_tables.add(stored)
     return stored
