@@ -9,8 +9,8 @@ documents that agree on a band share a bucket. No bucket is capped, and none is
    documents that pass are merged into suspect clusters, whatever band they met in.
 3. Each suspect cluster is searched for links on the full sets.
 
-Connected components come from alternating large-star and small-star steps. Only the texts of documents
-that passed signature verification are ever shuffled.
+Connected components come from alternating large-star and small-star steps. The corpus is read twice: to
+sketch it, and to set aside the texts that share a bucket.
 """
 
 import math
@@ -41,6 +41,8 @@ SIGNATURE_SLACK = 5
 SKETCH_BLOCK_BYTES = 1 << 20
 # What a signature weighs in a tile, in shingles.
 SIGNATURE_WEIGHT = 100
+# Cutting a star copies only its hub, so stars are cut into blocks this much smaller.
+STAR_BLOCK_SHARE = 1 / 32
 
 Matcher = Callable[[int, np.ndarray], np.ndarray]
 
@@ -88,6 +90,12 @@ def _sketch(block: pa.RecordBatch, multipliers: np.ndarray) -> dict:
     }
 
 
+def _sketches(texts: DataFrame, seed: int) -> DataFrame:
+    multipliers = np.random.default_rng(seed).integers(1 << 64, size=HASHES, dtype=np.uint64) | np.uint64(1)
+    schema = "doc_id bigint, n_shingles bigint, fingerprint binary, signature binary, buckets array<bigint>"
+    return map_blocks(texts, partial(_sketch, multipliers=multipliers), schema, SKETCH_BLOCK_BYTES)
+
+
 def _signature_matcher(tile: pa.Table, threshold: float) -> Matcher:
     signatures = flat_bytes(tile["signature"].combine_chunks())[0].reshape(-1, HASHES)
     needed = HASHES * threshold - SIGNATURE_SLACK * math.sqrt(HASHES * threshold * (1 - threshold))
@@ -110,7 +118,7 @@ def _set_matcher(tile: pa.Table, threshold: float) -> Matcher:
 
 
 def _spanning_links(
-    members: DataFrame, payloads: DataFrame, matcher: Callable[[pa.Table], Matcher], capacity: int
+    members: DataFrame, payloads: DataFrame, matcher: Callable[[pa.Table], Matcher], capacity: float
 ) -> DataFrame:
     """(doc_id, root) links that connect all matching members of a group whose `label` differs.
 
@@ -155,7 +163,8 @@ def _unsettled(groups: DataFrame, tied: DataFrame) -> DataFrame:
     labelled = lookup(groups, tied, "doc_id", "left")
     labelled = labelled.select("group", "doc_id", F.coalesce("root", "doc_id").alias("label"))
     counts = labelled.groupBy("group", "label").count().groupBy("group")
-    mixed = counts.agg(F.max(F.struct("count", "label"))["label"].alias("commonest"), F.count("*").alias("labels"))
+    commonest = F.max(F.struct("count", "label"))["label"]
+    mixed = counts.agg(commonest.alias("commonest"), F.count("*").alias("labels"))
     members = lookup(labelled, mixed.where("labels > 1").drop("labels"), "group")
     return members.withColumn("passive", F.col("label") == F.col("commonest")).drop("commonest")
 
@@ -171,30 +180,35 @@ def near_duplicates(
     `block_shingles` bounds what a task holds and does not affect the result.
     """
     texts = texts_of(documents, F.col("doc_id").cast("long").alias("doc_id"))
-    multipliers = np.random.default_rng(seed).integers(1 << 64, size=HASHES, dtype=np.uint64) | np.uint64(1)
-    schema = "doc_id bigint, n_shingles bigint, fingerprint binary, signature binary, buckets array<bigint>"
-    sketches = materialize(map_blocks(texts, partial(_sketch, multipliers=multipliers), schema, SKETCH_BLOCK_BYTES))
-    firsts = materialize(sketches.where("n_shingles > 0").groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
+    sketches = materialize(_sketches(texts, seed))
+    by_set = sketches.where("n_shingles > 0").groupBy("fingerprint")
+    firsts = materialize(by_set.agg(F.min("doc_id").alias("node")))
     originals = join_on_id(sketches, firsts.select(F.col("node").alias("doc_id")), "left_semi")
 
-    def verified(members: DataFrame) -> DataFrame:
+    buckets = _shared_buckets(originals)
+    hubs = materialize(buckets.groupBy("doc_id").agg(F.min("lowest").alias("root")))
+    candidates = materialize(join_on_id(texts, hubs, "left_semi"))
+
+    def verified(members: DataFrame, capacity: float = block_shingles) -> DataFrame:
         weighed = members.withColumn("weight", F.lit(SIGNATURE_WEIGHT))
         matcher = partial(_signature_matcher, threshold=threshold)
-        return _spanning_links(weighed, sketches.select("doc_id", "signature"), matcher, block_shingles)
+        return _spanning_links(weighed, sketches.select("doc_id", "signature"), matcher, capacity)
 
-    def confirmed(members: DataFrame) -> DataFrame:
+    def confirmed(members: DataFrame, capacity: float = block_shingles) -> DataFrame:
         weighed = members.join(sketches.select("doc_id", F.col("n_shingles").alias("weight")), "doc_id")
-        return _spanning_links(weighed, texts, partial(_set_matcher, threshold=threshold), block_shingles)
-
-    buckets = _shared_buckets(originals)
-    hubs = buckets.groupBy("doc_id").agg(F.min("lowest").alias("root")).where("root < doc_id")
-    tied = materialize(confirmed(_stars(verified(_stars(hubs)))))
+        matcher = partial(_set_matcher, threshold=threshold)
+        return _spanning_links(weighed, candidates, matcher, capacity)
 
+    star_capacity = STAR_BLOCK_SHARE * block_shingles
+    likely = verified(_stars(hubs.where("root < doc_id")), star_capacity)
+    tied = materialize(confirmed(_stars(likely), star_capacity))
     suspects = component_roots(verified(_unsettled(buckets, tied)), "doc_id", "root")
     clusters = materialize(_stars(suspects.withColumnRenamed("node", "doc_id")).select("group", "doc_id"))
     roots = component_roots(tied.union(confirmed(_unsettled(clusters, tied))), "doc_id", "root")
 
-    classes = firsts.join(roots, "node", "left").select("fingerprint", F.coalesce("root", "node").alias("root"))
+    classes = firsts.join(roots, "node", "left").select(
+        "fingerprint", F.coalesce("root", "node").alias("root")
+    )
     found = lookup(sketches.select("doc_id", "n_shingles", "fingerprint"), classes, "fingerprint", "left")
     component = F.coalesce("root", "doc_id")
     return found.select(

@@ -4,14 +4,14 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions.literals import or_zero
 from staylens.plans.joins import lookup
 
 
-def with_blocks(members: DataFrame, capacity: int) -> DataFrame:
+def with_blocks(members: DataFrame, capacity: float) -> DataFrame:
     """Cut each group that weighs more than `capacity` into blocks of about that weight.
 
     Members have `group`, `id`, `weight` and `passive`, and are read twice. Passive members need not
@@ -20,8 +20,9 @@ def with_blocks(members: DataFrame, capacity: int) -> DataFrame:
     """
     passive = F.col("passive")
 
-    def blocks_for(chosen):
-        return F.ceil(or_zero(F.sum(F.when(chosen, F.col("weight")))) / capacity)
+    def blocks_for(chosen: Column) -> Column:
+        weight = or_zero(F.sum(F.when(chosen, F.col("weight"))))
+        return F.least(F.ceil(weight / capacity), F.count_if(chosen))
 
     layout = members.groupBy("group").agg(
         blocks_for(~passive).alias("actives"),
