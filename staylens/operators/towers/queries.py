@@ -19,6 +19,7 @@ from staylens.operators.towers.requests import (
     request_vector,
 )
 from staylens.operators.understanding.budget import train_budget_classifier
+from staylens.operators.vectors.cells import TARGET_RECALL
 from staylens.plans.scratch import materialize, output_path, scratch_folder
 from staylens.plans.sizing import spread
 from staylens.plans.splits import fold, held_out, quarter
@@ -127,14 +128,17 @@ def query_tower_train(spark: SparkSession, data_dir: str, out_dir: str | None =
     return query_tower.train_query_tower(pairs, vectors, registry_in(spark, out_dir))
 
 
-def tower_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def tower_search(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, recall: float = TARGET_RECALL
+) -> DataFrame:
     """Retrieve hotels for every request by the saved query tower, trained first if there is none."""
     out_dir = out_dir or scratch_folder(spark)
     registry = registry_in(spark, out_dir)
     if not registry.versions(query_tower.MODEL_NAME):
         query_tower_train(spark, data_dir, out_dir)
     tower = query_tower.QueryTower.load(spark, registry.folder(query_tower.MODEL_NAME))
-    return query_tower.retrieve(*read_tables(spark, data_dir, "trip_requests", "hotel_vectors"), tower)
+    requests, vectors = read_tables(spark, data_dir, "trip_requests", "hotel_vectors")
+    return query_tower.retrieve(requests, vectors, tower, recall=recall)
 
 
 def two_tower_joint_train(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -134,7 +134,11 @@ def train_query_tower(
 
 
 def retrieve(
-    requests: DataFrame, vectors: DataFrame, tower: QueryTower, k: int = DEFAULT_NEIGHBOURS
+    requests: DataFrame,
+    vectors: DataFrame,
+    tower: QueryTower,
+    k: int = DEFAULT_NEIGHBOURS,
+    recall: float = TARGET_RECALL,
 ) -> DataFrame:
     """Each request's predicted vector and nearest vector rows. Equal requests are searched once."""
     vector = request_vector(missing=0.0).alias("encoded")
@@ -142,7 +146,7 @@ def retrieve(
     queries = encoded.groupBy("encoded").agg(F.min("request_id").alias("query_id"), F.lit(k).alias("k"))
     predicted = map_vectors(tower.predict, F.col("encoded"))
     queries = materialize(spread(queries).withColumn("vector", predicted))
-    found = nearest(queries, searchable(vectors), TARGET_RECALL).select(
+    found = nearest(queries, searchable(vectors), recall).select(
         "query_id", F.col("hits.item_id").alias("row_idxs"), F.get("hits.score", 0).alias("best_cosine")
     )
     return lookup(encoded, queries.join(found, "query_id", "left"), "encoded").select(

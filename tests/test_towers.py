@@ -61,7 +61,7 @@ def test_the_query_tower_beats_the_mean_target_and_retrieves_exactly(spark, samp
         {"validation_cosine": validation.cosine.mean(), "pairs_without_target": len(skipped)}
     )
 
-    found = queries.tower_search(spark, sample_dir, str(tmp_path)).toPandas()
+    found = queries.tower_search(spark, sample_dir, str(tmp_path), 1.0).toPandas()
     assert len(found) == 2000 and registry.versions(query_tower.MODEL_NAME) == [1]
     both = train.merge(found, on="request_id")
     assert np.allclose(np.stack(both.predicted), np.stack(both.query_vector))
@@ -69,6 +69,10 @@ def test_the_query_tower_beats_the_mean_target_and_retrieves_exactly(spark, samp
     listed = np.take_along_axis(cosines, np.searchsorted(vectors.row_idx, np.stack(found.row_idxs)), axis=1)
     assert np.allclose(listed, -np.sort(-cosines)[:, :100]) and np.allclose(found.best_cosine, listed[:, 0])
 
+    approximate = queries.tower_search(spark, sample_dir, str(tmp_path)).toPandas()
+    both = found.merge(approximate, on="request_id")
+    assert np.mean([len(set(row.row_idxs_x) & set(row.row_idxs_y)) for row in both.itertuples()]) >= 93
+
 
 def test_joint_encoders_separate_unseen_requests_and_work_alone(spark, sample_dir, tmp_path, registry):
     scored = queries.two_tower_joint_train(spark, sample_dir, str(tmp_path)).toPandas()
