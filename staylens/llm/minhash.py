@@ -41,8 +41,6 @@ SIGNATURE_SLACK = 5
 SKETCH_BLOCK_BYTES = 1 << 20
 # What a signature weighs in a tile, in shingles.
 SIGNATURE_WEIGHT = 100
-# Cutting a star copies only its hub, so stars are cut into blocks this much smaller.
-STAR_BLOCK_SHARE = 1 / 32
 
 Matcher = Callable[[int, np.ndarray], np.ndarray]
 
@@ -118,7 +116,7 @@ def _set_matcher(tile: pa.Table, threshold: float) -> Matcher:
 
 
 def _spanning_links(
-    members: DataFrame, payloads: DataFrame, matcher: Callable[[pa.Table], Matcher], capacity: float
+    members: DataFrame, payloads: DataFrame, matcher: Callable[[pa.Table], Matcher], capacity: int
 ) -> DataFrame:
     """(doc_id, root) links that connect all matching members of a group whose `label` differs.
 
@@ -189,19 +187,17 @@ def near_duplicates(
     hubs = materialize(buckets.groupBy("doc_id").agg(F.min("lowest").alias("root")))
     candidates = materialize(join_on_id(texts, hubs, "left_semi"))
 
-    def verified(members: DataFrame, capacity: float = block_shingles) -> DataFrame:
+    def verified(members: DataFrame) -> DataFrame:
         weighed = members.withColumn("weight", F.lit(SIGNATURE_WEIGHT))
         matcher = partial(_signature_matcher, threshold=threshold)
-        return _spanning_links(weighed, sketches.select("doc_id", "signature"), matcher, capacity)
+        return _spanning_links(weighed, sketches.select("doc_id", "signature"), matcher, block_shingles)
 
-    def confirmed(members: DataFrame, capacity: float = block_shingles) -> DataFrame:
+    def confirmed(members: DataFrame) -> DataFrame:
         weighed = members.join(sketches.select("doc_id", F.col("n_shingles").alias("weight")), "doc_id")
         matcher = partial(_set_matcher, threshold=threshold)
-        return _spanning_links(weighed, candidates, matcher, capacity)
+        return _spanning_links(weighed, candidates, matcher, block_shingles)
 
-    star_capacity = STAR_BLOCK_SHARE * block_shingles
-    likely = verified(_stars(hubs.where("root < doc_id")), star_capacity)
-    tied = materialize(confirmed(_stars(likely), star_capacity))
+    tied = materialize(confirmed(_stars(verified(_stars(hubs.where("root < doc_id"))))))
     suspects = component_roots(verified(_unsettled(buckets, tied)), "doc_id", "root")
     clusters = materialize(_stars(suspects.withColumnRenamed("node", "doc_id")).select("group", "doc_id"))
     roots = component_roots(tied.union(confirmed(_unsettled(clusters, tied))), "doc_id", "root")

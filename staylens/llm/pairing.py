@@ -10,26 +10,31 @@ from pyspark.sql import functions as F
 from staylens.functions.literals import or_zero
 from staylens.plans.joins import lookup
 
+# No group is cut into blocks below this share of the capacity.
+SMALLEST_BLOCK = 1 / 32
 
-def with_blocks(members: DataFrame, capacity: float) -> DataFrame:
-    """Cut each group that weighs more than `capacity` into blocks of about that weight.
+
+def with_blocks(members: DataFrame, capacity: int) -> DataFrame:
+    """Cut heavy groups into blocks that weigh about `capacity` at most.
 
     Members have `group`, `id`, `weight` and `passive`, and are read twice. Passive members need not
-    meet each other, so they get blocks of their own, numbered last. Adds each member's `block` and
-    `partners`: it must meet the blocks numbered below that.
+    meet each other, so they get blocks of their own, numbered last. Each of those costs a copy of the
+    active members, so the fewer these are, the finer the cut. Adds each member's `block` and `partners`:
+    it must meet the blocks numbered below that.
     """
     passive = F.col("passive")
 
-    def blocks_for(chosen: Column) -> Column:
-        weight = or_zero(F.sum(F.when(chosen, F.col("weight"))))
-        return F.least(F.ceil(weight / capacity), F.count_if(chosen))
+    def weight_of(chosen: Column) -> Column:
+        return or_zero(F.sum(F.when(chosen, F.col("weight"))))
+
+    def blocks_for(chosen: Column, size: Column | int) -> Column:
+        return F.least(F.ceil(weight_of(chosen) / size), F.count_if(chosen))
 
+    passive_size = F.least(F.greatest(weight_of(~passive), F.lit(SMALLEST_BLOCK * capacity)), F.lit(capacity))
     layout = members.groupBy("group").agg(
-        blocks_for(~passive).alias("actives"),
-        blocks_for(passive).alias("passives"),
-        F.sum("weight").alias("total"),
+        blocks_for(~passive, capacity).alias("actives"), blocks_for(passive, passive_size).alias("passives")
     )
-    placed = lookup(members, layout.where(F.col("total") > capacity).drop("total"), "group", "left")
+    placed = lookup(members, layout.where("actives > 1 OR passives > 1"), "group", "left")
     actives, passives, lot = F.col("actives"), F.col("passives"), F.xxhash64("id")
     block = F.when(passive, actives + F.pmod(lot, passives)).otherwise(F.pmod(lot, actives))
     partners = F.when(passive, actives).otherwise(actives + passives)
