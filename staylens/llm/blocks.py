@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from staylens.llm.columns import or_blank
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 
 
 def texts_of(documents: DataFrame, *others: Column | str) -> DataFrame:
@@ -29,6 +29,8 @@ def blocks(batches: Iterable[pa.RecordBatch], size: int = BLOCK_BYTES) -> Iterat
         filled = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64) // size
         cuts = [0, *(np.flatnonzero(np.diff(filled)) + 1), len(batch)]
         yield from (batch.slice(start, end - start) for start, end in pairwise(cuts))
+        # Python workers outlive their task, and would keep their largest working set.
+        pa.default_memory_pool().release_unused()
 
 
 def map_blocks(
