@@ -10,16 +10,27 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.llm.columns import or_blank
 
 BLOCK_BYTES = 2 << 20
+BATCH_BYTES = 4 * BLOCK_BYTES
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python in batches of `BATCH_BYTES`, unless the session has chosen a size.
+
+    A batch is held several times over on its way, and by default it is thousands of documents.
+    """
+    spark.conf.set(BATCH_SETTING, spark.conf.get(BATCH_SETTING, str(BATCH_BYTES)))
 
 
 def texts_of(documents: DataFrame, *others: Column | str) -> DataFrame:
     """The given columns and a `text` that tasks can rely on: never null, and valid UTF-8."""
+    limit_batches(documents.sparkSession)
     return documents.select(*others, F.make_valid_utf8(or_blank("text")).alias("text"))
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from staylens.functions.chance import below, ticket
 from staylens.functions.literals import constant
-from staylens.llm.blocks import blocks, flat_bytes, offsets_of, ranges, row_sums
+from staylens.llm.blocks import blocks, flat_bytes, limit_batches, offsets_of, ranges, row_sums
 from staylens.llm.columns import or_blank
 from staylens.llm.tables import join_on_id
 from staylens.plans.ordering import top_per_group
@@ -179,6 +179,7 @@ def predicted_language(documents: DataFrame, automata: Sequence[Automaton]) -> C
     rival. A tie goes to the first language by name, with score 0. Texts that are null or have no letter,
     and all texts if nothing was learned, get `UNDETERMINED` and score 0. Equal texts get equal results.
     """
+    limit_batches(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(list(map(tuple, automata)))
 
     @F.arrow_udf("struct<lang: string, score: double, bits_per_byte: double>")
