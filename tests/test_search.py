@@ -1,10 +1,12 @@
-"""Rule ranking on a worked example, and the sketched demand reports against exact counts."""
+"""Rule ranking on a worked example, pruned BM25 against brute force, and the sketched demand reports."""
 
 import math
+import random
 
 import pytest
 
-from staylens.operators.search import queries, rules
+from staylens.operators.search import bm25, queries, rules
+from staylens.plans.scratch import materialize
 from tests.support import listing, run_sql, tuples
 
 
@@ -25,6 +27,31 @@ def test_scores_ties_and_the_fallback_to_all_hotels(table):
     ]
 
 
+def test_bm25_pruning_loses_nothing_when_terms_share_filter_bits_and_requests_are_long(spark):
+    draw, k = random.Random(1), 5
+    terms = [term + lap * 64 * bm25.FILTER_WORDS for term in range(50, 70) for lap in range(3)]
+    weights = [
+        {term: draw.randint(1, 40) / 8 for term in draw.sample(terms, draw.randint(1, 12))}
+        for _ in range(400)
+    ]
+    asked = [draw.sample(terms, draw.randint(1, 2 * bm25.TESTED_TERMS)) for _ in range(60)]
+
+    def best(wanted):
+        scores = (sum(held.get(term, 0) for term in wanted) for held in weights)
+        return sorted((-score, item) for item, score in enumerate(scores) if score)[:k]
+
+    def in_one_city(values, schema):
+        return materialize(spark.createDataFrame([(*row, "aldam") for row in enumerate(values)], schema))
+
+    requests = in_one_city(asked, "query_id bigint, terms array<bigint>, city string")
+    documents = in_one_city(weights, "item_id bigint, weights map<bigint,double>, city string")
+    assert {tuple(row) for row in bm25.best_documents(requests, documents, k).collect()} == {
+        (query, item, -cost, place)
+        for query, wanted in enumerate(asked)
+        for place, (cost, item) in enumerate(best(wanted), 1)
+    }
+
+
 @pytest.fixture(params=["large_dir", "awkward_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
