@@ -146,7 +146,7 @@ def score_documents(documents: DataFrame, models: BigramModels) -> DataFrame:
 
     The lower the score, the more a document is like the target. Tokens are the words and one closing
     boundary. A text that is null or has no word has no tokens and null figures. Rows that share a doc_id
-    are scored as one document.
+    are scored as one document, and so are the rows without one.
     """
     texts = texts_of(documents, F.col("doc_id").cast("long").alias("doc_id"))
     context = documents.sparkSession.sparkContext
@@ -170,7 +170,7 @@ def score_documents(documents: DataFrame, models: BigramModels) -> DataFrame:
         vocabulary, frequent = indexes.value
         bigrams, bounds = _bigrams(block["text"], vocabulary)
         rare = frequent.get_indexer(bigrams) < 0
-        return {"doc_id": block["doc_id"].to_numpy()[row_numbers(bounds)[rare]], "bigram": bigrams[rare]}
+        return {"doc_id": block["doc_id"].take(row_numbers(bounds)[rare]), "bigram": bigrams[rare]}
 
     loss_schema = "doc_id bigint, n_tokens bigint, target bigint, background bigint"
     losses = map_blocks(texts, local_losses, loss_schema)

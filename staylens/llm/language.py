@@ -132,7 +132,7 @@ def fit_automata(
     """Learn an automaton for each `lang` from the `text` of a bounded sample.
 
     Up to `sample_documents` are drawn per language, and distinct passages from all over them fill an
-    exemplar of up to `exemplar_bytes`. Rows without a language or without letters teach nothing.
+    exemplar of up to `exemplar_bytes`. Rows without a doc_id, a language or letters teach nothing.
     """
     drawn = _drawn_ids(labelled, sample_documents, seed)
     sample = join_on_id(labelled.select("doc_id", "lang", "text"), drawn, "left_semi")

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from staylens.llm.blocks import flat_bytes, hashed_words, map_blocks, offsets_of, ranges, row_sums, texts_of
 from staylens.llm.pairing import compare_in_tiles, component_leaders, is_one_block, with_blocks
-from staylens.llm.tables import join_on_id
+from staylens.llm.tables import join_on_id, with_components
 from staylens.plans.components import component_roots
 from staylens.plans.joins import lookup
 from staylens.plans.scratch import materialize
@@ -174,7 +174,8 @@ def near_duplicates(
 
     Two documents are linked if the Jaccard similarity of their sets of five-word shingles is at least
     `threshold`; A to Z count as lower case. A shorter text is one shingle, and one that is null or has
-    no word links with nothing. Rows that share a doc_id must be copies, and get equal results.
+    no word links with nothing. Rows that share a doc_id are one document, linked through any of its
+    texts. A row without a doc_id links with nothing, has a null component_id and is kept.
     `block_shingles` bounds what a task holds and does not affect the result.
     """
     texts = texts_of(documents, F.col("doc_id").cast("long").alias("doc_id"))
@@ -200,21 +201,18 @@ def near_duplicates(
     tied = materialize(confirmed(_stars(verified(_stars(hubs.where("root < doc_id"))))))
     suspects = component_roots(verified(_unsettled(buckets, tied)), "doc_id", "root")
     clusters = materialize(_stars(suspects.withColumnRenamed("node", "doc_id")).select("group", "doc_id"))
-    roots = component_roots(tied.union(confirmed(_unsettled(clusters, tied))), "doc_id", "root")
-
-    classes = firsts.join(roots, "node", "left").select(
-        "fingerprint", F.coalesce("root", "node").alias("root")
-    )
-    found = lookup(sketches.select("doc_id", "n_shingles", "fingerprint"), classes, "fingerprint", "left")
-    component = F.coalesce("root", "doc_id")
-    return found.select(
-        "doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept")
-    )
+    copies = lookup(sketches.select("doc_id", "fingerprint"), firsts, "fingerprint").select("doc_id", "node")
+    links = copies.union(tied).union(confirmed(_unsettled(clusters, tied)))
+    return with_components(sketches.select("doc_id", "n_shingles"), "doc_id", links)
 
 
 def drop_near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """One row, with all its columns, of each component of `near_duplicates`: that with the lowest doc_id."""
-    kept = materialize(near_duplicates(documents, threshold).where("kept").groupBy("doc_id").count())
-    single = join_on_id(documents, kept.where("count = 1").select("doc_id"), "left_semi")
-    repeated = join_on_id(documents, kept.where("count > 1").select("doc_id"), "left_semi")
-    return single.union(repeated.dropDuplicates(["doc_id"]))
+    """The documents that `near_duplicates` keeps, with all their columns, and each of their texts once.
+
+    All rows without a doc_id stay. Only the ids that go or repeat are joined to the texts.
+    """
+    verdicts = near_duplicates(documents, threshold).groupBy("doc_id", "kept").count()
+    exceptions = materialize(verdicts.where("NOT kept OR count > 1").drop("count"))
+    single = join_on_id(documents, exceptions, "left_anti")
+    repeated = join_on_id(documents, exceptions.where("kept"), "left_semi")
+    return single.union(repeated.dropDuplicates(["doc_id", "text"]))

@@ -30,8 +30,9 @@ def document_sizes(documents: DataFrame) -> DataFrame:
     """doc_id, source and size in words; 0 for a null text.
 
     Rows that share a doc_id are one document of their summed size, under the least of their sources.
+    A row without a doc_id cannot be scheduled, so it is left out and counts for no source.
     """
-    sizes = documents.select("doc_id", "source", word_count("text").alias("size"))
+    sizes = documents.where("doc_id IS NOT NULL").select("doc_id", "source", word_count("text").alias("size"))
     merged = sizes.groupBy("doc_id").agg(F.min("source").alias("source"), F.sum("size").alias("size"))
     return materialize(merged)
 

@@ -71,7 +71,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language, with a quarter of the documents held out from learning."""
     documents = read_corpus(spark, data_dir)
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
     found = language.predicted_language(documents, language.fit_automata(documents.where(~held_out)))
     judged = documents.select("doc_id", held_out.alias("held_out"), found.alias("found"))
     return judged.select("doc_id", "held_out", "found.*").withColumnRenamed("lang", "lang_pred")

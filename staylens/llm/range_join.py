@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from staylens.functions.literals import or_zero
 from staylens.llm.pairing import compare_in_tiles, component_leaders, is_one_block, with_blocks
+from staylens.llm.tables import with_components
 from staylens.plans.arrays import as_matrix, row_blocks, unit_rows
-from staylens.plans.components import component_roots
 from staylens.plans.joins import lookup
 from staylens.plans.scratch import materialize
 from staylens.plans.splits import random_rows
@@ -33,6 +33,8 @@ MAX_PIVOTS = 2_048
 # Rounding allowances: for distances when ruling out a cell, and for cosines from a matrix product.
 DISTANCE_SLACK = 1e-6
 COSINE_SLACK = 1e-12
+# A distinct vector is known by its lowest id, and by a hash in case that id has other vectors too.
+POINT, POINT_SCHEMA = ["id", "variant"], "id bigint, variant bigint"
 
 
 def _usable(vector: Column) -> Column:
@@ -69,7 +71,7 @@ def cells_to_join(
 
 
 def _memberships(points: DataFrame, cell_rows: int, radius: float, seed: int) -> DataFrame:
-    """(id, group, passive): each point's home cell, and the cells that it visits as a passive member."""
+    """(id, variant, group, passive): each point's home cell, and those it visits as a passive member."""
     total, drawn = points.count(), defaultdict(list)
     wanted = min(math.ceil(total / cell_rows), MAX_PIVOTS)
     for row in random_rows(points, "id", wanted, total, seed).collect():
@@ -82,18 +84,16 @@ def _memberships(points: DataFrame, cell_rows: int, radius: float, seed: int) ->
             lengths = pc.list_value_length(batch["vector"]).to_numpy()
             for length in np.unique(lengths).tolist():
                 alike = batch.filter(lengths == length)
-                ids, units = alike["id"].to_numpy(), unit_rows(_scaled(alike["vector"]))
+                keys, units = alike.select(POINT), unit_rows(_scaled(alike["vector"]))
                 pivots = shared.value.get(length, np.eye(1, length))
                 apart = _distances(pivots, pivots)
                 for rows in row_blocks(len(units), len(pivots)):
                     home, joined = cells_to_join(units[rows], pivots, apart, radius)
                     row, cell = np.nonzero(joined)
-                    group = length * MAX_PIVOTS + cell
-                    yield pa.record_batch(
-                        {"id": ids[rows][row], "group": group, "passive": cell != home[row]}
-                    )
+                    members = keys[rows].take(row).append_column("group", length * MAX_PIVOTS + cell)
+                    yield members.append_column("passive", cell != home[row])
 
-    return points.select("id", "vector").mapInArrow(place, "id bigint, group bigint, passive boolean")
+    return points.select(*POINT, "vector").mapInArrow(place, f"{POINT_SCHEMA}, group bigint, passive boolean")
 
 
 def _within(left: np.ndarray, right: np.ndarray, threshold: float) -> np.ndarray:
@@ -120,7 +120,7 @@ def _join_tile(tile: pa.Table, threshold: float) -> pa.Table:
     first = ~visitor if is_one_block(tile) else block == tile["low"][0].as_py()
     # Rows of the first side come first, so that each part of the link matrix is a slice.
     order, cut = np.argsort(~first, kind="stable"), first.sum()
-    ids, copies, vectors = ids[order], copies[order], vectors[order]
+    vectors = vectors[order]
     start = 0 if is_one_block(tile) else cut
     found = np.zeros((cut, len(tile)), bool)
     found[:, start:] = _within(vectors[:cut], vectors[start:], threshold)
@@ -128,12 +128,13 @@ def _join_tile(tile: pa.Table, threshold: float) -> pa.Table:
 
     touched = found.any(axis=0)
     touched[:cut] |= found.any(axis=1)
-    ids, copies = ids[touched], copies[touched]
-    links = np.zeros((len(ids), len(ids)), bool)
+    linking = order[touched]
+    links = np.zeros((len(linking), len(linking)), bool)
     links[: touched[:cut].sum()] = found[touched[:cut]][:, touched]
     links |= links.T
-    leaders = component_leaders(len(ids), lambda row, others: links[row, others])
-    return pa.table({"id": ids, "linked": np.einsum("ij,j->i", links, copies), "leader": ids[leaders]})
+    leaders = linking[component_leaders(len(linking), lambda row, others: links[row, others])]
+    point = {name: tile[name].to_numpy()[linking] for name in POINT}
+    return pa.table(point | {"linked": np.einsum("ij,j->i", links, copies[linking]), "leader": ids[leaders]})
 
 
 def cosine_duplicates(
@@ -143,7 +144,8 @@ def cosine_duplicates(
 
     Rows are linked if the cosine of their `embedding`, in double precision, is at least `threshold`.
     Vectors that are null, empty, zero, or hold a null or non-finite value link with nothing, and neither
-    do vectors of different lengths. Repeated rows link with each other. `vec_id` must not be null.
+    do vectors of different lengths. Rows that share a vec_id count their links apart, each other included,
+    and share a component. A row without a vec_id links with nothing, has a null component_id and is kept.
     `cell_rows` and `seed` shape the cells and do not affect the result.
     """
     vector = F.col("embedding")
@@ -151,32 +153,23 @@ def cosine_duplicates(
     rows = embeddings.select(
         F.col("vec_id").cast("long").alias("vec_id"),
         "embedding",
-        F.when(_usable(vector), digest).alias("digest"),
+        F.when(F.col("vec_id").isNotNull() & _usable(vector), digest).alias("digest"),
     )
     points = materialize(
         rows.where(F.col("digest").isNotNull())
         .groupBy("digest")
         .agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first(vector).alias("vector"))
+        .withColumn("variant", F.col("digest.low"))
     )
 
     cells = materialize(_memberships(points, cell_rows, math.sqrt(max(2 - 2 * threshold, 0)), seed))
-    members = with_blocks(cells.withColumn("weight", F.lit(1)), cell_rows).join(points.drop("digest"), "id")
+    members = with_blocks(cells.withColumn("weight", F.lit(1)), cell_rows).join(points.drop("digest"), POINT)
     join = partial(_join_tile, threshold=threshold)
-    links = materialize(compare_in_tiles(members, join, "id bigint, linked bigint, leader bigint"))
-
-    degrees = links.groupBy("id").agg(F.sum("linked").alias("linked"))
-    roots = component_roots(links, "id", "leader").withColumnRenamed("node", "id")
-    classes = points.drop("vector").join(degrees, "id", "left").join(roots, "id", "left")
-    classes = classes.select(
-        "digest",
-        (or_zero("linked") + F.col("copies") - 1).alias("n_links"),
-        F.coalesce("root", "id").alias("root"),
-    )
-    found = lookup(rows.drop("embedding"), classes.where("n_links > 0"), "digest", "left")
-    component = F.coalesce("root", "vec_id")
-    return found.select(
-        "vec_id",
-        or_zero("n_links").alias("n_links"),
-        component.alias("component_id"),
-        (component == F.col("vec_id")).alias("kept"),
-    )
+    links = materialize(compare_in_tiles(members, join, f"{POINT_SCHEMA}, linked bigint, leader bigint"))
+
+    degrees = links.groupBy(*POINT).agg(F.sum("linked").alias("linked"))
+    n_links = (or_zero("linked") + F.col("copies") - 1).alias("n_links")
+    linked = points.join(degrees, POINT, "left").select("digest", "id", n_links).where("n_links > 0")
+    counted = materialize(lookup(rows.drop("embedding"), linked, "digest", "left").drop("digest"))
+    edges = counted.select("vec_id", "id").union(links.select("id", "leader"))
+    return with_components(counted.select("vec_id", or_zero("n_links").alias("n_links")), "vec_id", edges)

@@ -58,13 +58,16 @@ def _summed_loads() -> list[Column]:
     return [or_zero(F.sum(name)).alias(name) for name in LOADS]
 
 
+def _checksum() -> Column:
+    return F.crc32(or_blank("text").cast("binary")).alias("text_crc32")
+
+
 def _measured(documents: DataFrame) -> DataFrame:
-    data = or_blank("text").cast("binary")
     return documents.select(
         "doc_id",
         F.unhex(or_blank(F.md5("text"))).alias("digest"),
-        F.crc32(data).alias("text_crc32"),
-        (F.octet_length(data).cast("long") + ROW_OVERHEAD).alias("size"),
+        _checksum(),
+        (F.octet_length(or_blank("text")).cast("long") + ROW_OVERHEAD).alias("size"),
         word_count("text").alias("tokens"),
         F.lit(1).cast("long").alias("rows"),
     )
@@ -75,7 +78,8 @@ def assign_shards(documents: DataFrame, shards: int, groups_per_lane: int = 50_0
 
     Equal texts share a shard, unless together they exceed one shard's capacity in any load; such a
     group is cut into parts by doc_id. Null texts form a group of their own and measure like empty
-    ones. A repeated row gets a slot each time. With fewer groups than shards, some shards stay empty.
+    ones. A row gets a slot of its own even if it is repeated or has no doc_id. With fewer groups than
+    shards, some shards stay empty.
     """
     measured = materialize(_measured(documents))
     sums = measured.agg(*_summed_loads()).first()
@@ -104,9 +108,11 @@ def assign_shards(documents: DataFrame, shards: int, groups_per_lane: int = 50_0
 def write_shards(documents: DataFrame, placements: DataFrame, path: str) -> None:
     """Write the documents to a new folder with one `shard=N` folder of Parquet files per shard.
 
-    Rows are in slot order, and a repeated row is written with its first slot each time. Columns of
-    the documents that are named shard or slot are replaced.
+    Rows are in slot order, and a repeated row is written with its first slot each time. Where a doc_id
+    is null or shared, the text tells the rows apart. Columns named shard or slot are replaced.
     """
-    places = placements.groupBy("doc_id").agg(F.min(F.struct("shard", "slot")).alias("place"))
-    placed = join_on_id(documents.drop("shard", "slot"), places.select("doc_id", "place.*"))
+    key = F.struct("doc_id", "text_crc32").alias("doc_id")
+    places = placements.groupBy(key).agg(F.min(F.struct("shard", "slot")).alias("place"))
+    rows = documents.drop("shard", "slot").select("doc_id", _checksum(), F.struct("*").alias("document"))
+    placed = join_on_id(rows.select(key, "document"), places).select("document.*", "place.*")
     placed.orderBy("shard", "slot").write.partitionBy("shard").parquet(path)

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staylens.plans.components import component_roots
+from staylens.plans.joins import lookup
 from staylens.plans.scratch import materialize
 from staylens.plans.sizing import fits_broadcast
 from staylens.sources.tables import table_path
@@ -26,6 +28,17 @@ def join_on_id(documents: DataFrame, facts: DataFrame, how: str = "inner") -> Da
     return documents.join(F.broadcast(facts) if fits_broadcast(facts) else facts, "doc_id", how)
 
 
+def with_components(rows: DataFrame, key: str, links: DataFrame) -> DataFrame:
+    """Add component_id, the lowest `key` reachable by the two columns of `links`, and whether it is `kept`.
+
+    A null key reaches nothing: its component_id is null, and it is kept.
+    """
+    roots = component_roots(links, *links.columns).withColumnRenamed("node", key)
+    component = F.coalesce("root", key)
+    verdict = {"component_id": component, "kept": component.eqNullSafe(F.col(key))}
+    return lookup(rows, roots, key, "left").withColumns(verdict).drop("root")
+
+
 def with_trust(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """doc_id, text and `trusted`: whether the document is labelled as good and not as toxic."""
     good = labels.where((F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1))
