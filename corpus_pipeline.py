@@ -23,7 +23,10 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest doc_id, once, of each group of near copies. Texts without words are nobody's copy."""
+    """Keep the lowest doc_id of each group of near copies, with each of its texts once.
+
+    Rows without words or without a doc_id are nobody's copy.
+    """
     return minhash.drop_near_duplicates(docs.select(COLUMNS))
 
 
@@ -36,7 +39,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put the documents in training order, each up to twice, so that the sources meet their weights.
 
-    Null is a source like any other, and documents without words go.
+    Null is a source like any other, and documents without words or without a doc_id go.
     """
     _, schedule = mixing.plan_mix(mixing.document_sizes(docs))
     return mixing.in_mix_order(docs.select(COLUMNS), schedule)
