@@ -7,177 +7,320 @@ and the background model all documents. Both discount each count by one and inte
 
 so a bigram seen once, perhaps in the very document being scored, earns nothing. A token's loss is
 therefore a back-off loss, which needs only per-word figures, less a gain if its bigram was seen twice.
-The table of gains grows with the corpus and stays distributed. Its frequent bigrams are few and are
-applied in place; the others are rare, so their join has no hot key.
+
+The vocabulary and the table of gains both grow with the corpus and stay distributed. Their frequent
+entries are few and are applied in place. The others are joined, which gives the same scores.
 """
 
+import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.functions.literals import or_zero
-from staylens.llm.blocks import hashed_words, map_blocks, offsets_of, ranges, row_numbers, row_sums, texts_of
-from staylens.plans.scratch import materialize
+from staylens.llm.blocks import (
+    flat_bytes,
+    hashed_words,
+    map_blocks,
+    offsets_of,
+    ranges,
+    row_numbers,
+    row_sums,
+    texts_of,
+)
+from staylens.llm.parcels import PARCELS, binaries, join_parcels, opened, parcelled
+from staylens.plans.ordering import numbered
+from staylens.plans.scratch import materialize, scratch_folder, scratch_scope
+from staylens.plans.sizing import shuffle_width
 
 MODELS = ("target", "background")
+USES = tuple(f"{model}_uses" for model in MODELS)
+FOLLOWERS = tuple(f"{model}_followers" for model in MODELS)
 # Losses are whole millionths of a bit, so that their sums do not depend on the order of adding.
 UNITS_PER_BIT = 1_000_000
+# The tokens for a word outside the vocabulary, for a text's boundary, and for the vocabulary's first word.
+UNKNOWN, BOUNDARY, FIRST_WORD = range(3)
+TOKENS_PER_BUCKET = 500_000
+CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+COUNT_RECORD = np.dtype([("bigram", "<i8"), *((model, "<i4") for model in MODELS)])
+LOSS_RECORD = np.dtype([("term", "<i8"), *((model, "<i8") for model in MODELS)])
+USE_RECORD = np.dtype([("term", "<i8"), ("doc_id", "<i8"), ("lacks_id", "?")])
+
+
+@dataclass(frozen=True)
+class Vocabulary:
+    """Word hashes and their tokens, which are numbered without gaps.
+
+    The `common` words are broadcast and take their tokens in order. The `rare` ones follow from
+    `first_rare`, in a table of word and token.
+    """
+
+    common: np.ndarray
+    rare: DataFrame
+    first_rare: int
+    tokens: int
 
 
 @dataclass(frozen=True)
 class BigramModels:
     """The two models. Arrays with two rows have one for each of `MODELS`.
 
-    A token is a position in `vocabulary`, or one of two more: any other word, and a text's boundary.
+    A text's loss adds up the `common_losses` of its tokens below the rare ones, and the losses of its
+    terms. A term is a bigram, whose loss is minus its gain, or a rare token with its back-off loss. The
+    latter are numbered from the square of the number of tokens, where the bigrams end.
     """
 
-    vocabulary: np.ndarray
-    context_losses: np.ndarray
-    word_losses: np.ndarray
-    frequent_bigrams: np.ndarray
-    frequent_gains: np.ndarray
-    rare_gains: DataFrame
+    vocabulary: Vocabulary
+    common_losses: np.ndarray
+    frequent_terms: np.ndarray
+    frequent_losses: np.ndarray
+    rare_losses: DataFrame
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each step's shuffle once its result is stored, not at some later garbage collection."""
+    before = spark.conf.get(CLEANUP_SETTING)
+    spark.conf.set(CLEANUP_SETTING, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(CLEANUP_SETTING, before)
 
 
 def _units(ratios: np.ndarray) -> np.ndarray:
     return np.rint(np.log2(ratios) * UNITS_PER_BIT).astype(np.int64)
 
 
-def _bigrams(texts: pa.Array, vocabulary: pd.Index) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's bigrams, from boundary to boundary, as a ragged array of context * tokens + word."""
-    hashes, offsets = hashed_words(texts)
-    unknown, boundary = len(vocabulary), len(vocabulary) + 1
-    lengths = np.diff(offsets)
-    bounds = offsets_of(lengths + (lengths > 0))
-    known = vocabulary.get_indexer(hashes.view(np.int64))
-    tokens = np.full(bounds[-1], boundary)
-    tokens[ranges(bounds[:-1], lengths)] = np.where(known < 0, unknown, known)
-    return np.roll(tokens, 1) * (boundary + 1) + tokens, bounds
+def _packed(tokens: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """A ragged array as one binary per row, with four bytes to a token."""
+    return binaries(tokens.astype("<i4"), 4 * offsets)
 
 
-def _at_least(counts: DataFrame, name: str, share: float) -> Column:
-    """Whether a row holds this share of the column's sum, which at most 1 / share rows can."""
-    return F.col(name) >= share * counts.agg(or_zero(F.sum(name))).first()[0]
+def _unpacked(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    data, offsets = flat_bytes(texts)
+    return data.view("<i4").astype(np.int64), offsets // 4
+
+
+def _bigrams(texts: pa.Array, tokens: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each packed text's bigrams, from boundary to boundary, as a ragged array of context * tokens + word."""
+    words, offsets = _unpacked(texts)
+    lengths = np.diff(offsets)
+    bounds = offsets_of(lengths + (lengths > 0))
+    closed = np.full(bounds[-1], BOUNDARY)
+    closed[ranges(bounds[:-1], lengths)] = words
+    return np.roll(closed, 1) * tokens + closed, bounds
 
 
-def _shared_vocabulary(target: DataFrame, min_share: float) -> np.ndarray:
+def _shared_vocabulary(target: DataFrame, common_share: float) -> Vocabulary:
     def count(block: pa.RecordBatch) -> dict:
         hashes, counts = np.unique(hashed_words(block["text"])[0], return_counts=True)
         return {"word": hashes.view(np.int64), "uses": counts}
 
     counts = map_blocks(target, count, "word bigint, uses bigint")
     counts = materialize(counts.groupBy("word").agg(F.sum("uses").alias("uses")))
-    common = counts.where(_at_least(counts, "uses", min_share) & (F.col("uses") > 1))
-    return np.sort(common.select("word").toArrow()["word"].to_numpy())
-
+    is_known = F.col("uses") > 1
+    total, size = counts.agg(or_zero(F.sum("uses")), F.count_if(is_known)).first()
+    is_common = F.col("uses") >= common_share * total
+    common = np.sort(counts.where(is_known & is_common).select("word").toArrow()["word"].to_numpy())
+    first_rare = FIRST_WORD + len(common)
+    rare = numbered(counts.where(is_known & ~is_common).select("word"), ["word"], "token", first_rare)
+    if FIRST_WORD + size > np.iinfo(np.int32).max:
+        raise ValueError(f"A vocabulary of {size} words does not fit tokens of four bytes")
+    return Vocabulary(common, rare, first_rare, FIRST_WORD + size)
+
+
+def _tokenized(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """A scratch table of the same rows, in which `text` holds the packed tokens of its words.
+
+    Each block asks the table of rare words once for every word of its own that is not common. So however
+    often a word is used, the join gets at most one row per block for it.
+    """
+    spark, others = texts.sparkSession, texts.drop("text").schema
+    names, schema = others.names, f"{others.toDDL()}, text binary"
+    common = spark.sparkContext.broadcast(pd.Index(vocabulary.common))
+
+    def draft(block: pa.RecordBatch) -> dict:
+        hashes, offsets = hashed_words(block["text"])
+        places = common.value.get_indexer(hashes.view(np.int64))
+        slots, asked = pd.factorize(hashes.view(np.int64)[places < 0])
+        # A negative token points at a slot among the words asked for, which the block's first row carries.
+        tokens = FIRST_WORD + places
+        tokens[places < 0] = ~slots
+        return {name: block[name] for name in names} | {
+            "text": _packed(tokens, offsets),
+            "place": np.arange(len(block)),
+            "asked": pa.ListArray.from_arrays([0, *[len(asked)] * len(block)], asked),
+        }
 
-def _bigram_counts(texts: DataFrame, vocabulary: np.ndarray) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(pd.Index(vocabulary))
+    def fill(block: pa.Table, answers: pa.Table) -> pa.Table:
+        tokens, offsets = _unpacked(block["text"].combine_chunks())
+        found = np.full(-tokens.min(initial=0), UNKNOWN)
+        found[answers["slot"].to_numpy()] = answers["token"].to_numpy()
+        tokens[tokens < 0] = found[~tokens[tokens < 0]]
+        return block.select(names).append_column("text", _packed(tokens, offsets))
+
+    path = f"{scratch_folder(spark)}/rows"
+    with scratch_scope(spark):
+        drafts = map_blocks(texts, draft, f"{schema}, place bigint, asked array<bigint>")
+        # Stored, because both sides must agree on the blocks, which another pass might cut elsewhere.
+        drafts = materialize(drafts.withColumn("block", F.monotonically_increasing_id() - F.col("place")))
+        asked = drafts.select(F.col("block").alias("asker"), F.posexplode("asked").alias("slot", "word"))
+        answers = asked.join(vocabulary.rare, "word").drop("word").groupBy("asker")
+        by_block = drafts.select("block", *names, "text").groupBy("block")
+        by_block.cogroup(answers).applyInArrow(fill, schema).write.parquet(path, compression="zstd")
+    return spark.read.schema(schema).parquet(path)
+
+
+def _bucket_count(tokenized: DataFrame, tokens: int) -> int:
+    words = tokenized.agg(or_zero(F.sum(F.octet_length("text")))).first()[0] // 4
+    buckets = max(shuffle_width(tokenized), words // TOKENS_PER_BUCKET)
+    # With a common factor, the bigrams that end in one word would reach only some of the buckets.
+    while math.gcd(buckets, tokens) > 1:
+        buckets += 1
+    return buckets
+
+
+def _bigram_counts(tokenized: DataFrame, tokens: int) -> DataFrame:
+    buckets = _bucket_count(tokenized, tokens)
 
     def count(block: pa.RecordBatch) -> dict:
-        bigrams, bounds = _bigrams(block["text"], shared.value)
+        bigrams, bounds = _bigrams(block["text"], tokens)
         trusted = np.repeat(block["trusted"].to_numpy(zero_copy_only=False), np.diff(bounds))
         distinct, background = np.unique(bigrams, return_counts=True)
         target = np.bincount(np.searchsorted(distinct, np.sort(bigrams[trusted])), minlength=len(distinct))
-        return {"bigram": distinct, "target": target, "background": background}
+        return parcelled([distinct, target, background], COUNT_RECORD, buckets)
+
+    def add_up(bucket: pa.Table) -> pa.Table:
+        counts = opened(bucket["parcel"].combine_chunks(), COUNT_RECORD)
+        order = np.argsort(counts["bigram"])
+        distinct, sizes = np.unique(counts["bigram"][order], return_counts=True)
+        sums = {model: row_sums(counts[model][order], offsets_of(sizes)) for model in MODELS}
+        return pa.table({"bigram": distinct, **sums})
 
-    counts = map_blocks(texts, count, "bigram bigint, target bigint, background bigint")
-    return materialize(counts.groupBy("bigram").agg(*(F.sum(model).alias(model) for model in MODELS)))
+    by_bucket = map_blocks(tokenized, count, PARCELS).groupBy("bucket")
+    return materialize(by_bucket.applyInArrow(add_up, "bigram bigint, target bigint, background bigint"))
 
 
 def _columns(rows: pa.Table | pa.RecordBatch, names=MODELS) -> np.ndarray:
     return np.stack([rows[name].to_numpy() for name in names])
 
 
-def fit_models(
-    documents: DataFrame, trusted: Column, min_word_share: float = 1e-6, frequent_share: float = 1e-6
-) -> BigramModels:
-    """Count both models over the whole `text` of every row. A to Z count as lower case.
+def _with_rare_figures(bigrams: DataFrame, token: Column, first_rare: int, figures: DataFrame) -> DataFrame:
+    """Add the `figures` of one token of each bigram if that token is rare, and zeros if it is not."""
+    joined = bigrams.where(token >= first_rare).withColumn("token", token).join(figures, "token")
+    others = bigrams.where(token < first_rare)
+    return joined.drop("token").unionByName(others, allowMissingColumns=True).fillna(0)
 
-    The vocabulary holds the words that occur twice and make up `min_word_share` of the trusted texts.
-    With nothing trusted it is empty and the target model is uniform. Bigrams are frequent from
-    `frequent_share` of the corpus, which does not affect any score. The two shares bound all that is
-    collected and broadcast. Null in `trusted` is false, and repeated rows count each time.
-    """
-    texts = texts_of(documents, F.coalesce(trusted, F.lit(False)).alias("trusted"))
-    vocabulary = _shared_vocabulary(texts.where("trusted"), min_word_share)
-    tokens = len(vocabulary) + 2
-    counts = _bigram_counts(texts, vocabulary)
-
-    # Every token is a context exactly as often as it is a word, so one summary serves for both.
-    by_context = counts.groupBy(F.expr(f"bigram div {tokens}").alias("context")).agg(
-        *(F.sum(model).alias(model) for model in MODELS),
+
+def _fit(tokenized: DataFrame, vocabulary: Vocabulary, frequent_share: float) -> BigramModels:
+    tokens, first_rare = vocabulary.tokens, vocabulary.first_rare
+    counts = _bigram_counts(tokenized, tokens)
+    context, word = F.expr(f"bigram div {tokens}"), F.col("bigram") % tokens
+
+    # Every token is a context exactly as often as it is a word, so one summary and one loss serve for both.
+    by_token = counts.groupBy(context.alias("token")).agg(
+        *(F.sum(model).alias(f"{model}_uses") for model in MODELS),
         *(F.count_if(F.col(model) > 0).alias(f"{model}_followers") for model in MODELS),
     )
-    summary = by_context.toArrow()
-    figures = np.zeros((2 * len(MODELS), tokens))
-    figures[:, summary["context"].to_numpy()] = _columns(summary, summary.column_names[1:])
-    uses, followers = np.split(figures, 2)
-    unigrams = (uses + 1) / (uses.sum(axis=1, keepdims=True) + tokens)
-    uses, followers = np.maximum(uses, 1), np.maximum(followers, 1)
-    shared = documents.sparkSession.sparkContext.broadcast((followers, unigrams))
-
-    def gain(batch: pa.RecordBatch) -> pa.RecordBatch:
-        context, word = np.divmod(batch["bigram"].to_numpy(), tokens)
-        backed_off = shared.value[0][:, context] * shared.value[1][:, word]
+    by_token = materialize(by_token)
+    target_total, background_total = by_token.agg(*(or_zero(F.sum(name)) for name in USES)).first()
+    summary = by_token.where(F.col("token") < first_rare).toArrow()
+    # The last column stays zero. Rare tokens are clipped to it, and get their figures from the table.
+    figures = np.zeros((2 * len(MODELS), first_rare + 1))
+    figures[:, summary["token"].to_numpy()] = _columns(summary, USES + FOLLOWERS)
+    shared = tokenized.sparkSession.sparkContext.broadcast(np.split(figures, 2))
+
+    def unigrams(uses: np.ndarray) -> np.ndarray:
+        return (uses + 1) / (np.array([[target_total], [background_total]]) + tokens)
+
+    def back_off_losses(uses: np.ndarray, followers: np.ndarray) -> np.ndarray:
+        return _units(np.maximum(uses, 1) / np.maximum(followers, 1)) + _units(1 / unigrams(uses))
+
+    def word_terms(batch: pa.RecordBatch) -> pa.RecordBatch:
+        losses = back_off_losses(_columns(batch, USES), _columns(batch, FOLLOWERS))
+        terms = [tokens**2 + batch["token"].to_numpy(), *losses, batch["background_uses"]]
+        return pa.record_batch(terms, ["term", *MODELS, "uses"])
+
+    def bigram_terms(batch: pa.RecordBatch) -> pa.RecordBatch:
+        before, after = np.divmod(batch["bigram"].to_numpy(), tokens)
+        uses = _columns(batch, USES) + shared.value[0].take(after, axis=1, mode="clip")
+        followers = _columns(batch, FOLLOWERS) + shared.value[1].take(before, axis=1, mode="clip")
+        backed_off = np.maximum(followers, 1) * unigrams(uses)
         gains = _units(1 + np.maximum(_columns(batch) - 1, 0) / backed_off)
-        return pa.record_batch([batch["bigram"], *gains, batch["frequent"]], batch.schema.names)
-
-    is_frequent = _at_least(counts, "background", frequent_share)
-    repeated = counts.where("background > 1").withColumn("frequent", is_frequent)
-    gains = materialize(repeated.mapInArrow(lambda batches: map(gain, batches), repeated.schema))
-    frequent = gains.where("frequent").toArrow()
+        return pa.record_batch([batch["bigram"], *-gains, batch["background"]], ["term", *MODELS, "uses"])
+
+    rare, repeated = by_token.where(F.col("token") >= first_rare), counts.where("background > 1")
+    repeated = _with_rare_figures(repeated, context, first_rare, rare.select("token", *FOLLOWERS))
+    repeated = _with_rare_figures(repeated, word, first_rare, rare.select("token", *USES))
+    schema = "term bigint, target bigint, background bigint, uses bigint"
+    of_words = rare.mapInArrow(lambda batches: map(word_terms, batches), schema)
+    of_bigrams = repeated.mapInArrow(lambda batches: map(bigram_terms, batches), schema)
+    terms = materialize(of_words.union(of_bigrams))
+    is_frequent = F.col("uses") >= frequent_share * background_total
+    frequent = terms.where(is_frequent).toArrow()
     return BigramModels(
         vocabulary=vocabulary,
-        context_losses=_units(uses / followers),
-        word_losses=_units(1 / unigrams),
-        frequent_bigrams=frequent["bigram"].to_numpy(),
-        frequent_gains=_columns(frequent),
-        rare_gains=gains.where("NOT frequent").drop("frequent"),
+        common_losses=back_off_losses(*np.split(figures[:, :first_rare], 2)),
+        frequent_terms=frequent["term"].to_numpy(),
+        frequent_losses=_columns(frequent),
+        rare_losses=terms.where(~is_frequent).drop("uses"),
     )
 
 
-def score_documents(documents: DataFrame, models: BigramModels) -> DataFrame:
-    """doc_id, n_tokens, target_bits and background_bits (per token), and score, their difference.
-
-    The lower the score, the more a document is like the target. Tokens are the words and one closing
-    boundary. A text that is null or has no word has no tokens and null figures. Rows that share a doc_id
-    are scored as one document, and so are the rows without one.
-    """
-    texts = texts_of(documents, F.col("doc_id").cast("long").alias("doc_id"))
-    context = documents.sparkSession.sparkContext
-    indexes = context.broadcast((pd.Index(models.vocabulary), pd.Index(models.frequent_bigrams)))
-    # Position -1, which a bigram gets that is not frequent, reads the appended zero.
+def _scores(tokenized: DataFrame, models: BigramModels) -> DataFrame:
+    tokens, first_rare = models.vocabulary.tokens, models.vocabulary.first_rare
+    context, buckets = tokenized.sparkSession.sparkContext, _bucket_count(tokenized, tokens)
+    frequent = context.broadcast(pd.Index(models.frequent_terms))
+    # Rare tokens, which are clipped, and terms that are not frequent, at position -1, read the appended zero.
     tables = context.broadcast(
-        (models.context_losses, models.word_losses, np.pad(models.frequent_gains, ((0, 0), (0, 1))))
+        [np.pad(losses, ((0, 0), (0, 1))) for losses in (models.common_losses, models.frequent_losses)]
     )
 
+    def terms_of(bigrams: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        words = bigrams % tokens
+        rare = np.flatnonzero(words >= first_rare)
+        return np.insert(bigrams, rare, tokens**2 + words[rare]), bounds + np.searchsorted(rare, bounds)
+
     def local_losses(block: pa.RecordBatch) -> dict:
-        vocabulary, frequent = indexes.value
-        bigrams, bounds = _bigrams(block["text"], vocabulary)
-        (before, word), place = np.divmod(bigrams, len(vocabulary) + 2), frequent.get_indexer(bigrams)
+        bigrams, bounds = _bigrams(block["text"], tokens)
+        terms, offsets = terms_of(bigrams, bounds)
+        words, place = bigrams % tokens, frequent.value.get_indexer(terms)
         losses = {
-            model: row_sums(of_context[before] + of_word[word] - gains[place], bounds)
-            for model, of_context, of_word, gains in zip(MODELS, *tables.value, strict=True)
+            model: row_sums(of_word.take(words, mode="clip"), bounds) + row_sums(of_term[place], offsets)
+            for model, of_word, of_term in zip(MODELS, *tables.value, strict=True)
         }
         return {"doc_id": block["doc_id"], "n_tokens": np.diff(bounds), **losses}
 
     def rare_uses(block: pa.RecordBatch) -> dict:
-        vocabulary, frequent = indexes.value
-        bigrams, bounds = _bigrams(block["text"], vocabulary)
-        rare = frequent.get_indexer(bigrams) < 0
-        return {"doc_id": block["doc_id"].take(row_numbers(bounds)[rare]), "bigram": bigrams[rare]}
+        terms, offsets = terms_of(*_bigrams(block["text"], tokens))
+        rare = frequent.value.get_indexer(terms) < 0
+        rows, ids = row_numbers(offsets)[rare], block["doc_id"]
+        owners = (each.to_numpy(zero_copy_only=False)[rows] for each in (ids.fill_null(0), ids.is_null()))
+        return parcelled([terms[rare], *owners], USE_RECORD, buckets)
+
+    def rare_entries(batch: pa.RecordBatch) -> pa.RecordBatch:
+        return pa.record_batch(parcelled(list(_columns(batch, LOSS_RECORD.names)), LOSS_RECORD, buckets))
+
+    def charge(uses: np.ndarray, entries: np.ndarray) -> dict:
+        ids = pa.array(uses["doc_id"].copy(), mask=uses["lacks_id"].copy())
+        return {"doc_id": ids} | {model: entries[model].copy() for model in MODELS}
 
     loss_schema = "doc_id bigint, n_tokens bigint, target bigint, background bigint"
-    losses = map_blocks(texts, local_losses, loss_schema)
-    gained = map_blocks(texts, rare_uses, "doc_id bigint, bigram bigint").join(models.rare_gains, "bigram")
-    rebates = gained.select("doc_id", *((-F.col(model)).alias(model) for model in MODELS))
+    losses = map_blocks(tokenized, local_losses, loss_schema)
+    uses = map_blocks(tokenized, rare_uses, PARCELS)
+    entries = models.rare_losses.mapInArrow(lambda batches: map(rare_entries, batches), PARCELS)
+    charge_schema = "doc_id bigint, target bigint, background bigint"
+    joined = join_parcels(uses, USE_RECORD, entries, LOSS_RECORD, charge, charge_schema)
     sums = (F.sum(name).alias(name) for name in ("n_tokens", *MODELS))
-    totals = losses.unionByName(rebates, allowMissingColumns=True).groupBy("doc_id").agg(*sums)
+    totals = losses.unionByName(joined, allowMissingColumns=True).groupBy("doc_id").agg(*sums)
 
     def per_token(units: Column) -> Column:
         return F.try_divide(units, F.col("n_tokens") * UNITS_PER_BIT)
@@ -188,3 +331,49 @@ def score_documents(documents: DataFrame, models: BigramModels) -> DataFrame:
         *(per_token(F.col(model)).alias(f"{model}_bits") for model in MODELS),
         per_token(F.col("target") - F.col("background")).alias("score"),
     )
+
+
+def _trust(trusted: Column) -> Column:
+    return F.coalesce(trusted, F.lit(False)).alias("trusted")
+
+
+def _doc_id() -> Column:
+    return F.col("doc_id").cast("long").alias("doc_id")
+
+
+def fit_models(
+    documents: DataFrame, trusted: Column, min_word_share: float = 1e-6, frequent_share: float = 1e-6
+) -> BigramModels:
+    """Count both models over the whole `text` of every row. A to Z count as lower case.
+
+    The vocabulary holds every word that occurs twice in the trusted texts. With nothing trusted it is
+    empty and the target model is uniform. Words are common from `min_word_share` of the trusted texts, and
+    terms are frequent from `frequent_share` of the corpus. The two shares bound all that is collected and
+    broadcast, and neither affects any score. Null in `trusted` is false, and repeated rows count each time.
+    """
+    texts = texts_of(documents, _trust(trusted))
+    with _releasing_shuffles(documents.sparkSession):
+        vocabulary = _shared_vocabulary(texts.where("trusted"), min_word_share)
+        return _fit(_tokenized(texts, vocabulary), vocabulary, frequent_share)
+
+
+def score_documents(documents: DataFrame, models: BigramModels) -> DataFrame:
+    """doc_id, n_tokens, target_bits and background_bits (per token), and score, their difference.
+
+    The lower the score, the more a document is like the target. Tokens are the words and one closing
+    boundary. A text that is null or has no word has no tokens and null figures. Rows that share a doc_id
+    are scored as one document, and so are the rows without one.
+    """
+    with _releasing_shuffles(documents.sparkSession):
+        return _scores(_tokenized(texts_of(documents, _doc_id()), models.vocabulary), models)
+
+
+def fit_and_score(
+    documents: DataFrame, trusted: Column, min_word_share: float = 1e-6, frequent_share: float = 1e-6
+) -> DataFrame:
+    """`score_documents` under `fit_models` of the same documents, looking their words up only once."""
+    texts = texts_of(documents, _doc_id(), _trust(trusted))
+    with _releasing_shuffles(documents.sparkSession):
+        vocabulary = _shared_vocabulary(texts.where("trusted"), min_word_share)
+        tokenized = _tokenized(texts, vocabulary)
+        return _scores(tokenized, _fit(tokenized, vocabulary, frequent_share))

@@ -29,8 +29,7 @@ def piece_encodings(spark: SparkSession, data_dir: str, model_path: str | None =
 
 def cross_entropy_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document by how much better the documents labelled as good predict it than all do."""
-    models = cross_entropy.fit_models(_documents_with_trust(spark, data_dir), F.col("trusted"))
-    return cross_entropy.score_documents(read_corpus(spark, data_dir), models)
+    return cross_entropy.fit_and_score(_documents_with_trust(spark, data_dir), F.col("trusted"))
 
 
 def balanced_shards(spark: SparkSession, data_dir: str, shards: int = 40) -> DataFrame:

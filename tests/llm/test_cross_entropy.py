@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from staylens.llm import queries
-from staylens.llm.cross_entropy import fit_models, score_documents
+from staylens.llm.cross_entropy import fit_and_score, fit_models, score_documents
 from staylens.llm.tables import read_corpus
 from tests.llm.support import ODD_TEXTS, by_id, prose, words_of
 
@@ -53,6 +53,36 @@ def test_losses_equal_the_plain_models_wherever_bigrams_are_looked_up(corpus, fr
             assert rows[at][1:] == (0, None, None, None)
 
 
+def test_scores_are_equal_whichever_words_are_broadcast(corpus):
+    documents = corpus([*(prose(seed, 90, "abc") for seed in range(30)), *ODD_TEXTS])
+    trusted = F.col("doc_id") < 8
+    expected = by_id(score_documents(documents, fit_models(documents, trusted, 0.0)))
+    for word_share, frequent_share in [(0.01, 0.002), (2.0, 2.0)]:
+        models = fit_models(documents, trusted, word_share, frequent_share)
+        assert by_id(score_documents(documents, models)) == expected
+        assert len(models.vocabulary.common) <= 1 / word_share
+        assert len(models.frequent_terms) <= 1 / frequent_share
+    assert by_id(fit_and_score(documents.repartition(7), trusted, 0.01)) == expected
+
+
+def test_rare_words_keep_their_own_losses_in_unseen_texts_over_many_blocks(spark, corpus):
+    training = [prose(seed, 90, "abc") for seed in range(20)]
+    unseen = [*(prose(seed, 40, "abcd") for seed in range(20, 30)), "nothing known"]
+    counts = Counter(word for text in training[:8] for word in words_of(text))
+    vocabulary = {word for word, uses in counts.items() if uses > 1}
+    target, background = plain_model(training[:8], vocabulary), plain_model(training, vocabulary)
+
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
+    try:
+        models = fit_models(corpus(training), F.col("doc_id") < 8, 0.01, 0.002)
+        rows = by_id(score_documents(corpus([*unseen, "", None, ""]), models))
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert len(rows) == len(unseen) + 3
+    for at, text in enumerate(unseen):
+        assert rows[at][2:4] == pytest.approx((target(text), background(text)), abs=1e-5)
+
+
 def test_nothing_trusted_repeated_rows_and_empty_tables(corpus):
     once = corpus(["a b a b"])
     twice = once.union(once)
