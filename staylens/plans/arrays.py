@@ -33,6 +33,18 @@ def as_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def as_sparse_vectors(size: int, offsets: np.ndarray, indices: np.ndarray, values: np.ndarray) -> pa.StructArray:
+    """Rows of rising indices and their values, cut at `offsets`, in the Arrow form of Spark ML's vectors."""
+    offsets, rows = np.asarray(offsets, np.int32), len(offsets) - 1
+    fields = {
+        "type": np.zeros(rows, np.int8),
+        "size": np.full(rows, size, np.int32),
+        "indices": pa.ListArray.from_arrays(offsets, indices.astype(np.int32, copy=False)),
+        "values": pa.ListArray.from_arrays(offsets, values.astype(np.float64, copy=False)),
+    }
+    return pa.record_batch(fields).to_struct_array()
+
+
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """Scale every row to length 1; zero rows stay zero."""
     lengths = np.linalg.norm(matrix, axis=1, keepdims=True)

@@ -6,6 +6,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from staylens.plans.joins import lookup
 from staylens.plans.scratch import materialize
@@ -51,12 +53,13 @@ def search_in_tiles(
     search: Callable[[pa.Table, pa.Table], pa.Table],
     tile_rows: int | None = None,
     whole: bool = False,
+    schema: str = HITS_SCHEMA,
 ) -> DataFrame:
     """Run `search(requests, items)` so that each request meets every item of its key exactly once.
 
     Requests carry `query_id` and items `item_id`. A key with many items is cut into shards and one
-    with many requests into lanes; each lane and shard form a tile. `search` returns a `hits_table`
-    of the best few items per request, so no table of pairs exists. Both inputs are read twice.
+    with many requests into lanes; each lane and shard form a tile. `search` returns a few rows of
+    `schema` per request, by default a `hits_table`, so no table of pairs exists. Both inputs are read twice.
     With `whole`, the caller has bounded each key's items and they are not cut.
     """
     item_rows = tile_rows or limit(items, "tileRows")
@@ -75,12 +78,11 @@ def search_in_tiles(
         # Renaming gives the columns new identities, which both sides need if they share a source.
         return copies.toDF(*copies.columns).repartition(tasks, *tile).groupBy(*tile)
 
+    nothing = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
+
     def run(lane: pa.Table, shard: pa.Table) -> pa.Table:
-        if len(lane) and len(shard):
-            return search(lane, shard)
-        none = np.empty(0, np.int64)
-        return hits_table(none, none, none, np.empty(0), 0)
+        return search(lane, shard) if len(lane) and len(shard) else nothing
 
     by_lane = placed(requests, "query_id", "_lane", "_shard")
     by_shard = placed(items, "item_id", "_shard", "_lane")
-    return by_lane.cogroup(by_shard).applyInArrow(run, HITS_SCHEMA)
+    return by_lane.cogroup(by_shard).applyInArrow(run, schema)
