@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from staylens.llm.columns import or_blank
 
@@ -45,7 +46,10 @@ def blocks(batches: Iterable[pa.RecordBatch], size: int = BLOCK_BYTES) -> Iterat
 
 
 def map_blocks(
-    texts: DataFrame, compute: Callable[[pa.RecordBatch], Mapping], schema: str, size: int = BLOCK_BYTES
+    texts: DataFrame,
+    compute: Callable[[pa.RecordBatch], Mapping],
+    schema: StructType | str,
+    size: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Turn each block of `texts_of` rows into columns of the given schema."""
     return texts.mapInArrow(

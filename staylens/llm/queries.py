@@ -5,17 +5,26 @@ from pyspark.sql import functions as F
 
 from staylens.functions.literals import or_zero
 from staylens.llm import (
+    chat,
     cross_entropy,
+    hard_negatives,
     language,
     minhash,
     mixing,
+    periodic_runs,
     personal_data,
     pieces,
     quality,
     range_join,
     sharding,
+    toxicity,
 )
-from staylens.llm.tables import read_corpus, with_trust
+from staylens.llm.tables import join_on_id, read_corpus, with_trust
+
+
+def _held_out() -> Column:
+    """Whether a document is in the quarter whose labels no model learns from."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
 
 
 def _documents_with_trust(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +58,11 @@ def balanced_shards(spark: SparkSession, data_dir: str, shards: int = 40) -> Dat
     )
 
 
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn every conversation into a training example with loss flags, and check its order of turns."""
+    return chat.format_chats(read_corpus(spark, data_dir, "conversations"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix the sources to their target weights and tell how many words are taken of each document."""
     sizes = mixing.document_sizes(read_corpus(spark, data_dir))
@@ -69,8 +83,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language, with a quarter of the documents held out from learning."""
-    documents = read_corpus(spark, data_dir)
-    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    documents, held_out = read_corpus(spark, data_dir), _held_out()
     found = language.predicted_language(documents, language.fit_automata(documents.where(~held_out)))
     judged = documents.select("doc_id", held_out.alias("held_out"), found.alias("found"))
     return judged.select("doc_id", "held_out", "found.*").withColumnRenamed("lang", "lang_pred")
@@ -105,3 +118,28 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         listed("spans").alias("spans"),
         F.array_max("spans.score").alias("top_score"),
     )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = toxicity.THRESHOLD) -> DataFrame:
+    """Score every document for toxicity, with the labels of a quarter of them held out from learning."""
+    documents, labels = read_corpus(spark, data_dir), read_corpus(spark, data_dir, "labels")
+    known = labels.where(~_held_out() & F.col("toxic").isin(0, 1))
+    verdicts = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    scored = toxicity.fit_toxicity(join_on_id(documents, verdicts)).score(documents, threshold)
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", "predicted")
+
+
+def repeated_runs(
+    spark: SparkSession,
+    data_dir: str,
+    min_words: int = periodic_runs.MIN_WORDS,
+    min_repeats: int = periodic_runs.MIN_REPEATS,
+) -> DataFrame:
+    """Find the stretches in which each document repeats itself, and collapse each to one period."""
+    return periodic_runs.find_runs(read_corpus(spark, data_dir), min_words, min_repeats)
+
+
+def hard_negative_triples(spark: SparkSession, data_dir: str, anchor_every: int = 50) -> DataFrame:
+    """Mine (anchor, positive, negative) triples from all embeddings, for every so many ids as anchors."""
+    embeddings = read_corpus(spark, data_dir, "embeddings")
+    return hard_negatives.mine_hard_negatives(embeddings, F.col("vec_id") % anchor_every == 0)
