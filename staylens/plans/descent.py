@@ -61,6 +61,13 @@ def logistic(logits: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(logits / 2)) / 2
 
 
+def adam_direction(mean: np.ndarray, square: np.ndarray, slope: np.ndarray, step: int) -> np.ndarray:
+    """Fold a gradient into its running moments, in place, and return the direction of Adam's step."""
+    mean += 0.1 * (slope - mean)
+    square += 0.01 * (slope * slope - square)
+    return mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
+
+
 def _improve(start: Layers, unpack, gradients, rate: float, decay: float, seed: int, shard: pa.RecordBatch):
     """Run AdamW over one shard; return its row count and the weights times that count."""
     layers = [layer.copy() for layer in start]
@@ -69,14 +76,20 @@ def _improve(start: Layers, unpack, gradients, rate: float, decay: float, seed:
     for step, chosen in enumerate(filter(len, np.array_split(order, STEPS_PER_PASS)), 1):
         slopes = gradients(layers, *(column[chosen] for column in columns))
         for layer, (mean, square), slope in zip(layers, moments, slopes, strict=True):
-            mean += 0.1 * (slope - mean)
-            square += 0.01 * (slope * slope - square)
-            scale = np.sqrt(square / (1 - 0.99**step)) + 1e-8
-            layer -= rate * (mean / (1 - 0.9**step) / scale + decay * layer)
+            layer -= rate * (adam_direction(mean, square, slope, step) + decay * layer)
     return (len(shard), *(len(shard) * WEIGHT_UNIT * np.rint(layer / WEIGHT_UNIT) for layer in layers))
 
 
-def _per_shard(improve: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+def in_shards(examples: DataFrame, keys: Sequence[str], total: int, seed: int) -> DataFrame:
+    """A stored table with one row per shard of the `total` examples, which `keys` identify."""
+    dealt = examples.withColumn("_lot", ticket("training order", seed, *keys))
+    shard = F.pmod("_lot", F.lit(total // SHARD_ROWS + 1)).alias("shard")
+    by_shard = dealt.select(shard, F.struct("*").alias("row")).repartition(task_count(examples), "shard")
+    return materialize(by_shard.groupBy("shard").agg(F.collect_list("row").alias("rows")))
+
+
+def per_shard(improve: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Apply `improve` to the examples of each row of `in_shards`, in an order that no layout affects."""
     for batch in batches:
         for rows in batch["rows"]:
             yield improve(pa.RecordBatch.from_struct_array(rows.values).sort_by("_lot"))
@@ -96,15 +109,11 @@ def descend(
     `unpack` turns a batch into arrays with one row per example, and `gradients(layers, *arrays)`
     gives the gradient of a minibatch's loss.
     """
-    shards = examples.count() // SHARD_ROWS + 1
-    dealt = examples.withColumn("_lot", ticket("training order", seed, *keys))
-    dealt = dealt.select(F.pmod("_lot", F.lit(shards)).alias("shard"), F.struct("*").alias("row"))
-    by_shard = dealt.repartition(task_count(examples), "shard").groupBy("shard")
-    packed = materialize(by_shard.agg(F.collect_list("row").alias("rows")))
+    packed = in_shards(examples, keys, examples.count(), seed)
     for done in range(PASSES):
         rate = LEARNING_RATE * (1 - done / PASSES)
         improve = partial(_improve, layers, unpack, gradients, rate, decay, seed + done)
-        if (summary := summarize_tasks(packed, partial(_per_shard, improve))) is None:
+        if (summary := summarize_tasks(packed, partial(per_shard, improve))) is None:
             break
         rows, *totals = summary
         layers = [total / rows for total in totals]

@@ -15,12 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from staylens.sources import files
 
 _scope_folders: ContextVar[list[str] | None] = ContextVar("scope_folders", default=None)
-_scratch_tables: WeakSet[DataFrame] = WeakSet()
+_stored_tables: WeakSet[DataFrame] = WeakSet()
 
 
 def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    return (configured or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    by_default = warehouse.startswith("file:") and warehouse.endswith("/spark-warehouse")
+    if not configured and by_default and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach.")
+    return (configured or warehouse).rstrip("/")
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -56,11 +60,15 @@ def output_path(spark: SparkSession, out_dir: str | None, name: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into a scratch table and return that table, unless they are one."""
-    if rows in _scratch_tables:
+    if rows in _stored_tables:
         return rows
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
-    stored = spark.read.schema(rows.schema).parquet(path)
-    _scratch_tables.add(stored)
-    return stored
+    return as_stored(spark.read.schema(rows.schema).parquet(path))
+
+
+def as_stored(table: DataFrame) -> DataFrame:
+    """Mark the plain scan of a table that will not change, so that `materialize` makes no copy of it."""
+    _stored_tables.add(table)
+    return table

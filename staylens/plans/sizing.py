@@ -20,12 +20,16 @@ LIMITS = {
     # it which neighbours an approximate search finds.
     "cellRows": 250,
     "districtRows": 100_000,
+    # Documents per city bucket that the search index aims at.
+    "bucketRows": 200_000,
 }
 
 # Stored bytes per core below which a scan is unlikely to have a split for every core.
 BYTES_PER_CORE = 32 << 20
 # The fewest stored bytes that are worth a task of their own.
 BYTES_PER_TASK = 16 << 10
+# Stored bytes of examples for each task of an iterative Spark ML trainer.
+TRAINING_TASK_BYTES = 64 << 20
 # What any value takes in memory, besides the content of a text, array or map.
 VALUE_BYTES = 8
 
@@ -114,3 +118,8 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """
     tasks = _tasks_for_modest_input(rows)
     return rows.repartition(tasks, *keys) if tasks else rows
+
+
+def in_training_tasks(stored: DataFrame) -> DataFrame:
+    """Gather stored examples into few, full tasks. In every step of training, each shuffles a whole gradient."""
+    return stored.coalesce(input_bytes(stored) // TRAINING_TASK_BYTES + 1)

@@ -24,6 +24,11 @@ def fifth(rows: int) -> int:
     return -(-rows // 5)
 
 
+def tenth(rows: int) -> int:
+    """A tenth of the rows, rounded up."""
+    return -(-rows // 10)
+
+
 def nearest_fifth(rows: int) -> int:
     """A fifth of the rows, to the nearest whole number."""
     return (rows + 2) // 5
@@ -52,15 +57,17 @@ def held_out(
     size: Callable[[int], int],
     stratum: str | None = None,
     seed: int = SEED,
+    purpose: str = "fold",
 ) -> Column:
     """A condition that holds for exactly `size(n)` of the n rows, or of each stratum's n rows.
 
     `keys` must identify a row, and strata must be few, like class labels. Each row draws a 64-bit
     ticket from its keys, and the lowest tickets are held out. The last of them is found by radix
     selection: each pass counts the tickets still in question by their next ten bits. The condition
-    reads only the keys and the stratum, so it also splits any table that carries them.
+    reads only the keys and the stratum, so it also splits any table that carries them. Splits for
+    different purposes are independent.
     """
-    draw = ticket("fold", seed, *keys)
+    draw = ticket(purpose, seed, *keys)
     group = F.col(stratum) if stratum else F.lit("all")
 
     def per_stratum(compare: Callable, value: Column, cuts: dict) -> Column:

@@ -29,16 +29,21 @@ def claim(spark: SparkSession, path: str) -> bool:
     return system.createNewFile(located)
 
 
-def write_json(spark: SparkSession, path: str, value) -> None:
-    """Store a value as one line of JSON. Numpy arrays become lists."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Store a small file."""
     system, located = locate(spark, path)
     stream = system.create(located, True)
     try:
-        stream.write(json.dumps(value, default=lambda array: array.tolist()).encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_json(spark: SparkSession, path: str, value) -> None:
+    """Store a value as one line of JSON. Numpy arrays become lists."""
+    write_bytes(spark, path, json.dumps(value, default=lambda array: array.tolist()).encode())
+
+
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """The whole content of a small file."""
     system, located = locate(spark, path)

@@ -18,6 +18,8 @@ logger = logging.getLogger(__name__)
 
 LOG_SCHEMA = "model_name string, version int, entry string, kind string, entry_value double"
 
+Metrics = Mapping[str, float | None]
+
 
 class ModelNotFound(LookupError):
     """The registry holds no finished run of the model or version asked for."""
@@ -44,14 +46,18 @@ class ModelRegistry:
         name: str,
         save: Callable[[SparkSession, str], None],
         params: Mapping[str, float],
-        metrics: Mapping[str, float | None],
+        metrics: Metrics | Callable[[str], Metrics],
     ) -> int:
-        """Store a run as the model's next version. `save` writes the model into a given folder."""
+        """Store a run as the model's next version. `save` writes the model into a given folder.
+
+        `metrics` may be a function of that folder, to measure the model as it was saved.
+        """
         version = len(files.matching(self.spark, f"{self.root}/{name}/v*")) + 1
         while not files.claim(self.spark, f"{self._folder(name, version)}/_CLAIMED"):
             version += 1
         folder = self._folder(name, version)
         save(self.spark, folder)
+        metrics = metrics(folder) if callable(metrics) else metrics
         entries = [
             dict(model_name=name, version=version, entry=entry, kind=kind, entry_value=value)
             for kind, values in (("param", params), ("metric", metrics))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staylens.plans.scratch import materialize
 from staylens.sources import files
 from staylens.sources.schemas import TABLE_SCHEMAS
 
@@ -30,7 +31,17 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Store the rows in place of any earlier table at `path`, and return them as stored."""
+    """Store the rows in place of any earlier table at `path`, and return them as stored.
+
+    An earlier table is left alone until all new rows have been computed into scratch space. So it outlasts
+    a job that fails, unless that happens in the final plain copy, and the rows may be derived from it.
+    """
+    replacing = files.exists(rows.sparkSession, path)
+    return overwrite_table(materialize(rows) if replacing else rows, path, partition_by)
+
+
+def overwrite_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """`write_table` straight over a table that nobody reads any more."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(path)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
