@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.operators.vectors import neighbours, table
+from staylens.operators.vectors.growing import GrowingIndex
 from staylens.operators.vectors.kmeans import cluster
 from staylens.plans.scratch import output_path
 from staylens.sources import files
@@ -26,6 +27,14 @@ def knn_approximate(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return neighbours.approximate_neighbours(*_probes_and_vectors(spark, data_dir), folder)
 
 
+def knn_lsh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Add the new hotel vectors to the stored hash tables and retrieve each probe's neighbours from them."""
+    probes, vectors = _probes_and_vectors(spark, data_dir)
+    index = GrowingIndex(spark, output_path(spark, out_dir, "hashed_vectors"), key="row_idx")
+    index.add(vectors)
+    return index.neighbours(probes).select("probe_id", "place", "row_idx", "hotel_id", "cosine")
+
+
 def knn_recall(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Measure per probe how much of the exact answer the approximate index returns."""
     approximate = knn_approximate(spark, data_dir, out_dir)

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from staylens.operators.index.live import LiveIndex
 from staylens.operators.inputs import home_listings
 from staylens.operators.towers.item_tower import saved_item_tower
+from staylens.operators.vectors.growing import GrowingIndex
 from staylens.sources.registry import registry_in
 from staylens.sources.tables import read_table
-from staylens.streaming import changes, searches, sessions
+from staylens.streaming import changes, searches, sessions, vectors
 from staylens.streaming.batches import read_stream
 
 
@@ -70,3 +71,10 @@ def watch_embeddings(
     tower = saved_item_tower(registry_in(spark, out_dir))
     changes.start_embeddings(stream, tower, location, interval).awaitTermination()
     return changes.read_embeddings(spark, location)
+
+
+def watch_vectors(spark: SparkSession, inbox: str, location: str, interval: str | None = None) -> DataFrame:
+    """Keep each hotel's latest vector searchable as vectors arrive."""
+    stream = read_stream(spark, inbox, "hotel_vectors")
+    vectors.start_vector_upkeep(stream, location, interval).awaitTermination()
+    return GrowingIndex(spark, location).entries.read()

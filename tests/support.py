@@ -85,3 +85,32 @@ def valid_vectors(data_dir):
     """The valid rows of hotel_vectors as a pandas frame, in order of delivery."""
     sql = "SELECT row_idx, hotel_id, vector FROM valid_vectors WHERE source = 'hotel_vectors'"
     return run_sql(data_dir, sql).sort_by("row_idx").to_pandas()
+
+
+def file_times(folder):
+    """When each file under a folder was last written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def share_of_true_neighbours(found, probes, vectors):
+    """The share of (probe_id, cosine) rows that are as near as the last of their probe's true neighbours.
+
+    `probes` maps an id to its vector and k. Each probe must have as many rows as it can get.
+    """
+    found, items, good = found.toPandas(), unit(vectors), 0
+    for probe_id, (vector, k) in probes.items():
+        cosines, truth = found.cosine[found.probe_id == probe_id], np.sort(items @ unit(vector))[-k:]
+        assert len(cosines) == len(truth)
+        good += (cosines >= truth[0] - 1e-6).sum()
+    return good / len(found)
+
+
+def valid_probes(data_dir):
+    """The vector and k of each row of vector_requests that can be answered."""
+    rows = pq.read_table(Path(data_dir) / "vector_requests.parquet").to_pylist()
+    asked = {row["probe_id"]: (np.array(row["query_vector"] or [], float), row["top_k"]) for row in rows}
+    return {
+        probe_id: (vector, k or 100)
+        for probe_id, (vector, k) in asked.items()
+        if len(vector) == 24 and np.isfinite(vector).all() and vector.any() and (k is None or k > 0)
+    }
