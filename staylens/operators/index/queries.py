@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylens.operators.index import documents, serving
+from staylens.operators.index import cities, documents, serving, stored
 from staylens.operators.index.live import LiveIndex
 from staylens.operators.inputs import home_listings, registry_with_classifier
 from staylens.operators.search.rules import RESULT_COUNT
@@ -16,15 +16,15 @@ def search_index_build(spark: SparkSession, data_dir: str, out_dir: str | None =
     has_vectors = files.exists(spark, table_path(data_dir, "hotel_vectors"))
     vectors = read_table(spark, data_dir, "hotel_vectors") if has_vectors else None
     location = output_path(spark, out_dir, "search_index")
-    return documents.build_index(home_listings(spark, data_dir), vectors, location)
+    return stored.build_index(home_listings(spark, data_dir), vectors, location)
 
 
 def _built_index(spark: SparkSession, data_dir: str, out_dir: str | None) -> str:
     out_dir = out_dir or scratch_folder(spark)
     location = output_path(spark, out_dir, "search_index")
     try:
-        documents.current_folder(spark, location)
-    except documents.IndexNotFound:
+        stored.SearchIndex.open(spark, location)
+    except stored.IndexNotFound:
         search_index_build(spark, data_dir, out_dir)
     return location
 
@@ -45,6 +45,12 @@ def index_vector_retrieve(spark: SparkSession, data_dir: str, out_dir: str | Non
     return serving.nearest_documents(probes, _built_index(spark, data_dir, out_dir))
 
 
+def index_city_retrieve(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fetch each destination's documents from its own part of the index, which is built first if missing."""
+    lookups = read_table(spark, data_dir, "vector_requests")
+    return cities.city_documents(lookups, _built_index(spark, data_dir, out_dir))
+
+
 def index_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, before a load, how many documents would be accepted or rejected, and why."""
     vectors = read_table(spark, data_dir, "hotel_vectors")

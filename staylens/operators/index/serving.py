@@ -1,45 +1,55 @@
-"""Answering searches from the stored index, without going back to the tables it was built from."""
+"""Answering searches from the stored index, without going back to the tables it was built from.
+
+Hits are found in the index's narrow tables. Full documents are read last, from the hits' buckets alone.
+"""
 
 import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylens.functions.masks import name_mask
-from staylens.functions.text import match_key
 from staylens.operators.catalog.dictionaries import with_city_words
-from staylens.operators.index.documents import (
-    IndexNotFound,
-    current_folder,
-    index_documents,
-    read_index,
-    read_sections,
-)
-from staylens.operators.search.rules import RESULT_COUNT, best_per_search, kinds_of, search_wishes
+from staylens.operators.index.documents import SHOWN_FIELDS
+from staylens.operators.index.stored import IndexNotFound, SearchIndex, build_index
+from staylens.operators.search.rules import ANYWHERE, RESULT_COUNT, best_per_search, search_wishes
 from staylens.operators.understanding.budget import with_budget_tier
-from staylens.operators.understanding.destination import Gazetteer
 from staylens.operators.understanding.parsing import located_searches, parsed_searches
 from staylens.operators.understanding.spelling import Speller
-from staylens.operators.vectors.cells import CellIndex
-from staylens.operators.vectors.neighbours import candidate_count, largest_k, probe_queries
-from staylens.plans.joins import lookup
+from staylens.operators.vectors.cells import TARGET_RECALL
+from staylens.operators.vectors.neighbours import probe_queries
+from staylens.plans.joins import salted_join
 from staylens.plans.ordering import explode_ranked
-from staylens.plans.scratch import materialize
+from staylens.plans.scratch import materialize, scratch_folder
 from staylens.sources.registry import ModelRegistry
-from staylens.vocabulary import LISTING_AMENITIES
+from staylens.sources.upserts import among
 
 logger = logging.getLogger(__name__)
 
-SHOWN_FIELDS = (
-    "id", "name", "city", "country", "stars", "rating",
-    "address", "attractions", "description", "amenities", "phone", "fax",
-)
 READING = (
     "corrected", "destination", "checkin", "checkout", "guests", "max_price",
     "wanted_amenities", "flexible", "tier",
 )
-# The vector cells are built to serve at least this many neighbours per probe.
-MIN_DEPTH = 200
+
+
+def _with_documents(hits: DataFrame, index: SearchIndex) -> DataFrame:
+    """Add the `SHOWN_FIELDS` to rows with a document's id and bucket."""
+    hits = materialize(hits)
+    documents = index.in_buckets(row.bucket for row in hits.select("bucket").distinct().collect())
+    wanted = documents.select(*SHOWN_FIELDS).join(materialize(hits.select("id").distinct()), "id", "left_semi")
+    return salted_join(hits, wanted, ["id"], "inner")
+
+
+def _open_or_improvise(log: DataFrame, location: str, fallback_listings: DataFrame | None) -> SearchIndex:
+    spark = log.sparkSession
+    try:
+        return SearchIndex.open(spark, location)
+    except IndexNotFound as missing:
+        if fallback_listings is None:
+            raise
+        logger.warning("Answering from the catalogue: %s", missing)
+    improvised = scratch_folder(spark)
+    build_index(fallback_listings, None, improvised)
+    return SearchIndex.open(spark, improvised)
 
 
 def search_responses(
@@ -56,48 +66,28 @@ def search_responses(
     index at `location`, the documents come from `fallback_listings`. Without a saved classifier the tier
     is null.
     """
-    try:
-        stored = read_sections(log.sparkSession, location)
-    except IndexNotFound as missing:
-        if fallback_listings is None:
-            raise
-        logger.warning("Answering from the catalogue: %s", missing)
-        stored = materialize(index_documents(fallback_listings, None))
-    # A town whose documents were all rejected is still a place that people ask for.
-    cities = Gazetteer.of(stored.select(F.col("city").alias("city_name")))
+    index = _open_or_improvise(log, location, fallback_listings)
+    cities = index.gazetteer()
     speller = Speller.of(materialize(with_city_words(lexicon, cities.names)))
     located = located_searches(log, speller, cities, "date_entities")
     parsed = parsed_searches(located, "corrected").withColumnRenamed("amenities", "wanted_amenities")
-    searches = with_budget_tier(materialize(parsed), registry, F.lit(True))
-
-    documents = stored.where("section = 'indexed'")
-    # Ids rise with line numbers, so ties go the same way by either.
-    hotels = documents.select(
-        match_key("city").alias("city"),
-        "line_no",
-        F.col("id").alias("hotel_id"),
-        "rating",
-        name_mask("amenities", LISTING_AMENITIES).alias("offered"),
-    )
-    answered = best_per_search(search_wishes(searches, *READING), materialize(kinds_of(hotels, k)), k)
-    hits = explode_ranked(answered, "best").withColumnRenamed("hotel_id", "id")
-    responses = lookup(hits, documents.select(*SHOWN_FIELDS), "id")
-    return responses.select("search_id", "place", *READING, "score", *SHOWN_FIELDS)
-
-
-def nearest_documents(probes: DataFrame, location: str) -> DataFrame:
-    """Each valid probe's nearest documents in full, by approximate search over their tower vectors.
-
-    The vector cells are stored with the current build of the index when they are first needed, and are
-    built again only for probes that ask for more neighbours than they serve.
+    wishes = search_wishes(with_budget_tier(materialize(parsed), registry, F.lit(True)), *READING)
+
+    named = among(wishes.select(F.lower("destination").alias("city")), "city")
+    kinds = materialize(index.shortlists(k).where(named | (F.col("city") == ANYWHERE)))
+    hits = explode_ranked(best_per_search(wishes, kinds, k), "best")
+    hits = hits.select("search_id", "place", *READING, "score", "hotel_id.*")
+    return _with_documents(hits, index).select("search_id", "place", *READING, "score", *SHOWN_FIELDS)
+
+
+def nearest_documents(probes: DataFrame, location: str, recall: float = TARGET_RECALL) -> DataFrame:
+    """Each valid probe's nearest documents in full, by approximate search in the index's hash tables.
+
+    They serve any `top_k` as built, and a probe's answer does not depend on what else is or was asked.
     """
-    spark, queries = probes.sparkSession, probe_queries(probes)
-    documents, folder = read_index(spark, location), f"{current_folder(spark, location)}/_cells"
-    cells, depth = CellIndex.load(spark, folder), max(largest_k(queries), MIN_DEPTH)
-    if cells is None or cells.depth < depth:
-        items = documents.select(F.col("id").alias("item_id"), F.col("tower_embedding").alias("vector"))
-        cells = CellIndex.build(items.dropna(), folder, depth, examples=queries)
-    hits = explode_ranked(cells.search(queries, candidate_count(F.col("k"))), "hits")
-    hits = hits.withColumnsRenamed({"query_id": "probe_id", "item_id": "id", "score": "cosine"})
-    found = lookup(hits, documents.select(*SHOWN_FIELDS), "id")
-    return found.select("probe_id", "place", "cosine", *SHOWN_FIELDS)
+    index = SearchIndex.open(probes.sparkSession, location)
+    items = index.table("vectors")
+    hits = explode_ranked(index.hash_tables().search(probe_queries(probes), items, recall), "hits")
+    hits = hits.join(items.select("item_id", "bucket"), "item_id")
+    hits = hits.selectExpr("query_id AS probe_id", "place", "score AS cosine", "item_id AS id", "bucket")
+    return _with_documents(hits, index).select("probe_id", "place", "cosine", *SHOWN_FIELDS)

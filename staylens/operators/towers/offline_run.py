@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.operators.catalog.queries import item_features_build
-from staylens.operators.index.documents import build_index
+from staylens.operators.index.stored import build_index
 from staylens.operators.inputs import home_listings
 from staylens.operators.towers import query_tower
 from staylens.operators.towers.item_tower import saved_item_tower, store_embeddings, train_item_tower

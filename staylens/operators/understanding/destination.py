@@ -7,13 +7,15 @@ of whole runs, and only runs that begin some name are followed up.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.functions.text import find_all, match_key, normalized, title_cased
 from staylens.plans.joins import lookup
-from staylens.plans.scratch import materialize
+from staylens.plans.scratch import as_stored, materialize
 from staylens.plans.sizing import spread
+from staylens.sources import files
+from staylens.sources.tables import overwrite_table
 
 NAME_RUNS = r"\w+|\W+"
 # Punctuation at either end of a text has no word boundary on its outer side.
@@ -29,13 +31,26 @@ class Gazetteer:
     most_runs: int
 
     @classmethod
-    def of(cls, listings: DataFrame) -> "Gazetteer":
+    def of(cls, listings: DataFrame, folder: str | None = None) -> "Gazetteer":
+        """The cities of the listings, stored under `folder` for `load`, or else in scratch space."""
+
+        def store(rows: DataFrame, name: str) -> DataFrame:
+            return as_stored(overwrite_table(rows, f"{folder}/{name}")) if folder else materialize(rows)
+
         cities = listings.select(match_key("city_name").alias("city")).distinct()
-        names = materialize(cities.withColumn("title", title_cased("city")))
+        names = store(cities.withColumn("title", title_cased("city")), "names")
         runs = find_all("city", NAME_RUNS)
         openings = names.select(F.get(runs, 0).alias("first_run"), F.array_size(runs).alias("runs"))
-        openings = materialize(openings.distinct())
-        return cls(names, openings, openings.agg(F.max("runs")).first()[0] or 1)
+        openings = store(openings.distinct(), "openings")
+        most_runs = openings.agg(F.max("runs")).first()[0] or 1
+        if folder:
+            files.write_json(listings.sparkSession, f"{folder}/most_runs.json", most_runs)
+        return cls(names, openings, most_runs)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "Gazetteer":
+        tables = (as_stored(spark.read.parquet(f"{folder}/{name}")) for name in ("names", "openings"))
+        return cls(*tables, files.read_json(spark, f"{folder}/most_runs.json"))
 
     def with_destination(self, searches: DataFrame, text: str) -> DataFrame:
         """Add `destination`: the first city in the ASCII column `text`, the longest if several.

@@ -12,7 +12,7 @@ from tests.awkward import awkward_tables
 from tests.support import write_rows
 
 # Limits under which even a few rows take the plans meant for a cluster: salted, tiled and indexed.
-CLUSTER_LIMITS = {"broadcastBytes": 0, "tileRows": 40, "cellRows": 12, "districtRows": 50}
+CLUSTER_LIMITS = {"broadcastBytes": 0, "tileRows": 40, "cellRows": 12, "districtRows": 50, "bucketRows": 5}
 
 
 @pytest.fixture(scope="session")

@@ -6,11 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from staylens.operators.feature_store.daily import store_all_dates, store_one_date
-from staylens.operators.index.documents import IndexNotFound, build_index, read_index, read_rejected
 from staylens.operators.index.live import LiveIndex
 from staylens.operators.index.serving import nearest_documents, search_responses
-from staylens.operators.vectors.cells import CellIndex
-from tests.support import at, listing, tuples
+from staylens.operators.index.stored import IndexNotFound, build_index, read_index, read_rejected
+from tests.support import at, file_times, listing, tuples
 
 
 def test_vectors_attach_by_name_and_bad_documents_are_set_aside(spark, table, tmp_path, caplog):
@@ -90,14 +89,15 @@ def test_without_an_index_or_a_classifier_the_catalogue_still_answers(table, tmp
     ]
 
 
-def test_further_probes_are_answered_from_the_stored_cells(table, tmp_path, monkeypatch):
+def test_further_probes_are_answered_from_the_index_as_built(table, tmp_path):
     vectors = [[1.0] * 24, [1.0] * 12 + [-1.0] * 12]
     listings = table("hotel_catalog", [listing(n, hotel_name=f"Inn {n}") for n in range(3)])
     delivered = table(
         "hotel_vectors", [(n, None, f"Inn {n}", None, values) for n, values in enumerate(vectors)]
     )
     build_index(listings, delivered, str(tmp_path))
+    built = file_times(tmp_path)
     for n, values in enumerate(vectors):
         found = nearest_documents(table("vector_requests", [(1, values, 1, None)]), str(tmp_path))
         assert tuples(found.select("name")) == [(f"Inn {n}",)]
-        monkeypatch.setattr(CellIndex, "build", None)
+    assert file_times(tmp_path) == built
