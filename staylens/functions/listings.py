@@ -53,15 +53,17 @@ def coordinate(coords: Column | str, piece: int) -> Column:
     return F.when(F.abs(number) < float("inf"), number)
 
 
+def flag_regex(pattern: str) -> str:
+    """One of the `FLAG_PATTERNS` as a Java expression whose word boundaries know all letters."""
+    bare = pattern.replace(r"\b", "")
+    return f"(?d){pattern if bare == pattern else as_whole_words(bare, WORD_CHARACTER)}"
+
+
 def _mentions(text: Column, pattern: str) -> Column:
     """A byte search for the pattern's longest word comes first, so few rows reach the regex."""
     bare = pattern.replace(r"\b", "")
     found = text.contains(max(re.findall(r"\w+", bare), key=len))
-    if pattern.isalnum():
-        return found
-    if bare != pattern:
-        pattern = as_whole_words(bare, WORD_CHARACTER)
-    return found & text.rlike(f"(?d){pattern}")
+    return found if pattern.isalnum() else found & text.rlike(flag_regex(pattern))
 
 
 def amenity_tests(facilities: Column | str) -> dict[str, Column]:
