@@ -8,9 +8,11 @@ from staylens.operators.catalog.description_vectors import store_description_vec
 from staylens.operators.catalog.features import store_item_features
 from staylens.operators.catalog.identity import identity_groups
 from staylens.operators.catalog.records import ranking_fields
+from staylens.operators.catalog.word_vectors import train_word_vectors
 from staylens.operators.inputs import home_features, home_listings
 from staylens.plans.scratch import output_path
 from staylens.plans.sizing import spread
+from staylens.sources.registry import registry_in
 from staylens.sources.tables import read_table, read_tables, write_table
 
 
@@ -82,3 +84,8 @@ def description_embeddings_build(
     """Store a 384-value text vector for every searchable listing's description."""
     path = output_path(spark, out_dir, "description_embeddings")
     return store_description_vectors(home_listings(spark, data_dir), path)
+
+
+def word_vectors_train(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Learn and register a 384-value vector per description word, and from those one per description."""
+    return train_word_vectors(read_table(spark, data_dir, "hotel_catalog"), registry_in(spark, out_dir)).words
