@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.operators.evaluation import experiment, interleaving, offline
+from staylens.operators.evaluation.counterfactual import expected_clicks
 from staylens.operators.evaluation.position_bias import click_appeal, slot_examination
 from staylens.plans.scratch import materialize
 from staylens.sources.tables import read_table, read_tables
@@ -54,3 +55,8 @@ def position_bias_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def hotel_click_appeal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate each hotel by its clicks relative to what its slots on the page would earn any hotel."""
     return click_appeal(read_table(spark, data_dir, "impressions"))
+
+
+def ranker_click_estimate(spark: SparkSession, data_dir: str, cutoff: int = offline.CUTOFF) -> DataFrame:
+    """Estimate from logged clicks, corrected for position, how many each ranker's first places would earn."""
+    return expected_clicks(*read_tables(spark, data_dir, "ranker_runs", "impressions"), cutoff)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylens.operators.ranking import boosted, funnel
+from staylens.operators.ranking import boosted, funnel, lambdarank
 from staylens.operators.ranking.clicks import train_click_ranker
 from staylens.operators.ranking.features import impression_features
 from staylens.operators.ranking.neural import train_reranker
@@ -41,6 +41,29 @@ def ltr_search(
     return funnel.ranked_search(log, catalog, lexicon, model, retrieved, k)
 
 
+def lambdarank_train(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, trees: int = lambdarank.TREES
+) -> DataFrame:
+    """Train boosted trees with the LambdaRank objective, and show the gradient left on each judged result."""
+    tables = read_tables(spark, data_dir, "judgments", "search_log", "hotel_catalog")
+    return lambdarank.train_lambda_ranker(*tables, registry_in(spark, out_dir), trees)
+
+
+def lambdarank_search(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    retrieved: int = funnel.RETRIEVED,
+    k: int = funnel.RANKED,
+) -> DataFrame:
+    """Answer every search with the saved LambdaRank model, which is trained first if there is none."""
+    registry = registry_in(spark, out_dir)
+    log, catalog, lexicon = read_tables(spark, data_dir, "search_log", "hotel_catalog", "lexicon")
+    if not registry.versions(lambdarank.MODEL_NAME):
+        lambdarank.train_lambda_ranker(read_table(spark, data_dir, "judgments"), log, catalog, registry)
+    return funnel.ranked_search(log, catalog, lexicon, lambdarank.LambdaRanker.load(registry), retrieved, k)
+
+
 def click_ranker_train(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn a ranking model from clicks, corrected for position, and check it against judgments."""
     tables = read_tables(spark, data_dir, "impressions", "judgments", "search_log", "hotel_catalog")
