@@ -12,14 +12,17 @@ from staylens.operators.towers.joint import train_joint_towers
 from staylens.operators.towers.moments import Scaler, feature_correlations, feature_moments
 from staylens.operators.towers.offline_run import OfflineRun
 from staylens.operators.towers.pairs import store_pairs, training_pairs
+from staylens.operators.towers.query_network import saved_query_tower, train_query_network
 from staylens.operators.towers.requests import (
     DEFAULT_REQUESTS,
     generate_requests,
     nan_count,
     request_vector,
 )
-from staylens.operators.understanding.budget import train_budget_classifier
+from staylens.operators.understanding.budget import train_budget_classifier, train_budget_network
 from staylens.operators.vectors.cells import TARGET_RECALL
+from staylens.plans.networks import CURVE_SCHEMA
+from staylens.plans.parallel import side_by_side
 from staylens.plans.scratch import materialize, output_path, scratch_folder
 from staylens.plans.sizing import spread
 from staylens.plans.splits import fold, held_out, quarter
@@ -120,12 +123,25 @@ def item_embeddings_build(spark: SparkSession, data_dir: str, out_dir: str | Non
     return item_tower.store_embeddings(features, item_tower.saved_item_tower(registry), path)
 
 
-def query_tower_train(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Train and register the query tower, and check its predictions by cosine."""
+def _positives_and_vectors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     requests, vectors = read_tables(spark, data_dir, "trip_requests", "hotel_vectors")
     features = materialize(home_features(spark, data_dir))
-    pairs = training_pairs(requests, features, negatives=0, item_columns=["hotel_id"])
-    return query_tower.train_query_tower(pairs, vectors, registry_in(spark, out_dir))
+    return training_pairs(requests, features, negatives=0, item_columns=["hotel_id"]), vectors
+
+
+def query_tower_train(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Train and register the query tower, and check its predictions by cosine."""
+    return query_tower.train_query_tower(*_positives_and_vectors(spark, data_dir), registry_in(spark, out_dir))
+
+
+def networks_early_stopping(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Train the query tower and the budget classifier as networks until they stall, and list every epoch."""
+    registry = registry_in(spark, out_dir)
+    of_tower, of_classifier = side_by_side(
+        lambda: train_query_network(*_positives_and_vectors(spark, data_dir), registry),
+        lambda: train_budget_network(read_table(spark, data_dir, "budget_texts"), registry),
+    )
+    return spark.createDataFrame(of_tower + of_classifier, CURVE_SCHEMA)
 
 
 def tower_search(
@@ -136,7 +152,7 @@ def tower_search(
     registry = registry_in(spark, out_dir)
     if not registry.versions(query_tower.MODEL_NAME):
         query_tower_train(spark, data_dir, out_dir)
-    tower = query_tower.QueryTower.load(spark, registry.folder(query_tower.MODEL_NAME))
+    tower = saved_query_tower(registry)
     requests, vectors = read_tables(spark, data_dir, "trip_requests", "hotel_vectors")
     return query_tower.retrieve(requests, vectors, tower, recall=recall)
 

@@ -36,6 +36,7 @@ from staylens.vocabulary import SEED
 logger = logging.getLogger(__name__)
 
 MODEL_NAME = "query-tower"
+PAIR_KEYS = ["request_id", "draw"]
 HIDDEN_UNITS = 128
 # A tenth of the training rows chooses among these ridge penalties.
 PENALTIES = (1.0, 10.0, 30.0, 100.0, 300.0, 1000.0)
@@ -103,25 +104,28 @@ class QueryTower:
         return cls(np.array(saved["hidden"]), np.array(saved["output"]), saved["penalty"])
 
 
-def train_query_tower(
-    pairs: DataFrame, vectors: DataFrame, registry: ModelRegistry, seed: int = SEED
-) -> DataFrame:
-    """Train on positive pairs, register the tower, and give each pair its prediction and cosine."""
-    keys = ["request_id", "draw"]
+def tower_examples(pairs: DataFrame, vectors: DataFrame, seed: int) -> DataFrame:
+    """The positive pairs with their request `vector`, their hotel's vector as `target`, and their `fold`."""
     positives = pairs.where("label = 1").select(
-        *keys, F.col("i__hotel_id").alias("hotel_id"), request_vector("q__", 0.0).alias("vector")
+        *PAIR_KEYS, F.col("i__hotel_id").alias("hotel_id"), request_vector("q__", 0.0).alias("vector")
     )
     targets = latest_vectors(vectors).withColumnRenamed("vector", "target")
     examples = materialize(lookup(positives, targets, "hotel_id", "left"))
     usable = F.col("target").isNotNull()
-    folds = fold(held_out(examples.where(usable), keys, quarter, seed=seed), "validation")
-    examples = examples.withColumn("fold", F.when(usable, folds).otherwise("skipped"))
+    folds = fold(held_out(examples.where(usable), PAIR_KEYS, quarter, seed=seed), "validation")
+    return examples.withColumn("fold", F.when(usable, folds).otherwise("skipped"))
+
 
+def train_query_tower(
+    pairs: DataFrame, vectors: DataFrame, registry: ModelRegistry, seed: int = SEED
+) -> DataFrame:
+    """Train on positive pairs, register the tower, and give each pair its prediction and cosine."""
+    examples, usable = tower_examples(pairs, vectors, seed), F.col("target").isNotNull()
     tower = QueryTower.fit(examples.where("fold = 'train'"), seed)
     scored = materialize(
         examples.withColumn("predicted", F.when(usable, map_vectors(tower.predict, F.col("vector"))))
         .withColumn("cosine", cosine(F.col("predicted"), F.col("target")))
-        .select(*keys, "hotel_id", "fold", "predicted", "cosine")
+        .select(*PAIR_KEYS, "hotel_id", "fold", "predicted", "cosine")
     )
     metrics = scored.agg(
         F.avg(F.when(F.col("fold") == "validation", F.col("cosine"))).alias("validation_cosine"),

@@ -1,5 +1,6 @@
 """A linear text classifier: TF-IDF features and Spark ML's multinomial logistic regression."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -13,12 +14,17 @@ from pyspark.sql.types import StructField, StructType
 
 from staylens.functions.literals import constant, or_zero
 from staylens.operators.understanding.tfidf import VOCABULARY_SIZE, fit_vocabulary, raw_weight
-from staylens.plans.arrays import as_lists
+from staylens.plans.arrays import as_lists, as_sparse_vectors
 from staylens.plans.scratch import materialize
+from staylens.plans.sizing import in_training_tasks
 from staylens.sources import files
 
-# The best pair by `budget.penalty_accuracies`, which looks at the train fold alone.
-ITERATIONS = 10
+logger = logging.getLogger(__name__)
+
+# Training ends when the loss has settled to this tolerance; the limit on iterations is only a safeguard.
+TOLERANCE = 1e-2
+ITERATIONS = 200
+# The penalty that cross-validation on the train fold picks; see `selection`.
 PENALTY = 0.005
 
 # The score of a class that no training row has.
@@ -36,15 +42,9 @@ def _training_rows(counts: DataFrame, key: str, vocabulary: pa.Table) -> DataFra
     def as_vectors(batch: pa.RecordBatch) -> pa.RecordBatch:
         row, offsets = batch["entries"].value_parent_indices().to_numpy(), batch["entries"].offsets
         indices, weights = (field.to_numpy() for field in batch["entries"].flatten().flatten())
-        sparse = {
-            "type": np.zeros(len(batch), np.int8),
-            "size": np.full(len(batch), size, np.int32),
-            "indices": pa.ListArray.from_arrays(offsets, indices),
-            "values": pa.ListArray.from_arrays(offsets, weights / np.sqrt(np.bincount(row, weights**2))[row]),
-        }
-        return pa.record_batch(
-            {"label": batch["label"], "features": pa.record_batch(sparse).to_struct_array()}
-        )
+        weights = weights / np.sqrt(np.bincount(row, weights**2))[row]
+        vectors = as_sparse_vectors(size, offsets.to_numpy(), indices, weights)
+        return pa.record_batch({"label": batch["label"], "features": vectors})
 
     schema = StructType([counts.schema["label"], StructField("features", VectorUDT())])
     return documents.mapInArrow(lambda batches: map(as_vectors, batches), schema)
@@ -80,12 +80,14 @@ class TextClassifier:
         terms = vocabulary["term"].to_pylist()
         coefficients, intercepts = np.zeros((len(terms), classes)), np.full(classes, UNSEEN_CLASS)
         if terms:
-            rows = materialize(_training_rows(counts, key, vocabulary))
+            rows = in_training_tasks(materialize(_training_rows(counts, key, vocabulary)))
             weight = constant(list(class_weights or [1] * classes), "array<double>")[F.col("label")]
             trainer = LogisticRegression(
-                family="multinomial", maxIter=ITERATIONS, regParam=penalty, elasticNetParam=l1_share
+                family="multinomial", maxIter=ITERATIONS, tol=TOLERANCE, regParam=penalty, elasticNetParam=l1_share
             )
             model = trainer.setWeightCol("weight").fit(rows.withColumn("weight", weight))
+            if model.summary.totalIterations == ITERATIONS:
+                logger.warning("The classifier had not converged after %d iterations.", ITERATIONS)
             coefficients[:, : model.numClasses] = model.coefficientMatrix.toArray().T
             intercepts[: model.numClasses] = model.interceptVector.toArray()
         intercepts = intercepts.clip(UNSEEN_CLASS, -UNSEEN_CLASS)

@@ -12,7 +12,7 @@ from staylens.operators.inputs import (
     logged_searches,
     registry_with_classifier,
 )
-from staylens.operators.understanding import budget, cleaning, parsing
+from staylens.operators.understanding import budget, cleaning, parsing, selection
 from staylens.operators.understanding.destination import missed_cities
 from staylens.operators.understanding.spelling import Speller
 from staylens.operators.understanding.tfidf import tfidf_weights
@@ -113,6 +113,14 @@ def budget_classifier_train(spark: SparkSession, data_dir: str, out_dir: str | N
     return budget.train_budget_classifier(texts, registry_in(spark, out_dir))
 
 
+def budget_model_select(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, parts: int = selection.PARTS
+) -> DataFrame:
+    """Choose the classifier's settings by cross-validation, and register the winner as one pipeline."""
+    texts = read_table(spark, data_dir, "budget_texts")
+    return selection.select_budget_model(texts, registry_in(spark, out_dir), parts=parts)
+
+
 def budget_tier_predict(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Label every search with a budget tier by the saved classifier, trained first if there is none."""
     registry = registry_with_classifier(spark, data_dir, out_dir)
