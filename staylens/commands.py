@@ -1,17 +1,23 @@
 """Jobs that take each input's own location instead of a data folder."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.operators.catalog import quality
 from staylens.operators.catalog.features import store_item_features
 from staylens.operators.catalog.records import in_country
+from staylens.operators.catalog.word_vectors import nearest_in_meaning
 from staylens.operators.index import serving
-from staylens.operators.index.documents import build_index
+from staylens.operators.index.cities import city_documents
+from staylens.operators.index.stored import build_index
 from staylens.operators.ranking import boosted, funnel
 from staylens.operators.search import rules
+from staylens.operators.tagging.matching import match_by_rules
+from staylens.operators.tagging.rules import built_in_rules, read_rules
 from staylens.operators.towers.pairs import store_pairs
 from staylens.operators.towers.requests import DEFAULT_REQUESTS, generate_requests
-from staylens.operators.understanding import budget
+from staylens.operators.understanding import budget, selection
 from staylens.sources import files
 from staylens.sources.delimited import ingest_catalog, read_catalog, read_labelled_texts
 from staylens.sources.registry import registry_in
@@ -131,6 +137,11 @@ def nearest(spark: SparkSession, probes: str, location: str) -> DataFrame:
     return serving.nearest_documents(read_parquet(spark, probes, "vector_requests"), location)
 
 
+def in_city(spark: SparkSession, lookups: str, location: str) -> DataFrame:
+    """Answer a table of destinations with their documents in a stored index."""
+    return city_documents(read_parquet(spark, lookups, "vector_requests"), location)
+
+
 def rank(
     spark: SparkSession,
     searches: str,
@@ -146,6 +157,41 @@ def rank(
     return funnel.ranked_search(log, read_catalog(spark, catalog), words, model, retrieved, k)
 
 
+def describe(spark: SparkSession, text: str, catalog: str, out_dir: str, k: int = rules.RESULT_COUNT) -> DataFrame:
+    """Find the descriptions nearest in meaning to a text, by the word vectors saved under an output folder."""
+    asked = spark.createDataFrame([(1, text)], "text_id bigint, text string")
+    hits = nearest_in_meaning(asked, registry_in(spark, out_dir), k).join(read_catalog(spark, catalog), "line_no")
+    return hits.select("place", "cosine", "line_no", "hotel_name", "description").orderBy("place")
+
+
+def starter_rules(spark: SparkSession, vocabulary: str = "index") -> DataFrame:
+    """List the built-in amenities of the index, the models or the searches as a rule table to edit."""
+    return built_in_rules(spark, vocabulary)
+
+
+def match_rules(
+    spark: SparkSession,
+    rule_table: str,
+    searches: str,
+    catalog: str,
+    out_dir: str,
+    file_format: str = "parquet",
+    country: str = HOME_COUNTRY,
+) -> DataFrame:
+    """Tag listings and searches by a rule table in Parquet or CSV, and count each search's matches."""
+    listings, log = in_country(read_catalog(spark, catalog), country), read_parquet(spark, searches, "search_log")
+    return match_by_rules(read_rules(spark, rule_table, file_format), listings, log, f"{out_dir}/listing_tags")
+
+
+def select_tiers(
+    spark: SparkSession, texts: str, settings: str, out_dir: str, parts: int = selection.PARTS
+) -> DataFrame:
+    """Cross-validate classifier settings given as JSON, such as [{"penalty": 0.01, "l1_share": 0.5}]."""
+    compared = [selection.Setting(**setting) for setting in json.loads(settings)]
+    labelled = read_parquet(spark, texts, "budget_texts")
+    return selection.select_budget_model(labelled, registry_in(spark, out_dir), compared, parts)
+
+
 def runs(spark: SparkSession, out_dir: str) -> DataFrame:
     """List the parameters and metrics of every model version saved under an output folder."""
     return registry_in(spark, out_dir).log().orderBy("model_name", "version", "kind", "entry")
