@@ -30,6 +30,7 @@ from staylens.llm.blocks import map_blocks, offsets_of, texts_of
 from staylens.plans.arrays import as_sparse_vectors
 from staylens.plans.descent import logistic
 from staylens.plans.scratch import materialize
+from staylens.plans.sizing import in_training_tasks
 from staylens.sources import files
 
 THRESHOLD = 0.3
@@ -230,6 +231,6 @@ def fit_toxicity(
     trainer = LogisticRegression(
         weightCol="weight", fitIntercept=False, standardization=False, regParam=penalty / dilution, tol=1e-7
     )
-    *weights, intercept = trainer.fit(examples).coefficients.toArray()
+    *weights, intercept = trainer.fit(in_training_tasks(examples)).coefficients.toArray()
     weights = (weights * vocabulary["ratio"].to_numpy()).tolist()
     return ToxicityModel(vocabulary["term"].to_pylist(), weights, float(intercept * INTERCEPT_VALUE))
