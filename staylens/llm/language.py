@@ -16,18 +16,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions.chance import below, ticket
-from staylens.functions.literals import constant
 from staylens.llm.blocks import blocks, flat_bytes, limit_batches, offsets_of, ranges, row_sums
 from staylens.llm.columns import or_blank
 from staylens.llm.tables import join_on_id
+from staylens.plans.joins import lookup
 from staylens.plans.ordering import top_per_group
+from staylens.plans.scratch import materialize
 
 UNDETERMINED = "und"
-# The automata go to every executor, so their number is limited like their size.
-MAX_LANGUAGES = 256
+# The automata go to every executor, so all languages' exemplars together stay within this size.
+ALL_EXEMPLAR_BYTES = 16 << 20
 PASSAGE_CHARS = 256
-# Texts are parsed in stretches of so many bytes, side by side. A phrase ends with its stretch.
+# Texts are parsed in stretches of so many bytes, side by side. A phrase may go on into the next one.
 STRETCH_BYTES = 512
+# The state in which a stretch is entered is guessed from so many bytes before it.
+RUN_UP_BYTES = 96
 # Bits that a phrase costs besides its position in the exemplar.
 PHRASE_BITS = 8
 PADDING, BLANK = 0, ord(" ")
@@ -90,8 +93,12 @@ def as_stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return np.ascontiguousarray(grid.T), offsets_of(counts)
 
 
-def count_phrases(arcs: np.ndarray, stretches: np.ndarray) -> np.ndarray:
-    """The number of longest matches in each stretch. A byte that the exemplar lacks is a phrase alone."""
+def count_phrases(arcs: np.ndarray, stretches: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The number of longest matches in each text of `as_stretches`. An unknown byte is a phrase alone.
+
+    Two parses that begin at different places soon fall into step, so a short run-up nearly always finds the
+    state in which the stretch before ends. Where it has not, the stretch is walked again from that state.
+    """
     source, byte, target = arcs.T
     alphabet = byte[source == 0]
     # Columns of the table: padding, any unknown byte, then the alphabet.
@@ -106,23 +113,36 @@ def count_phrases(arcs: np.ndarray, stretches: np.ndarray) -> np.ndarray:
     table = np.tile(restart, stuck + 1)
     table[source * width + column_of[byte]] = 2 * width * target
 
-    entries = np.full(stretches.shape[1], restart[0])
-    phrases = np.zeros_like(entries)
-    for step in stretches:
-        entries = table.take((entries >> 1) + column_of.take(step))
-        phrases += entries & 1
-    return phrases
-
-
-def _drawn_ids(labelled: DataFrame, count: int, seed: int) -> DataFrame:
-    """The doc_id of up to `count` random documents of each language."""
-    ids = labelled.where(F.col("lang").isNotNull()).select("doc_id", "lang")
-    sizes = dict(ids.groupBy("lang").count().take(MAX_LANGUAGES + 1))
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"The labels name more than {MAX_LANGUAGES} languages.")
+    def walk(entries: np.ndarray, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        phrases = np.zeros_like(entries)
+        for step in steps:
+            entries = table.take((entries >> 1) + column_of.take(step))
+            phrases += entries & 1
+        return entries & ~1, phrases
+
+    goes_on = np.ones(bounds[-1] + 1, bool)
+    goes_on[bounds] = False
+    run_ups, _ = walk(np.full(bounds[-1], restart[0]), stretches[-RUN_UP_BYTES:])
+    guesses = np.where(goes_on[:-1], np.roll(run_ups, 1), restart[0])
+    ends, phrases = walk(guesses, stretches)
+
+    moves = table.data
+    for stretch in np.flatnonzero(goes_on[:-1] & (guesses != np.roll(ends, 1))):
+        while goes_on[stretch] and guesses[stretch] != ends[stretch - 1]:
+            entry = guesses[stretch] = int(ends[stretch - 1])
+            begun = 0
+            for column in column_of[stretches[:, stretch]].tolist():
+                entry = moves[(entry >> 1) + column]
+                begun += entry & 1
+            ends[stretch], phrases[stretch] = entry & ~1, begun
+            stretch += 1
+    return row_sums(phrases, bounds)
+
+
+def _drawn_ids(ids: DataFrame, count: int, seed: int) -> DataFrame:
+    """Up to `count` random doc_ids of each `lang`, from rows that carry their language's size as 'count'."""
     # Thinning first leaves about twice the sample to be ranked, however large a language is.
-    size = constant(sizes, "map<string,bigint>")[F.col("lang")]
-    likely = ids.where(below(size, "thinning", seed, "doc_id") < 2 * count + 100).distinct()
+    likely = ids.where(below(F.col("count"), "thinning", seed, "doc_id") < 2 * count + 100).distinct()
     return top_per_group(likely, ["lang"], [ticket("language", seed, "doc_id")], count).select("doc_id")
 
 
@@ -132,9 +152,13 @@ def fit_automata(
     """Learn an automaton for each `lang` from the `text` of a bounded sample.
 
     Up to `sample_documents` are drawn per language, and distinct passages from all over them fill an
-    exemplar of up to `exemplar_bytes`. Rows without a doc_id, a language or letters teach nothing.
+    exemplar of up to `exemplar_bytes`, or an even share of `ALL_EXEMPLAR_BYTES` if that is less. Rows without
+    a doc_id, a language or letters teach nothing, and an empty table gives no automata.
     """
-    drawn = _drawn_ids(labelled, sample_documents, seed)
+    ids = labelled.where(F.col("lang").isNotNull()).select("doc_id", "lang")
+    sizes = materialize(ids.groupBy("lang").count())
+    exemplar_bytes = min(exemplar_bytes, math.ceil(ALL_EXEMPLAR_BYTES / max(sizes.count(), 1)))
+    drawn = _drawn_ids(lookup(ids, sizes, "lang"), sample_documents, seed)
     sample = join_on_id(labelled.select("doc_id", "lang", "text"), drawn, "left_semi")
     cut = F.regexp_extract_all(F.make_valid_utf8("text"), F.lit(f"(?s).{{1,{PASSAGE_CHARS}}}"), 0)
     passages = sample.select("lang", F.explode(cut).alias("passage"))
@@ -159,8 +183,8 @@ def _predict(texts: pa.Array, automata: Sequence[Automaton]) -> pa.StructArray:
     # Two rows of infinite cost stand in for a winner and a runner-up that may not exist.
     bits = np.full((len(automata) + 2, len(texts)), np.inf)
     for row, (_, exemplar_bytes, arcs) in enumerate(automata):
-        phrases = count_phrases(np.frombuffer(arcs, np.int32).reshape(-1, 3), stretches)
-        bits[row] = row_sums(phrases, bounds) * (math.log2(exemplar_bytes) + PHRASE_BITS)
+        phrases = count_phrases(np.frombuffer(arcs, np.int32).reshape(-1, 3), stretches, bounds)
+        bits[row] = phrases * (math.log2(exemplar_bytes) + PHRASE_BITS)
     best, second = np.sort(bits, axis=0)[:2]
     known = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False) & np.isfinite(best)
     names = pa.array([*(lang for lang, _, _ in automata), UNDETERMINED])

@@ -1,21 +1,25 @@
 """Cross-parsing against substring search, and held-out accuracy."""
 
+import math
+import re
+
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from staylens.llm import language, queries
-from staylens.llm.blocks import flat_bytes, row_sums
-from staylens.llm.tables import read_corpus
-from tests.support import tuples
+from staylens.llm.blocks import flat_bytes
+from staylens.llm.tables import SCHEMAS, read_corpus
+from tests.llm.support import prose
+from tests.support import assert_same_rows, tuples, write_rows
 
 
 def plain_phrases(text, exemplar):
     phrases, start = 0, 0
     while start < len(text):
         end = start + 1
-        while end % language.STRETCH_BYTES and end < len(text) and text[start : end + 1] in exemplar:
+        while end < len(text) and text[start : end + 1] in exemplar:
             end += 1
         phrases, start = phrases + 1, end
     return phrases
@@ -26,10 +30,10 @@ def plain_phrases(text, exemplar):
     st.text("abc ", min_size=1, max_size=80), st.lists(st.text("abcd ", max_size=40), min_size=1, max_size=5)
 )
 def test_phrases_are_the_longest_matches(exemplar, texts):
-    texts = [*texts, exemplar * 30]
+    texts = [*texts, exemplar * 30, "".join(texts) * 40, "a" * 2000]
     stretches, bounds = language.as_stretches(*flat_bytes(pa.array(texts)))
-    phrases = language.count_phrases(language.suffix_automaton(exemplar.encode()), stretches)
-    assert row_sums(phrases, bounds).tolist() == [plain_phrases(text, exemplar) for text in texts]
+    phrases = language.count_phrases(language.suffix_automaton(exemplar.encode()), stretches, bounds)
+    assert phrases.tolist() == [plain_phrases(text, exemplar) for text in texts]
 
 
 def test_a_text_is_normalised_without_regard_to_its_neighbours():
@@ -71,3 +75,28 @@ def test_nothing_is_learned_from_an_empty_table(corpus):
     assert language.fit_automata(corpus([])) == []
     assert language.keep_identified(corpus(["some words"]), []).count() == 0
     assert language.keep_identified(corpus([]), []).count() == 0
+
+
+def test_a_phrase_may_span_many_stretches():
+    exemplar = prose(1, 900)
+    stretches = language.as_stretches(*flat_bytes(pa.array([exemplar[5:], "", exemplar[:1024], exemplar * 2])))
+    assert language.count_phrases(language.suffix_automaton(exemplar.encode()), *stretches).tolist() == [1, 0, 1, 2]
+
+
+def test_three_hundred_languages_equal_a_plain_cross_parse(spark, tmp_path):
+    # Every text comes often enough that a copy of it is learned from.
+    exemplars = {f"l{n:03d}": prose(n, 20 + n % 9) for n in range(300)}
+    labelled = [(text, lang) for lang, text in exemplars.items() for _ in range(8)]
+    texts = [prose(seed, 150) + " " + exemplars["l299"].upper() * seed + "?!" for seed in range(4)]
+    rows = [(-1 - at, text, None) for at, text in enumerate(texts)] + [(at, *row) for at, row in enumerate(labelled)]
+    write_rows(tmp_path / "documents.parquet", SCHEMAS["documents"], [(*row, None, None) for row in rows])
+
+    def verdict(text):
+        plain = re.sub("[^a-z]+", " ", text.lower())
+        costs = ((plain_phrases(plain, own) * (math.log2(len(own)) + 8), lang) for lang, own in exemplars.items())
+        (best, lang), (second, _), *_ = sorted(costs)
+        return lang, 1 - best / second
+
+    found = queries.language_predictions(spark, str(tmp_path)).select("doc_id", "lang_pred", "score").toArrow()
+    assert_same_rows(found.sort_by("doc_id")[:4], sorted((at, *verdict(text)) for at, text, _ in rows[:4]))
+    assert set(found["lang_pred"].to_pylist()) == set(exemplars)
