@@ -5,9 +5,11 @@ documents that agree on a band share a bucket. No bucket is capped, and none is
 
 1. Each document is tried against one hub, the lowest id in its buckets. That ties up a group of close
    copies of any size with one comparison per member.
-2. In the buckets that still hold untied documents, signatures are compared tile by tile, and the
+2. Pages made from one template crowd a bucket without being copies. Counting shingles finds those that have
+   too many of their own to link with each other, and they are never compared.
+3. In the buckets that still hold untied documents, signatures are compared tile by tile, and the
    documents that pass are merged into suspect clusters, whatever band they met in.
-3. Each suspect cluster is searched for links on the full sets.
+4. Each suspect cluster is searched for links on the full sets.
 
 Connected components come from alternating large-star and small-star steps. The corpus is read twice: to
 sketch it, and to set aside the texts that share a bucket.
@@ -32,6 +34,7 @@ from staylens.plans.joins import lookup
 from staylens.plans.scratch import materialize
 
 SHINGLE_WORDS = 5
+THRESHOLD = 0.85
 # A pair at similarity 0.85 shares no bucket with probability 3e-7, and one at 0.8 with 6e-5.
 BANDS, BAND_ROWS = 32, 6
 HASHES = BANDS * BAND_ROWS
@@ -41,6 +44,8 @@ SIGNATURE_SLACK = 5
 SKETCH_BLOCK_BYTES = 1 << 20
 # What a signature weighs in a tile, in shingles.
 SIGNATURE_WEIGHT = 100
+# With more untied documents in a bucket, counting their shingles is cheaper than comparing them all.
+CROWDED_BUCKET = 200
 
 Matcher = Callable[[int, np.ndarray], np.ndarray]
 
@@ -156,9 +161,39 @@ def _stars(links: DataFrame) -> DataFrame:
     return members.withColumns({"label": spoke.cast("long"), "passive": spoke})
 
 
-def _unsettled(groups: DataFrame, tied: DataFrame) -> DataFrame:
-    """Members of the groups that are not all tied to one hub. Those of the commonest hub are passive."""
-    labelled = lookup(groups, tied, "doc_id", "left")
+def _shingle_rows(block: pa.RecordBatch) -> dict:
+    """Each distinct shingle of a block, how many of its texts hold it, and one of those."""
+    shingles, offsets = shingle_sets(block["text"])
+    distinct, first, holders = np.unique(shingles, return_index=True, return_counts=True)
+    holder = block["doc_id"].take(np.searchsorted(offsets, first, "right") - 1)
+    return {"shingle": distinct.view(np.int64), "holders": holders, "doc_id": holder}
+
+
+def _loners(buckets: DataFrame, tied: DataFrame, texts: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
+    """(doc_id, root) with one common root, for documents of crowded buckets of which no two can be linked.
+
+    Linked sets have at least 2t / (1 + t) of the smaller one in common, for a threshold t. A loner shares
+    less than that with all the other untied documents of these buckets together.
+    """
+    in_ties = tied.select(F.explode(F.array("doc_id", "root")).alias("doc_id")).distinct()
+    untied = lookup(buckets, in_ties, "doc_id", "left_anti")
+    crowded = materialize(untied.groupBy("group").count().where(F.col("count") > CROWDED_BUCKET))
+    if crowded.isEmpty():
+        return tied.limit(0)
+    members = join_on_id(texts, lookup(untied, crowded, "group").select("doc_id").distinct(), "left_semi")
+    shingles = map_blocks(members, _shingle_rows, "shingle bigint, holders bigint, doc_id bigint")
+    shingles = shingles.groupBy("shingle").agg(F.sum("holders").alias("holders"), F.min("doc_id").alias("doc_id"))
+    own = shingles.where("holders = 1").groupBy("doc_id").agg(F.count("*").alias("own"))
+    # One shingle to spare covers any rounding.
+    alone = (F.col("n_shingles") - F.col("own") + 1) * (1 + threshold) < 2 * threshold * F.col("n_shingles")
+    verdicts = sketches.join(own, "doc_id").groupBy("doc_id").agg((F.every(alone) & (F.count("*") == 1)).alias("alone"))
+    loners = materialize(verdicts.where("alone").select("doc_id"))
+    return loners.withColumn("root", F.lit(loners.agg(F.min("doc_id")).first()[0]).cast("long"))
+
+
+def _unsettled(groups: DataFrame, settled: DataFrame) -> DataFrame:
+    """Members of the groups in which not all are `settled` under one root. Those of the commonest are passive."""
+    labelled = lookup(groups, settled, "doc_id", "left")
     labelled = labelled.select("group", "doc_id", F.coalesce("root", "doc_id").alias("label"))
     counts = labelled.groupBy("group", "label").count().groupBy("group")
     commonest = F.max(F.struct("count", "label"))["label"]
@@ -168,7 +203,7 @@ def _unsettled(groups: DataFrame, tied: DataFrame) -> DataFrame:
 
 
 def near_duplicates(
-    documents: DataFrame, threshold: float = 0.8, seed: int = 0, block_shingles: int = 500_000
+    documents: DataFrame, threshold: float = THRESHOLD, seed: int = 0, block_shingles: int = 500_000
 ) -> DataFrame:
     """doc_id, n_shingles, component_id (the lowest id reachable by links) and kept, for every row.
 
@@ -176,6 +211,7 @@ def near_duplicates(
     `threshold`; A to Z count as lower case. A shorter text is one shingle, and one that is null or has
     no word links with nothing. Rows that share a doc_id are one document, linked through any of its
     texts. A row without a doc_id links with nothing, has a null component_id and is kept.
+    Other columns are ignored, and an empty table gives no rows.
     `block_shingles` bounds what a task holds and does not affect the result.
     """
     texts = texts_of(documents, F.col("doc_id").cast("long").alias("doc_id"))
@@ -199,14 +235,15 @@ def near_duplicates(
         return _spanning_links(weighed, candidates, matcher, block_shingles)
 
     tied = materialize(confirmed(_stars(verified(_stars(hubs.where("root < doc_id"))))))
-    suspects = component_roots(verified(_unsettled(buckets, tied)), "doc_id", "root")
+    settled = materialize(tied.union(_loners(buckets, tied, candidates, sketches, threshold)))
+    suspects = component_roots(verified(_unsettled(buckets, settled)), "doc_id", "root")
     clusters = materialize(_stars(suspects.withColumnRenamed("node", "doc_id")).select("group", "doc_id"))
     copies = lookup(sketches.select("doc_id", "fingerprint"), firsts, "fingerprint").select("doc_id", "node")
-    links = copies.union(tied).union(confirmed(_unsettled(clusters, tied)))
+    links = copies.union(tied).union(confirmed(_unsettled(clusters, settled)))
     return with_components(sketches.select("doc_id", "n_shingles"), "doc_id", links)
 
 
-def drop_near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
+def drop_near_duplicates(documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The documents that `near_duplicates` keeps, with all their columns, and each of their texts once.
 
     All rows without a doc_id stay. Only the ids that go or repeat are joined to the texts.

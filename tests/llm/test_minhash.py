@@ -5,7 +5,7 @@ from itertools import combinations
 
 import pytest
 
-from staylens.llm import queries
+from staylens.llm import minhash, queries
 from staylens.llm.minhash import drop_near_duplicates, near_duplicates
 from staylens.llm.tables import read_corpus
 from tests.llm.support import ODD_TEXTS, lowest_reachable, prose, words_of
@@ -62,6 +62,23 @@ def test_small_tiles_and_shuffle_joins_change_nothing(corpus, cluster_plans):
     assert tuples(found) == all_pairs_result(dict(enumerate(texts)), 85)
 
 
+def test_pages_of_one_template_are_set_apart_and_lose_no_link(corpus, monkeypatch):
+    def page(own_text):
+        return f"{prose(0, 180)} {own_text}"
+
+    def recording(*arguments):
+        found.append(loners(*arguments))
+        return found[-1]
+
+    found, loners = [], minhash._loners
+    monkeypatch.setattr(minhash, "_loners", recording)
+    monkeypatch.setattr(minhash, "CROWDED_BUCKET", 20)
+    texts = [page(prose(100 + n, 25 + n % 20)) for n in range(200)]
+    texts += [page(prose(150, 35) + " edited"), page(prose(300, 4)), *hard_texts()]
+    assert tuples(near_duplicates(corpus(texts))) == all_pairs_result(dict(enumerate(texts)), 85)
+    assert set(range(200)) - {doc_id for doc_id, _ in found[0].collect()} <= {0, 1, 2, 3, 50}
+
+
 def test_the_sample_equals_all_pairs(spark, sample_dir):
     texts = dict(read_corpus(spark, sample_dir).select("doc_id", "text").collect())
     assert tuples(queries.text_duplicates(spark, sample_dir)) == all_pairs_result(texts, 85)
