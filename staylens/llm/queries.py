@@ -55,6 +55,7 @@ def balanced_shards(spark: SparkSession, data_dir: str, shards: int = 40) -> Dat
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
         "tokens",
+        "part",
     )
 
 
@@ -89,7 +90,7 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", "held_out", "found.*").withColumnRenamed("lang", "lang_pred")
 
 
-def text_duplicates(spark: SparkSession, data_dir: str, threshold: float = 0.85) -> DataFrame:
+def text_duplicates(spark: SparkSession, data_dir: str, threshold: float = minhash.THRESHOLD) -> DataFrame:
     """Group the documents whose five-word shingles nearly agree, and keep the first of each group."""
     return minhash.near_duplicates(read_corpus(spark, data_dir), threshold)
 

@@ -1,15 +1,17 @@
 """Balance, groups and slots of the packed shards."""
 
+import math
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
 
 from staylens.llm import queries
 from staylens.llm.sharding import assign_shards, pack, write_shards
-from staylens.llm.tables import read_corpus
+from staylens.llm.tables import SCHEMAS, read_corpus
 from tests.llm.support import ODD_TEXTS, prose
-from tests.support import tuples
+from tests.support import tuples, write_rows
 
 
 def assert_gapless(placed):
@@ -34,13 +36,32 @@ def test_the_sample_is_balanced_and_equal_texts_stay_together(spark, sample_dir)
     assert_gapless(placed)
 
 
-@pytest.mark.parametrize("groups_per_lane", [300, 50_000])
-def test_a_third_of_all_rows_in_one_group_is_cut_and_layout_does_not_matter(corpus, groups_per_lane):
-    documents = corpus(["the same text again"] * 1000 + [prose(seed, 1 + seed % 40) for seed in range(2000)])
+@pytest.mark.parametrize(
+    ("copied", "groups_per_lane", "parts"), [("Gone", 300, [0]), ("the same text again" * 4, 50_000, [1, 2, 3])]
+)
+def test_a_third_of_all_rows_in_one_group_is_cut_only_for_its_bytes(corpus, copied, groups_per_lane, parts):
+    documents = corpus([copied] * 1000 + [prose(seed, 1 + seed % 40) for seed in range(2000)])
     placed = assign_shards(documents, 8, groups_per_lane)
     assert tuples(placed) == tuples(assign_shards(documents.repartition(5), 8, groups_per_lane))
-    assert imbalance(placed.toPandas()) < 0.05
-    assert_gapless(placed.toPandas())
+    placed = placed.toPandas()
+    shard_bytes, copies = placed.groupby("shard")["size"].sum(), placed[placed.doc_id < 1000]
+    assert (shard_bytes / shard_bytes.mean() - 1).abs().max() < 0.05
+    assert sorted(copies.groupby("shard").part.max()) == parts and placed.part.sum() == copies.part.sum()
+    assert_gapless(placed)
+
+
+def test_the_query_equals_a_plain_packer(spark, tmp_path):
+    texts = [prose(seed, 20 + seed) for seed in range(40) for _ in range(1 + seed % 3)]
+    write_rows(tmp_path / "documents.parquet", SCHEMAS["documents"], [{"doc_id": at, "text": text} for at, text in enumerate(texts)])
+    raw = {text: ((len(text) + 16) * n, len(text.split()) * n, n) for text, n in Counter(texts).items()}
+    scales = [math.sqrt(weight) / sum(column) for weight, column in zip((8, 1, 1), zip(*raw.values()))]
+    loads = {text: np.multiply(load, scales) for text, load in raw.items()}
+    rooms, expected = [sum(loads.values()) / 5 for _ in range(5)], {}
+    for text, load in sorted(loads.items(), key=lambda entry: -math.hypot(*entry[1])):
+        best = expected[text] = max(range(5), key=lambda shard: rooms[shard] @ load)
+        rooms[best] = (rooms[best] - load).clip([-math.inf, 0, 0])
+    placed = queries.balanced_shards(spark, str(tmp_path), 5).select("doc_id", "shard")
+    assert tuples(placed) == [(at, expected[text]) for at, text in enumerate(texts)]
 
 
 def test_odd_long_and_repeated_rows_are_measured_and_written(spark, corpus, tmp_path):
