@@ -5,6 +5,8 @@ it raise or lower its score. All patterns run in time linear in the text, and no
 """
 
 import ipaddress
+import math
+from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -22,6 +24,30 @@ CONTEXT_CHARS = 40
 SUPPORT_BONUS = 0.3
 DOUBT_PENALTY = 0.2
 MIN_SCORE = 0.5
+# The least entropy, in bits per character, of something that was drawn at random.
+MIN_SECRET_BITS = 3.0
+
+# The length of an IBAN in each country that has them, by the ISO 13616 registry.
+IBAN_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
 
 
 class Span(NamedTuple):
@@ -44,11 +70,23 @@ def is_card_number(found: str) -> bool:
     return 13 <= len(digits) <= 19 and sum(value // 10 + value % 10 for value in weighted) % 10 == 0
 
 
+def _iban_pattern() -> str:
+    """A country's code and just its number of characters, in any case, run together or in groups of four."""
+
+    def form(length: int, countries: str) -> str:
+        groups, rest = divmod(length - 4, 4)
+        tail = f" ?[A-Z0-9]{{{rest}}}" if rest else ""
+        return f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{{groups}}}{tail}"
+
+    forms = "|".join(form(*entry) for entry in IBAN_LENGTHS.items())
+    return rf"(?ai)\b(?=..[0-9])(?:{forms})\b"
+
+
 def is_iban(found: str) -> bool:
-    """15 to 34 characters that pass the mod-97 check of ISO 13616."""
+    """The mod-97 check of ISO 13616."""
     code = found.replace(" ", "")
     number = "".join(str(int(character, 36)) for character in code[4:] + code[:4])
-    return 15 <= len(code) <= 34 and int(number) % 97 == 1
+    return int(number) % 97 == 1
 
 
 def is_ipv4(found: str) -> bool:
@@ -77,6 +115,12 @@ def is_social_security_number(found: str) -> bool:
     return 0 < area < 900 and area != 666 and group > 0 and serial > 0
 
 
+def is_random_looking(found: str) -> bool:
+    """Both letters and digits, and varied enough to be no placeholder."""
+    bits = -sum(count * math.log2(count / len(found)) for count in Counter(found).values())
+    return bool(_digits(found)) and any(map(str.isalpha, found)) and bits >= MIN_SECRET_BITS * len(found)
+
+
 @dataclass(frozen=True)
 class Recognizer:
     """One kind of personal data.
@@ -154,12 +198,22 @@ RECOGNIZERS = (
     *EVIDENT,
     Recognizer(
         kind="iban",
-        pattern=r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [0-9][A-Z0-9]{0,2})?)\b",
-        hint=r"[A-Z]{2}[0-9]{2} ?[A-Z0-9]{4}",
+        pattern=_iban_pattern(),
+        hint=r"[A-Za-z]{2}[0-9]{2} ?[A-Za-z0-9]{4}",
         score=0.8,
         confirms=is_iban,
         supporting="iban account bank transfer konto compte cuenta",
     ),
+    # Only the value is the span, and not the name that it is assigned to.
+    Recognizer(
+        kind="secret",
+        pattern=r"""(?i)(?:(?:key|token|secret|passw(?:or)?d)["']?[ \t]*+[:=]|bearer )[ \t]*+["']?\K[^\s"',;]{8,}+""",
+        hint=r"""(?i)(key|token|secret|passw(or)?d)["']?[ \t]*[:=]|bearer """,
+        score=0.6,
+        confirms=is_random_looking,
+        supporting="api access auth authorization credentials private",
+        doubting="public example sample placeholder",
+    ),
     Recognizer(
         kind="ipv6",
         pattern=r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}(?![\w:])",
@@ -213,7 +267,7 @@ def personal_spans(
     """The spans of a whole text that reach `min_score`, in the order of the recognizers, then by start.
 
     Null and empty texts give an empty array. Spans of different kinds may overlap. Each row is judged
-    alone, so repeated rows get equal results.
+    alone, so repeated rows get equal results, other columns do not matter and an empty table has no rows.
     """
 
     @F.arrow_udf(SPANS_TYPE)

@@ -58,6 +58,10 @@ def test_checksums_and_context_decide_what_is_masked(corpus):
         "Mail jo@example.com or 192.0.2.1.": "Mail [EMAIL] or [IP].",
         "Pay 4111 1111 1111 1111, not 4111 1111 1111 1112": "Pay [CARD], not 4111 1111 1111 1112",
         "To GB82 WEST 1234 5698 7654 32 or DE89370400440532013000": "To [IBAN] or [IBAN]",
+        "IBAN ES91 2100 0418 4502 0005 1332 2024": "IBAN [IBAN] 2024",
+        "SC18 SSCB 1101 0000 0000 0000 1497 USD, nl91 abna 0417 1643 00": "[IBAN], [IBAN]",
+        'api_key = "q7Zp2mXv91LkTb4R"; Password: hW8s-k2Lq!': 'api_key = "[SECRET]"; Password: [SECRET]',
+        "Authorization: Bearer x9Kd.72hQ.pLw0": "Authorization: Bearer [SECRET]",
         "From 2001:db8::1 at 12:30:45": "From [IPV6] at 12:30:45",
         "My SSN is 078-05-1120": "My SSN is [SSN]",
         "Call (202) 555-0143": "Call [LOCAL_PHONE]",
@@ -71,6 +75,9 @@ def test_checksums_and_context_decide_what_is_masked(corpus):
         "Sizes 202 555 0143",
         "1.2.3.256",
         "std::bad",
+        "The key: understanding",
+        'token = "xxxxxxxxxxxxxxx1"',
+        "public key: q7Zp2mXv91LkTb4R",
     ]
     documents = corpus([*masked, *clean])
     found = tuples(documents.union(documents).select("doc_id", redacted("text")))
