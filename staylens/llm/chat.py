@@ -169,7 +169,8 @@ def format_chats(turns: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFra
 
     Turns go by `turn`, null last, then by role and text. Null roles and texts count as empty, and rows
     without a conv_id form one conversation. Every row is written, repeated or out of order; the verdict
-    tells. An example is one value, so use `turn_segments` for conversations that no row can hold.
+    tells. An example is one value, so use `turn_segments` for conversations that no row can hold. Other
+    columns are ignored, and an empty table gives no rows.
     """
     emitted = F.flatten(_in_order(F.col("turn"), "role", "segments")["segments"])
     segments = F.array_prepend(emitted, _segment(template.begin)).alias("segments")

@@ -371,7 +371,10 @@ def score_documents(documents: DataFrame, models: BigramModels) -> DataFrame:
 def fit_and_score(
     documents: DataFrame, trusted: Column, min_word_share: float = 1e-6, frequent_share: float = 1e-6
 ) -> DataFrame:
-    """`score_documents` under `fit_models` of the same documents, looking their words up only once."""
+    """`score_documents` under `fit_models` of the same documents, looking their words up only once.
+
+    Columns that `trusted` does not read are ignored, and an empty table gives no rows.
+    """
     texts = texts_of(documents, _doc_id(), _trust(trusted))
     with _releasing_shuffles(documents.sparkSession):
         vocabulary = _shared_vocabulary(texts.where("trusted"), min_word_share)

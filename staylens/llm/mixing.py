@@ -101,7 +101,10 @@ def fair_schedule(
 def plan_mix(
     sizes: DataFrame, cycle: Sequence[float] = (5, 2, 1), volume: float = 1.5, max_epochs: int = 2
 ) -> tuple[DataFrame, DataFrame]:
-    """The targets and the schedule for cyclic weights and a budget of `volume` times all words."""
+    """The targets and the schedule for cyclic weights and a budget of `volume` times all words.
+
+    `sizes` are `document_sizes`, which ignores a corpus's other columns. Both results are empty if it is.
+    """
     budget = volume * sizes.agg(or_zero(F.sum("size"))).first()[0]
     targets = source_targets(with_cyclic_weights(source_sizes(sizes), cycle), budget, max_epochs)
     return targets, fair_schedule(sizes, targets, budget, max_epochs)

@@ -35,6 +35,8 @@ ENCODED_SCHEMA = "token_ids array<int>, n_tokens bigint, round_trip boolean"
 
 def load_transducer(spark: SparkSession, model_path: str | None = None) -> Transducer:
     """Compile the model at a path that Spark can read; by default `DEFAULT_MODEL` in $TOKENIZER_DIR."""
+    if not model_path and "TOKENIZER_DIR" not in os.environ:
+        raise ValueError(f"Give a model's path, or set TOKENIZER_DIR to the folder that holds {DEFAULT_MODEL}.")
     path = model_path or f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{DEFAULT_MODEL}"
     return compile_model(files.read_bytes(spark, path))
 
@@ -89,7 +91,8 @@ def encode(documents: DataFrame, machine: Transducer, keep: Sequence[str] = ("do
     The ids are those of the SentencePiece library. Control pieces such as </s> are never produced, even
     by their own spelling. round_trip tells whether decoding gives the text back, which fails only where
     the model itself loses information, as for a literal U+2581. A null text is encoded as an empty one,
-    with no ids. Repeated rows get equal results.
+    with no ids. Repeated rows get equal results, and an empty table gives none. A kept column that is
+    named like a new one is replaced, and all others are ignored.
     """
     shared, texts = _share(documents, machine), texts_of(documents, F.struct(*keep).alias("kept"))
 
@@ -106,7 +109,8 @@ def encode(documents: DataFrame, machine: Transducer, keep: Sequence[str] = ("do
 
     added = StructType.fromDDL(ENCODED_SCHEMA)
     encoded = texts.mapInArrow(encode_task, StructType([texts.schema["kept"], *added]))
-    return encoded.select("kept.*", *added.names)
+    kept = (F.col("kept")[name].alias(name) for name in keep if name not in added.names)
+    return encoded.select(*kept, *added.names)
 
 
 def decode(rows: DataFrame, machine: Transducer) -> DataFrame:

@@ -95,7 +95,8 @@ def judge_quality(documents: DataFrame, log_ratios: Sequence[float], threshold:
       kept: not base_failed, and log_ratio at least `threshold`.
       log_ratio: the mean of `log_ratios` over the text's words and word pairs.
 
-    A null or empty text has zeros throughout and fails the base rules.
+    A null or empty text has zeros throughout and fails the base rules. Other columns are ignored, and an
+    empty table gives no rows.
     """
 
     def word_measures(found: Column) -> Column:

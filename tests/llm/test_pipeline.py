@@ -7,7 +7,7 @@ import corpus_pipeline
 from staylens.llm import chat, pieces, queries
 from staylens.llm.tables import SCHEMAS, read_corpus
 from staylens.plans.scratch import materialize
-from tests.llm.support import prose
+from tests.llm.support import ODD_TEXTS, prose
 from tests.support import write_rows
 
 
@@ -39,6 +39,34 @@ def test_every_stages_decisions_take_effect(spark, crowded):
     assert seen["pii"].where(F.col("n_chars") == F.length("text")).count() == 62
 
 
+@pytest.mark.parametrize("name", ["near_dedup", "pii", "mix", "sentencepiece"])
+def test_each_later_stage_takes_odd_texts_itself(spark, corpus, name):
+    result = dict(corpus_pipeline.STAGES)[name](spark, corpus(ODD_TEXTS), "").toPandas()
+    wordless = result[result.doc_id < 3].sort_values("doc_id")
+    assert "score" not in result.columns and set(result.doc_id) >= {3, 4, 5, 6}
+    if name == "sentencepiece":
+        assert wordless.n_tokens.tolist()[:2] == [0, 0] and result.round_trip.all()
+    else:
+        assert wordless.text.fillna("null").tolist() == ([] if name == "mix" else ["null", *ODD_TEXTS[1:3]])
+
+
+def test_the_pipeline_keeps_the_documents_that_the_duplicate_report_keeps(spark, tmp_path):
+    # The second text has a similarity of 0.82 with the first, and the third one of 0.99.
+    texts = [prose(1, 104), prose(1, 86), prose(1, 105)]
+    write_rows(tmp_path / "documents.parquet", SCHEMAS["documents"], [{"doc_id": at, "text": text} for at, text in enumerate(texts)])
+    staged = corpus_pipeline.drop_near_duplicates(spark, read_corpus(spark, str(tmp_path)), "")
+    for kept in (staged, queries.text_duplicates(spark, str(tmp_path)).where("kept")):
+        assert {row.doc_id for row in kept.collect()} == {0, 1}
+
+
+def test_a_kept_column_named_like_a_new_one_is_replaced(spark, corpus, monkeypatch):
+    encoded = pieces.encode(corpus(["one"]), pieces.load_transducer(spark), ("token_ids", "score"))
+    assert encoded.columns == ["score", "token_ids", "n_tokens", "round_trip"] and encoded.first().n_tokens == 1
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(ValueError, match="TOKENIZER_DIR"):
+        pieces.load_transducer(spark)
+
+
 def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
     write_rows(tmp_path / "documents.parquet", SCHEMAS["documents"], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
