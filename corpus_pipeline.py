@@ -1,7 +1,8 @@
 """From raw documents to a token stream for training.
 
 Every stage is written as Parquet to the shared checkpoint folder and read again by the next, so a lost
-executor costs at most part of one stage.
+executor costs at most part of one stage. Each stage reads whole texts of any length, drops all columns
+beyond `COLUMNS`, and turns an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the lowest doc_id of each group of near copies, with each of its texts once.
 
-    Rows without words or without a doc_id are nobody's copy.
+    Copies have a similarity of `minhash.THRESHOLD` or more. Rows without words or a doc_id are nobody's copy.
     """
     return minhash.drop_near_duplicates(docs.select(COLUMNS))
 
