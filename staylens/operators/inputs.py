@@ -7,8 +7,9 @@ from staylens.operators.catalog.records import in_country
 from staylens.operators.understanding import budget
 from staylens.operators.understanding.cleaning import normalized_searches
 from staylens.operators.understanding.destination import Gazetteer
-from staylens.operators.understanding.parsing import located_searches
+from staylens.operators.understanding.parsing import stored_corrections
 from staylens.operators.understanding.spelling import Speller
+from staylens.plans.parallel import side_by_side
 from staylens.sources.registry import ModelRegistry, registry_in
 from staylens.sources.tables import read_table, read_tables
 
@@ -26,8 +27,11 @@ def home_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def logged_searches(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
     """The non-blank searches with corrected text, destination and the `keep` columns."""
     log, lexicon = read_tables(spark, data_dir, "search_log", "lexicon")
-    cities = Gazetteer.of(home_listings(spark, data_dir))
-    return located_searches(log, Speller.of(lexicon), cities, *keep)
+    cities, corrected = side_by_side(
+        lambda: Gazetteer.of(home_listings(spark, data_dir)),
+        lambda: stored_corrections(log, Speller.of(lexicon), *keep),
+    )
+    return cities.with_destination(corrected, "corrected")
 
 
 def destinations_as_typed(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:

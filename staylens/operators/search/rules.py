@@ -17,10 +17,11 @@ from staylens.functions.searches import wanted_amenities
 from staylens.functions.text import match_key, or_blank, trimmed
 from staylens.operators.catalog.records import ranking_fields
 from staylens.operators.understanding.destination import Gazetteer
-from staylens.operators.understanding.parsing import located_searches
+from staylens.operators.understanding.parsing import stored_corrections
 from staylens.operators.understanding.spelling import Speller
 from staylens.plans.joins import lookup
 from staylens.plans.ordering import explode_ranked, merge_ranked, top_per_group
+from staylens.plans.parallel import side_by_side
 from staylens.plans.scratch import materialize
 from staylens.plans.sizing import spread, task_count
 from staylens.vocabulary import LISTING_AMENITIES
@@ -191,7 +192,11 @@ class SearchEngine:
 
     def best_lists(self, log: DataFrame) -> DataFrame:
         """(search_id, best): each non-blank search's best hotels as one ranked array."""
-        wishes = search_wishes(located_searches(log, self.speller, self.cities))
+        return self.lists_for(stored_corrections(log, self.speller))
+
+    def lists_for(self, corrected: DataFrame) -> DataFrame:
+        """`best_lists` for searches whose spelling has been corrected already."""
+        wishes = search_wishes(self.cities.with_destination(corrected, "corrected"))
         return best_per_search(wishes, self.kinds, self.k)
 
     def answer(self, log: DataFrame) -> DataFrame:
@@ -201,7 +206,11 @@ class SearchEngine:
 
 def search(log: DataFrame, listings: DataFrame, lexicon: DataFrame, k: int = RESULT_COUNT) -> DataFrame:
     """Clean, parse and answer a table of (search_id, query_text) with each one's `k` best listings."""
-    return SearchEngine.of(listings, Speller.of(lexicon), k).answer(log)
+    speller = Speller.of(lexicon)
+    engine, corrected = side_by_side(
+        lambda: SearchEngine.of(listings, speller, k), lambda: stored_corrections(log, speller)
+    )
+    return explode_ranked(engine.lists_for(corrected), "best").drop("cost")
 
 
 def exact_capped_results(wishes: DataFrame, listings: DataFrame, cap: int = CANDIDATE_CAP) -> DataFrame:

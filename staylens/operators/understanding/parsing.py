@@ -20,10 +20,14 @@ from staylens.plans.sizing import spread
 from staylens.sources.logs import distinct_searches
 
 
+def stored_corrections(log: DataFrame, speller: Speller, *keep: str) -> DataFrame:
+    """Stored (search_id, corrected) and the `keep` columns of each search that is not blank."""
+    return materialize(corrected_searches(log.where(has_text("query_text")), speller, *keep))
+
+
 def located_searches(log: DataFrame, speller: Speller, cities: Gazetteer, *keep: str) -> DataFrame:
-    """(search_id, corrected, destination) and the `keep` columns of each search that is not blank."""
-    corrected = corrected_searches(log.where(has_text("query_text")), speller, *keep)
-    return cities.with_destination(materialize(corrected), "corrected")
+    """`stored_corrections` with each search's `destination`."""
+    return cities.with_destination(stored_corrections(log, speller, *keep), "corrected")
 
 
 def amenities_or_null(text: str) -> Column:

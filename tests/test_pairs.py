@@ -97,7 +97,7 @@ def test_a_tiny_pool_is_drawn_from_by_counts_alone(spark, table):
     rows = [listing(n, hotel_rating=name, hotel_facilities=EVERY_AMENITY) for n, name in enumerate(ratings)]
     offered = materialize(item_offers(item_features(table("hotel_catalog", rows))))
     supply = Supply.of(offered)
-    items = pairs.lined_up(offered, supply)
+    items = pairs.lined_up(offered, supply.hotels)
     requests = generate_requests(spark, 3000).withColumn("budget_tier", F.lit("LUXURY"))
     wishes = materialize(requests.select(wish()).distinct())
 
