@@ -2,7 +2,7 @@
 
 import json
 from datetime import date
-from math import log, log2, sqrt
+from math import inf, log, log2, nan, sqrt
 
 import pytest
 
@@ -229,6 +229,44 @@ EXAMPLES = {
         "impression_id record_state change_id stars",
         [(1, "catalog", None, 5), (2, "catalog", None, 2), (3, "changed", 1, 4), (4, "deleted", 2, None)],
     ),
+    "ranking_metrics": (
+        "*",
+        [
+            ("baseline", 1, 2, SECOND, 0.5, 0.1, 1.0),
+            ("baseline", 2, 2, SECOND, 0.5, 0.1, 1.0),
+            ("candidate", 1, 1, 1.0, 1.0, 0.1, 1.0),
+            ("candidate", 2, 2, SECOND, 0.5, 0.1, 1.0),
+        ],
+    ),
+    "tier_keyword_report": (
+        "*",
+        [
+            ("BUDGET", 1.0, 1.0, 1.0, 1, None),
+            ("LUXURY", 0.0, 0.0, 0.0, 1, None),
+            ("MACRO", 0.25, 0.25, 0.25, 2, 0.5),
+            ("MID_RANGE", 0.0, 0.0, 0.0, 0, None),
+            ("UNSPECIFIED", 0.0, 0.0, 0.0, 0, None),
+        ],
+    ),
+    "catalog_profile": (
+        "*",
+        sorted(
+            [
+                *((name, 4, 4, 0, 0, None) for name in ("address", "attractions", "city_code", "county_code")),
+                *((name, 4, 4, 0, 0, None) for name in ("fax_number", "map_coords", "phone_number")),
+                *((name, 4, 0, 0, 4, None) for name in ("hotel_code", "line_no")),
+                ("city_name", 4, 0, 0, 3, 12),
+                ("county_name", 4, 0, 0, 2, 11),
+                ("description", 4, 0, 0, 4, len(MISLEADING_CUES)),
+                ("hotel_facilities", 4, 1, 0, 3, 25),
+                ("hotel_name", 4, 0, 0, 4, 5),
+                ("hotel_rating", 4, 0, 0, 4, 9),
+            ]
+        ),
+    ),
+    "city_dictionary": ("*", [("aven", 2, "Aven", 2, 1, 2), ("aven op zand", 1, "Aven Op Zand", 1, 1, 0)]),
+    "request_match_counts": ("*", [(1, 0, 3, False), (2, 0, 3, False), (3, 1, 2, True), (4, 0, 3, False)]),
+    "traveller_amenity_affinity": ("*", [(1, "pool", 4, 1, 1.0), (1, "spa", 2, 1, 2.0)]),
     "hotel_click_appeal": ("*", [(1, 1, 0.5, 6 / 5.5), (2, 0, 0.5, 5 / 5.5)]),
     "content_augmentation": (
         "hotel_id trip_kind highlight source",
@@ -237,6 +275,70 @@ EXAMPLES = {
 }
 
 
+# Tables with repeats and defects, which replace the tidy ones for `UNTIDY_EXAMPLES`.
+UNTIDY = {
+    "hotel_catalog": [
+        listing(1, hotel_name="Inn", city_name="Aven"),
+        listing(2, hotel_name=" INN", city_name="aven "),
+        listing(3, hotel_code=2, hotel_name="Lodge", city_name="Zand"),
+        listing(4, hotel_name="Inn", city_name="Zand"),
+        listing(5, hotel_code=None, hotel_name="Hut"),
+    ],
+    "hotel_vectors": [
+        (1, 1, "Lodge", "Aven", vector(3, 4)),
+        (4, 2, "Inn", "Aven ", vector(8, 6)),
+        (6, 1, "Lodge", "Aven", [nan, inf, None, nan] + [0.0] * 20),
+        (7, None, "Hut", "Zand", vector(1, 0)),
+        (9, None, "Hut", None, [1.0]),
+    ],
+    "trip_requests": [(1, ["lift", "pool", "Spa", None], "LUXURY", 3, None, 1), (2, None, "luxury", 1, 2, 0)],
+    # Hotel 1 is listed twice, 2 and 3 tie, and 12 has no score and so comes last, past the cutoff.
+    "ranker_runs": [
+        *((1, "only", hotel_id, score) for hotel_id, score in ((1, 0.1), (1, 9.0), (3, 5.0), (2, 5.0), (12, nan))),
+        *((1, "only", hotel_id, 1.0) for hotel_id in range(4, 12)),
+        (2, "only", 1, 1.0),
+    ],
+    "judgments": [(1, 3, 1, 1), (1, 3, 2, 2), (1, 7, 1, 1), (1, 12, 1, 3), (2, 1, 1, 0)],
+}
+UNTIDY_EXAMPLES = {
+    "ranking_metrics": (
+        "*",
+        [
+            ("only", 1, 12, (3 / 2 + 1 / 3) / (7 + 3 * SECOND + 1 / 2), 1 / 3, 0.2, 2 / 3),
+            ("only", 2, 1, None, 0.0, 0.0, None),
+        ],
+    ),
+    "vector_table_compact": (
+        "hotel_id new_row_idx source_row_idx city deliveries", [(1, 1, 6, "Aven", 2), (2, 0, 4, "Aven ", 1)]
+    ),
+    "vector_quality": (
+        "*",
+        [
+            ("hotel_vectors", "not_finite", 1, 2, 1, 1),
+            ("hotel_vectors", "valid", 3, 0, 0, 0),
+            ("hotel_vectors", "wrong_length", 1, 0, 0, 0),
+            ("vector_requests", "valid", 2, 0, 0, 0),
+            ("vector_requests", "zero", 1, 0, 0, 0),
+        ],
+    ),
+    "city_vector_similarity": ("*", [("Aven", 2, 0.96, 0.7), ("Zand", 1, None, 0.7)]),
+    "request_vectors_encode": (
+        "*", [(1, [0, 1] + [0] * 17 + [1, 2, 3, nan, 1], 1), (2, [0] * 21 + [1, 2, 0], 0)]
+    ),
+    "index_load_counts": (
+        "*",
+        [
+            ("indexed_with_vector", 2),
+            ("indexed_without_vector", 1),
+            ("rejected_length", 1),
+            ("rejected_value", 1),
+            ("rejected_zero", 0),
+        ],
+    ),
+    "listing_identity_groups": ("*", [(1, 1, 3, 2), (2, 1, 3, 2), (3, 1, 3, 2), (4, 4, 1, 1), (5, 5, 1, 0)]),
+}
+
+
 def folder_of(path, **replaced):
     for name, rows in (TABLES | replaced).items():
         write_rows(path / f"{name}.parquet", name, rows)
@@ -249,6 +351,12 @@ def test_hand_worked_rows(spark, tmp_path, name):
     assert_same_rows(jobs()[name](spark, folder_of(tmp_path)).select(columns.split()), expected)
 
 
+@pytest.mark.parametrize("name", UNTIDY_EXAMPLES)
+def test_hand_worked_rows_of_untidy_tables(spark, tmp_path, name):
+    columns, expected = UNTIDY_EXAMPLES[name]
+    assert_same_rows(jobs()[name](spark, folder_of(tmp_path, **UNTIDY)).select(columns.split()), expected)
+
+
 def test_a_town_lost_to_spelling_correction_is_reported_and_joins_the_lexicon(spark, tmp_path):
     asking = [search(1, None, 0, "room in zand", None, None)]
     folder = folder_of(tmp_path, hotel_catalog=[listing(1, city_name="Zand")], search_log=asking)
