@@ -48,7 +48,10 @@ def _quantised(embeddings: DataFrame, is_anchor: Column, scale: int) -> DataFram
     """(item_id, label, is_anchor, vector) for the rows that take part."""
     scaled = F.transform(F.col("embedding").cast("array<double>"), lambda value: value * scale)
     rows = embeddings.select(
-        F.col("vec_id").cast("long").alias("item_id"), "label", is_anchor.alias("is_anchor"), scaled.alias("vector")
+        F.col("vec_id").cast("long").alias("item_id"),
+        "label",
+        is_anchor.alias("is_anchor"),
+        scaled.alias("vector"),
     )
     # A null value makes the sum null, and NaN counts as larger than any number.
     squared = F.aggregate("vector", F.lit(0.0), lambda total, value: total + (F.abs(value) + 1) ** 2)
@@ -77,9 +80,13 @@ def _with_angles(rows: DataFrame, count: int, seed: int) -> DataFrame:
                 vectors = as_matrix(alike["vector"])
                 angles = angles_to(vectors, references)
                 added = [np.linalg.norm(vectors, axis=1), as_lists(angles), angles.argmin(axis=1)]
-                yield pa.record_batch([*alike.columns, *added], [*alike.column_names, "norm", "angles", "cell"])
+                yield pa.record_batch(
+                    [*alike.columns, *added], [*alike.column_names, "norm", "angles", "cell"]
+                )
 
-    return rows.mapInArrow(measure, f"{rows.schema.toNullable().toDDL()}, norm double, angles array<float>, cell long")
+    return rows.mapInArrow(
+        measure, f"{rows.schema.toNullable().toDDL()}, norm double, angles array<float>, cell long"
+    )
 
 
 def score_bounds(own: np.ndarray, others: np.ndarray, norms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -117,7 +124,9 @@ def best_in_windows(
         for window, held in enumerate(best):
             inside = np.flatnonzero((scores >= floors[window]) & (scores <= ceilings[window]))
             inside = inside[np.lexsort((batch[inside], -scores[inside]))[:k]]
-            held[:] = sorted([*held, *zip((-scores[inside]).tolist(), batch[inside].tolist(), strict=True)])[:k]
+            held[:] = sorted(
+                [*held, *zip((-scores[inside]).tolist(), batch[inside].tolist(), strict=True)]
+            )[:k]
             if len(held) == k:
                 floors[window] = -held[-1][0]
     return [(window, row, -cost) for window, held in enumerate(best) for cost, row in held]
@@ -137,7 +146,9 @@ def _search_tile(anchors: pa.Table, rows: pa.Table, k: int, same_label: bool) ->
         bounds = score_bounds(own[consulted], angles[consulted], anchor["norm"] * norms)
         eligible = np.flatnonzero(ids != anchor["query_id"] if same_label else labels != anchor["label"])
         best = best_in_windows(vector, vectors, eligible, bounds, np.array(anchor["windows"]), k)
-        found += [(anchor["query_id"], anchor["variant"], window, ids[row], score) for window, row, score in best]
+        found += [
+            (anchor["query_id"], anchor["variant"], window, ids[row], score) for window, row, score in best
+        ]
     return pa.table(list(np.array(found, np.int64).reshape(-1, 5).T), [*ANCHOR, "window", "item_id", "score"])
 
 
@@ -160,7 +171,9 @@ def _in_reachable_cells(anchors: DataFrame, rows: DataFrame) -> DataFrame:
     )
     narrowest = F.col("angles")[F.col("cell")] - F.col("radius") - ANGLE_SLACK
     cosine = F.greatest(F.cos(F.greatest(narrowest, F.lit(0))), F.lit(0)) + COSINE_SLACK
-    reachable = F.exists("windows", lambda window: F.ceil(F.col("norm") * F.col("longest") * cosine) >= window[0])
+    reachable = F.exists(
+        "windows", lambda window: F.ceil(F.col("norm") * F.col("longest") * cosine) >= window[0]
+    )
     visits = lookup(anchors.withColumn("length", F.size("vector")), extents, "length").where(reachable)
     return visits.select(*anchors.columns, "cell")
 
@@ -188,11 +201,11 @@ def mine_hard_negatives(
     `label`. Each gets the first rows of other labels that score between the two `percents` of its own score:
     close enough to teach, but not so close as to be mislabelled. A positive below zero therefore gets none.
 
-    Rows take no part if vec_id, label, the vector or one of its values is null, or if the vector is not finite
-    or too long for 64-bit scores. Only vectors of equal length meet, and zero or empty ones score 0. Rows that
-    share a vec_id are never each other's positives; a repeated row is one anchor, but a candidate each time.
-    Other columns are ignored, and an empty table gives no rows. `references` and `seed` shape the filter and
-    do not affect the result.
+    Rows take no part if vec_id, label, the vector or one of its values is null, or if the vector is not
+    finite or too long for 64-bit scores. Only vectors of equal length meet, and zero or empty ones score 0.
+    Rows that share a vec_id are never each other's positives; a repeated row is one anchor, but a candidate
+    each time. Other columns are ignored, and an empty table gives no rows. `references` and `seed` shape the
+    filter and do not affect the result.
     """
     if not 0 <= percents[0] < percents[1] <= 100 or min(positives, negatives, references) < 1:
         raise ValueError("The percentages must rise within 0 to 100, and the counts must be positive.")

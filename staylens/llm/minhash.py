@@ -169,7 +169,9 @@ def _shingle_rows(block: pa.RecordBatch) -> dict:
     return {"shingle": distinct.view(np.int64), "holders": holders, "doc_id": holder}
 
 
-def _loners(buckets: DataFrame, tied: DataFrame, texts: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
+def _loners(
+    buckets: DataFrame, tied: DataFrame, texts: DataFrame, sketches: DataFrame, threshold: float
+) -> DataFrame:
     """(doc_id, root) with one common root, for documents of crowded buckets of which no two can be linked.
 
     Linked sets have at least 2t / (1 + t) of the smaller one in common, for a threshold t. A loner shares
@@ -182,17 +184,21 @@ def _loners(buckets: DataFrame, tied: DataFrame, texts: DataFrame, sketches: Dat
         return tied.limit(0)
     members = join_on_id(texts, lookup(untied, crowded, "group").select("doc_id").distinct(), "left_semi")
     shingles = map_blocks(members, _shingle_rows, "shingle bigint, holders bigint, doc_id bigint")
-    shingles = shingles.groupBy("shingle").agg(F.sum("holders").alias("holders"), F.min("doc_id").alias("doc_id"))
+    shingles = shingles.groupBy("shingle").agg(
+        F.sum("holders").alias("holders"), F.min("doc_id").alias("doc_id")
+    )
     own = shingles.where("holders = 1").groupBy("doc_id").agg(F.count("*").alias("own"))
     # One shingle to spare covers any rounding.
     alone = (F.col("n_shingles") - F.col("own") + 1) * (1 + threshold) < 2 * threshold * F.col("n_shingles")
-    verdicts = sketches.join(own, "doc_id").groupBy("doc_id").agg((F.every(alone) & (F.count("*") == 1)).alias("alone"))
+    verdicts = sketches.join(own, "doc_id").groupBy("doc_id").agg(
+        (F.every(alone) & (F.count("*") == 1)).alias("alone")
+    )
     loners = materialize(verdicts.where("alone").select("doc_id"))
     return loners.withColumn("root", F.lit(loners.agg(F.min("doc_id")).first()[0]).cast("long"))
 
 
 def _unsettled(groups: DataFrame, settled: DataFrame) -> DataFrame:
-    """Members of the groups in which not all are `settled` under one root. Those of the commonest are passive."""
+    """Members of the groups that are not `settled` under one root. The commonest root's are passive."""
     labelled = lookup(groups, settled, "doc_id", "left")
     labelled = labelled.select("group", "doc_id", F.coalesce("root", "doc_id").alias("label"))
     counts = labelled.groupBy("group", "label").count().groupBy("group")

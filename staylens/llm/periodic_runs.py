@@ -110,7 +110,7 @@ def find_runs(documents: DataFrame, min_words: int = MIN_WORDS, min_repeats: int
 
 
 def most_repeated(runs: Column | str) -> Column:
-    """The run with the greatest exact length / period, the first one listed among equals; null without any."""
+    """The run with the greatest exact length / period, the first among equals; null without any."""
 
     def stronger(best: Column, run: Column) -> Column:
         return F.when(run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best)
@@ -120,7 +120,9 @@ def most_repeated(runs: Column | str) -> Column:
 
 def run_digests(found: DataFrame) -> DataFrame:
     """A narrow report on `find_runs`: the count, the most repeated run, and digests of runs and text."""
-    lines = F.transform("runs", lambda run: F.format_string("%s,%s,%s\n", *(run[name] for name in RUN_FIELDS)))
+    lines = F.transform(
+        "runs", lambda run: F.format_string("%s,%s,%s\n", *(run[name] for name in RUN_FIELDS))
+    )
     return found.withColumn("best", most_repeated("runs")).select(
         "doc_id",
         F.size("runs").cast("long").alias("n_runs"),

@@ -153,6 +153,7 @@ class Recognizer:
 
 PHONE_WORDS = "phone telephone tel mobile cell call fax telefon téléphone teléfono"
 PAPERWORK_WORDS = "order invoice serial isbn sku tracking"
+SECRET_LEAD = r"""(?i)(?:(?:key|token|secret|passw(?:or)?d)["']?[ \t]*[:=]|bearer )"""
 
 # Kinds that their form alone gives away: context cannot push them below `MIN_SCORE`.
 # The look-behinds keep a search from starting again inside a run that has just failed.
@@ -207,8 +208,8 @@ RECOGNIZERS = (
     # Only the value is the span, and not the name that it is assigned to.
     Recognizer(
         kind="secret",
-        pattern=r"""(?i)(?:(?:key|token|secret|passw(?:or)?d)["']?[ \t]*+[:=]|bearer )[ \t]*+["']?\K[^\s"',;]{8,}+""",
-        hint=r"""(?i)(key|token|secret|passw(or)?d)["']?[ \t]*[:=]|bearer """,
+        pattern=SECRET_LEAD + r"""[ \t]*+["']?\K[^\s"',;]{8,}+""",
+        hint=SECRET_LEAD,
         score=0.6,
         confirms=is_random_looking,
         supporting="api access auth authorization credentials private",

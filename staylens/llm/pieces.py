@@ -36,7 +36,9 @@ ENCODED_SCHEMA = "token_ids array<int>, n_tokens bigint, round_trip boolean"
 def load_transducer(spark: SparkSession, model_path: str | None = None) -> Transducer:
     """Compile the model at a path that Spark can read; by default `DEFAULT_MODEL` in $TOKENIZER_DIR."""
     if not model_path and "TOKENIZER_DIR" not in os.environ:
-        raise ValueError(f"Give a model's path, or set TOKENIZER_DIR to the folder that holds {DEFAULT_MODEL}.")
+        raise ValueError(
+            f"Give a model's path, or set TOKENIZER_DIR to the folder that holds {DEFAULT_MODEL}."
+        )
     path = model_path or f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{DEFAULT_MODEL}"
     return compile_model(files.read_bytes(spark, path))
 

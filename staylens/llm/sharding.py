@@ -26,8 +26,8 @@ ROW_OVERHEAD = 16
 LOADS = {"size": 8.0, "tokens": 1.0, "rows": 1.0}
 # A group is heavy above this part of a shard, so each load makes at most 64 groups per shard heavy.
 HEAVY_FILL = 1 / 64
-# A group's tokens and rows count for at most this part of a shard more than its bytes. A flood of short copies
-# cannot be balanced anyway, and trying would leave its shard short of bytes.
+# A group's tokens and rows count for at most this part of a shard more than its bytes. A flood of short
+# copies cannot be balanced anyway, and trying would leave its shard short of bytes.
 EXCESS_FILL = 1 / 8
 # A shard may exceed its share of the bytes by this much, if that keeps a group whole.
 BYTE_TOLERANCE = 0.02
@@ -36,7 +36,8 @@ BYTE_TOLERANCE = 0.02
 def pack(loads: np.ndarray, room: np.ndarray) -> np.ndarray:
     """The shard for each row of `loads`, given a row of `room` per shard. Ties go to the earlier row.
 
-    Only the room for the first load, the bytes, goes below zero. So too many rows never cost a shard its bytes.
+    Only the room for the first load, the bytes, goes below zero. So too many rows never cost a shard its
+    bytes.
     """
     room, shards = room.copy(), np.empty(len(loads), np.int32)
     least = np.append(-np.inf, np.zeros(loads.shape[1] - 1))
@@ -87,12 +88,16 @@ def _in_parts(measured: DataFrame, shard_bytes: float, largest_row: int) -> Data
     if oversize.isEmpty():
         return measured.withColumn("part", F.lit(0).cast("long"))
     # Fewer groups than there are shards can be oversize.
-    members = measured.join(F.broadcast(oversize), "digest").groupBy("digest", "doc_id", "size", "copies").count()
+    members = measured.join(F.broadcast(oversize), "digest").groupBy(
+        "digest", "doc_id", "size", "copies"
+    ).count()
     members = running(members, "digest", ["doc_id"], {"count": F.sum})
     parts = F.ceil(F.col("copies") / F.greatest(F.floor(shard_bytes / F.col("size")), F.lit(1)))
     part = F.call_function("div", (F.col("count") - 1) * parts, F.col("copies")) + 1
     member = F.struct("digest", "doc_id").alias("member")
-    parted = lookup(measured.select("*", member), members.select(member, part.alias("part")), "member", "left")
+    parted = lookup(
+        measured.select("*", member), members.select(member, part.alias("part")), "member", "left"
+    )
     return parted.drop("member").fillna(0, ["part"])
 
 
@@ -100,10 +105,10 @@ def assign_shards(documents: DataFrame, shards: int, groups_per_lane: int = 50_0
     """Place every row: doc_id, size, tokens (words), text_crc32, shard, slot (gapless from 0) and part.
 
     Equal texts share a shard, however many rows or words they have. Only a group with more bytes than both a
-    shard's share and the largest single row is cut, by doc_id into the fewest even parts; `part` numbers those
-    from 1 and is 0 elsewhere. Null texts form a group of their own and measure like empty ones. A row gets a
-    slot of its own even if it is repeated or has no doc_id. With fewer groups than shards, some shards stay
-    empty. Other columns are ignored, and an empty table gives no rows.
+    shard's share and the largest single row is cut, by doc_id into the fewest even parts; `part` numbers
+    those from 1 and is 0 elsewhere. Null texts form a group of their own and measure like empty ones. A row
+    gets a slot of its own even if it is repeated or has no doc_id. With fewer groups than shards, some shards
+    stay empty. Other columns are ignored, and an empty table gives no rows.
     """
     measured = materialize(_measured(documents))
     sums = measured.agg(*_summed_loads(), or_zero(F.max("size"))).first()
@@ -112,7 +117,9 @@ def assign_shards(documents: DataFrame, shards: int, groups_per_lane: int = 50_0
     fill = F.greatest(*(F.col(name) / float(most) for name, most in zip(LOADS, capacity, strict=True)))
     parted = _in_parts(measured, sums["size"] / shards, sums[-1])
     allowed = F.col("size") / float(capacity[0]) + EXCESS_FILL
-    counted = {name: F.least(name, F.ceil(allowed * float(most))) for name, most in zip(LOADS, capacity, strict=True)}
+    counted = {
+        name: F.least(name, F.ceil(allowed * float(most))) for name, most in zip(LOADS, capacity, strict=True)
+    }
     groups = materialize(parted.groupBy("digest", "part").agg(*_summed_loads()).withColumns(counted))
 
     room = np.tile(capacity, (shards, 1))
@@ -123,7 +130,9 @@ def assign_shards(documents: DataFrame, shards: int, groups_per_lane: int = 50_0
     light = _pack_lanes(groups.where(fill <= HEAVY_FILL), lanes, room, totals)
 
     placed = lookup(parted, heavy.union(light).select("digest", "part", "shard"), ["digest", "part"])
-    placed = placed.select("doc_id", "size", "tokens", "text_crc32", "shard", F.col("rows").alias("slot"), "part")
+    placed = placed.select(
+        "doc_id", "size", "tokens", "text_crc32", "shard", F.col("rows").alias("slot"), "part"
+    )
     return running(placed, "shard", ["doc_id"], {"slot": F.sum}).withColumn("slot", F.col("slot") - 1)
 
 

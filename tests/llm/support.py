@@ -4,7 +4,8 @@ import random
 import re
 from importlib.resources import files
 
-from tests.support import run_sql
+from staylens.llm.tables import SCHEMAS
+from tests.support import run_sql, write_rows
 
 ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "no break\u0085here", "😀 漢字 \x00 É", "12 345 !!"]
 
@@ -36,3 +37,9 @@ def lowest_reachable(ids, links):
 def stated(data_dir, name):
     """DuckDB's answer to one of the package's SQL statements."""
     return run_sql(data_dir, (files("staylens.llm") / "sql" / f"{name}.sql").read_text())
+
+
+def write_documents(folder, texts):
+    """Make a folder's documents table from texts, numbered from 0."""
+    rows = [{"doc_id": at, "text": text} for at, text in enumerate(texts)]
+    write_rows(folder / "documents.parquet", SCHEMAS["documents"], rows)

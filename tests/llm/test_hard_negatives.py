@@ -73,7 +73,9 @@ def test_a_hot_vector_and_a_hot_label_in_small_tiles(crowded, cluster_plans, dim
 
 
 def test_the_sample_equals_its_sql(spark, sample_dir):
-    found, expected = queries.hard_negative_triples(spark, sample_dir), stated(sample_dir, "hard_negative_triples")
+    found, expected = queries.hard_negative_triples(spark, sample_dir), stated(
+        sample_dir, "hard_negative_triples"
+    )
     assert found.columns == expected.column_names and tuples(found) == tuples(expected) != []
 
 

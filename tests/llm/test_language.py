@@ -79,8 +79,12 @@ def test_nothing_is_learned_from_an_empty_table(corpus):
 
 def test_a_phrase_may_span_many_stretches():
     exemplar = prose(1, 900)
-    stretches = language.as_stretches(*flat_bytes(pa.array([exemplar[5:], "", exemplar[:1024], exemplar * 2])))
-    assert language.count_phrases(language.suffix_automaton(exemplar.encode()), *stretches).tolist() == [1, 0, 1, 2]
+    stretches = language.as_stretches(
+        *flat_bytes(pa.array([exemplar[5:], "", exemplar[:1024], exemplar * 2]))
+    )
+    assert language.count_phrases(
+        language.suffix_automaton(exemplar.encode()), *stretches
+    ).tolist() == [1, 0, 1, 2]
 
 
 def test_three_hundred_languages_equal_a_plain_cross_parse(spark, tmp_path):
@@ -88,15 +92,21 @@ def test_three_hundred_languages_equal_a_plain_cross_parse(spark, tmp_path):
     exemplars = {f"l{n:03d}": prose(n, 20 + n % 9) for n in range(300)}
     labelled = [(text, lang) for lang, text in exemplars.items() for _ in range(8)]
     texts = [prose(seed, 150) + " " + exemplars["l299"].upper() * seed + "?!" for seed in range(4)]
-    rows = [(-1 - at, text, None) for at, text in enumerate(texts)] + [(at, *row) for at, row in enumerate(labelled)]
+    rows = [(-1 - at, text, None) for at, text in enumerate(texts)] + [
+        (at, *row) for at, row in enumerate(labelled)
+    ]
     write_rows(tmp_path / "documents.parquet", SCHEMAS["documents"], [(*row, None, None) for row in rows])
 
     def verdict(text):
         plain = re.sub("[^a-z]+", " ", text.lower())
-        costs = ((plain_phrases(plain, own) * (math.log2(len(own)) + 8), lang) for lang, own in exemplars.items())
+        costs = (
+            (plain_phrases(plain, own) * (math.log2(len(own)) + 8), lang) for lang, own in exemplars.items()
+        )
         (best, lang), (second, _), *_ = sorted(costs)
         return lang, 1 - best / second
 
-    found = queries.language_predictions(spark, str(tmp_path)).select("doc_id", "lang_pred", "score").toArrow()
+    found = queries.language_predictions(spark, str(tmp_path)).select(
+        "doc_id", "lang_pred", "score"
+    ).toArrow()
     assert_same_rows(found.sort_by("doc_id")[:4], sorted((at, *verdict(text)) for at, text, _ in rows[:4]))
     assert set(found["lang_pred"].to_pylist()) == set(exemplars)

@@ -51,7 +51,9 @@ def test_the_trees_tell_common_lengths_and_the_order_of_suffixes(texts):
     for text in texts:
         suffixes = [[*text[at:], END] for at in range(len(text) + 1)]
         one, other = np.triu_indices(len(suffixes), 1)
-        shared = [len(os.path.commonprefix([suffixes[a], suffixes[b]])) for a, b in zip(one, other, strict=True)]
+        shared = [
+            len(os.path.commonprefix([suffixes[a], suffixes[b]])) for a, b in zip(one, other, strict=True)
+        ]
         assert trees.common_length(first + one, first + other).tolist() == shared
         ranks = trees.suffix_ranks()[first : first + len(suffixes)] - first
         assert ranks.tolist() == [sorted(suffixes).index(suffix) for suffix in suffixes]
@@ -69,7 +71,9 @@ def test_every_run_is_found_once_and_none_crosses_into_the_next_text(texts):
 
 
 def test_runs_at_the_limits_and_inside_each_other(corpus):
-    texts = ["x " + "a " * 24 + "y", "a " * 23, "a b c d e f g h i\n" * 3, ("a " * 24 + "b ") * 3, "a A " * 12]
+    texts = [
+        "x " + "a " * 24 + "y", "a " * 23, "a b c d e f g h i\n" * 3, ("a " * 24 + "b ") * 3, "a A " * 12
+    ]
     assert tuples(find_runs(corpus(texts)).selectExpr("doc_id", "n_words", "string(runs)", "collapsed")) == [
         (0, 26, "[{1, 24, 1}]", "x a y"),
         (1, 23, "[]", " ".join("a" * 23)),
@@ -83,7 +87,9 @@ def test_odd_tied_and_repeated_rows(corpus, crowded):
     shorter, fibonacci = "a ", "a b "
     while len(fibonacci) < 1500:
         shorter, fibonacci = fibonacci, fibonacci + shorter
-    texts = [*ODD_TEXTS, fibonacci, "a b " * 24 + "c " * 24, "é \x00 " * 30, prose(1, 40) + " " + prose(1, 40)]
+    texts = [
+        *ODD_TEXTS, fibonacci, "a b " * 24 + "c " * 24, "é \x00 " * 30, prose(1, 40) + " " + prose(1, 40)
+    ]
     documents = corpus(texts).union(corpus(texts)).union(crowded("documents", [{"text": "z " * 30}]))
     expected = [plain_digests(at, words_of(text)) for at, text in enumerate(texts) for _ in range(2)]
     assert tuples(run_digests(find_runs(documents))) == [*expected, plain_digests(None, ["z"] * 30)]

@@ -7,7 +7,7 @@ import corpus_pipeline
 from staylens.llm import chat, pieces, queries
 from staylens.llm.tables import SCHEMAS, read_corpus
 from staylens.plans.scratch import materialize
-from tests.llm.support import ODD_TEXTS, prose
+from tests.llm.support import ODD_TEXTS, prose, write_documents
 from tests.support import write_rows
 
 
@@ -53,7 +53,7 @@ def test_each_later_stage_takes_odd_texts_itself(spark, corpus, name):
 def test_the_pipeline_keeps_the_documents_that_the_duplicate_report_keeps(spark, tmp_path):
     # The second text has a similarity of 0.82 with the first, and the third one of 0.99.
     texts = [prose(1, 104), prose(1, 86), prose(1, 105)]
-    write_rows(tmp_path / "documents.parquet", SCHEMAS["documents"], [{"doc_id": at, "text": text} for at, text in enumerate(texts)])
+    write_documents(tmp_path, texts)
     staged = corpus_pipeline.drop_near_duplicates(spark, read_corpus(spark, str(tmp_path)), "")
     for kept in (staged, queries.text_duplicates(spark, str(tmp_path)).where("kept")):
         assert {row.doc_id for row in kept.collect()} == {0, 1}
@@ -61,7 +61,8 @@ def test_the_pipeline_keeps_the_documents_that_the_duplicate_report_keeps(spark,
 
 def test_a_kept_column_named_like_a_new_one_is_replaced(spark, corpus, monkeypatch):
     encoded = pieces.encode(corpus(["one"]), pieces.load_transducer(spark), ("token_ids", "score"))
-    assert encoded.columns == ["score", "token_ids", "n_tokens", "round_trip"] and encoded.first().n_tokens == 1
+    assert encoded.columns == ["score", "token_ids", "n_tokens", "round_trip"]
+    assert encoded.first().n_tokens == 1
     monkeypatch.delenv("TOKENIZER_DIR")
     with pytest.raises(ValueError, match="TOKENIZER_DIR"):
         pieces.load_transducer(spark)

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from staylens.llm import queries
 from staylens.llm.quality import fit_log_ratios, judge_quality
-from staylens.llm.tables import SCHEMAS, read_corpus, with_trust
-from tests.llm.support import by_id, prose, stated
-from tests.support import assert_same_rows, tuples, write_rows
+from staylens.llm.tables import read_corpus, with_trust
+from tests.llm.support import by_id, prose, stated, write_documents
+from tests.support import assert_same_rows, tuples
 
 NEUTRAL = [0.0]
 
@@ -68,12 +68,15 @@ def test_without_trusted_rows_only_the_rules_decide(corpus):
 def test_the_query_equals_a_plain_likelihood_ratio(spark, tmp_path):
     # So few different words leave every n-gram a bucket of its own.
     texts = [" ".join(prose(at, 12, "abcde" if at % 3 else "defgh").replace(" ", "")) for at in range(30)]
-    write_rows(tmp_path / "documents.parquet", SCHEMAS["documents"], [{"doc_id": at, "text": text} for at, text in enumerate(texts)])
+    write_documents(tmp_path, texts)
     write_rows(tmp_path / "labels.parquet", SCHEMAS["labels"], [(at, 1, 0) for at in range(1, 30, 3)])
     grams = [[*text.split(), *pairwise(text.split())] for text in texts]
     trusted, everywhere = Counter(sum(grams[1::3], [])), Counter(sum(grams, []))
     share = trusted.total() / everywhere.total()
-    ratios = [sum(math.log((trusted[gram] + 2) / (everywhere[gram] * share + 2)) for gram in own) / len(own) for own in grams]
+    ratios = [
+        sum(math.log((trusted[gram] + 2) / (everywhere[gram] * share + 2)) for gram in own) / len(own)
+        for own in grams
+    ]
     found = queries.quality_verdicts(spark, str(tmp_path)).sort("doc_id").toPandas()
     assert found.log_ratio.tolist() == pytest.approx(ratios, abs=1e-4)
     assert found.kept.tolist() == [at % 3 > 0 and not failed for at, failed in enumerate(found.base_failed)]

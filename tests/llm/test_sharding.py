@@ -9,9 +9,9 @@ import pytest
 
 from staylens.llm import queries
 from staylens.llm.sharding import assign_shards, pack, write_shards
-from staylens.llm.tables import SCHEMAS, read_corpus
-from tests.llm.support import ODD_TEXTS, prose
-from tests.support import tuples, write_rows
+from staylens.llm.tables import read_corpus
+from tests.llm.support import ODD_TEXTS, prose, write_documents
+from tests.support import tuples
 
 
 def assert_gapless(placed):
@@ -37,7 +37,8 @@ def test_the_sample_is_balanced_and_equal_texts_stay_together(spark, sample_dir)
 
 
 @pytest.mark.parametrize(
-    ("copied", "groups_per_lane", "parts"), [("Gone", 300, [0]), ("the same text again" * 4, 50_000, [1, 2, 3])]
+    ("copied", "groups_per_lane", "parts"),
+    [("Gone", 300, [0]), ("the same text again" * 4, 50_000, [1, 2, 3])],
 )
 def test_a_third_of_all_rows_in_one_group_is_cut_only_for_its_bytes(corpus, copied, groups_per_lane, parts):
     documents = corpus([copied] * 1000 + [prose(seed, 1 + seed % 40) for seed in range(2000)])
@@ -52,7 +53,7 @@ def test_a_third_of_all_rows_in_one_group_is_cut_only_for_its_bytes(corpus, copi
 
 def test_the_query_equals_a_plain_packer(spark, tmp_path):
     texts = [prose(seed, 20 + seed) for seed in range(40) for _ in range(1 + seed % 3)]
-    write_rows(tmp_path / "documents.parquet", SCHEMAS["documents"], [{"doc_id": at, "text": text} for at, text in enumerate(texts)])
+    write_documents(tmp_path, texts)
     raw = {text: ((len(text) + 16) * n, len(text.split()) * n, n) for text, n in Counter(texts).items()}
     scales = [math.sqrt(weight) / sum(column) for weight, column in zip((8, 1, 1), zip(*raw.values()))]
     loads = {text: np.multiply(load, scales) for text, load in raw.items()}
