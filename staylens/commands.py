@@ -157,11 +157,14 @@ def rank(
     return funnel.ranked_search(log, read_catalog(spark, catalog), words, model, retrieved, k)
 
 
-def describe(spark: SparkSession, text: str, catalog: str, out_dir: str, k: int = rules.RESULT_COUNT) -> DataFrame:
-    """Find the descriptions nearest in meaning to a text, by the word vectors saved under an output folder."""
+def describe(
+    spark: SparkSession, text: str, catalog: str, out_dir: str, k: int = rules.RESULT_COUNT
+) -> DataFrame:
+    """Find the descriptions nearest in meaning to a text, by an output folder's word vectors."""
     asked = spark.createDataFrame([(1, text)], "text_id bigint, text string")
-    hits = nearest_in_meaning(asked, registry_in(spark, out_dir), k).join(read_catalog(spark, catalog), "line_no")
-    return hits.select("place", "cosine", "line_no", "hotel_name", "description").orderBy("place")
+    hits = nearest_in_meaning(asked, registry_in(spark, out_dir), k)
+    shown = hits.join(read_catalog(spark, catalog), "line_no")
+    return shown.select("place", "cosine", "line_no", "hotel_name", "description").orderBy("place")
 
 
 def starter_rules(spark: SparkSession, vocabulary: str = "index") -> DataFrame:
@@ -179,8 +182,9 @@ def match_rules(
     country: str = HOME_COUNTRY,
 ) -> DataFrame:
     """Tag listings and searches by a rule table in Parquet or CSV, and count each search's matches."""
-    listings, log = in_country(read_catalog(spark, catalog), country), read_parquet(spark, searches, "search_log")
-    return match_by_rules(read_rules(spark, rule_table, file_format), listings, log, f"{out_dir}/listing_tags")
+    listings = in_country(read_catalog(spark, catalog), country)
+    phrases, log = read_rules(spark, rule_table, file_format), read_parquet(spark, searches, "search_log")
+    return match_by_rules(phrases, listings, log, f"{out_dir}/listing_tags")
 
 
 def select_tiers(

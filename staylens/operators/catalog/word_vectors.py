@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.functions.chance import below
@@ -43,6 +43,7 @@ HALF_WEIGHT_SHARE = 1e-3
 TEXTS_PER_BLOCK = 3_000
 
 WORD_SCHEMA = "word string, occurrences bigint, embedding array<float>"
+TEXT_SCHEMA = "text_id bigint, embedding array<float>"
 
 
 def words_of(text: Column | str) -> Column:
@@ -51,7 +52,7 @@ def words_of(text: Column | str) -> Column:
 
 
 def neighbour_counts(texts: DataFrame, window: int = WINDOW) -> DataFrame:
-    """(word, context, together): how often the context stands within `window` words before or after the word."""
+    """(word, context, together): how often the context stands within `window` words of the word."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -80,7 +81,7 @@ def neighbour_counts(texts: DataFrame, window: int = WINDOW) -> DataFrame:
 
 
 def _profiles(pairs: DataFrame, vocabulary: DataFrame, seed: int) -> DataFrame:
-    """The vocabulary with each word's `entries` of (slot, value): its neighbours' weights, hashed with signs."""
+    """The vocabulary with `entries` of (slot, value): the neighbours' weights, hashed with signs."""
     company = pairs.groupBy("word").agg(F.sum("together").alias("company"))
     company = materialize(company.join(vocabulary, "word", "left_semi"))
     smoothed = F.col("company") ** CONTEXT_SMOOTHING
@@ -139,7 +140,8 @@ class WordVectors:
         summary = summarize_tasks(profiles, lambda batches: ([m.T @ m] for _, m in _dense_blocks(batches)))
         (gram,) = summary or [np.eye(CONTEXT_SLOTS)]
         directions = np.linalg.eigh(gram)[1][:, ::-1][:, :DIMENSIONS]
-        directions = directions * np.sign(directions[np.abs(directions).argmax(axis=0), np.arange(DIMENSIONS)])
+        largest = directions[np.abs(directions).argmax(axis=0), np.arange(DIMENSIONS)]
+        directions = directions * np.sign(largest)
 
         def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block, matrix in _dense_blocks(batches):
@@ -149,21 +151,27 @@ class WordVectors:
         return cls(materialize(profiles.mapInArrow(project, WORD_SCHEMA)))
 
     def embed(self, texts: DataFrame, key: str) -> DataFrame:
-        """(key, embedding) for stored `words_of` texts: the direction of their words, rare ones counting most.
+        """(key, embedding) for stored `words_of` texts: their words' direction, rare ones counting most.
 
         It is zero without a known word. Texts are dealt into blocks, and a block fetches each word once.
         """
         blocks = texts.count() // TEXTS_PER_BLOCK + 1
-        dealt = texts.select(F.col(key).alias("text_id"), "words", below(blocks, "block", SEED, key).alias("block"))
+        dealt = texts.select(
+            F.col(key).alias("text_id"), "words", below(blocks, "block", SEED, key).alias("block")
+        )
         share = F.col("occurrences") / self.words.agg(F.sum("occurrences")).first()[0]
         weight = HALF_WEIGHT_SHARE / (HALF_WEIGHT_SHARE + share)
         # A word is asked for once per block at most, so no key of this join is hot.
         needed = dealt.select("block", F.explode(F.array_distinct("words")).alias("word")).distinct()
         fetched = needed.join(self.words, "word").select("block", "word", "embedding", weight.alias("weight"))
         tasks = max(task_count(texts), blocks // 20)
-        by_block = (side.toDF(*side.columns).repartition(tasks, "block").groupBy("block") for side in (dealt, fetched))
-        embedded = next(by_block).cogroup(next(by_block))
-        return embedded.applyInArrow(_embed_block, "text_id bigint, embedding array<float>").toDF(key, "embedding")
+
+        def by_block(side: DataFrame) -> GroupedData:
+            # Renaming gives the columns new identities, which both sides need as they share a source.
+            return side.toDF(*side.columns).repartition(tasks, "block").groupBy("block")
+
+        embedded = by_block(dealt).cogroup(by_block(fetched)).applyInArrow(_embed_block, TEXT_SCHEMA)
+        return embedded.toDF(key, "embedding")
 
 
 def train_word_vectors(catalog: DataFrame, registry: ModelRegistry, seed: int = SEED) -> WordVectors:
@@ -182,7 +190,9 @@ def train_word_vectors(catalog: DataFrame, registry: ModelRegistry, seed: int =
 
 def saved_word_vectors(registry: ModelRegistry) -> WordVectors:
     """The latest registered word vectors."""
-    return WordVectors(registry.spark.read.schema(WORD_SCHEMA).parquet(f"{registry.folder(MODEL_NAME)}/words"))
+    return WordVectors(
+        registry.spark.read.schema(WORD_SCHEMA).parquet(f"{registry.folder(MODEL_NAME)}/words")
+    )
 
 
 def saved_description_vectors(registry: ModelRegistry) -> DataFrame:
@@ -196,7 +206,9 @@ def nearest_in_meaning(texts: DataFrame, registry: ModelRegistry, k: int) -> Dat
     Texts and descriptions without a known word take no part.
     """
     meaningful = F.exists("embedding", lambda value: value != 0)
-    asked = saved_word_vectors(registry).embed(materialize(texts.select("text_id", words_of("text"))), "text_id")
+    asked = saved_word_vectors(registry).embed(
+        materialize(texts.select("text_id", words_of("text"))), "text_id"
+    )
     queries = asked.where(meaningful).toDF("query_id", "vector").withColumn("k", F.lit(k))
     items = saved_description_vectors(registry).where(meaningful).toDF("item_id", "vector")
     hits = explode_ranked(nearest(materialize(queries), items), "hits")

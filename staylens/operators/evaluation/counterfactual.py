@@ -21,7 +21,9 @@ def expected_clicks(runs: DataFrame, impressions: DataFrame, cutoff: int = CUTOF
     Only lists whose search has impressions count. A hotel that was never shown for the search earns
     nothing, so the estimate favours rankers that resemble the one that made the log.
     """
-    looks = materialize(slot_examination(impressions).select("slot", F.nanvl("propensity", F.lit(0.0)).alias("look")))
+    looks = materialize(
+        slot_examination(impressions).select("slot", F.nanvl("propensity", F.lit(0.0)).alias("look"))
+    )
     shown = distinct_impressions(impressions.where("hotel_id IS NOT NULL"), *PAIR, "slot", "clicked")
     per_look = F.sum(F.when(F.col("clicked"), F.try_divide(F.lit(1), "look"))).alias("per_look")
     logged = lookup(shown, looks, "slot").groupBy(*PAIR).agg(F.count_if("clicked").alias("clicks"), per_look)
@@ -29,7 +31,8 @@ def expected_clicks(runs: DataFrame, impressions: DataFrame, cutoff: int = CUTOF
 
     placed = first_places(listed_hotels(runs), cutoff).join(logged, PAIR, "left")
     lists = lookup(placed.withColumnRenamed("place", "slot"), looks, "slot", "left").groupBy(*LIST).agg(
-        or_zero(F.sum("clicks")).alias("matched"), or_zero(F.sum(F.col("per_look") * F.col("look"))).alias("value")
+        or_zero(F.sum("clicks")).alias("matched"),
+        or_zero(F.sum(F.col("per_look") * F.col("look"))).alias("value"),
     )
     searches = logged.groupBy("search_id").agg(F.sum("clicks").alias("clicks"))
     return lists.join(searches, "search_id").groupBy("ranker").agg(

@@ -35,7 +35,9 @@ def _with_documents(hits: DataFrame, index: SearchIndex) -> DataFrame:
     """Add the `SHOWN_FIELDS` to rows with a document's id and bucket."""
     hits = materialize(hits)
     documents = index.in_buckets(row.bucket for row in hits.select("bucket").distinct().collect())
-    wanted = documents.select(*SHOWN_FIELDS).join(materialize(hits.select("id").distinct()), "id", "left_semi")
+    wanted = documents.select(*SHOWN_FIELDS).join(
+        materialize(hits.select("id").distinct()), "id", "left_semi"
+    )
     return salted_join(hits, wanted, ["id"], "inner")
 
 

@@ -1,7 +1,7 @@
 """The stored search index: documents in city buckets, and all that readers need to find them.
 
     documents/section=indexed/bucket=N/   the documents, by city and id; rejected ones have their own section
-    cities/                               each spelling of a city, with its number of documents and its buckets
+    cities/                               each spelling of a city, with its document count and buckets
     gazetteer/                            the city names that searches are parsed with
     shortlists/                           per city, the only documents that can lead a ranking by rule
     vectors/                              the documents' vectors with their hash codes

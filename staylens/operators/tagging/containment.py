@@ -2,7 +2,8 @@
 
 Equal wishes are answered once. Each is filed under its rarest tag, its anchor, and meets only the listings
 that have that tag. For one anchor, listings differ only in the tags that its wishes ask for, so they collapse
-into few counted rows before they move. A task then lays out a bitmap per tag, and a wish is the AND of its own.
+into few counted rows before they move. A task then lays out a bitmap per tag, and a wish is the AND of its
+own.
 """
 
 import numpy as np
@@ -40,7 +41,9 @@ def _count_in_tile(wishes: pa.Table, offers: pa.Table) -> pa.Table:
         covering = np.unpackbits(np.bitwise_and.reduce(bitmaps[tags]), count=len(offers)).view(bool)
         if covering.any():
             counts.append((query_id, listings[covering].sum(), first_lines[covering.argmax()]))
-    return pa.table(list(np.array(counts, np.int64).reshape(-1, 3).T), ["query_id", "matches", "first_line_no"])
+    return pa.table(
+        list(np.array(counts, np.int64).reshape(-1, 3).T), ["query_id", "matches", "first_line_no"]
+    )
 
 
 def _anchored(wishes: DataFrame, offers: DataFrame) -> DataFrame:
@@ -58,7 +61,9 @@ def containing_listings(searches: DataFrame, listings: DataFrame) -> DataFrame:
     """
     searches = materialize(searches)
     wishes = materialize(searches.groupBy("wanted").agg(F.min("search_id").alias("query_id")))
-    offers = materialize(_summed(listings.selectExpr("tags", "1 AS matches", "line_no AS first_line_no"), "tags"))
+    offers = materialize(
+        _summed(listings.selectExpr("tags", "1 AS matches", "line_no AS first_line_no"), "tags")
+    )
     anchored = _anchored(wishes, offers)
 
     companions = anchored.select("anchor", F.explode("wanted").alias("tag"))
@@ -67,7 +72,9 @@ def containing_listings(searches: DataFrame, listings: DataFrame) -> DataFrame:
     collapsed = _summed(filed.withColumn("tags", F.array_intersect("tags", "asked")), "anchor", "tags")
     collapsed = materialize(collapsed.withColumn("item_id", F.col("first_line_no")))
 
-    counted = _summed(search_in_tiles(anchored, collapsed, "anchor", _count_in_tile, schema=COUNT_SCHEMA), "query_id")
+    counted = _summed(
+        search_in_tiles(anchored, collapsed, "anchor", _count_in_tile, schema=COUNT_SCHEMA), "query_id"
+    )
     undemanding = _summed(offers).withColumn("wanted", F.array().cast("array<string>"))
     answers = wishes.join(counted, "query_id").drop("query_id").unionByName(undemanding)
     return lookup(searches, answers, "wanted", "left").select(

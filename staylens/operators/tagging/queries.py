@@ -10,7 +10,7 @@ from staylens.sources.tables import read_tables
 
 
 def vocabulary_match(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Tag listings and searches by the lexicon's synonyms, and count the listings that satisfy each search."""
+    """Tag listings and searches by the lexicon's synonyms, and count each search's matching listings."""
     lexicon, log = read_tables(spark, data_dir, "lexicon", "search_log")
     path = output_path(spark, out_dir, "listing_tags")
     return match_by_rules(lexicon_rules(lexicon), home_listings(spark, data_dir), log, path)

@@ -131,7 +131,9 @@ def _positives_and_vectors(spark: SparkSession, data_dir: str) -> tuple[DataFram
 
 def query_tower_train(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train and register the query tower, and check its predictions by cosine."""
-    return query_tower.train_query_tower(*_positives_and_vectors(spark, data_dir), registry_in(spark, out_dir))
+    return query_tower.train_query_tower(
+        *_positives_and_vectors(spark, data_dir), registry_in(spark, out_dir)
+    )
 
 
 def networks_early_stopping(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

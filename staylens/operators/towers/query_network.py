@@ -54,9 +54,13 @@ def _centre_and_spread(training: DataFrame) -> tuple[np.ndarray, float]:
 
 
 def train_query_network(
-    pairs: DataFrame, vectors: DataFrame, registry: ModelRegistry, max_epochs: int = MAX_EPOCHS, seed: int = SEED
+    pairs: DataFrame,
+    vectors: DataFrame,
+    registry: ModelRegistry,
+    max_epochs: int = MAX_EPOCHS,
+    seed: int = SEED,
 ) -> list[tuple]:
-    """Train on positive pairs, register the best epoch as the next query tower, and return the learning curve.
+    """Train on positive pairs, register the best epoch as the next query tower, and return the curve.
 
     With too few pairs to learn from, nothing is registered and the curve is empty.
     """
@@ -82,7 +86,9 @@ def train_query_network(
     def validate(folder: str) -> dict[str, float | None]:
         predicted = map_vectors(NetworkTower(Network.load(registry.spark, folder)).predict, F.col("vector"))
         unseen = examples.where("fold = 'validation'").withColumn("predicted", predicted)
-        return {"validation_cosine": unseen.agg(F.avg(cosine(F.col("predicted"), F.col("target")))).first()[0]}
+        return {
+            "validation_cosine": unseen.agg(F.avg(cosine(F.col("predicted"), F.col("target")))).first()[0]
+        }
 
     params = trained.params() | dict(max_epochs=max_epochs, seed=seed)
     version = registry.register(MODEL_NAME, Network([*hidden, output]).save, params, validate)

@@ -83,7 +83,11 @@ class TextClassifier:
             rows = in_training_tasks(materialize(_training_rows(counts, key, vocabulary)))
             weight = constant(list(class_weights or [1] * classes), "array<double>")[F.col("label")]
             trainer = LogisticRegression(
-                family="multinomial", maxIter=ITERATIONS, tol=TOLERANCE, regParam=penalty, elasticNetParam=l1_share
+                family="multinomial",
+                maxIter=ITERATIONS,
+                tol=TOLERANCE,
+                regParam=penalty,
+                elasticNetParam=l1_share,
             )
             model = trainer.setWeightCol("weight").fit(rows.withColumn("weight", weight))
             if model.summary.totalIterations == ITERATIONS:

@@ -1,4 +1,4 @@
-"""Choosing the budget classifier's settings by cross-validation, and saving the winner as a Spark ML pipeline.
+"""Choosing the budget classifier's settings by cross-validation, and saving the winner as one pipeline.
 
 Spark's own `CrossValidator` keeps only a mean per setting and refits the features for each. Here every train
 row's trial predictions are kept, and the settings of one part share its fitted features.
@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions.chance import ticket
@@ -50,7 +50,7 @@ def _classifier(training: DataFrame, setting: Setting) -> Estimator | Transforme
     return LogisticRegression(family="multinomial", maxIter=ITERATIONS, tol=TOLERANCE, **penalty)
 
 
-def _predicted():
+def _predicted() -> Column:
     return F.col("prediction").cast("int").alias("predicted")
 
 
@@ -58,7 +58,9 @@ def with_parts(training: DataFrame, parts: int, seed: int) -> DataFrame:
     """Add `part_no`, from 1. Each label's rows are shuffled and then dealt out in turn."""
     lots = training.select("text_id", "label", ticket("part", seed, "text_id").alias("lot"))
     turns = numbered(lots, ["label", "lot", "text_id"], "turn")
-    return training.join(turns.select("text_id", (F.col("turn") % parts + 1).cast("int").alias("part_no")), "text_id")
+    return training.join(
+        turns.select("text_id", (F.col("turn") % parts + 1).cast("int").alias("part_no")), "text_id"
+    )
 
 
 def _trials(dealt: DataFrame, part_no: int, settings: Sequence[Setting]) -> DataFrame:
@@ -68,11 +70,17 @@ def _trials(dealt: DataFrame, part_no: int, settings: Sequence[Setting]) -> Data
     def try_out(weighed: DataFrame, setting_no: int, setting: Setting) -> DataFrame:
         others = in_training_tasks(weighed.where(~in_part))
         model = Pipeline(stages=[_classifier(others, setting)]).fit(others)
-        return model.transform(weighed.where(in_part)).select("text_id", F.lit(setting_no).alias("setting_no"), _predicted())
+        return model.transform(weighed.where(in_part)).select(
+            "text_id", F.lit(setting_no).alias("setting_no"), _predicted()
+        )
 
     for size in sorted({setting.vocabulary_size for setting in settings}):
-        weighed = materialize(TermWeights(vocabSize=size).fit(dealt.where(~in_part)).transform(dealt).drop("text"))
-        trials += [partial(try_out, weighed, *own) for own in enumerate(settings) if own[1].vocabulary_size == size]
+        weighed = materialize(
+            TermWeights(vocabSize=size).fit(dealt.where(~in_part)).transform(dealt).drop("text")
+        )
+        trials += [
+            partial(try_out, weighed, *own) for own in enumerate(settings) if own[1].vocabulary_size == size
+        ]
     return reduce(DataFrame.union, side_by_side(*trials))
 
 
@@ -88,10 +96,11 @@ def select_budget_model(
     parts: int = PARTS,
     seed: int = SEED,
 ) -> DataFrame:
-    """Compare the settings on the train fold, refit and register the best, and label every usable row with it.
+    """Compare the settings on the train fold, refit and register the best, and label every usable row with
+    it.
 
-    Returns (text_id, label, fold, part_no, trial_predictions, chosen, predicted). `chosen` counts from 1, and a
-    tie goes to the earlier setting. Test rows have no part and no trials, and influence nothing.
+    Returns (text_id, label, fold, part_no, trial_predictions, chosen, predicted). `chosen` counts from 1, and
+    a tie goes to the earlier setting. Test rows have no part and no trials, and influence nothing.
     """
     if parts < 2 or not settings:
         raise ValueError("Cross-validation needs at least two parts and one setting.")
@@ -112,12 +121,25 @@ def select_budget_model(
     def measure(folder: str) -> dict[str, float | None]:
         tested = PipelineModel.load(f"{folder}/pipeline").transform(split.where("fold = 'test'"))
         accuracy = tested.agg(F.avg((F.col("prediction") == F.col("label")).cast("int"))).first()[0]
-        return {f"cv_accuracy_{at}": value for at, value in enumerate(accuracies, 1)} | {"test_accuracy": accuracy}
+        validated = {f"cv_accuracy_{at}": value for at, value in enumerate(accuracies, 1)}
+        return validated | {"test_accuracy": accuracy}
 
-    params = {f"{name}_{at}": value for at, own in enumerate(settings, 1) for name, value in own._asdict().items()}
+    params = {
+        f"{name}_{at}": value for at, own in enumerate(settings, 1) for name, value in own._asdict().items()
+    }
     params |= dict(parts=parts, chosen=best + 1, random_state=seed)
-    version = registry.register(MODEL_NAME, lambda _, folder: winner.save(f"{folder}/pipeline"), params, measure)
-    labelled = load_pipeline(registry, version).transform(split).select("text_id", "label", "fold", _predicted())
+    version = registry.register(
+        MODEL_NAME, lambda _, folder: winner.save(f"{folder}/pipeline"), params, measure
+    )
+    labelled = load_pipeline(registry, version).transform(split).select(
+        "text_id", "label", "fold", _predicted()
+    )
     return labelled.join(tried.drop("label"), "text_id", "left").select(
-        "text_id", "label", "fold", "part_no", "trial_predictions", F.lit(best + 1).alias("chosen"), "predicted"
+        "text_id",
+        "label",
+        "fold",
+        "part_no",
+        "trial_predictions",
+        F.lit(best + 1).alias("chosen"),
+        "predicted",
     )

@@ -39,7 +39,9 @@ class GrowingIndex:
         if (tables := HashTables.load(self.spark, self.location)) is None:
             tables = HashTables.random()
             tables.save(self.spark, self.location)
-        reason = F.when(F.col(self.key).isNull(), f"no_{self.key}").otherwise(vector_status(F.col("embedding")))
+        reason = F.when(F.col(self.key).isNull(), f"no_{self.key}").otherwise(
+            vector_status(F.col("embedding"))
+        )
         checked = vectors.withColumn("reason", reason)
         unusable = checked.where("reason != 'valid'").distinct()
         unusable = unusable.join(self.set_aside.read(), "row_idx", "left_anti")

@@ -2,7 +2,8 @@
 
 In each table a vector's code tells on which side of some random planes it lies (Charikar, 2002). Codes are
 stored in full, and a search reads as many of their leading bits as the present number of items calls for
-(Bawa et al., "LSH Forest", 2005). So an index can grow from nothing to any size without touching a stored row.
+(Bawa et al., "LSH Forest", 2005). So an index can grow from nothing to any size without touching a stored
+row.
 
 A query opens its own bucket and then those across the planes that it lies closest to (Lv et al.,
 "Multi-Probe LSH", 2007). Its k-th hit so far tells how likely a true neighbour is to lie in a bucket not yet
@@ -82,7 +83,9 @@ class HashTables:
     normals: np.ndarray
 
     @classmethod
-    def random(cls, dimensions: int = TOWER_DIMENSIONS, tables: int = TABLES, seed: int = SEED) -> "HashTables":
+    def random(
+        cls, dimensions: int = TOWER_DIMENSIONS, tables: int = TABLES, seed: int = SEED
+    ) -> "HashTables":
         """Planes at right angles to each other, as far as the dimensions allow."""
         shape = (tables, math.ceil(CODE_BITS / dimensions), dimensions, dimensions)
         rotations = np.linalg.qr(np.random.default_rng(seed).normal(size=shape))[0]

@@ -33,7 +33,9 @@ def as_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
-def as_sparse_vectors(size: int, offsets: np.ndarray, indices: np.ndarray, values: np.ndarray) -> pa.StructArray:
+def as_sparse_vectors(
+    size: int, offsets: np.ndarray, indices: np.ndarray, values: np.ndarray
+) -> pa.StructArray:
     """Rows of rising indices and their values, cut at `offsets`, in the Arrow form of Spark ML's vectors."""
     offsets, rows = np.asarray(offsets, np.int32), len(offsets) - 1
     fields = {

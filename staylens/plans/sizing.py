@@ -121,5 +121,5 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
 
 
 def in_training_tasks(stored: DataFrame) -> DataFrame:
-    """Gather stored examples into few, full tasks. In every step of training, each shuffles a whole gradient."""
+    """Gather stored examples into few, full tasks. In every training step, each shuffles a gradient."""
     return stored.coalesce(input_bytes(stored) // TRAINING_TASK_BYTES + 1)

@@ -47,7 +47,9 @@ def test_a_lookup_reads_one_bucket_and_a_large_city_is_spread(table, index):
 
 
 def test_odd_lookups_equal_a_plain_filter_whatever_else_is_asked(table, index, cluster_plans):
-    asked = [(None, 3), ("", 2**31 - 1), ("aldam", None), ("Aldam ", 5), ("Aldam", 0), ("Aldam", 2), ("Nix", 9)]
+    asked = [
+        (None, 3), ("", 2**31 - 1), ("aldam", None), ("Aldam ", 5), ("Aldam", 0), ("Aldam", 2), ("Nix", 9)
+    ]
     lookups = table("vector_requests", [(n, None, k, city) for n, (city, k) in enumerate(asked)])
     expected = []
     for probe_id, (destination, k) in enumerate(asked):
@@ -74,14 +76,17 @@ def test_a_search_opens_only_the_buckets_of_its_hits(table, index, registry, tex
 def test_an_empty_catalogue_gives_an_index_without_answers(spark, table, tmp_path):
     assert build_index(table("hotel_catalog", []), table("hotel_vectors", []), str(tmp_path)).count() == 0
     probes = table("vector_requests", [(1, [1.0] * 24, 5, None)])
-    assert city_documents(probes, str(tmp_path)).count() == nearest_documents(probes, str(tmp_path)).count() == 0
+    assert city_documents(probes, str(tmp_path)).count() == 0
+    assert nearest_documents(probes, str(tmp_path)).count() == 0
     assert set(SearchIndex.open(spark, str(tmp_path)).counts.values()) == {0}
 
 
 def test_load_counts_and_vector_recall_whatever_was_asked_first(spark, large_dir, tmp_path):
     documents = queries.search_index_build(spark, large_dir, str(tmp_path))
     location, built = str(tmp_path / "search_index"), file_times(tmp_path)
-    assert SearchIndex.open(spark, location).counts == dict(queries.index_load_counts(spark, large_dir).collect())
+    assert SearchIndex.open(spark, location).counts == dict(
+        queries.index_load_counts(spark, large_dir).collect()
+    )
 
     vectors = documents.select("tower_embedding").dropna().toPandas().tower_embedding
     probes, asked = read_table(spark, large_dir, "vector_requests"), valid_probes(large_dir)
@@ -90,7 +95,9 @@ def test_load_counts_and_vector_recall_whatever_was_asked_first(spark, large_dir
     together = nearest_documents(probes, location).select(narrow)
     assert share_of_true_neighbours(together, asked, vectors) > 0.95
     assert tuples(alone) == tuples(together.where("probe_id = 149").drop("cosine"))
-    deeper = nearest_documents(probes.withColumn("top_k", F.lit(300)).where(F.col("probe_id").isin(*asked)), location)
+    deeper = nearest_documents(
+        probes.withColumn("top_k", F.lit(300)).where(F.col("probe_id").isin(*asked)), location
+    )
     deep = {probe_id: (vector, 300) for probe_id, (vector, _) in asked.items()}
     assert share_of_true_neighbours(deeper.select(narrow), deep, vectors) > 0.95
     assert file_times(tmp_path) == built

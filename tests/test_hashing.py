@@ -50,7 +50,9 @@ def test_recall_holds_before_and_after_an_append_that_rewrites_nothing(spark, la
     valid, asked = valid_vectors(large_dir), valid_probes(large_dir)
     index = GrowingIndex(spark, str(tmp_path / "hashed_vectors"), key="row_idx")
     index.add(vectors.where("row_idx % 7 = 0"))
-    assert share_of_true_neighbours(index.neighbours(probes), asked, valid.vector[valid.row_idx % 7 == 0]) > 0.95
+    assert share_of_true_neighbours(
+        index.neighbours(probes), asked, valid.vector[valid.row_idx % 7 == 0]
+    ) > 0.95
 
     before = file_times(tmp_path)
     assert share_of_true_neighbours(knn_lsh(spark, large_dir, str(tmp_path)), asked, valid.vector) > 0.95
@@ -60,12 +62,18 @@ def test_recall_holds_before_and_after_an_append_that_rewrites_nothing(spark, la
     assert searched.agg(F.avg("opened")).first()[0] < 0.15
 
 
-def test_a_crowded_bucket_is_searched_whole_and_a_large_k_gets_every_item(spark, table, tmp_path, cluster_plans):
+def test_a_crowded_bucket_is_searched_whole_and_a_large_k_gets_every_item(
+    spark, table, tmp_path, cluster_plans
+):
     chance = np.random.default_rng(2)
     vectors = np.vstack([1 + chance.normal(0, 0.01, (150, 24)), chance.normal(size=(150, 24))]).astype("f")
     index = GrowingIndex(spark, str(tmp_path))
-    index.add(table("hotel_vectors", [(n, n, None, None, vector.tolist()) for n, vector in enumerate(vectors)]))
-    found = index.neighbours(table("vector_requests", [(1, [1.0] * 24, 120, None), (2, [-1.0] * 24, 999, None)]))
+    index.add(
+        table("hotel_vectors", [(n, n, None, None, vector.tolist()) for n, vector in enumerate(vectors)])
+    )
+    found = index.neighbours(
+        table("vector_requests", [(1, [1.0] * 24, 120, None), (2, [-1.0] * 24, 999, None)])
+    )
     cosines = (unit(vectors) @ unit([1.0] * 24)).round(9)
     expected = [(1, place, n) for place, n in enumerate(np.argsort(-cosines, kind="stable")[:120], 1)]
     expected += [(2, place, n) for place, n in enumerate(np.argsort(cosines, kind="stable"), 1)]
@@ -81,7 +89,8 @@ def test_a_streamed_index_keeps_each_hotels_last_valid_vector_across_restarts(sp
         watch_vectors(spark, str(tmp_path / "inbox"), index.location)
         return tuples(index.neighbours(probes).select("place", "hotel_id", "row_idx", "cosine"))
 
-    index, probes = GrowingIndex(spark, str(tmp_path / "index")), table("vector_requests", [(1, row(0, 0, 0)[4], 9, None)])
+    index = GrowingIndex(spark, str(tmp_path / "index"))
+    probes = table("vector_requests", [(1, row(0, 0, 0)[4], 9, None)])
     assert index.neighbours(probes).count() == 0 and not (tmp_path / "index").exists()
     assert deliver("first", row(5, 1, 0), row(6, 2, 1)) == [(1, 1, 5, 1.0), (2, 2, 6, 0.0)]
     late, replacing, zero, ownerless = row(2, 2, 0), row(7, 1, 3), row(8, 2, None), row(9, None, 0)

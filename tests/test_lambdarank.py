@@ -59,7 +59,11 @@ def test_long_tied_and_unknown_lists_and_unseen_grades(table, registry, cluster_
     chance, ratings = random.Random(0), ("OneStar", "ThreeStar", "FiveStar")
     catalog = table("hotel_catalog", [listing(n, hotel_rating=ratings[n % 3]) for n in range(140)])
     sizes = [150, 150, 1, *[8] * 12]
-    rows = [(n, hotel, 1, hotel % 3 + chance.randint(0, 1)) for n, size in enumerate(sizes) for hotel in range(size)]
+    rows = [
+        (n, hotel, 1, hotel % 3 + chance.randint(0, 1))
+        for n, size in enumerate(sizes)
+        for hotel in range(size)
+    ]
     judgments = table("judgments", [*rows, (20, 1, 1, 0), (20, 2, 1, 0), (20, 3, 1, None), rows[0]])
 
     def trained(graded):
@@ -70,7 +74,8 @@ def test_long_tied_and_unknown_lists_and_unseen_grades(table, registry, cluster_
     unseen = [row.search_id for row in result.where("fold = 'test'").select("search_id").distinct().collect()]
     misleading = F.when(F.col("search_id").isin(unseen), 3 - F.col("grade")).otherwise(F.col("grade"))
     again = trained(judgments.withColumn("grade", misleading).repartition(3))
-    assert len(unseen) == 4 and tuples(again.drop("grade", "gradient")) == tuples(result.drop("grade", "gradient"))
+    assert len(unseen) == 4
+    assert tuples(again.drop("grade", "gradient")) == tuples(result.drop("grade", "gradient"))
 
 
 def test_nothing_is_ranked_without_judgments(table, registry):
@@ -81,10 +86,21 @@ def test_nothing_is_ranked_without_judgments(table, registry):
 def test_logged_clicks_move_to_the_rankers_places(table):
     shown = [(1, 10, 1, False), (1, 11, 2, True), (2, 10, 1, True), (2, 12, 2, None), (3, None, 1, True)]
     names = ("search_id", "hotel_id", "slot", "clicked")
-    impressions = table("impressions", [dict(zip(names, row), impression_id=n) for n, row in enumerate(shown)] * 2)
-    runs = [(1, "new", 11, 0.9), (1, "new", 10, 0.1), (2, "new", 12, 0.5), (2, "new", 10, math.nan), (3, "new", 10, 1.0)]
+    impressions = table(
+        "impressions", [dict(zip(names, row), impression_id=n) for n, row in enumerate(shown)] * 2
+    )
+    runs = [
+        (1, "new", 11, 0.9),
+        (1, "new", 10, 0.1),
+        (2, "new", 12, 0.5),
+        (2, "new", 10, math.nan),
+        (3, "new", 10, 1.0),
+    ]
     runs += [(1, "old", hotel, 1.0) for hotel in (8, 9, 11)]
     second = slot_examination(impressions).where("slot = 2").first().propensity
     values = [1 / second, second]
-    expected = [("new", 2, 2, 2, statistics.mean(values), statistics.stdev(values) / 2**0.5), ("old", 1, 1, 1, 0.0, None)]
+    expected = [
+        ("new", 2, 2, 2, statistics.mean(values), statistics.stdev(values) / 2**0.5),
+        ("old", 1, 1, 1, 0.0, None),
+    ]
     assert_same_rows(expected_clicks(table("ranker_runs", runs), impressions), expected)

@@ -50,7 +50,10 @@ def test_the_kept_weights_are_those_of_the_best_epoch_in_any_layout(table, monke
     full = trained(examples, 200)
     assert (full.fit_rows, full.check_rows) == (90, 11)
     assert full.kept_epoch < len(full.scores) == first_stall(full.scores)
-    checks = [row.id for row in examples.where(held_out(examples, ["id"], tenth, seed=1, purpose="progress")).collect()]
+    checks = [
+        row.id
+        for row in examples.where(held_out(examples, ["id"], tenth, seed=1, purpose="progress")).collect()
+    ]
     errors = descent.forward(full.network.layers, inputs[checks])[-1] - targets[checks]
     explained = 1 - (errors**2).mean(axis=0) / targets[checks].var(axis=0)
     assert explained.mean() == pytest.approx(max(full.scores), abs=1e-5)
@@ -68,21 +71,28 @@ def test_both_networks_meet_their_bars_and_become_the_saved_models(spark, sample
         assert kept == curve.check_score.idxmax() and curve.final_score.count() == 1
         assert bar < curve.final_score[kept] in registry.metrics(name).values()
     tower = saved_query_tower(registry)
-    assert isinstance(tower, NetworkTower) and [layer.shape[1] for layer in tower.network.layers] == [128, 64, 24]
+    assert isinstance(tower, NetworkTower)
+    assert [layer.shape[1] for layer in tower.network.layers] == [128, 64, 24]
 
 
 def test_the_network_learns_a_distant_negation_that_the_linear_model_cannot(table, registry):
     # The two telling words are never neighbours, so no word pair gives the label away.
     meanings = {("really", "cheap"): 2, ("never", "cheap"): 0, ("really", "posh"): 0, ("never", "posh"): 2}
     chance, places = random.Random(0), ("room", "flat", "hotel", "lodge", "suite")
-    said = [(f"{how} any {chance.choice(places)} so {what}", label) for (how, what), label in [*meanings.items()] * 200]
+    said = [
+        (f"{how} any {chance.choice(places)} so {what}", label)
+        for (how, what), label in [*meanings.items()] * 200
+    ]
     texts = table("budget_texts", [(n, text, label) for n, (text, label) in enumerate(said)])
     budget.train_budget_classifier(texts, registry)
     budget.train_budget_network(texts, registry)
     linear, network = (registry.metrics(budget.MODEL_NAME, version)["accuracy"] for version in (1, 2))
     assert linear < 0.8 and network == 1
 
-    searches = table("search_id bigint, corrected string", [(1, "NEVER any flat so cheap"), (2, "never any room so posh"), (3, "")])
+    searches = table(
+        "search_id bigint, corrected string",
+        [(1, "NEVER any flat so cheap"), (2, "never any room so posh"), (3, "")],
+    )
     tiers = budget.with_budget_tier(searches, registry, F.col("corrected") != "")
     assert tuples(tiers.select("search_id", "tier")) == [(1, "LUXURY"), (2, "BUDGET"), (3, None)]
 
@@ -94,12 +104,16 @@ def test_the_reloaded_feature_stage_gives_the_tfidf_weights(table, tmp_path):
     stage = TermWeightsModel.load(str(tmp_path / "stage"))
     vectors = tuples(stage.transform(texts).select("text_id", vector_to_array("features")))
     terms = stage.getOrDefault(stage.terms)
-    found = sorted((n, term, weight) for n, weights in vectors for term, weight in zip(terms, weights) if weight)
+    found = sorted(
+        (n, term, weight) for n, weights in vectors for term, weight in zip(terms, weights) if weight
+    )
     assert len(vectors) == len(said)
     assert_same_rows(tfidf_weights(texts, 5).select("text_id", "term", "weight"), found)
 
 
-def test_cross_validation_picks_the_best_setting_and_the_pipeline_reloads(spark, sample_dir, tmp_path, registry):
+def test_cross_validation_picks_the_best_setting_and_the_pipeline_reloads(
+    spark, sample_dir, tmp_path, registry
+):
     result = budget_model_select(spark, sample_dir, str(tmp_path))
     rows = result.toPandas()
     train, test = rows[rows.fold == "train"], rows[rows.fold == "test"]
@@ -118,11 +132,16 @@ def test_cross_validation_picks_the_best_setting_and_the_pipeline_reloads(spark,
 
 def test_a_trial_never_sees_its_own_part(table, registry):
     texts = table("budget_texts", [(n, f"word{n}", n % 4) for n in range(80)])
-    rows = selection.select_budget_model(texts, registry, [selection.Setting(0.01, 0.0)], 2).toPandas().dropna()
-    assert (rows.predicted == rows.label).all() and (rows.trial_predictions.str[0] == rows.label).mean() == 0.25
+    rows = selection.select_budget_model(
+        texts, registry, [selection.Setting(0.01, 0.0)], 2
+    ).toPandas().dropna()
+    assert (rows.predicted == rows.label).all()
+    assert (rows.trial_predictions.str[0] == rows.label).mean() == 0.25
 
 
 @pytest.mark.parametrize("rows", [[], [(1, "?", 2), (2, "", 2), (3, None, 1), (4, "!", 3)]])
 def test_selection_without_anything_to_learn_still_labels_every_row(table, registry, rows):
     result = selection.select_budget_model(table("budget_texts", rows), registry, selection.SETTINGS[:1])
-    assert tuples(result.select("text_id", "predicted")) == [(n, 2) for n, text, _ in rows if text is not None]
+    assert tuples(result.select("text_id", "predicted")) == [
+        (n, 2) for n, text, _ in rows if text is not None
+    ]

@@ -33,9 +33,15 @@ def test_phrases_overlap_fold_and_stay_inside_one_text(spark, table, tmp_path):
     log = table("search_log", [{"search_id": n % 5, "query_text": text} for n, text in enumerate(texts)])
     rules, path = lexicon_rules(table("lexicon", lexicon)), str(tmp_path / "tags")
     assert tuples(match_by_rules(rules, table("hotel_catalog", listings), log, path)) == [
-        (0, ["pool"], 2, 4), (1, ["pool", "spa"], 1, 4), (2, [], 4, 4), (3, [], 4, 4), (4, ["café", "spa"], 0, None)
+        (0, ["pool"], 2, 4),
+        (1, ["pool", "spa"], 1, 4),
+        (2, [], 4, 4),
+        (3, [], 4, 4),
+        (4, ["café", "spa"], 0, None),
+    ]
+    assert tuples(spark.read.parquet(path)) == [
+        (4, ["pool", "spa"]), (6, ["café"]), (8, ["café", "pool"]), (9, [])
     ]
-    assert tuples(spark.read.parquet(path)) == [(4, ["pool", "spa"]), (6, ["café"]), (8, ["café", "pool"]), (9, [])]
     assert tuples(match_by_rules(table(RULE_SCHEMA, []), table("hotel_catalog", []), log.limit(1), path)) == [
         (0, [], 0, None)
     ]
@@ -52,9 +58,19 @@ def test_two_hundred_rules_from_a_csv_file_equal_plain_sets(spark, tmp_path, clu
     def said(perks):
         return ", ".join(f"has {perk} too" for perk in perks)
 
-    write_rows(tmp_path / "catalog", "hotel_catalog", [listing(n, description=said(own)) for n, own in enumerate(offers)])
-    write_rows(tmp_path / "log", "search_log", [{"search_id": n, "query_text": said(own)} for n, own in enumerate(wishes)])
-    found = match_rules(spark, *(str(tmp_path / name) for name in ("rules.csv", "log", "catalog", "out")), "csv")
+    write_rows(
+        tmp_path / "catalog",
+        "hotel_catalog",
+        [listing(n, description=said(own)) for n, own in enumerate(offers)],
+    )
+    write_rows(
+        tmp_path / "log",
+        "search_log",
+        [{"search_id": n, "query_text": said(own)} for n, own in enumerate(wishes)],
+    )
+    found = match_rules(
+        spark, *(str(tmp_path / name) for name in ("rules.csv", "log", "catalog", "out")), "csv"
+    )
     matching = [[n for n, offer in enumerate(offers) if wish <= offer] for wish in wishes]
     assert tuples(found) == [
         (n, sorted(wishes[n]), len(lines), min(lines, default=None)) for n, lines in enumerate(matching)

@@ -252,7 +252,10 @@ EXAMPLES = {
         "*",
         sorted(
             [
-                *((name, 4, 4, 0, 0, None) for name in ("address", "attractions", "city_code", "county_code")),
+                *(
+                    (name, 4, 4, 0, 0, None)
+                    for name in ("address", "attractions", "city_code", "county_code")
+                ),
                 *((name, 4, 4, 0, 0, None) for name in ("fax_number", "map_coords", "phone_number")),
                 *((name, 4, 0, 0, 4, None) for name in ("hotel_code", "line_no")),
                 ("city_name", 4, 0, 0, 3, 12),
@@ -294,7 +297,10 @@ UNTIDY = {
     "trip_requests": [(1, ["lift", "pool", "Spa", None], "LUXURY", 3, None, 1), (2, None, "luxury", 1, 2, 0)],
     # Hotel 1 is listed twice, 2 and 3 tie, and 12 has no score and so comes last, past the cutoff.
     "ranker_runs": [
-        *((1, "only", hotel_id, score) for hotel_id, score in ((1, 0.1), (1, 9.0), (3, 5.0), (2, 5.0), (12, nan))),
+        *(
+            (1, "only", hotel_id, score)
+            for hotel_id, score in ((1, 0.1), (1, 9.0), (3, 5.0), (2, 5.0), (12, nan))
+        ),
         *((1, "only", hotel_id, 1.0) for hotel_id in range(4, 12)),
         (2, "only", 1, 1.0),
     ],
