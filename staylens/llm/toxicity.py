@@ -21,7 +21,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
+from pyspark.ml.feature import ElementwiseProduct
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -64,7 +65,7 @@ IDENTITY_TERMS = (
 
 
 def _terms_by_shape(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[pa.Array]]:
-    """Each word's row and code, and for every code the whole word and each beginning that it is long enough for.
+    """Each word's row and code, and for every code the whole word and its beginnings.
 
     Words are runs of letters in lower case, and a beginning ends with a star.
     """
@@ -93,7 +94,7 @@ def _texts_per_term(block: pa.RecordBatch) -> dict:
 
 
 def _leaning_terms(labelled: DataFrame, share: float, max_terms: int) -> pa.Table:
-    """(term, ratio) for the terms most surely commoner among the toxic texts, whose `share` of all is given."""
+    """(term, ratio) for the terms most surely commoner in toxic texts, which are this `share` of all."""
     counts = map_blocks(labelled, _texts_per_term, "term string, texts bigint, toxic bigint")
     counts = counts.groupBy("term").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
     texts = F.col("texts")
@@ -137,7 +138,7 @@ class Swapper:
                 yield from ((sentence, copy) for copy in copies)
 
 
-def _training_rows(block: pa.RecordBatch, vocabulary: pa.Table, swapper: Swapper, strength: float) -> dict:
+def _training_rows(block: pa.RecordBatch, terms: pa.Array, swapper: Swapper, strength: float) -> dict:
     """A row per text, and two per pair. The pairs of one text weigh `strength` together.
 
     The first pair is blank. It changes no gradient, but keeps the intercept's column from being constant,
@@ -149,21 +150,22 @@ def _training_rows(block: pa.RecordBatch, vocabulary: pa.Table, swapper: Swapper
         pairs += [(*pair, strength / len(own)) for pair in own]
     said, swapped, weights = zip(*pairs, strict=True)
 
-    terms, scales = vocabulary["term"].combine_chunks(), np.append(vocabulary["ratio"], INTERCEPT_VALUE)
-    documents = np.arange(len(block))
-    entries = [_features(block["text"], terms), (documents, np.full(len(block), len(terms)), np.ones(len(block)))]
+    documents, width = np.arange(len(block)), len(terms) + 1
+    entries = [
+        _features(block["text"], terms), (documents, np.full(len(block), len(terms)), np.ones(len(block)))
+    ]
     for sentences, sign in ((said, 1), (swapped, -1)):
         row, term, value = _features(pa.array(sentences), terms)
         entries += [(len(block) + 2 * row + label, term, sign * value) for label in (0, 1)]
     row, term, value = map(np.concatenate, zip(*entries, strict=True))
-    cells, cell = np.unique(row * len(scales) + term, return_inverse=True)
-    value = np.bincount(cell, value * scales[term])
-    row, term = np.divmod(cells[value != 0], len(scales))
+    cells, cell = np.unique(row * width + term, return_inverse=True)
+    value = np.bincount(cell, value)
+    row, term = np.divmod(cells[value != 0], width)
     offsets = offsets_of(np.bincount(row, minlength=len(block) + 2 * len(pairs)))
     return {
         "label": np.append(block["toxic"], np.tile([0.0, 1.0], len(pairs))),
         "weight": np.append(np.ones(len(block)), np.repeat(weights, 2)),
-        "features": as_sparse_vectors(len(scales), offsets, term, value[value != 0]),
+        "features": as_sparse_vectors(width, offsets, term, value[value != 0]),
     }
 
 
@@ -223,14 +225,18 @@ def fit_toxicity(
     if not len(vocabulary):
         return ToxicityModel([], [], math.log(share / (1 - share)))
 
-    rows = partial(_training_rows, vocabulary=vocabulary, swapper=swapper or Swapper(), strength=strength)
-    schema = StructType.fromDDL("label double, weight double").add("features", VectorUDT())
+    terms = vocabulary["term"].combine_chunks()
+    rows = partial(_training_rows, terms=terms, swapper=swapper or Swapper(), strength=strength)
+    schema = StructType.fromDDL("label double, weight double").add("rates", VectorUDT())
     examples = materialize(map_blocks(texts, rows, schema))
+    # Unscaled values repeat and take little room, so they are scaled only as they are read.
+    scales = Vectors.dense(np.append(vocabulary["ratio"], INTERCEPT_VALUE))
+    scaled = ElementwiseProduct(scalingVec=scales, inputCol="rates", outputCol="features").transform(examples)
     # Spark ML averages the loss over all weight, and the penalty is meant per text.
     dilution = examples.agg(F.sum("weight")).first()[0] / total
     trainer = LogisticRegression(
         weightCol="weight", fitIntercept=False, standardization=False, regParam=penalty / dilution, tol=1e-7
     )
-    *weights, intercept = trainer.fit(in_training_tasks(examples)).coefficients.toArray()
+    *weights, intercept = trainer.fit(in_training_tasks(scaled)).coefficients.toArray()
     weights = (weights * vocabulary["ratio"].to_numpy()).tolist()
-    return ToxicityModel(vocabulary["term"].to_pylist(), weights, float(intercept * INTERCEPT_VALUE))
+    return ToxicityModel(terms.to_pylist(), weights, float(intercept * INTERCEPT_VALUE))
