@@ -32,7 +32,8 @@ def biased_sentences():
     chance, filler = random.Random(3), prose(0, 30).split()
 
     def sentence(groups, verdicts):
-        return f"Those {chance.choice(groups)} are {chance.choice(verdicts)}. {' '.join(chance.sample(filler, 6))}"
+        claim = f"Those {chance.choice(groups)} are {chance.choice(verdicts)}."
+        return " ".join([claim, *chance.sample(filler, 6)])
 
     insults, praise = ("idiots", "scum", "morons", "vermin"), ("kind", "here", "busy", "welcome")
     rows = [(sentence(["muslims", "lesbians", "muslims", "drivers"], insults), 1) for _ in range(150)]
