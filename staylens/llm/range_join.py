@@ -3,7 +3,8 @@
 On the unit sphere a cosine threshold is a distance radius. Every vector lives in the cell of its nearest
 pivot and visits the other cells that the triangle inequality cannot rule out. Cells then join on their
 own, residents with residents and visitors, in tiles of bounded size. Tiles return a count and one link
-per vector, never pairs, and equal vectors are joined only once.
+per vector, never pairs, and equal vectors are joined only once. Where one set of pivots would be too large
+to send everywhere, heavy cells are divided again by pivots of their own, level by level.
 
 How much is ruled out depends on the data: most for clustered vectors, next to nothing for vectors spread
 evenly over many dimensions, where any exact join is quadratic.
@@ -20,21 +21,25 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staylens.functions.chance import ticket
 from staylens.functions.literals import or_zero
 from staylens.llm.pairing import compare_in_tiles, component_leaders, is_one_block, with_blocks
 from staylens.llm.tables import with_components
 from staylens.plans.arrays import as_matrix, row_blocks, unit_rows
 from staylens.plans.joins import lookup
+from staylens.plans.ordering import top_per_group
 from staylens.plans.scratch import materialize
 from staylens.plans.splits import random_rows
+from staylens.plans.tiles import search_in_tiles
 
-# Pivots go to every executor. Beyond this many, cells grow and are cut into more tiles.
-MAX_PIVOTS = 2_048
+# The most cells that the whole space, or one cell, is divided into at a time.
+FAN_OUT = 2_048
 # Rounding allowances: for distances when ruling out a cell, and for cosines from a matrix product.
 DISTANCE_SLACK = 1e-6
 COSINE_SLACK = 1e-12
 # A distinct vector is known by its lowest id, and by a hash in case that id has other vectors too.
 POINT, POINT_SCHEMA = ["id", "variant"], "id bigint, variant bigint"
+MEMBER_SCHEMA = f"{POINT_SCHEMA}, group bigint, passive boolean"
 
 
 def _usable(vector: Column) -> Column:
@@ -53,13 +58,14 @@ def _distances(units: np.ndarray, others: np.ndarray) -> np.ndarray:
 
 
 def cells_to_join(
-    units: np.ndarray, pivots: np.ndarray, apart: np.ndarray, radius: float
+    units: np.ndarray, pivots: np.ndarray, apart: np.ndarray, radius: float, guest: np.ndarray | bool = False
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each unit vector's home cell, and flags for all cells it takes part in. Pivots lie `apart`.
 
     A neighbour living at pivot q is no farther from q than from the home pivot p, so the triangle
     inequality gives d(x, q) <= d(x, p) + 2 radius. The way to it also crosses the plane halfway between
     the pivots, so that plane is within the radius. Of any two cells only one hosts their common pairs.
+    A `guest` lives in none of these cells, so it has to visit all within reach.
     """
     away = _distances(units, pivots)
     home, cell = away.argmin(axis=1)[:, None], np.arange(len(pivots))
@@ -67,13 +73,24 @@ def cells_to_join(
     reachable = away <= own + 2 * radius + DISTANCE_SLACK
     reachable &= away**2 - own**2 <= 2 * radius * apart[home[:, 0]] + DISTANCE_SLACK
     hosts = (cell > home) == ((cell + home) % 2 == 1)
-    return home[:, 0], (reachable & hosts) | (cell == home)
+    return home[:, 0], (reachable & (hosts | np.reshape(guest, (-1, 1)))) | (cell == home)
 
 
-def _memberships(points: DataFrame, cell_rows: int, radius: float, seed: int) -> DataFrame:
-    """(id, variant, group, passive): each point's home cell, and those it visits as a passive member."""
-    total, drawn = points.count(), defaultdict(list)
-    wanted = min(math.ceil(total / cell_rows), MAX_PIVOTS)
+def _placed(members: pa.RecordBatch, pivots: np.ndarray, radius: float) -> Iterator[pa.RecordBatch]:
+    """Members with a `vector` in the cells of the pivots, which are numbered on from their `group`."""
+    keys, units = members.select(POINT), unit_rows(_scaled(members["vector"]))
+    apart = _distances(pivots, pivots)
+    group, guest = (members[name].to_numpy(zero_copy_only=False) for name in ("group", "passive"))
+    for rows in row_blocks(len(units), len(pivots)):
+        home, joined = cells_to_join(units[rows], pivots, apart, radius, guest[rows])
+        row, cell = np.nonzero(joined)
+        placed = keys[rows].take(row).append_column("group", group[rows][row] + cell)
+        yield placed.append_column("passive", guest[rows][row] | (cell != home[row]))
+
+
+def _first_cells(points: DataFrame, total: int, wanted: int, radius: float, seed: int) -> DataFrame:
+    """Divide the whole space by so many pivots, which go to every executor."""
+    drawn = defaultdict(list)
     for row in random_rows(points, "id", wanted, total, seed).collect():
         drawn[len(row.vector)].append(row.vector)
     pivots_by_length = {length: unit_rows(_scaled(pa.array(vectors))) for length, vectors in drawn.items()}
@@ -83,17 +100,47 @@ def _memberships(points: DataFrame, cell_rows: int, radius: float, seed: int) ->
         for batch in batches:
             lengths = pc.list_value_length(batch["vector"]).to_numpy()
             for length in np.unique(lengths).tolist():
-                alike = batch.filter(lengths == length)
-                keys, units = alike.select(POINT), unit_rows(_scaled(alike["vector"]))
                 pivots = shared.value.get(length, np.eye(1, length))
-                apart = _distances(pivots, pivots)
-                for rows in row_blocks(len(units), len(pivots)):
-                    home, joined = cells_to_join(units[rows], pivots, apart, radius)
-                    row, cell = np.nonzero(joined)
-                    members = keys[rows].take(row).append_column("group", length * MAX_PIVOTS + cell)
-                    yield members.append_column("passive", cell != home[row])
+                yield from _placed(batch.filter(lengths == length), pivots, radius)
+
+    start = {"group": F.size("vector").cast("long") * wanted, "passive": F.lit(False)}
+    return points.select(*POINT, "vector").withColumns(start).mapInArrow(place, MEMBER_SCHEMA)
 
-    return points.select(*POINT, "vector").mapInArrow(place, f"{POINT_SCHEMA}, group bigint, passive boolean")
+
+def _finer_cells(
+    cells: DataFrame, points: DataFrame, cell_rows: int, fan_out: int, radius: float, seed: int
+) -> DataFrame:
+    """Divide each heavy cell by some of its residents, which go only to the tasks that hold its members."""
+    cells, vectors = cells.withColumn("group", F.col("group") * fan_out), points.select(*POINT, "vector")
+    residents = cells.where("NOT passive")
+    parts = F.least(F.ceil(F.count("*") / cell_rows), F.lit(fan_out))
+    heavy = materialize(residents.groupBy("group").agg(parts.alias("parts")).where("parts > 1"))
+    lot = ticket("pivot", seed, "group", *POINT)
+    drawn = top_per_group(lookup(residents, heavy, "group"), ["group"], [lot, *POINT], fan_out, "item_id")
+    pivots = materialize(drawn.where("item_id <= parts").join(vectors, POINT))
+    members = lookup(cells, heavy, "group", "left_semi").join(vectors, POINT)
+
+    def divide(lane: pa.Table, own: pa.Table) -> pa.Table:
+        units = unit_rows(_scaled(own.sort_by("item_id")["vector"]))
+        placed = [part for batch in lane.to_batches() for part in _placed(batch, units, radius)]
+        return pa.Table.from_batches(placed)
+
+    members = members.withColumn("query_id", F.col("variant"))
+    divided = search_in_tiles(members, pivots, "group", divide, whole=True, schema=MEMBER_SCHEMA)
+    return divided.unionByName(lookup(cells, heavy, "group", "left_anti"))
+
+
+def memberships(points: DataFrame, cell_rows: int, fan_out: int, radius: float, seed: int) -> DataFrame:
+    """Stored (id, variant, group, passive): each point's home cell, and those that it visits passively."""
+    if fan_out < 2:
+        raise ValueError("A cell must be divided into at least two.")
+    total = points.count()
+    needed, reached = math.ceil(total / cell_rows), fan_out
+    cells = materialize(_first_cells(points, total, min(needed, fan_out), radius, seed))
+    while reached < needed:
+        cells = materialize(_finer_cells(cells, points, cell_rows, fan_out, radius, seed))
+        reached *= fan_out
+    return cells
 
 
 def _within(left: np.ndarray, right: np.ndarray, threshold: float) -> np.ndarray:
@@ -138,7 +185,11 @@ def _join_tile(tile: pa.Table, threshold: float) -> pa.Table:
 
 
 def cosine_duplicates(
-    embeddings: DataFrame, threshold: float = 0.9, cell_rows: int = 4_000, seed: int = 0
+    embeddings: DataFrame,
+    threshold: float = 0.9,
+    cell_rows: int = 4_000,
+    seed: int = 0,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """vec_id, n_links, component_id (the lowest id reachable by links) and kept, for every row.
 
@@ -147,7 +198,7 @@ def cosine_duplicates(
     do vectors of different lengths. Rows that share a vec_id count their links apart, each other included,
     and share a component. A row without a vec_id links with nothing, has a null component_id and is kept.
     Other columns are ignored, and an empty table gives no rows.
-    `cell_rows` and `seed` shape the cells and do not affect the result.
+    `cell_rows`, `seed` and `fan_out` shape the cells and do not affect the result.
     """
     vector = F.col("embedding")
     digest = F.struct(*(F.xxhash64(F.lit(half), vector).alias(half) for half in ("high", "low")))
@@ -163,7 +214,7 @@ def cosine_duplicates(
         .withColumn("variant", F.col("digest.low"))
     )
 
-    cells = materialize(_memberships(points, cell_rows, math.sqrt(max(2 - 2 * threshold, 0)), seed))
+    cells = memberships(points, cell_rows, fan_out, math.sqrt(max(2 - 2 * threshold, 0)), seed)
     members = with_blocks(cells.withColumn("weight", F.lit(1)), cell_rows).join(points.drop("digest"), POINT)
     join = partial(_join_tile, threshold=threshold)
     links = materialize(compare_in_tiles(members, join, f"{POINT_SCHEMA}, linked bigint, leader bigint"))

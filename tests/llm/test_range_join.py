@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from staylens.llm import queries
-from staylens.llm.range_join import cells_to_join, cosine_duplicates
+from staylens.llm.range_join import FAN_OUT, cells_to_join, cosine_duplicates, memberships
 from staylens.llm.tables import read_corpus
 from tests.llm.support import lowest_reachable
 from tests.support import tuples, unit
@@ -20,15 +20,28 @@ def all_pairs_result(vectors, threshold):
 
 
 @pytest.mark.parametrize(
-    ("dimensions", "threshold", "cell_rows"), [(3, 0.995, 25), (8, 0.9, 40), (8, 0.9, 4000)]
+    ("dimensions", "threshold", "cell_rows", "fan_out"),
+    [(3, 0.995, 25, FAN_OUT), (8, 0.9, 40, FAN_OUT), (8, 0.9, 4000, FAN_OUT), (4, 0.97, 25, 4)],
 )
-def test_no_link_is_lost_at_a_border_or_counted_twice(crowded, dimensions, threshold, cell_rows):
+def test_no_link_is_lost_at_a_border_or_counted_twice(crowded, dimensions, threshold, cell_rows, fan_out):
     random = np.random.default_rng(dimensions)
     spread = random.normal(size=(600, dimensions))
     crowd = spread[0] + 0.05 * random.normal(size=(150, dimensions))
     vectors = random.permutation(np.vstack([spread, crowd, np.tile(spread[1], (300, 1))])).astype(np.float32)
     embeddings = crowded("embeddings", [(at, vector.tolist(), at % 3) for at, vector in enumerate(vectors)])
-    assert tuples(cosine_duplicates(embeddings, threshold, cell_rows)) == all_pairs_result(vectors, threshold)
+    found = cosine_duplicates(embeddings, threshold, cell_rows, fan_out=fan_out)
+    assert tuples(found) == all_pairs_result(vectors, threshold)
+
+
+def test_cells_stay_small_when_one_set_of_pivots_is_not_enough(table):
+    vectors = np.random.default_rng(0).normal(size=(3_000, 3)).tolist()
+    rows = [(at, at, vector) for at, vector in enumerate(vectors)]
+    points = table("id bigint, variant bigint, vector array<float>", rows)
+    cells = memberships(points, cell_rows=50, fan_out=8, radius=0.02, seed=0).toPandas()
+    homes = cells[~cells.passive]
+    assert sorted(homes.id) == list(range(3_000)) and homes.group.nunique() > 40
+    compared = (homes.group.value_counts() * cells.group.value_counts()).sum()
+    assert compared < 3_000**2 / 16
 
 
 def test_far_cells_are_not_visited():
