@@ -13,7 +13,7 @@ from staylens.operators.index.cities import city_documents
 from staylens.operators.index.stored import build_index
 from staylens.operators.ranking import boosted, funnel
 from staylens.operators.search import rules
-from staylens.operators.tagging.matching import match_by_rules
+from staylens.operators.tagging.matching import match_by_rules, search_by_rules
 from staylens.operators.tagging.rules import built_in_rules, read_rules
 from staylens.operators.towers.pairs import store_pairs
 from staylens.operators.towers.requests import DEFAULT_REQUESTS, generate_requests
@@ -187,6 +187,22 @@ def match_rules(
     return match_by_rules(phrases, listings, log, f"{out_dir}/listing_tags")
 
 
+def search_rules(
+    spark: SparkSession,
+    rule_table: str,
+    searches: str,
+    catalog: str,
+    lexicon: str,
+    k: int = rules.RESULT_COUNT,
+    file_format: str = "parquet",
+    country: str = HOME_COUNTRY,
+) -> DataFrame:
+    """Answer a table of searches with the amenities of a rule table in Parquet or CSV."""
+    listings = in_country(read_catalog(spark, catalog), country)
+    log, words = read_parquet(spark, searches, "search_log"), read_parquet(spark, lexicon, "lexicon")
+    return search_by_rules(read_rules(spark, rule_table, file_format), listings, log, words, k)
+
+
 def select_tiers(
     spark: SparkSession, texts: str, settings: str, out_dir: str, parts: int = selection.PARTS
 ) -> DataFrame:

@@ -69,7 +69,7 @@ def _hotels(listings: DataFrame, city: Column) -> DataFrame:
     )
 
 
-def _scoped(hotels: DataFrame) -> DataFrame:
+def in_scopes(hotels: DataFrame) -> DataFrame:
     """Each row once for its city, if it has one, and once for `ANYWHERE`."""
     scopes = F.array_distinct(F.array(or_blank("city"), F.lit(ANYWHERE)))
     return hotels.withColumn("city", F.explode(scopes))
@@ -86,7 +86,7 @@ def kinds_of(hotels: DataFrame, k: int) -> DataFrame:
     the best `k`. A city has at most 6 x 1,024 kinds, however many listings it holds. `hotels` has the
     columns city (in lower case), line_no, hotel_id, rating and offered (amenities as bits).
     """
-    return top_per_group(_scoped(hotels), KIND, ["line_no"], k).groupBy(*KIND).agg(
+    return top_per_group(in_scopes(hotels), KIND, ["line_no"], k).groupBy(*KIND).agg(
         F.min("line_no").alias("first_line"),
         F.sort_array(F.collect_list(F.struct("line_no", "hotel_id"))).alias("hotels"),
     )
@@ -132,7 +132,7 @@ def retrieved_hotels(wishes: DataFrame, listings: DataFrame, k: int) -> DataFram
     A hotel may be listed under several kinds, and is counted in just one. Once the better kinds count
     `k` hotels, a kind need not be opened.
     """
-    coded = _scoped(_hotels(listings.where("hotel_code IS NOT NULL"), match_key("city_name")))
+    coded = in_scopes(_hotels(listings.where("hotel_code IS NOT NULL"), match_key("city_name")))
     firsts = coded.groupBy(*KIND, "hotel_id").agg(F.min("line_no").alias("line_no"))
     counts_here = F.col("line_no") == F.min("line_no").over(Window.partitionBy("city", "hotel_id"))
     kinds = (
@@ -155,7 +155,7 @@ def retrieved_hotels(wishes: DataFrame, listings: DataFrame, k: int) -> DataFram
 
 def capped_answers(wishes: DataFrame, listings: DataFrame, cap: int) -> DataFrame:
     """(scope, wanted, line_nos, scores): the first `cap` listings spelled like the scope, ranked."""
-    first = top_per_group(_scoped(_hotels(listings, trimmed("city_name"))), ["city"], ["line_no"], cap)
+    first = top_per_group(in_scopes(_hotels(listings, trimmed("city_name"))), ["city"], ["line_no"], cap)
     candidates = first.groupBy("city").agg(
         F.collect_list(F.struct("line_no", "rating", "offered")).alias("hotels")
     )

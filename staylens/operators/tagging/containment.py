@@ -6,6 +6,8 @@ into few counted rows before they move. A task then lays out a bitmap per tag, a
 own.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -25,20 +27,24 @@ def _summed(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(*totals)
 
 
-def _count_in_tile(wishes: pa.Table, offers: pa.Table) -> pa.Table:
-    offers = offers.sort_by("first_line_no")
+def tag_bitmaps(wishes: pa.Table, offers: pa.Table) -> Iterator[np.ndarray]:
+    """For each wish, a row of packed bits per `wanted` tag: which of the offers have it in their `tags`."""
     wanted, offered = wishes["wanted"].combine_chunks(), offers["tags"].combine_chunks()
     asked = wanted.flatten().dictionary_encode()
     tag = pc.index_in(offered.flatten(), asked.dictionary).fill_null(-1).to_numpy()
     offer, tag = offered.value_parent_indices().to_numpy()[tag >= 0], tag[tag >= 0]
     bitmaps = np.zeros((len(asked.dictionary), -(-len(offers) // 8)), np.uint8)
     np.bitwise_or.at(bitmaps, (tag, offer // 8), (128 >> offer % 8).astype(np.uint8))
+    own_tags = np.split(asked.indices.to_numpy(), wanted.value_lengths().to_numpy().cumsum()[:-1])
+    return (bitmaps[tags] for tags in own_tags)
 
+
+def _count_in_tile(wishes: pa.Table, offers: pa.Table) -> pa.Table:
+    offers = offers.sort_by("first_line_no")
     listings, first_lines = offers["matches"].to_numpy(), offers["first_line_no"].to_numpy()
-    own_tags = np.split(asked.indices.to_numpy(), wanted.value_lengths().to_numpy().cumsum()[:-1])
     counts = []
-    for query_id, tags in zip(wishes["query_id"].to_pylist(), own_tags, strict=True):
-        covering = np.unpackbits(np.bitwise_and.reduce(bitmaps[tags]), count=len(offers)).view(bool)
+    for query_id, bitmaps in zip(wishes["query_id"].to_pylist(), tag_bitmaps(wishes, offers), strict=True):
+        covering = np.unpackbits(np.bitwise_and.reduce(bitmaps), count=len(offers)).view(bool)
         if covering.any():
             counts.append((query_id, listings[covering].sum(), first_lines[covering.argmax()]))
     return pa.table(

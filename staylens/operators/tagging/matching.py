@@ -1,9 +1,21 @@
 """One rule table applied to both sides: what listings offer and what searches ask for."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from staylens.functions.listings import rating_score
+from staylens.functions.text import match_key
+from staylens.operators.search.rules import RESULT_COUNT
 from staylens.operators.tagging.containment import containing_listings
+from staylens.operators.tagging.ranking import best_by_tags
 from staylens.operators.tagging.rules import RuleBook
+from staylens.operators.understanding.destination import Gazetteer
+from staylens.operators.understanding.parsing import stored_corrections
+from staylens.operators.understanding.spelling import Speller
+from staylens.plans.parallel import side_by_side
+from staylens.plans.scratch import materialize
 from staylens.plans.sizing import spread
 from staylens.sources.tables import write_table
 
@@ -20,3 +32,46 @@ def match_by_rules(rules: DataFrame, listings: DataFrame, log: DataFrame, tags_p
     tagged = write_table(book.tags(described, "line_no", *LISTING_TEXTS), tags_path)
     asked = book.tags(spread(log.select("search_id", "query_text")), "search_id", "query_text")
     return containing_listings(asked.withColumnRenamed("tags", "wanted"), tagged)
+
+
+def _tagged_offers(book: RuleBook, listings: DataFrame, texts: Sequence[str]) -> DataFrame:
+    tagged = book.tags(spread(listings.select("line_no", *texts), "line_no"), "line_no", *texts)
+    hotels = listings.select(
+        "line_no",
+        F.col("hotel_code").alias("hotel_id"),
+        match_key("city_name").alias("city"),
+        rating_score("hotel_rating").alias("rating"),
+    )
+    return materialize(hotels.join(tagged, "line_no"))
+
+
+def _speller_knowing(book: RuleBook, lexicon: DataFrame) -> Speller:
+    """The rules' words join the lexicon as its rarest, so that none is corrected into another word."""
+    own = book.phrases.select(F.explode("words").alias("word"), F.lit(0).alias("frequency"))
+    words = lexicon.select("word", "frequency").union(own)
+    return Speller.of(materialize(words.groupBy("word").agg(F.max("frequency").alias("frequency"))))
+
+
+def search_by_rules(
+    rules: DataFrame,
+    listings: DataFrame,
+    log: DataFrame,
+    lexicon: DataFrame,
+    k: int = RESULT_COUNT,
+    search_rules: DataFrame | None = None,
+    listing_texts: Sequence[str] = LISTING_TEXTS,
+) -> DataFrame:
+    """Answer each non-blank search with its `k` best listings, where every rule counts as an amenity.
+
+    Searches are read by `search_rules` if travellers word things differently from suppliers. The columns
+    are those of `best_by_tags`.
+    """
+    book = RuleBook.of(rules)
+    asking = book if search_rules is None else RuleBook.of(search_rules)
+    offers, cities, corrected = side_by_side(
+        lambda: _tagged_offers(book, listings, listing_texts),
+        lambda: Gazetteer.of(listings),
+        lambda: stored_corrections(log, _speller_knowing(asking, lexicon)),
+    )
+    wanted = asking.tags(corrected, "search_id", "corrected").withColumnRenamed("tags", "wanted")
+    return best_by_tags(cities.with_destination(corrected, "corrected").join(wanted, "search_id"), offers, k)

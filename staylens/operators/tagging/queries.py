@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.operators.inputs import home_listings
-from staylens.operators.tagging.matching import match_by_rules
+from staylens.operators.search.rules import RESULT_COUNT
+from staylens.operators.tagging.matching import match_by_rules, search_by_rules
 from staylens.operators.tagging.rules import lexicon_rules
 from staylens.plans.scratch import output_path
 from staylens.sources.tables import read_tables
@@ -14,3 +15,9 @@ def vocabulary_match(spark: SparkSession, data_dir: str, out_dir: str | None = N
     lexicon, log = read_tables(spark, data_dir, "lexicon", "search_log")
     path = output_path(spark, out_dir, "listing_tags")
     return match_by_rules(lexicon_rules(lexicon), home_listings(spark, data_dir), log, path)
+
+
+def vocabulary_search(spark: SparkSession, data_dir: str, k: int = RESULT_COUNT) -> DataFrame:
+    """Answer every search with each synonym group of the lexicon as an amenity, and say what matched."""
+    lexicon, log = read_tables(spark, data_dir, "lexicon", "search_log")
+    return search_by_rules(lexicon_rules(lexicon), home_listings(spark, data_dir), log, lexicon, k)
