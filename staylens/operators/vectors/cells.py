@@ -106,11 +106,18 @@ def _fit_cells(cell_rows: int, district: pa.Table) -> pa.Table:
     return pa.concat_tables([placed, centres], promote_options="permissive")
 
 
+def in_cells(placed: DataFrame) -> DataFrame:
+    """Rows of `ROW_SCHEMA` for (item_id, vector, region, district), with cells fitted per district."""
+    cell_rows, drawn = limit(placed, "cellRows"), placed.withColumn("lot", ticket("cell", SEED, "item_id"))
+    by_district = drawn.repartition(task_count(placed), "district").groupBy("district")
+    return by_district.applyInArrow(lambda district: _fit_cells(cell_rows, district), ROW_SCHEMA)
+
+
 def _cell_centres(district: pa.Table) -> np.ndarray:
     return unit_vectors(district.filter(district["item_id"].is_null()).sort_by("cell"))
 
 
-def _search_district(reach: float, queries: pa.Table, district: pa.Table) -> pa.Table:
+def search_district(reach: float, queries: pa.Table, district: pa.Table) -> pa.Table:
     """Search each query's nearest cells that hold its `candidates`, then the other cells in reach."""
     centres, items = _cell_centres(district), district.filter(district["item_id"].is_valid()).sort_by("cell")
     offered, item_ids = unit_vectors(items), items["item_id"].to_numpy()
@@ -140,10 +147,10 @@ def _search_district(reach: float, queries: pa.Table, district: pa.Table) -> pa.
     return pa.concat_tables(map(answer, queries.to_batches(QUERIES_PER_BLOCK)))
 
 
-def _measure_reach(rows: DataFrame, regions: np.ndarray, examples: DataFrame, recall: float) -> float:
-    """The least reach at which the example queries find this share of their true neighbours."""
-    examples = materialize(examples)
-    hits = search_few_queries(examples, rows.where("item_id IS NOT NULL"))
+def least_reach(
+    rows: DataFrame, examples: DataFrame, hits: DataFrame, recall: float, regions: np.ndarray | None = None
+) -> float:
+    """The least reach at which a few example queries find this share of their true `hits`."""
     truth = explode_ranked(hits.withColumn("floor", F.element_at("hits", -1)["score"]), "hits")
     # There are no more true neighbours than the number of examples times the depth.
     truth = F.broadcast(truth.join(examples, "query_id").select("item_id", "vector", "floor"))
@@ -155,9 +162,10 @@ def _measure_reach(rows: DataFrame, regions: np.ndarray, examples: DataFrame, re
         if not len(found):
             return pa.table({"reach": np.empty(0)})
         units, case = unit_vectors(found), np.arange(len(found))
-        to_region = _border_distances(units, regions)[case, found["region"].to_numpy()]
-        to_cell = _border_distances(units, _cell_centres(district))[case, found["cell"].to_numpy()]
-        return pa.table({"reach": np.maximum(to_region, to_cell) / _distance(found["floor"].to_numpy())})
+        way = _border_distances(units, _cell_centres(district))[case, found["cell"].to_numpy()]
+        if regions is not None:
+            way = np.maximum(way, _border_distances(units, regions)[case, found["region"].to_numpy()])
+        return pa.table({"reach": way / _distance(found["floor"].to_numpy())})
 
     reaches = cases.groupBy("district").applyInArrow(needed, "reach double").toArrow()["reach"].to_numpy()
     return math.ceil(100 * np.quantile(reaches, recall)) / 100 if len(reaches) else 1.0
@@ -170,7 +178,10 @@ def _districts_of(region: str, first_districts: list[int]) -> Column:
 
 @dataclass(frozen=True)
 class CellIndex:
-    """The stored rows; each region's centre, size and first district; the reach; and the largest k served."""
+    """The stored rows; each region's centre, size and first district; the reach; and the largest k served.
+
+    `recipe` holds the settings and a digest of the items, if the index depends on nothing else.
+    """
 
     rows: DataFrame
     regions: np.ndarray
@@ -178,6 +189,7 @@ class CellIndex:
     first_districts: list[int]
     reach: float
     depth: int
+    recipe: dict | None = None
 
     @classmethod
     def build(
@@ -191,35 +203,35 @@ class CellIndex:
         """Index (item_id, vector) under `folder` for a k up to `depth`. A recall of 1 is exact.
 
         The reach is measured at that depth with `CALIBRATION_QUERIES` of the `examples` of the queries to
-        come, by default the items themselves.
+        come, by default the items themselves. In that case an index of the same items and settings that is
+        already under `folder` is kept.
         """
         spark = items.sparkSession
         items = materialize(spread(without_surplus_copies(items, depth), "item_id"))
-        total = items.count()
+        total, digest = items.agg(F.count("*"), F.bit_xor(F.xxhash64("item_id", "vector"))).first()
+        shape = {name: limit(items, name) for name in ("cellRows", "districtRows")}
+        recipe = dict(shape, items=[total, digest], depth=depth, recall=recall) if examples is None else None
+        if recipe and (stored := cls.load(spark, folder)) and stored.recipe == recipe:
+            return stored
         regions, sizes = _fit_regions(items, total) if total else (np.empty((0, 0)), np.empty(0, np.int64))
         first_districts = [0, *np.cumsum(-(-sizes // limit(items, "districtRows"))).tolist()]
 
         choices = _districts_of("region", first_districts)
-        placed = items.withColumn("region", closest_centre("vector", regions)).withColumns(
-            {
-                "district": choices[below(F.size(choices), "district", SEED, "item_id")],
-                "lot": ticket("cell", SEED, "item_id"),
-            }
-        )
-        cell_rows = limit(items, "cellRows")
-        by_district = placed.repartition(task_count(items), "district").groupBy("district")
+        placed = items.withColumn("region", closest_centre("vector", regions))
+        placed = placed.withColumn("district", choices[below(F.size(choices), "district", SEED, "item_id")])
         files.write_json(spark, f"{folder}/cells.json", None)
-        rows = by_district.applyInArrow(lambda district: _fit_cells(cell_rows, district), ROW_SCHEMA)
-        rows = write_table(rows, f"{folder}/rows")
+        rows = write_table(in_cells(placed), f"{folder}/rows")
 
         reach = 1.0
         if recall < 1 and total:
             asking = items.withColumnRenamed("item_id", "query_id") if examples is None else examples
-            sample = random_rows(asking, "query_id", CALIBRATION_QUERIES, asking.count(), SEED + 1)
-            reach = _measure_reach(rows, regions, sample.withColumn("k", F.lit(depth + 1)), recall)
+            count = total if examples is None else examples.count()
+            sample = random_rows(asking, "query_id", CALIBRATION_QUERIES, count, SEED + 1)
+            sample = materialize(sample.withColumn("k", F.lit(depth + 1)))
+            reach = least_reach(rows, sample, search_few_queries(sample, items), recall, regions)
         layout = dict(regions=regions, sizes=sizes, first_districts=first_districts, reach=reach, depth=depth)
-        files.write_json(spark, f"{folder}/cells.json", layout)
-        return cls(rows, **layout)
+        files.write_json(spark, f"{folder}/cells.json", dict(layout, recipe=recipe))
+        return cls(rows, **layout, recipe=recipe)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "CellIndex | None":
@@ -255,7 +267,7 @@ class CellIndex:
         asking = visits.select("query_id", "vector", "k", "floor", "candidates", district)
         # A district travels once per lane of queries, so lanes grow with the districts.
         tile_rows = 2 * max(int((self.sizes / np.diff(self.first_districts)).max()), MIN_TILE_ROWS)
-        search = partial(_search_district, self.reach)
+        search = partial(search_district, self.reach)
         return search_in_tiles(asking, self.rows.drop("region"), "district", search, tile_rows, whole=True)
 
     def search(self, queries: DataFrame, candidates: Column | int = 0) -> DataFrame:

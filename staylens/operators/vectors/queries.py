@@ -52,9 +52,12 @@ def vector_search_rerank(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbours.reranked_neighbours(*_probes_and_vectors(spark, data_dir), catalog)
 
 
-def similar_hotels(spark: SparkSession, data_dir: str, k: int = neighbours.SIMILAR_HOTELS) -> DataFrame:
-    """List the most similar hotels for every hotel."""
-    return neighbours.most_similar(read_table(spark, data_dir, "hotel_vectors"), k)
+def similar_hotels(
+    spark: SparkSession, data_dir: str, k: int = neighbours.SIMILAR_HOTELS, out_dir: str | None = None
+) -> DataFrame:
+    """List the most similar hotels for every hotel, from an index that is rebuilt when vectors change."""
+    folder = output_path(spark, out_dir, "similarity_index")
+    return neighbours.most_similar(read_table(spark, data_dir, "hotel_vectors"), k, folder=folder)
 
 
 def hotel_vector_clusters(

@@ -15,9 +15,10 @@ from staylens.operators.inputs import home_listings
 from staylens.operators.search.queries import description_semantic_search
 from staylens.operators.vectors import neighbours, queries
 from staylens.operators.vectors.cells import TARGET_RECALL, CellIndex
+from staylens.operators.vectors.grouped import nearest_in_groups
 from staylens.operators.vectors.kmeans import cluster
 from staylens.sources.tables import read_table
-from tests.support import listing, run_sql, tuples, unit, valid_vectors
+from tests.support import file_times, listing, run_sql, tuples, unit, valid_vectors
 
 ITEMS = "item_id bigint, vector array<float>"
 
@@ -37,6 +38,45 @@ def test_a_stored_cell_index_is_exact_at_full_recall(spark, table, tmp_path, clu
         index.search(asked.withColumn("k", F.lit(21)))
 
 
+def test_a_cell_index_is_rebuilt_only_when_its_items_or_settings_change(table, tmp_path):
+    rows = [(1, [1.0, 0.0]), (2, [0.0, 1.0]), (3, [1.0, 1.0])]
+    CellIndex.build(table(ITEMS, rows), str(tmp_path), depth=2, recall=1.0)
+    written = file_times(tmp_path)
+    CellIndex.build(table(ITEMS, rows[::-1]), str(tmp_path), depth=2, recall=1.0)
+    assert file_times(tmp_path) == written
+    changed = table(ITEMS, [*rows[:2], (3, [-1.0, 0.0])])
+    index = CellIndex.build(changed, str(tmp_path), depth=2, recall=1.0)
+    assert index.rows.where("item_id = 3").first().vector == [-1.0, 0.0]
+    assert CellIndex.build(changed, str(tmp_path), depth=3, recall=1.0).depth == 3
+
+
+@pytest.mark.parametrize("recall", [1.0, TARGET_RECALL])
+def test_a_large_group_keeps_its_recall_beside_many_small_ones(table, request, recall):
+    if recall == 1:
+        request.getfixturevalue("cluster_plans")
+    random, large = np.random.default_rng(5), 300 if recall == 1 else 6_000
+    cities = np.array(["large"] * large + [f"town{n % 100}" for n in range(700)])
+    points, probes = (random.normal(size=(rows, 12)).astype(np.float32) for rows in (len(cities), 2_000))
+    asked = ["large" if n % 10 == 0 else f"town{n % 101}" for n in range(len(probes))]
+    items = table(f"{ITEMS}, city string", zip(range(len(cities)), points.tolist(), cities.tolist()))
+    wanted = [(n, probe, 20, asked[n]) for n, probe in enumerate(probes.tolist())]
+    wanted = table("query_id bigint, vector array<float>, k int, city string", wanted)
+    found = nearest_in_groups(wanted, items, "city", 20, recall)
+    hits = dict(tuples(found.select("query_id", "hits.item_id")))
+
+    shares, offered = [], unit(points)
+    for number, city in enumerate(asked):
+        local = np.flatnonzero(cities == city)
+        truth = local[np.argsort(-offered[local] @ unit(probes[number]))[:20]].tolist()
+        if city == "large" and recall < 1:
+            assert len(set(hits[number])) == 20 and max(hits[number]) < large
+            shares.append(len(set(hits[number]) & set(truth)) / 20)
+        else:
+            assert hits.get(number, []) == truth
+    # Finding every neighbour would mean that no cell was passed over.
+    assert recall == 1 or 0.93 <= np.mean(shares) < 1
+
+
 def test_the_candidate_list_is_five_times_k_and_at_least_500(table):
     sizes = table("k int", [(10,), (100,), (200,)])
     assert tuples(sizes.select(neighbours.candidate_count(F.col("k")))) == [(500,), (500,), (1000,)]
