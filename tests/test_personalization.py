@@ -7,6 +7,7 @@ import pytest
 from staylens.functions.text import has_text
 from staylens.operators.personalization import preferences, queries, trip_kind
 from staylens.operators.personalization.highlights import hotel_highlights
+from staylens.operators.personalization.reordering import personalize
 from staylens.sources.tables import read_table
 from tests.support import assert_same_rows, at, listing, run_sql, tuples
 
@@ -121,3 +122,21 @@ def test_denied_cues_make_no_highlight(table):
     )
     found = hotel_highlights(catalog, table("impressions", []))
     assert tuples(found.select("hotel_id", "highlight")) == list(enumerate(affirmed))
+
+
+def test_taste_adds_the_jaccard_similarity_with_earlier_clicks(table):
+    offers = {1: "parking", 2: "wifi, parking", 3: "wifi, spa", 4: "wifi, spa"}
+    catalog = table("hotel_catalog", [listing(n, hotel_facilities=said) for n, said in offers.items()])
+    log = table("search_log", [dict(search_id=n, user_id=n, searched_at=at(hours=2)) for n in (7, 8)])
+    # The second click comes no earlier than the search, so it must not count.
+    clicks = [
+        dict(impression_id=hour, user_id=7, hotel_id=hotel, clicked=True, shown_at=at(hours=hour))
+        for hour, hotel in ((1, 4), (2, 1))
+    ]
+    best = [dict(line_no=n, hotel_id=n, score=1.0) for n in (1, 2, 3)]
+    schema = "search_id bigint, best array<struct<line_no:bigint, hotel_id:bigint, score:double>>"
+    found = personalize(table(schema, [(7, best), (8, best)]), log, table("impressions", clicks), catalog, 2)
+    assert_same_rows(
+        found.select("search_id", "place", "personalized", "hotel_id", "score"),
+        [(7, 1, True, 3, 3.0), (7, 2, True, 2, 1 + 2 / 3), (8, 1, False, 1, 1.0), (8, 2, False, 2, 1.0)],
+    )
