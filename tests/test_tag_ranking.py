@@ -36,7 +36,9 @@ def test_ninety_tags_rank_as_plain_sets_do(table, cluster_plans):
     def offer():
         return [name for n, name in enumerate(names[:-1]) if chance.random() < 4 / (n + 4)]
 
-    listings = [(n, n % 7 or None, chance.choice(cities), chance.choice(ratings), offer()) for n in range(200)]
+    listings = [
+        (n, n % 7 or None, chance.choice(cities), chance.choice(ratings), offer()) for n in range(200)
+    ]
     listings.append((200, 1, "dorp", 6.0, []))
     places = ("Aldam", "Berg", "Dorp", "Nowhere", None)
     wishes = [sorted(chance.sample(names[: 10 + n], n % 6)) for n in range(90)] + [names, ["perk00"]] * 5
