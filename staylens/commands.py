@@ -10,10 +10,11 @@ from staylens.operators.catalog.records import in_country
 from staylens.operators.catalog.word_vectors import nearest_in_meaning
 from staylens.operators.index import serving
 from staylens.operators.index.cities import city_documents
-from staylens.operators.index.stored import build_index
+from staylens.operators.index.stored import Vocabulary, build_index
 from staylens.operators.ranking import boosted, funnel
 from staylens.operators.search import rules
 from staylens.operators.tagging.matching import match_by_rules, search_by_rules
+from staylens.operators.tagging.pairs import store_pairs_by_rules
 from staylens.operators.tagging.rules import built_in_rules, read_rules
 from staylens.operators.towers.pairs import store_pairs
 from staylens.operators.towers.requests import DEFAULT_REQUESTS, generate_requests
@@ -22,7 +23,7 @@ from staylens.sources import files
 from staylens.sources.delimited import ingest_catalog, read_catalog, read_labelled_texts
 from staylens.sources.registry import registry_in
 from staylens.sources.tables import read_parquet, write_table
-from staylens.vocabulary import HOME_COUNTRY, SEED
+from staylens.vocabulary import HOME_COUNTRY, SEED, TIER_BANDS
 
 PREVIEW_ROWS = 5
 
@@ -70,11 +71,17 @@ def index(
     location: str,
     vectors: str | None = None,
     country: str = HOME_COUNTRY,
+    rule_table: str | None = None,
+    file_format: str = "parquet",
 ) -> DataFrame:
-    """Rebuild the search index at a location, with vectors if their table exists."""
+    """Rebuild the search index at a location, with vectors if their table exists.
+
+    A rule table in Parquet or CSV replaces the built-in amenities, for the documents and all later searches.
+    """
+    vocabulary = Vocabulary(read_rules(spark, rule_table, file_format)) if rule_table else None
     has_vectors = vectors is not None and files.exists(spark, vectors)
     delivered = read_parquet(spark, vectors, "hotel_vectors") if has_vectors else None
-    return build_index(in_country(read_catalog(spark, catalog), country), delivered, location)
+    return build_index(in_country(read_catalog(spark, catalog), country), delivered, location, vocabulary)
 
 
 def train_tiers(spark: SparkSession, texts: str, out_dir: str, file_format: str = "parquet") -> DataFrame:
@@ -203,6 +210,24 @@ def search_rules(
     return search_by_rules(read_rules(spark, rule_table, file_format), listings, log, words, k)
 
 
+def pair_rules(
+    spark: SparkSession,
+    rule_table: str,
+    requests: str,
+    catalog: str,
+    out_dir: str,
+    bands: str | None = None,
+    seed: int = SEED,
+    file_format: str = "parquet",
+    country: str = HOME_COUNTRY,
+) -> DataFrame:
+    """Store training pairs for a rule table's amenities, and for tiers in JSON such as {"TOP": [4, 5]}."""
+    listings = in_country(read_catalog(spark, catalog), country)
+    phrases = read_rules(spark, rule_table, file_format)
+    asked, tiers = read_parquet(spark, requests, "trip_requests"), json.loads(bands) if bands else TIER_BANDS
+    return store_pairs_by_rules(phrases, asked, listings, f"{out_dir}/tagged_pairs", tiers, seed)
+
+
 def select_tiers(
     spark: SparkSession, texts: str, settings: str, out_dir: str, parts: int = selection.PARTS
 ) -> DataFrame:

@@ -6,17 +6,22 @@ from staylens.operators.index import cities, documents, serving, stored
 from staylens.operators.index.live import LiveIndex
 from staylens.operators.inputs import home_listings, registry_with_classifier
 from staylens.operators.search.rules import RESULT_COUNT
+from staylens.operators.tagging.rules import lexicon_rules
 from staylens.plans.scratch import output_path, scratch_folder
 from staylens.sources import files
+from staylens.sources.registry import registry_in
 from staylens.sources.tables import read_table, read_tables, table_path
 
 
+def _delivered_vectors(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    has_vectors = files.exists(spark, table_path(data_dir, "hotel_vectors"))
+    return read_table(spark, data_dir, "hotel_vectors") if has_vectors else None
+
+
 def search_index_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild the search index with vectors attached by name, setting bad documents aside."""
-    has_vectors = files.exists(spark, table_path(data_dir, "hotel_vectors"))
-    vectors = read_table(spark, data_dir, "hotel_vectors") if has_vectors else None
     location = output_path(spark, out_dir, "search_index")
-    return stored.build_index(home_listings(spark, data_dir), vectors, location)
+    return stored.build_index(home_listings(spark, data_dir), _delivered_vectors(spark, data_dir), location)
 
 
 def _built_index(spark: SparkSession, data_dir: str, out_dir: str | None) -> str:
@@ -39,6 +44,17 @@ def index_search_response(
     return serving.search_responses(log, location, lexicon, registry, k, home_listings(spark, data_dir))
 
 
+def vocabulary_index_search(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = RESULT_COUNT
+) -> DataFrame:
+    """Build an index whose amenities are the lexicon's synonym groups, and answer every search from it."""
+    log, lexicon = read_tables(spark, data_dir, "search_log", "lexicon")
+    location, vectors = output_path(spark, out_dir, "vocabulary_index"), _delivered_vectors(spark, data_dir)
+    vocabulary = stored.Vocabulary(lexicon_rules(lexicon))
+    stored.build_index(home_listings(spark, data_dir), vectors, location, vocabulary)
+    return serving.search_responses(log, location, lexicon, registry_in(spark, out_dir), k)
+
+
 def index_vector_retrieve(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Return each probe's nearest documents from the stored index, which is built first if missing."""
     probes = read_table(spark, data_dir, "vector_requests")

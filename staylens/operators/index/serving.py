@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 
 from staylens.operators.catalog.dictionaries import with_city_words
 from staylens.operators.index.documents import SHOWN_FIELDS
-from staylens.operators.index.stored import IndexNotFound, SearchIndex, build_index
+from staylens.operators.index.stored import IndexNotFound, SearchIndex, build_index, document_offers
 from staylens.operators.search.rules import ANYWHERE, RESULT_COUNT, best_per_search, search_wishes
+from staylens.operators.tagging.matching import speller_knowing
+from staylens.operators.tagging.ranking import best_by_tags
+from staylens.operators.tagging.rules import RuleBook
 from staylens.operators.understanding.budget import with_budget_tier
 from staylens.operators.understanding.parsing import located_searches, parsed_searches
 from staylens.operators.understanding.spelling import Speller
@@ -54,6 +57,21 @@ def _open_or_improvise(log: DataFrame, location: str, fallback_listings: DataFra
     return SearchIndex.open(spark, improvised)
 
 
+def _hits_from_shortlists(parsed: DataFrame, index: SearchIndex, k: int) -> DataFrame:
+    wishes = search_wishes(parsed, *READING)
+    named = among(wishes.select(F.lower("destination").alias("city")), "city")
+    kinds = materialize(index.shortlists(k).where(named | (F.col("city") == ANYWHERE)))
+    return explode_ranked(best_per_search(wishes, kinds, k), "best")
+
+
+def _hits_by_rules(parsed: DataFrame, index: SearchIndex, book: RuleBook, k: int) -> DataFrame:
+    parsed = materialize(parsed)
+    wanted = book.tags(parsed, "search_id", "corrected").withColumnRenamed("tags", "wanted")
+    shown = F.when(F.size("wanted") > 0, F.col("wanted"))
+    searches = materialize(parsed.join(wanted, "search_id").withColumn("wanted_amenities", shown))
+    return best_by_tags(searches, document_offers(index.serving(searches)), k).join(searches, "search_id")
+
+
 def search_responses(
     log: DataFrame,
     location: str,
@@ -66,18 +84,17 @@ def search_responses(
 
     The index's town names join the lexicon, so spelling correction leaves them alone. If there is no
     index at `location`, the documents come from `fallback_listings`. Without a saved classifier the tier
-    is null.
+    is null. An index that was built with a rule table reads and ranks searches by the rules that it stored.
     """
     index = _open_or_improvise(log, location, fallback_listings)
     cities = index.gazetteer()
-    speller = Speller.of(materialize(with_city_words(lexicon, cities.names)))
+    words, book = with_city_words(lexicon, cities.names), index.search_rules() if index.has_rules else None
+    speller = speller_knowing(book, words) if book else Speller.of(materialize(words))
     located = located_searches(log, speller, cities, "date_entities")
     parsed = parsed_searches(located, "corrected").withColumnRenamed("amenities", "wanted_amenities")
-    wishes = search_wishes(with_budget_tier(materialize(parsed), registry, F.lit(True)), *READING)
+    parsed = with_budget_tier(materialize(parsed), registry, F.lit(True))
 
-    named = among(wishes.select(F.lower("destination").alias("city")), "city")
-    kinds = materialize(index.shortlists(k).where(named | (F.col("city") == ANYWHERE)))
-    hits = explode_ranked(best_per_search(wishes, kinds, k), "best")
+    hits = _hits_by_rules(parsed, index, book, k) if book else _hits_from_shortlists(parsed, index, k)
     hits = hits.select("search_id", "place", *READING, "score", "hotel_id.*")
     return _with_documents(hits, index).select("search_id", "place", *READING, "score", *SHOWN_FIELDS)
 

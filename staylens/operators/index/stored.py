@@ -4,6 +4,7 @@
     cities/                               each spelling of a city, with its document count and buckets
     gazetteer/                            the city names that searches are parsed with
     shortlists/                           per city, the only documents that can lead a ranking by rule
+    rules/                                in place of shortlists, if a rule table gave the amenities
     vectors/                              the documents' vectors with their hash codes
 
 An index has two slots. A build fills the idle one and, as its last step, marks it with the next build
@@ -11,7 +12,7 @@ number; readers take the slot with the highest. So a build that fails leaves the
 """
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -21,11 +22,13 @@ from staylens.functions.masks import name_mask
 from staylens.functions.text import match_key
 from staylens.operators.index.documents import LOAD_STATUSES, STORED_SCHEMA, index_documents
 from staylens.operators.search.rules import kinds_of
+from staylens.operators.tagging.rules import LISTING_TEXTS, RULE_SCHEMA, RuleBook
 from staylens.operators.understanding.destination import Gazetteer
 from staylens.operators.vectors.hashing import HashTables
 from staylens.plans.parallel import side_by_side
 from staylens.sources import files
-from staylens.sources.tables import overwrite_table
+from staylens.sources.tables import overwrite_table, write_table
+from staylens.sources.upserts import among
 from staylens.vocabulary import LISTING_AMENITIES
 
 logger = logging.getLogger(__name__)
@@ -42,6 +45,7 @@ TABLE_SCHEMAS = {
         city string, rating float, offered int, first_line bigint,
         hotels array<struct<line_no:bigint, hotel_id:struct<id:bigint, bucket:int>>>
     """,
+    "rules": f"{RULE_SCHEMA}, side string",
     "vectors": "item_id bigint, bucket int, vector array<float>, codes array<bigint>",
 }
 
@@ -50,17 +54,41 @@ class IndexNotFound(FileNotFoundError):
     """No build of the index has finished at a location."""
 
 
-def document_shortlists(documents: DataFrame, depth: int) -> DataFrame:
-    """`kinds_of` the documents. In place of a hotel's id stand the document's id and bucket."""
+@dataclass(frozen=True)
+class Vocabulary:
+    """The amenities of an index as a rule table, which is looked for in some columns of the catalogue.
+
+    A document lists its rules by name. Searches are read by `search_rules` if travellers word things
+    differently from suppliers.
+    """
+
+    rules: DataFrame
+    search_rules: DataFrame | None = None
+    listing_texts: Sequence[str] = LISTING_TEXTS
+
+    def table(self) -> DataFrame:
+        """The rules of both sides, told apart by a `side` of 'listings' or 'searches'."""
+        asking = self.rules if self.search_rules is None else self.search_rules
+        offered = self.rules.selectExpr("rule", "kind", "phrase", "'listings' AS side")
+        return offered.union(asking.selectExpr("rule", "kind", "phrase", "'searches' AS side"))
+
+
+def document_offers(documents: DataFrame) -> DataFrame:
+    """What documents are ranked by. In place of a hotel's id stand the document's id and bucket."""
     # Ids rise with line numbers, so ties go the same way by either.
-    hotels = documents.select(
+    return documents.select(
         match_key("city").alias("city"),
         "line_no",
         F.struct("id", "bucket").alias("hotel_id"),
         "rating",
-        name_mask("amenities", LISTING_AMENITIES).alias("offered"),
+        F.col("amenities").alias("tags"),
     )
-    return kinds_of(hotels, depth)
+
+
+def document_shortlists(documents: DataFrame, depth: int) -> DataFrame:
+    """`kinds_of` the `document_offers`, for the built-in amenities."""
+    hotels = document_offers(documents).withColumn("offered", name_mask("tags", LISTING_AMENITIES))
+    return kinds_of(hotels.drop("tags"), depth)
 
 
 @dataclass(frozen=True)
@@ -71,6 +99,7 @@ class SearchIndex:
     folder: str
     number: int = 0
     counts: dict[str, int] | None = None
+    has_rules: bool = False
 
     @classmethod
     def slots(cls, spark: SparkSession, location: str) -> list["SearchIndex"]:
@@ -105,6 +134,21 @@ class SearchIndex:
         folders = (f"{root}/section=indexed/bucket={bucket}" for bucket in buckets)
         return self.spark.read.schema(STORED_SCHEMA).option("basePath", root).parquet(*folders)
 
+    def serving(self, searches: DataFrame) -> DataFrame:
+        """The documents of the cities named as `destination`, ignoring case, read from their buckets alone.
+
+        A search that names none with any documents is answered from all, and so all are returned.
+        """
+        named = searches.select(F.lower("destination").alias("town")).distinct()
+        cities = self.table("cities").withColumn("town", match_key("city"))
+        placed = named.join(cities, "town", "left")
+        buckets = [row[0] for row in placed.select(F.explode_outer("buckets")).distinct().collect()]
+        return self.section() if None in buckets else self.in_buckets(buckets).where(among(placed, "city"))
+
+    def search_rules(self) -> RuleBook:
+        """The rules that searches are read by, in a build that `has_rules`."""
+        return RuleBook.of(self.table("rules").where("side = 'searches'"))
+
     def gazetteer(self) -> Gazetteer:
         """The cities of all documents. One whose documents were all rejected is still asked for."""
         return Gazetteer.load(self.spark, f"{self.folder}/gazetteer")
@@ -118,14 +162,14 @@ class SearchIndex:
         return HashTables.load(self.spark, self.folder)
 
 
-def _store_finding_aids(stored: DataFrame, folder: str) -> None:
-    """Write the four narrow tables that lead readers to the stored documents."""
+def _store_finding_aids(stored: DataFrame, folder: str, has_rules: bool) -> None:
+    """Write the narrow tables that lead readers to the stored documents."""
     documents, tables = stored.where("section = 'indexed'"), HashTables.random()
     tables.save(stored.sparkSession, folder)
     cities = documents.groupBy("city").agg(
         F.count("*").alias("documents"), F.sort_array(F.collect_set("bucket")).alias("buckets")
     )
-    shortlists = document_shortlists(documents, SHORTLIST_DEPTH)
+    shortlists = document_shortlists(documents.limit(0) if has_rules else documents, SHORTLIST_DEPTH)
     items = documents.selectExpr("id AS item_id", "bucket", "tower_embedding AS vector").dropna()
     side_by_side(
         lambda: overwrite_table(cities.sortWithinPartitions("city"), f"{folder}/cities"),
@@ -135,23 +179,33 @@ def _store_finding_aids(stored: DataFrame, folder: str) -> None:
     )
 
 
-def build_index(listings: DataFrame, vectors: DataFrame | None, location: str) -> DataFrame:
+def build_index(
+    listings: DataFrame, vectors: DataFrame | None, location: str, vocabulary: Vocabulary | None = None
+) -> DataFrame:
     """Replace the index at `location` and return its documents.
 
     Vectors attach by hotel name. A document with an unusable vector goes to the rejected section with the
-    reason, and does not stop the load. One pass writes both sections and counts them.
+    reason, and does not stop the load. One pass writes both sections and counts them. A `vocabulary` replaces
+    the built-in amenities and is stored with the build, so documents and searches change rules together.
     """
     spark = listings.sparkSession
     if vectors is None:
         logger.warning("No vector table was found; indexing without vectors.")
     idle, serving = SearchIndex.slots(spark, location)
+    tags, has_rules = None, vocabulary is not None
+    if has_rules:
+        rules = write_table(vocabulary.table(), f"{idle.folder}/rules")
+        tags = RuleBook.of(rules.where("side = 'listings'")).listing_tags(listings, vocabulary.listing_texts)
+        # Faulty rules for searches must stop the build, and not its readers.
+        idle.search_rules()
     load = Observation()
     tallies = (F.count_if(F.col("status") == status).alias(status) for status in LOAD_STATUSES.values())
-    documents = index_documents(listings, vectors).observe(load, *tallies)
+    documents = index_documents(listings, vectors, tags).observe(load, *tallies)
     documents = documents.sortWithinPartitions("section", "bucket", "city", "id")
     stored = overwrite_table(documents, f"{idle.folder}/documents", ["section", "bucket"])
-    _store_finding_aids(stored, idle.folder)
-    files.write_json(spark, f"{idle.folder}/{BUILD_MARK}", {"number": serving.number + 1, "counts": load.get})
+    _store_finding_aids(stored, idle.folder, has_rules)
+    mark = {"number": serving.number + 1, "counts": load.get, "has_rules": has_rules}
+    files.write_json(spark, f"{idle.folder}/{BUILD_MARK}", mark)
     built = SearchIndex.open(spark, location)
     logger.info("Indexed %d documents, rejected %d", built.size(), built.size("rejected"))
     return read_index(spark, location)

@@ -52,7 +52,7 @@ def _count_in_tile(wishes: pa.Table, offers: pa.Table) -> pa.Table:
     )
 
 
-def _anchored(wishes: DataFrame, offers: DataFrame) -> DataFrame:
+def with_anchors(wishes: DataFrame, offers: DataFrame) -> DataFrame:
     """The wishes that ask for anything, with the tag that the fewest listings offer as their `anchor`."""
     supply = _summed(offers.withColumn("tag", F.explode("tags")), "tag").drop("first_line_no")
     asked = lookup(wishes.select("query_id", F.explode("wanted").alias("tag")), supply, "tag", "left")
@@ -70,7 +70,7 @@ def containing_listings(searches: DataFrame, listings: DataFrame) -> DataFrame:
     offers = materialize(
         _summed(listings.selectExpr("tags", "1 AS matches", "line_no AS first_line_no"), "tags")
     )
-    anchored = _anchored(wishes, offers)
+    anchored = with_anchors(wishes, offers)
 
     companions = anchored.select("anchor", F.explode("wanted").alias("tag"))
     companions = companions.groupBy("anchor").agg(F.collect_set("tag").alias("asked"))

@@ -10,7 +10,7 @@ from staylens.functions.text import match_key
 from staylens.operators.search.rules import RESULT_COUNT
 from staylens.operators.tagging.containment import containing_listings
 from staylens.operators.tagging.ranking import best_by_tags
-from staylens.operators.tagging.rules import RuleBook
+from staylens.operators.tagging.rules import LISTING_TEXTS, RuleBook
 from staylens.operators.understanding.destination import Gazetteer
 from staylens.operators.understanding.parsing import stored_corrections
 from staylens.operators.understanding.spelling import Speller
@@ -19,8 +19,6 @@ from staylens.plans.scratch import materialize
 from staylens.plans.sizing import spread
 from staylens.sources.tables import write_table
 
-LISTING_TEXTS = ("hotel_facilities", "description")
-
 
 def match_by_rules(rules: DataFrame, listings: DataFrame, log: DataFrame, tags_path: str) -> DataFrame:
     """Store each listing's (line_no, tags), and return (search_id, wanted, matches, first_line_no).
@@ -28,27 +26,24 @@ def match_by_rules(rules: DataFrame, listings: DataFrame, log: DataFrame, tags_p
     A listing matches a search, whatever its city, if it offers every rule that the search's text shows.
     """
     book = RuleBook.of(rules)
-    described = spread(listings.select("line_no", *LISTING_TEXTS), "line_no")
-    tagged = write_table(book.tags(described, "line_no", *LISTING_TEXTS), tags_path)
+    tagged = write_table(book.listing_tags(listings), tags_path)
     asked = book.tags(spread(log.select("search_id", "query_text")), "search_id", "query_text")
     return containing_listings(asked.withColumnRenamed("tags", "wanted"), tagged)
 
 
 def _tagged_offers(book: RuleBook, listings: DataFrame, texts: Sequence[str]) -> DataFrame:
-    tagged = book.tags(spread(listings.select("line_no", *texts), "line_no"), "line_no", *texts)
     hotels = listings.select(
         "line_no",
         F.col("hotel_code").alias("hotel_id"),
         match_key("city_name").alias("city"),
         rating_score("hotel_rating").alias("rating"),
     )
-    return materialize(hotels.join(tagged, "line_no"))
+    return materialize(hotels.join(book.listing_tags(listings, texts), "line_no"))
 
 
-def _speller_knowing(book: RuleBook, lexicon: DataFrame) -> Speller:
+def speller_knowing(book: RuleBook, lexicon: DataFrame) -> Speller:
     """The rules' words join the lexicon as its rarest, so that none is corrected into another word."""
-    own = book.phrases.select(F.explode("words").alias("word"), F.lit(0).alias("frequency"))
-    words = lexicon.select("word", "frequency").union(own)
+    words = lexicon.select("word", "frequency").union(book.words().withColumn("frequency", F.lit(0)))
     return Speller.of(materialize(words.groupBy("word").agg(F.max("frequency").alias("frequency"))))
 
 
@@ -71,7 +66,7 @@ def search_by_rules(
     offers, cities, corrected = side_by_side(
         lambda: _tagged_offers(book, listings, listing_texts),
         lambda: Gazetteer.of(listings),
-        lambda: stored_corrections(log, _speller_knowing(asking, lexicon)),
+        lambda: stored_corrections(log, speller_knowing(asking, lexicon)),
     )
     wanted = asking.tags(corrected, "search_id", "corrected").withColumnRenamed("tags", "wanted")
     return best_by_tags(cities.with_destination(corrected, "corrected").join(wanted, "search_id"), offers, k)

@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from staylens.operators.inputs import home_listings
 from staylens.operators.search.rules import RESULT_COUNT
 from staylens.operators.tagging.matching import match_by_rules, search_by_rules
-from staylens.operators.tagging.rules import lexicon_rules
+from staylens.operators.tagging.pairs import store_pairs_by_rules
+from staylens.operators.tagging.rules import built_in_rules, lexicon_rules
 from staylens.plans.scratch import output_path
-from staylens.sources.tables import read_tables
+from staylens.sources.tables import read_table, read_tables
 
 
 def vocabulary_match(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -21,3 +22,10 @@ def vocabulary_search(spark: SparkSession, data_dir: str, k: int = RESULT_COUNT)
     """Answer every search with each synonym group of the lexicon as an amenity, and say what matched."""
     lexicon, log = read_tables(spark, data_dir, "lexicon", "search_log")
     return search_by_rules(lexicon_rules(lexicon), home_listings(spark, data_dir), log, lexicon, k)
+
+
+def vocabulary_pairs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build labelled request-listing pairs from a rule table, here that of the models' amenities."""
+    rules, requests = built_in_rules(spark, "models"), read_table(spark, data_dir, "trip_requests")
+    path = output_path(spark, out_dir, "tagged_pairs")
+    return store_pairs_by_rules(rules, requests, home_listings(spark, data_dir), path)

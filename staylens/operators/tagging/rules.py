@@ -13,6 +13,7 @@ text one by one, and are compiled into the scan.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import IllegalArgumentException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,11 +21,14 @@ from staylens.functions.listings import flag_regex
 from staylens.functions.text import as_whole_words, find_all, normalized
 from staylens.plans.joins import lookup
 from staylens.plans.scratch import materialize
+from staylens.plans.sizing import spread
 from staylens.vocabulary import FLAG_PATTERNS, LISTING_KEYWORDS, SEARCH_PHRASES
 
 RULE_SCHEMA = "rule string, kind string, phrase string"
 SCANNED_KINDS = ("substring", "pattern")
 MAX_SCANNED_PHRASES = 2_000
+# The catalogue columns in which rules are looked for, unless a job is told otherwise.
+LISTING_TEXTS = ("hotel_facilities", "description")
 
 # The built-in vocabularies as a kind and each rule's phrases, to start a rule table from.
 BUILT_IN: Mapping[str, tuple[str, Mapping[str, Sequence[str]]]] = {
@@ -63,6 +67,13 @@ def _words(text: Column | str) -> Column:
     return find_all(F.lower(normalized(text)), "[a-z0-9]+")
 
 
+def _check_pattern(spark: SparkSession, rule: str, pattern: str) -> None:
+    try:
+        spark._jvm.java.util.regex.Pattern.compile(pattern)
+    except IllegalArgumentException as fault:
+        raise ValueError(f"The rule {rule} has a faulty pattern: {pattern}") from fault
+
+
 @dataclass(frozen=True)
 class RuleBook:
     """A rule table prepared for matching.
@@ -86,12 +97,22 @@ class RuleBook:
             raise ValueError(f"A rule's kind is words, {' or '.join(SCANNED_KINDS)}, and not {min(unknown)}.")
         if len(scanned) > MAX_SCANNED_PHRASES:
             raise ValueError(f"Over {MAX_SCANNED_PHRASES} phrases need a scan each; state them as words.")
+        for rule, kind, phrase in scanned:
+            if kind == "pattern":
+                _check_pattern(rules.sparkSession, rule, phrase)
         phrases = rules.where("kind = 'words'").select("rule", _words("phrase").alias("words")).distinct()
         phrases = materialize(phrases.where(F.size("words") > 0))
         openings = phrases.select(F.get("words", 0).alias("first_word"), F.size("words").alias("length"))
         openings = materialize(openings.distinct())
         return cls(phrases, openings, openings.agg(F.max("length")).first()[0] or 0, sorted(scanned))
 
+    def words(self) -> DataFrame:
+        """Every `word` that the phrases spell out, with repeats. Patterns spell out none."""
+        words = self.phrases.select(F.explode("words").alias("word"))
+        if substrings := " ".join(phrase for _, kind, phrase in self.scanned if kind == "substring"):
+            return words.union(words.sparkSession.tvf.explode(_words(F.lit(substrings))))
+        return words
+
     def _joined(self, texts: DataFrame, key: str) -> DataFrame:
         """Only the places where some phrase opens are followed up, once for each of its lengths."""
         places = (
@@ -122,3 +143,7 @@ class RuleBook:
         if self.scanned:
             found = found.union(self._scanned(texts, key))
         return found.groupBy(key).agg(F.sort_array(F.collect_set("rule")).alias("tags"))
+
+    def listing_tags(self, listings: DataFrame, texts: Sequence[str] = LISTING_TEXTS) -> DataFrame:
+        """(line_no, tags) for the listings of a catalogue."""
+        return self.tags(spread(listings.select("line_no", *texts), "line_no"), "line_no", *texts)
