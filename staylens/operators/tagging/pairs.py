@@ -6,6 +6,7 @@ cost follows from how rare its matches, or its non-matches, are. Only a wish tha
 ring, and thereby gets all that there are.
 """
 
+import itertools
 import math
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
@@ -36,6 +37,8 @@ STRETCH_ROWS = 20_000
 GROWTH = 32
 # In looking for non-matches, a step is one listing, and the first stride takes this many per draw.
 STEPS_PER_NEGATIVE = 4
+# A hotel listed with more different sets of tags is searched in tiles, so that it overloads no task.
+CROWDED_OFFERS = 16
 
 FOUND_COLUMNS = ["query_id", "step", "ticket", "line_no"]
 FOUND_SCHEMA = ", ".join(f"{name} bigint" for name in FOUND_COLUMNS)
@@ -114,19 +117,44 @@ def _positives(wishes: DataFrame, ring: DataFrame, stretches: int, count: int) -
     return _walk(with_anchors(wishes, supply), visit, count, stretches, 1)
 
 
+def _prime_above(number: int) -> int:
+    candidates = itertools.count(max(number + 1, 2))
+    return next(n for n in candidates if all(n % factor for factor in range(2, math.isqrt(n) + 1)))
+
+
 def _negatives(wishes: DataFrame, ring: DataFrame, size: int, count: int) -> DataFrame:
-    """A wish takes the listings that it passes, but for those of a hotel with any matching listing."""
-    places, offers = ring.select("position", "line_no", "hotel"), ring.select("hotel", "tags").distinct()
-    offers = offers.withColumnRenamed("hotel", "offering")
+    """A wish takes the listings that it lands on, but for those of a hotel with any matching listing.
+
+    Each wish leaps by a distance of its own. The ring is padded to a prime length, so any distance reaches
+    every place once.
+    """
+    length = _prime_above(size)
+    offers = materialize(ring.groupBy("hotel", "tags").agg(F.min("line_no").alias("item_id")))
+    crowded = materialize(offers.groupBy("hotel").count().where(F.col("count") > CROWDED_OFFERS))
+    any_crowded = not crowded.isEmpty()
+    ordinary = lookup(offers, crowded, "hotel", "left_anti").selectExpr("hotel AS offering", "tags")
     satisfied = (F.col("hotel") == F.col("offering")) & (F.size(F.array_except("wanted", "tags")) == 0)
 
+    def crowded_matches(landed: DataFrame) -> DataFrame:
+        asking = lookup(landed, crowded, "hotel", "left_semi").dropDuplicates(["query_id", "hotel"])
+        offered = lookup(offers, crowded, "hotel", "left_semi").withColumn("lot", F.col("item_id"))
+        matched = search_in_tiles(asking, offered, "hotel", partial(_matches_in_tile, 1), schema=FOUND_SCHEMA)
+        hotels = offered.selectExpr("item_id AS line_no", "hotel")
+        return lookup(matched, hotels, "line_no").select("query_id", "hotel")
+
     def visit(steps: DataFrame) -> DataFrame:
-        position = (below(size, "position", SEED, "lot") + F.col("step")) % size
-        passed = steps.withColumn("position", position).join(places, "position")
-        taken = passed.join(offers, satisfied, "left_anti")
+        travelled = F.col("step").cast("decimal(18)") * (below(length - 1, "leap", SEED, "lot") + 1)
+        position = (below(length, "position", SEED, "lot") + travelled) % length
+        landed = steps.withColumn("position", position.cast("long"))
+        landed = materialize(landed.join(ring.select("position", "line_no", "hotel"), "position"))
+        barred = lookup(landed, crowded, "hotel", "left_anti").join(ordinary, satisfied, "left_semi")
+        barred = barred.select("query_id", "hotel")
+        if any_crowded:
+            barred = barred.union(crowded_matches(landed))
+        taken = landed.join(barred, ["query_id", "hotel"], "left_anti")
         return taken.withColumn("ticket", F.lit(0)).select(*FOUND_COLUMNS)
 
-    return _walk(wishes, visit, count, size, STEPS_PER_NEGATIVE * count)
+    return _walk(wishes, visit, count, length, STEPS_PER_NEGATIVE * count)
 
 
 def tagged_pairs(

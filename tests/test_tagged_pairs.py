@@ -57,7 +57,7 @@ def test_wishes_with_the_same_pools_draw_evenly_from_them(table):
     drawn = drawn_lines(tagged_pairs(requests, listings, BANDS))
     times = Counter(line_no for lines in drawn.values() for line_no in lines)
     assert all(60 < times[line_no] < 140 for line_no in range(10))
-    assert all(80 < times[line_no] < 350 for line_no in range(10, 20))
+    assert all(140 < times[line_no] < 260 for line_no in range(10, 20))
 
 
 def test_an_empty_catalogue_gives_no_pairs(table):
