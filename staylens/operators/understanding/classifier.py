@@ -24,7 +24,7 @@ logger = logging.getLogger(__name__)
 # Training ends when the loss has settled to this tolerance; the limit on iterations is only a safeguard.
 TOLERANCE = 1e-2
 ITERATIONS = 200
-# Chosen on a fifth of the train fold. `selection` compares penalties by cross-validation.
+# The default, chosen on a fifth of the train fold. A cross-validation by `selection` replaces it.
 PENALTY = 0.005
 
 # The score of a class that no training row has.

@@ -6,7 +6,6 @@ row's trial predictions are kept, and the settings of one part share its fitted
 
 from collections.abc import Sequence
 from functools import partial, reduce
-from typing import NamedTuple
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
@@ -15,10 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions.chance import ticket
-from staylens.operators.understanding.budget import split_texts
+from staylens.operators.understanding.budget import SELECTION_NAME, Setting, split_texts
 from staylens.operators.understanding.classifier import ITERATIONS, TOLERANCE
 from staylens.operators.understanding.text_features import TermWeights
-from staylens.operators.understanding.tfidf import VOCABULARY_SIZE
 from staylens.plans.ordering import numbered
 from staylens.plans.parallel import side_by_side
 from staylens.plans.scratch import materialize
@@ -26,18 +24,8 @@ from staylens.plans.sizing import in_training_tasks
 from staylens.sources.registry import ModelRegistry
 from staylens.vocabulary import SEED
 
-MODEL_NAME = "budget-pipeline"
+MODEL_NAME = SELECTION_NAME
 PARTS = 3
-
-
-class Setting(NamedTuple):
-    """The strength of the penalty, how much of it is L1 rather than L2, and the most terms to keep."""
-
-    penalty: float
-    l1_share: float = 1.0
-    vocabulary_size: int = VOCABULARY_SIZE
-
-
 SETTINGS = (Setting(0.02), Setting(0.005), Setting(0.03, l1_share=0.1))
 
 
@@ -96,8 +84,7 @@ def select_budget_model(
     parts: int = PARTS,
     seed: int = SEED,
 ) -> DataFrame:
-    """Compare the settings on the train fold, refit and register the best, and label every usable row with
-    it.
+    """Compare the settings on the train fold, refit and register the best, and label all usable rows.
 
     Returns (text_id, label, fold, part_no, trial_predictions, chosen, predicted). `chosen` counts from 1, and
     a tie goes to the earlier setting. Test rows have no part and no trials, and influence nothing.

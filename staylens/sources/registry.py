@@ -75,10 +75,17 @@ class ModelRegistry:
             raise ModelNotFound(f"No model {wanted} under {self.root}; train it first.")
         return self._folder(name, version or known[-1])
 
+    def _logged(self, kind: str, name: str, version: int | None) -> dict[str, float | None]:
+        entries = files.read_json(self.spark, f"{self.folder(name, version)}/run.json")
+        return {row["entry"]: row["entry_value"] for row in entries if row["kind"] == kind}
+
+    def params(self, name: str, version: int | None = None) -> dict[str, float | None]:
+        """The parameters logged with a version; the latest version by default."""
+        return self._logged("param", name, version)
+
     def metrics(self, name: str, version: int | None = None) -> dict[str, float | None]:
         """The metrics logged with a version; the latest version by default."""
-        entries = files.read_json(self.spark, f"{self.folder(name, version)}/run.json")
-        return {row["entry"]: row["entry_value"] for row in entries if row["kind"] == "metric"}
+        return self._logged("metric", name, version)
 
     def log(self) -> DataFrame:
         """Every parameter and metric of every finished run, with the latest versions marked."""

@@ -145,3 +145,13 @@ def test_selection_without_anything_to_learn_still_labels_every_row(table, regis
     assert tuples(result.select("text_id", "predicted")) == [
         (n, 2) for n, text, _ in rows if text is not None
     ]
+
+
+def test_the_served_classifier_trains_with_the_setting_that_cross_validation_chose(table, registry):
+    texts = table("budget_texts", [(n, ("plush suite", "plain bunk")[n % 2], n % 2 * 2) for n in range(60)])
+    smothering, mild = budget.Setting(9.0), budget.Setting(0.04, l1_share=0.5)
+    assert budget.chosen_setting(registry) not in (smothering, mild)
+    selection.select_budget_model(texts, registry, [smothering, mild], 2)
+    assert budget.train_budget_classifier(texts, registry).where("predicted != label").isEmpty()
+    logged = registry.params(budget.MODEL_NAME)
+    assert (logged["penalty"], logged["l1_share"], logged["tfidf_max_features"]) == mild
