@@ -3,13 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.functions.listings import clean_description
+from staylens.functions.listings import amenity_list, clean_description
 from staylens.functions.text import trimmed
 from staylens.operators.catalog.records import current_records, lies_in, ranking_fields
+from staylens.operators.tagging.rules import LISTING_TEXTS, RuleBook, read_rules
 from staylens.plans.ordering import latest_per_key
 from staylens.plans.scratch import materialize
 from staylens.plans.sizing import spread
+from staylens.sources import files
 from staylens.sources.schemas import TABLE_SCHEMAS
+from staylens.sources.tables import write_table
 from staylens.sources.upserts import UpsertTable, among
 from staylens.vocabulary import HOME_COUNTRY
 
@@ -39,23 +42,41 @@ class LiveIndex:
     """
 
     def __init__(self, spark: SparkSession, location: str, country: str = HOME_COUNTRY):
-        self.country = country
+        self.country, self.rules_path = country, f"{location}/rules"
         self.entries = UpsertTable(spark, f"{location}/entries", ENTRY_SCHEMA, ["hotel_id"])
         set_aside_schema = f"{TABLE_SCHEMAS['catalog_changes']}, reason string"
         self.set_aside = UpsertTable(spark, f"{location}/set_aside", set_aside_schema, ["change_id"])
 
+    def _tagged(self, records: DataFrame, key: str) -> DataFrame:
+        """Add each record's amenities as `tags`: by the stored rule table, or else the built-in ones."""
+        spark = records.sparkSession
+        if not files.exists(spark, f"{self.rules_path}/_SUCCESS"):
+            return records.withColumn("tags", amenity_list("hotel_facilities"))
+        book = RuleBook.of(read_rules(spark, self.rules_path))
+        return records.join(book.tags(records, key, *LISTING_TEXTS), key)
+
     def _document(self, exists: Column) -> Column:
         fields = F.struct(
             trimmed("hotel_name").alias("name"),
             trimmed("city_name").alias("city"),
             *ranking_fields(),
             clean_description("description").alias("description"),
-        )
+        ).withField("amenities", F.col("tags"))
         return F.when(exists & lies_in(self.country), fields).alias("document")
 
-    def start(self, catalog: DataFrame) -> None:
-        """Store each hotel's last catalogue row, unless the index exists already."""
-        entries = current_records(spread(catalog, "line_no"), self._document(F.lit(True)))
+    def start(self, catalog: DataFrame, rules: DataFrame | None = None) -> None:
+        """Store each hotel's last catalogue row, unless the index exists already.
+
+        A new index keeps the given rule table for good, and tags all later changes by it as well.
+        """
+        if self.entries.last_update() >= 0:
+            return
+        if rules is not None:
+            # Faulty rules must be refused before they are kept.
+            RuleBook.of(rules)
+            write_table(rules, self.rules_path)
+        listings = self._tagged(spread(catalog, "line_no"), "line_no")
+        entries = current_records(listings, self._document(F.lit(True)))
         unchanged = {"changed_at": F.lit(None).cast("timestamp"), "change_id": F.lit(None).cast("long")}
         self.entries.start(entries.withColumns(unchanged))
 
@@ -75,7 +96,8 @@ class LiveIndex:
         newer = winners.join(held, "hotel_code", "left")
         newer = newer.where(F.col("held").isNull() | (F.struct(*VERSION) > F.col("held")))
         document = self._document(F.col("change_kind") == "upsert")
-        entries = newer.select(F.col("hotel_code").alias("hotel_id"), document, *VERSION)
+        tagged = self._tagged(newer, "hotel_code")
+        entries = tagged.select(F.col("hotel_code").alias("hotel_id"), document, *VERSION)
 
         for table, rows in ((self.set_aside, unusable), (self.entries, entries)):
             rows = materialize(rows)

@@ -6,7 +6,7 @@ from staylens.operators.index import cities, documents, serving, stored
 from staylens.operators.index.live import LiveIndex
 from staylens.operators.inputs import home_listings, registry_with_classifier
 from staylens.operators.search.rules import RESULT_COUNT
-from staylens.operators.tagging.rules import lexicon_rules
+from staylens.operators.tagging.rules import lexicon_rules, read_rules
 from staylens.plans.scratch import output_path, scratch_folder
 from staylens.sources import files
 from staylens.sources.registry import registry_in
@@ -79,9 +79,19 @@ def name_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.name_join_outcomes(home_listings(spark, data_dir), vectors)
 
 
-def index_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the catalogue changes into the stored per-hotel index, creating it if it is missing."""
+def index_upsert(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    rule_table: str | None = None,
+    file_format: str = "parquet",
+) -> DataFrame:
+    """Merge the catalogue changes into the stored per-hotel index, creating it if it is missing.
+
+    A rule table in Parquet or CSV gives a new index its amenities. An existing one keeps those that it has.
+    """
+    rules = read_rules(spark, rule_table, file_format) if rule_table else None
     index = LiveIndex(spark, output_path(spark, out_dir, "live_index"))
-    index.start(read_table(spark, data_dir, "hotel_catalog"))
+    index.start(read_table(spark, data_dir, "hotel_catalog"), rules)
     index.merge(read_table(spark, data_dir, "catalog_changes"))
     return index.documents()

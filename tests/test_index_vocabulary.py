@@ -5,12 +5,13 @@ import re
 import pytest
 
 from staylens import commands
+from staylens.operators.index.live import LiveIndex
 from staylens.operators.index.serving import search_responses
 from staylens.operators.index.stored import SearchIndex, Vocabulary, build_index, read_index
 from staylens.operators.inputs import home_listings
 from staylens.operators.tagging.rules import RULE_SCHEMA, built_in_rules
 from staylens.sources.tables import read_table
-from tests.support import assert_same_rows, listing, run_sql, tuples, write_rows
+from tests.support import assert_same_rows, at, listing, run_sql, tuples, write_rows
 
 RULES = ["rule,kind,phrase", "bikes,,cycle hire", "bikes,,bikes", "moat,substring,moat"]
 RULES += [f"perk{n},,perk{n}" for n in range(70)]
@@ -77,3 +78,17 @@ def test_the_built_in_table_gives_the_built_in_documents(spark, sample_dir, tmp_
     built = build_index(listings, vectors, str(tmp_path), vocabulary)
     sql = "SELECT * REPLACE (list_sort(amenities) AS amenities) FROM search_index_build"
     assert_same_rows(built, run_sql(sample_dir, sql))
+
+
+def test_a_live_index_tags_later_changes_by_the_rules_that_it_started_with(spark, table, tmp_path):
+    catalog, rules = table("hotel_catalog", LISTINGS), [tuple(line.split(",")) for line in RULES[1:4]]
+    rules = [(rule, kind or None, phrase) for rule, kind, phrase in rules]
+    LiveIndex(spark, str(tmp_path)).start(catalog, table(RULE_SCHEMA, rules))
+
+    reopened = LiveIndex(spark, str(tmp_path))
+    reopened.start(catalog, table(RULE_SCHEMA, [("pool", None, "pool")]))
+    change = {"change_id": 7, "change_kind": "upsert", "changed_at": at(hours=1), "logged_at": at(hours=1)}
+    reopened.merge(table("catalog_changes", [listing(1, description="A pool by the moat") | change]))
+    assert tuples(reopened.documents().select("hotel_id", "amenities", "change_id")) == [
+        (1, ["moat"], 7), (2, ["bikes", "moat"], None), (3, ["bikes"], None)
+    ]
