@@ -25,6 +25,9 @@ Layers = list[np.ndarray]
 
 PASSES = 6
 SHARD_ROWS = 10_000
+# A task packs about this many shards, and a file, which is buffered whole, holds at most that many.
+SHARDS_PER_TASK = 16
+SHARDS_PER_FILE = 2
 # A pass cuts each shard into this many minibatches, so that every row is used exactly once.
 STEPS_PER_PASS = 80
 LEARNING_RATE = 0.01
@@ -80,19 +83,30 @@ def _improve(start: Layers, unpack, gradients, rate: float, decay: float, seed:
     return (len(shard), *(len(shard) * WEIGHT_UNIT * np.rint(layer / WEIGHT_UNIT) for layer in layers))
 
 
+def _packed(examples: pa.Table) -> pa.Table:
+    """A shard as one compressed Arrow stream, in an order that no layout affects."""
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd")
+    with pa.ipc.new_stream(sink, examples.schema, options=options) as stream:
+        stream.write_table(examples.sort_by("_lot").combine_chunks())
+    return pa.table({"rows": [sink.getvalue().to_pybytes()]})
+
+
 def in_shards(examples: DataFrame, keys: Sequence[str], total: int, seed: int) -> DataFrame:
     """A stored table with one row per shard of the `total` examples, which `keys` identify."""
+    shards = total // SHARD_ROWS + 1
     dealt = examples.withColumn("_lot", ticket("training order", seed, *keys))
-    shard = F.pmod("_lot", F.lit(total // SHARD_ROWS + 1)).alias("shard")
-    by_shard = dealt.select(shard, F.struct("*").alias("row")).repartition(task_count(examples), "shard")
-    return materialize(by_shard.groupBy("shard").agg(F.collect_list("row").alias("rows")))
+    dealt = dealt.withColumn("_shard", F.pmod("_lot", F.lit(shards)).cast("int"))
+    tasks = min(shards, max(task_count(examples), shards // SHARDS_PER_TASK))
+    by_shard = dealt.repartitionById(tasks, "_shard").groupBy("_shard")
+    return materialize(by_shard.applyInArrow(_packed, "rows binary"), SHARDS_PER_FILE)
 
 
 def per_shard(improve: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """Apply `improve` to the examples of each row of `in_shards`, in an order that no layout affects."""
+    """Apply `improve` to the examples of each row of `in_shards`, unpacking one shard at a time."""
     for batch in batches:
         for rows in batch["rows"]:
-            yield improve(pa.RecordBatch.from_struct_array(rows.values).sort_by("_lot"))
+            (shard,) = pa.ipc.open_stream(rows.as_py())
+            yield improve(shard)
 
 
 def descend(
