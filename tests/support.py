@@ -1,16 +1,20 @@
 """Building small tables and comparing results."""
 
 import math
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.dataset as ds
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from staylens.plans import scratch
 from staylens.sources.schemas import TABLE_SCHEMAS
 from staylens.statements import standalone
 
@@ -114,3 +118,27 @@ def valid_probes(data_dir):
         for probe_id, (vector, k) in asked.items()
         if len(vector) == 24 and np.isfinite(vector).all() and vector.any() and (k is None or k > 0)
     }
+
+
+def moved_rows(rows):
+    """Compute the rows, and give the columns and the row count of each shuffle in their final plan."""
+    rows.collect()
+
+    def shuffles(plan):
+        if plan.nodeName() == "Exchange":
+            yield list(plan.schema().fieldNames()), plan.metrics().apply("shuffleRecordsWritten").value()
+        children = [plan.children().apply(at) for at in range(plan.children().size())]
+        for child in [plan.plan()] if plan.nodeName().endswith("QueryStage") else children:
+            yield from shuffles(child)
+
+    return list(shuffles(rows._jdf.queryExecution().executedPlan().executedPlan()))
+
+
+@contextmanager
+def scratch_tables(spark, folder):
+    """Keep scratch tables in a folder. The list then gets the columns and the row count of each."""
+    tables = []
+    with patch.object(scratch, "_shared_folder", lambda _: str(folder)):
+        yield tables
+    stored = (ds.dataset(path) for path in Path(folder).glob("staylens-*/rows"))
+    tables += [(table.schema.names, table.count_rows()) for table in stored]
