@@ -33,8 +33,8 @@ def personalized_search(spark: SparkSession, data_dir: str, k: int = RESULT_COUN
     """Reorder each search's 50 best hotels by what the traveller clicked before, and keep the best."""
     log, impressions, catalog = read_tables(spark, data_dir, "search_log", "impressions", "hotel_catalog")
     speller = Speller.of(read_table(spark, data_dir, "lexicon"))
-    shortlists = SearchEngine.of(in_country(catalog), speller, SHORTLIST).best_lists(log)
-    return personalize(shortlists, log, impressions, catalog, k)
+    wishes, shortlists = SearchEngine.of(in_country(catalog), speller, SHORTLIST).shared_lists(log)
+    return personalize(shortlists, log, impressions, catalog, k, wishes)
 
 
 def traveller_amenity_affinity(spark: SparkSession, data_dir: str) -> DataFrame:

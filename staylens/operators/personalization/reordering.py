@@ -1,15 +1,17 @@
 """Reordering a search's best hotels by the amenities of those that the traveller clicked before it."""
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions.listings import amenity_tests
-from staylens.functions.literals import or_zero
 from staylens.functions.masks import pack_bits
 from staylens.operators.catalog.records import current_records
 from staylens.operators.personalization.history import events, totals_before
+from staylens.plans.arrays import as_matrix
 from staylens.plans.joins import lookup
-from staylens.plans.ordering import explode_ranked, top_per_group
+from staylens.plans.ordering import explode_ranked
 from staylens.plans.scratch import materialize
 from staylens.plans.sizing import spread
 from staylens.sources.logs import distinct_impressions, distinct_searches
@@ -34,27 +36,61 @@ def _tastes(log: DataFrame, impressions: DataFrame, flagged: DataFrame) -> DataF
     return totals.select("search_id", F.array(*shares).alias("taste"))
 
 
+def _matches(tastes: pa.Array, flags: pa.Array) -> pa.Array:
+    """The Jaccard similarity of each taste with the amenity flags of each hotel on its list."""
+    row, bits = flags.value_parent_indices().to_numpy(), flags.flatten().to_numpy()
+    (shared, offered), liked = np.zeros((2, len(bits))), np.zeros(len(tastes))
+    for bit, shares in enumerate(as_matrix(tastes).T):
+        held = bits >> bit & 1
+        shared += shares[row] * held
+        offered += held
+        liked += shares
+    either = liked[row] + offered - shared
+    return pa.ListArray.from_arrays(flags.offsets, shared / np.where(either > 0, either, 1))
+
+
+def _reordered(k: int) -> Column:
+    """The `k` best of a row's `best` hotels once its `taste`, if it has one, is added to their scores."""
+
+    def rescored(hit: Column, match: Column) -> Column:
+        return hit.withField("cost", hit["cost"] - TASTE_POINTS * match)
+
+    taste = F.coalesce("taste", F.array_repeat(F.lit(0.0), len(FLAG_NAMES)))
+    matches = F.arrow_udf(_matches, "array<double>")(taste, F.col("best.flags"))
+    return F.slice(F.sort_array(F.zip_with("best", matches, rescored)), 1, k)
+
+
 def personalize(
-    shortlists: DataFrame, log: DataFrame, impressions: DataFrame, catalog: DataFrame, k: int
+    shortlists: DataFrame,
+    log: DataFrame,
+    impressions: DataFrame,
+    catalog: DataFrame,
+    k: int,
+    searches: DataFrame | None = None,
 ) -> DataFrame:
     """The `k` best hotels of each (search_id, best) shortlist once taste is added to their scores.
 
     The match with a taste is the Jaccard similarity of amenity sets, with shares in place of one set.
     Only clicks shown strictly before the search count; without any, the rule scores stay as they are.
+    Shortlists that many searches share may have another key, which `searches` gives for each search_id.
+    A search gets its copy of the list only after the last shuffle.
     """
     flags = pack_bits(amenity_tests("hotel_facilities").values()).alias("flags")
     flagged = materialize(spread(catalog, "line_no").select("line_no", "hotel_code", flags))
-    personalized = F.col("taste").isNotNull()
-    lists = spread(shortlists.join(_tastes(log, impressions, flagged), "search_id", "left"))
-    lists = lists.withColumn("best", F.when(personalized, F.col("best")).otherwise(F.slice("best", 1, k)))
-    hits = lookup(explode_ranked(lists, "best", "rule_place"), flagged.drop("hotel_code"), "line_no")
-
-    shares = [F.col("taste")[bit] for bit in range(len(FLAG_NAMES))]
-    shared = sum(share * F.bit_get("flags", F.lit(bit)) for bit, share in enumerate(shares))
-    match = or_zero(F.try_divide(shared, sum(shares) + F.bit_count("flags") - shared))
-    score = (F.col("score") + TASTE_POINTS * match).alias("score")
-    scored = hits.select(
-        "search_id", personalized.alias("personalized"), "line_no", "hotel_id", "rule_place", score
+    key = shortlists.drop("best").columns
+    hits = lookup(explode_ranked(shortlists, "best", "rule_place"), flagged.drop("hotel_code"), "line_no")
+    hit = F.struct((-F.col("score")).alias("cost"), "line_no", "rule_place", "hotel_id", "flags")
+    lists = hits.repartition(*key).groupBy(*key).agg(F.sort_array(F.collect_list(hit)).alias("best"))
+
+    searches = shortlists.select(*key).distinct() if searches is None else searches
+    asking = spread(searches.join(_tastes(log, impressions, flagged), "search_id", "left"))
+    chosen = lookup(asking, lists, key).select(
+        "search_id", F.col("taste").isNotNull().alias("personalized"), F.posexplode(_reordered(k))
+    )
+    return chosen.select(
+        "search_id",
+        (F.col("pos") + 1).alias("place"),
+        "personalized",
+        *(f"col.{name}" for name in ("line_no", "hotel_id", "rule_place")),
+        (0.0 - F.col("col.cost")).alias("score"),
     )
-    best = top_per_group(scored, ["search_id"], [F.desc("score"), "line_no"], k)
-    return best.select("search_id", "place", *scored.columns[1:])
