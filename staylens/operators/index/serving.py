@@ -1,6 +1,7 @@
 """Answering searches from the stored index, without going back to the tables it was built from.
 
 Hits are found in the index's narrow tables. Full documents are read last, from the hits' buckets alone.
+Both happen once per distinct wish, and the searches get their copies only after the last shuffle.
 """
 
 import logging
@@ -8,10 +9,11 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staylens.functions.text import or_blank
 from staylens.operators.catalog.dictionaries import with_city_words
 from staylens.operators.index.documents import SHOWN_FIELDS
 from staylens.operators.index.stored import IndexNotFound, SearchIndex, build_index, document_offers
-from staylens.operators.search.rules import ANYWHERE, RESULT_COUNT, best_per_search, search_wishes
+from staylens.operators.search.rules import ANYWHERE, RESULT_COUNT, WISH, best_answers, search_wishes
 from staylens.operators.tagging.matching import speller_knowing
 from staylens.operators.tagging.ranking import best_by_tags
 from staylens.operators.tagging.rules import RuleBook
@@ -57,19 +59,25 @@ def _open_or_improvise(log: DataFrame, location: str, fallback_listings: DataFra
     return SearchIndex.open(spark, improvised)
 
 
-def _hits_from_shortlists(parsed: DataFrame, index: SearchIndex, k: int) -> DataFrame:
+def _hits_from_shortlists(parsed: DataFrame, index: SearchIndex, k: int) -> tuple[DataFrame, DataFrame]:
+    """The searches with their wish, and the hits of each distinct wish."""
     wishes = search_wishes(parsed, *READING)
     named = among(wishes.select(F.lower("destination").alias("city")), "city")
     kinds = materialize(index.shortlists(k).where(named | (F.col("city") == ANYWHERE)))
-    return explode_ranked(best_per_search(wishes, kinds, k), "best")
+    return wishes, explode_ranked(best_answers(wishes, kinds, k), "best")
 
 
-def _hits_by_rules(parsed: DataFrame, index: SearchIndex, book: RuleBook, k: int) -> DataFrame:
+def _hits_by_rules(
+    parsed: DataFrame, index: SearchIndex, book: RuleBook, k: int
+) -> tuple[DataFrame, DataFrame]:
+    """`_hits_from_shortlists` for an index whose amenities are rules."""
     parsed = materialize(parsed)
     wanted = book.tags(parsed, "search_id", "corrected").withColumnRenamed("tags", "wanted")
     shown = F.when(F.size("wanted") > 0, F.col("wanted"))
-    searches = materialize(parsed.join(wanted, "search_id").withColumn("wanted_amenities", shown))
-    return best_by_tags(searches, document_offers(index.serving(searches)), k).join(searches, "search_id")
+    searches = parsed.join(wanted, "search_id").withColumn("wanted_amenities", shown)
+    searches = materialize(searches.withColumn("scope", or_blank("destination")))
+    firsts = materialize(searches.groupBy(*WISH, "destination").agg(F.min("search_id").alias("search_id")))
+    return searches, best_by_tags(firsts, document_offers(index.serving(firsts)), k).join(firsts, "search_id")
 
 
 def search_responses(
@@ -94,9 +102,10 @@ def search_responses(
     parsed = parsed_searches(located, "corrected").withColumnRenamed("amenities", "wanted_amenities")
     parsed = with_budget_tier(materialize(parsed), registry, F.lit(True))
 
-    hits = _hits_by_rules(parsed, index, book, k) if book else _hits_from_shortlists(parsed, index, k)
-    hits = hits.select("search_id", "place", *READING, "score", "hotel_id.*")
-    return _with_documents(hits, index).select("search_id", "place", *READING, "score", *SHOWN_FIELDS)
+    wishes, hits = _hits_by_rules(parsed, index, book, k) if book else _hits_from_shortlists(parsed, index, k)
+    answers = _with_documents(hits.select(*WISH, "place", "score", "hotel_id.*"), index)
+    responses = salted_join(wishes, answers, WISH, "inner")
+    return responses.select("search_id", "place", *READING, "score", *SHOWN_FIELDS)
 
 
 def nearest_documents(probes: DataFrame, location: str, recall: float = TARGET_RECALL) -> DataFrame:
