@@ -16,7 +16,7 @@ from staylens.functions.literals import constant, or_zero
 from staylens.operators.understanding.tfidf import VOCABULARY_SIZE, fit_vocabulary, raw_weight
 from staylens.plans.arrays import as_lists, as_sparse_vectors
 from staylens.plans.scratch import materialize
-from staylens.plans.sizing import in_training_tasks
+from staylens.plans.sizing import on_training_cores
 from staylens.sources import files
 
 logger = logging.getLogger(__name__)
@@ -80,7 +80,7 @@ class TextClassifier:
         terms = vocabulary["term"].to_pylist()
         coefficients, intercepts = np.zeros((len(terms), classes)), np.full(classes, UNSEEN_CLASS)
         if terms:
-            rows = in_training_tasks(materialize(_training_rows(counts, key, vocabulary)))
+            rows = on_training_cores(materialize(_training_rows(counts, key, vocabulary)))
             weight = constant(list(class_weights or [1] * classes), "array<double>")[F.col("label")]
             trainer = LogisticRegression(
                 family="multinomial",

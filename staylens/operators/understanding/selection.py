@@ -20,7 +20,7 @@ from staylens.operators.understanding.text_features import TermWeights
 from staylens.plans.ordering import numbered
 from staylens.plans.parallel import side_by_side
 from staylens.plans.scratch import materialize
-from staylens.plans.sizing import in_training_tasks
+from staylens.plans.sizing import on_training_cores
 from staylens.sources.registry import ModelRegistry
 from staylens.vocabulary import SEED
 
@@ -38,6 +38,18 @@ def _classifier(training: DataFrame, setting: Setting) -> Estimator | Transforme
     return LogisticRegression(family="multinomial", maxIter=ITERATIONS, tol=TOLERANCE, **penalty)
 
 
+def _fitted(weighed: DataFrame, setting: Setting) -> Transformer:
+    """The `_classifier`, fitted on stored rows with `features`."""
+    return Pipeline(stages=[_classifier(weighed, setting)]).fit(on_training_cores(weighed)).stages[0]
+
+
+def fit_pipeline(training: DataFrame, setting: Setting) -> PipelineModel:
+    """Text features and classifier as one model. The texts are weighed once, on all cores, and stored."""
+    features = TermWeights(vocabSize=setting.vocabulary_size).fit(training)
+    weighed = materialize(features.transform(training.select("text", "label")).drop("text"))
+    return PipelineModel([features, _fitted(weighed, setting)])
+
+
 def _predicted() -> Column:
     return F.col("prediction").cast("int").alias("predicted")
 
@@ -56,8 +68,7 @@ def _trials(dealt: DataFrame, part_no: int, settings: Sequence[Setting]) -> Data
     in_part, trials = F.col("part_no") == part_no, []
 
     def try_out(weighed: DataFrame, setting_no: int, setting: Setting) -> DataFrame:
-        others = in_training_tasks(weighed.where(~in_part))
-        model = Pipeline(stages=[_classifier(others, setting)]).fit(others)
+        model = _fitted(weighed.where(~in_part), setting)
         return model.transform(weighed.where(in_part)).select(
             "text_id", F.lit(setting_no).alias("setting_no"), _predicted()
         )
@@ -102,8 +113,7 @@ def select_budget_model(
     is_right = (F.col("trial_predictions")[at] == F.col("label") for at in range(len(settings)))
     accuracies = tried.agg(*(F.avg(right.cast("int")) for right in is_right)).first()
     best = max(range(len(settings)), key=lambda at: accuracies[at] or 0)
-    stages = [TermWeights(vocabSize=settings[best].vocabulary_size), _classifier(training, settings[best])]
-    winner = Pipeline(stages=stages).fit(in_training_tasks(training))
+    winner = fit_pipeline(training, settings[best])
 
     def measure(folder: str) -> dict[str, float | None]:
         tested = PipelineModel.load(f"{folder}/pipeline").transform(split.where("fold = 'test'"))
