@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 from staylens.functions.chance import below
 from staylens.functions.literals import or_zero
 from staylens.functions.text import match_key, or_blank
-from staylens.plans.sizing import limit, task_count
+from staylens.plans.sizing import limit
 from staylens.vocabulary import SEED
 
 MIN_BUCKETS = 16
 
 
 def in_city_buckets(rows: DataFrame, listings: DataFrame) -> DataFrame:
-    """Add `bucket` to rows made one to one from the `listings`, and bring each bucket into one task."""
+    """Add `bucket` to rows made one to one from the `listings`, and give each bucket a task of its own."""
     total = listings.count()
     buckets = max(math.ceil(total / limit(listings, "bucketRows")), MIN_BUCKETS)
     town = or_blank(match_key("city_name")).alias("town")
@@ -30,4 +30,4 @@ def in_city_buckets(rows: DataFrame, listings: DataFrame) -> DataFrame:
     part = or_zero(below(F.col("parts"), "part", SEED, "line_no"))
     bucket = ((below(buckets, "bucket", SEED, "town") + part) % buckets).cast("int")
     placed = rows.select("*", town).join(large, "town", "left").select(*rows.columns, bucket.alias("bucket"))
-    return placed.repartition(task_count(listings), "bucket")
+    return placed.repartitionById(buckets, "bucket")
