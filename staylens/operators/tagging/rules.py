@@ -6,27 +6,33 @@ A row of (rule, kind, phrase) says that a text shows the rule if it holds the ph
     substring   anywhere in the lower-cased text, even inside a word
     pattern     as a Java regular expression, in the lower-cased text
 
-Rules of words are joined to the texts, so there may be any number. The other two kinds must be tried on every
-text one by one, and are compiled into the scan.
+Rules of words are sent to the texts if they are few and joined to them if not, so there may be any number.
+The other two kinds must be tried on every text one by one, and are compiled into the scan.
 """
 
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.errors import IllegalArgumentException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from staylens.functions.listings import flag_regex
-from staylens.functions.text import as_whole_words, find_all, normalized
+from staylens.functions.text import as_whole_words, ascii_forms, find_all, normalized, or_blank
 from staylens.plans.joins import lookup
 from staylens.plans.scratch import materialize
-from staylens.plans.sizing import spread
+from staylens.plans.sizing import fits_broadcast, spread
 from staylens.vocabulary import FLAG_PATTERNS, LISTING_KEYWORDS, SEARCH_PHRASES
 
 RULE_SCHEMA = "rule string, kind string, phrase string"
 SCANNED_KINDS = ("substring", "pattern")
 MAX_SCANNED_PHRASES = 2_000
+WORD = "[a-z0-9]+"
 # The catalogue columns in which rules are looked for, unless a job is told otherwise.
 LISTING_TEXTS = ("hotel_facilities", "description")
 
@@ -64,7 +70,14 @@ def read_rules(spark: SparkSession, path: str, file_format: str = "parquet") ->
 
 
 def _words(text: Column | str) -> Column:
-    return find_all(F.lower(normalized(text)), "[a-z0-9]+")
+    return find_all(F.lower(normalized(text)), WORD)
+
+
+def _batch_words(forms: Mapping[str, str], lowered: pa.Array) -> pa.ListArray:
+    """`_words` for lower-cased texts and the `ascii_forms`, at a fraction of the cost for long texts."""
+    unusual, word = re.compile("[^ -~]"), re.compile(WORD)
+    plain = (unusual.sub(lambda found: forms.get(found[0], ""), text) for text in lowered.to_pylist())
+    return pa.array((word.findall(text.lower()) for text in plain), pa.list_(pa.string()), size=len(lowered))
 
 
 def _check_pattern(spark: SparkSession, rule: str, pattern: str) -> None:
@@ -74,6 +87,26 @@ def _check_pattern(spark: SparkSession, rule: str, pattern: str) -> None:
         raise ValueError(f"The rule {rule} has a faulty pattern: {pattern}") from fault
 
 
+def _rules_shown(phrases: pa.RecordBatch, texts: pa.ListArray) -> pa.ListArray:
+    """For each list of words, the `rules` of the different phrases of `words` that it holds."""
+    said, text = texts.flatten().dictionary_encode(), texts.value_parent_indices().to_numpy()
+    codes, ends = said.indices.to_numpy(), texts.value_lengths().to_numpy().cumsum()[text]
+    lengths, spelled = phrases["words"].value_lengths().to_numpy(), pc.binary_join(phrases["words"], " ")
+    first_words, found = pc.list_element(phrases["words"], 0), []
+    for length in np.unique(lengths).tolist():
+        opens = pc.is_in(said.dictionary, first_words.filter(lengths == length))
+        starts = np.flatnonzero(opens.to_numpy(zero_copy_only=False)[codes])
+        starts = starts[starts + length <= ends[starts]]
+        words = (said.dictionary.take(codes[starts + at]) for at in range(length))
+        phrase = pc.index_in(pc.binary_join_element_wise(*words, " "), spelled).fill_null(-1).to_numpy()
+        found.append((text[starts] * len(phrases) + phrase)[phrase >= 0])
+    text, phrase = np.divmod(np.unique(np.concatenate(found)), len(phrases))
+    rules = phrases["rules"].take(phrase)
+    return pa.ListArray.from_arrays(
+        rules.offsets.take(np.searchsorted(text, np.arange(len(texts) + 1))), rules.flatten()
+    )
+
+
 @dataclass(frozen=True)
 class RuleBook:
     """A rule table prepared for matching.
@@ -113,6 +146,21 @@ class RuleBook:
             return words.union(words.sparkSession.tvf.explode(_words(F.lit(substrings))))
         return words
 
+    def _sent(self, texts: DataFrame, key: str) -> DataFrame:
+        """The phrases, which the caller has measured, go to the texts, and a text stays one row."""
+        grouped = self.phrases.groupBy("words").agg(F.collect_list("rule").alias("rules"))
+        phrases = texts.sparkSession.sparkContext.broadcast(grouped.toArrow().combine_chunks())
+        forms = ascii_forms()
+
+        def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            (known,) = phrases.value.to_batches()
+            for batch in batches:
+                shown = _rules_shown(known, _batch_words(forms, batch[1]))
+                yield pa.record_batch([batch[0], shown], [key, "rules"])
+
+        schema = StructType([texts.schema[key], grouped.schema["rules"]])
+        return texts.select(key, F.lower(or_blank("text"))).mapInArrow(match, schema)
+
     def _joined(self, texts: DataFrame, key: str) -> DataFrame:
         """Only the places where some phrase opens are followed up, once for each of its lengths."""
         places = (
@@ -122,14 +170,14 @@ class RuleBook:
         )
         stretches = lookup(places, self.openings, "first_word")
         stretches = stretches.select(key, F.slice("ahead", 1, "length").alias("words"))
-        return lookup(stretches, self.phrases, "words").select(key, "rule")
+        return lookup(stretches, self.phrases, "words").select(key, F.array("rule").alias("rules"))
 
     def _scanned(self, texts: DataFrame, key: str) -> DataFrame:
         text = F.col("text")
         tests = {"substring": text.contains, "pattern": text.rlike}
         shown = F.array(*(F.when(tests[kind](phrase), rule) for rule, kind, phrase in self.scanned))
         lowered = texts.withColumn("text", F.lower("text"))
-        return lowered.select(key, F.explode(F.array_compact(shown.cast("array<string>"))).alias("rule"))
+        return lowered.select(key, F.array_compact(shown.cast("array<string>")).alias("rules"))
 
     def tags(self, rows: DataFrame, key: str, *text_columns: str) -> DataFrame:
         """(key, tags): the rules that any of the texts under a key shows, sorted; empty if there is none.
@@ -137,12 +185,14 @@ class RuleBook:
         A phrase never reaches from one text into the next, and a null text shows nothing.
         """
         texts = rows.select(key, F.explode(F.array(*text_columns)).alias("text"))
-        found = rows.select(key, F.lit(None).cast("string").alias("rule"))
+        found = rows.select(key, F.array().cast("array<string>").alias("rules"))
         if self.longest:
-            found = found.union(self._joined(texts, key))
+            match = self._sent if fits_broadcast(self.phrases) else self._joined
+            found = found.union(match(texts, key))
         if self.scanned:
             found = found.union(self._scanned(texts, key))
-        return found.groupBy(key).agg(F.sort_array(F.collect_set("rule")).alias("tags"))
+        shown = F.array_distinct(F.flatten(F.collect_set("rules")))
+        return found.groupBy(key).agg(F.sort_array(shown).alias("tags"))
 
     def listing_tags(self, listings: DataFrame, texts: Sequence[str] = LISTING_TEXTS) -> DataFrame:
         """(line_no, tags) for the listings of a catalogue."""
