@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from staylens.functions.literals import constant, or_zero
-from staylens.operators.understanding.tfidf import VOCABULARY_SIZE, fit_vocabulary, raw_weight
+from staylens.operators.understanding.tfidf import VOCABULARY_SIZE, by_document, fit_vocabulary, raw_weight
 from staylens.plans.arrays import as_lists, as_sparse_vectors
 from staylens.plans.scratch import materialize
 from staylens.plans.sizing import on_training_cores
@@ -31,13 +31,18 @@ PENALTY = 0.005
 UNSEEN_CLASS = -1e9
 
 
-def _training_rows(counts: DataFrame, key: str, vocabulary: pa.Table) -> DataFrame:
-    """(label, features) per document: its TF-IDF weights as a sparse Spark ML vector of unit length."""
+def _training_rows(counts: DataFrame, key: str, vocabulary: pa.Table, documents: int) -> DataFrame:
+    """(label, features) per document: its TF-IDF weights as a sparse Spark ML vector of unit length.
+
+    Gathering sorts all terms of a task. Stored counts pack so well that one split holds a great many, so
+    they are dealt into bounded tasks first.
+    """
     size = len(vocabulary)
     positions = vocabulary.append_column("position", pa.array(range(size), pa.int32()))
-    known = counts.join(F.broadcast(counts.sparkSession.createDataFrame(positions)), "term")
+    placed = by_document(counts, key, documents)
+    known = placed.join(F.broadcast(counts.sparkSession.createDataFrame(positions)), "term")
     entries = F.sort_array(F.collect_list(F.struct("position", raw_weight())))
-    documents = known.groupBy(key, "label").agg(entries.alias("entries")).drop(key)
+    gathered = known.groupBy(key, "label").agg(entries.alias("entries")).drop(key)
 
     def as_vectors(batch: pa.RecordBatch) -> pa.RecordBatch:
         row, offsets = batch["entries"].value_parent_indices().to_numpy(), batch["entries"].offsets
@@ -47,7 +52,7 @@ def _training_rows(counts: DataFrame, key: str, vocabulary: pa.Table) -> DataFra
         return pa.record_batch({"label": batch["label"], "features": vectors})
 
     schema = StructType([counts.schema["label"], StructField("features", VectorUDT())])
-    return documents.mapInArrow(lambda batches: map(as_vectors, batches), schema)
+    return gathered.mapInArrow(lambda batches: map(as_vectors, batches), schema)
 
 
 @dataclass(frozen=True)
@@ -80,7 +85,7 @@ class TextClassifier:
         terms = vocabulary["term"].to_pylist()
         coefficients, intercepts = np.zeros((len(terms), classes)), np.full(classes, UNSEEN_CLASS)
         if terms:
-            rows = on_training_cores(materialize(_training_rows(counts, key, vocabulary)))
+            rows = on_training_cores(materialize(_training_rows(counts, key, vocabulary, documents)))
             weight = constant(list(class_weights or [1] * classes), "array<double>")[F.col("label")]
             trainer = LogisticRegression(
                 family="multinomial",
