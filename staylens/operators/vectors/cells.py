@@ -11,6 +11,7 @@ goes only a share of the distance, the index's `reach`, which is measured when t
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -23,14 +24,16 @@ from staylens.functions.chance import below, ticket
 from staylens.functions.literals import constant
 from staylens.operators.vectors.kmeans import closest, closest_centre, direction_sums, divide
 from staylens.operators.vectors.matching import (
+    LISTED,
     NO_MATCHES,
+    PACKED,
     TIE_WIDTH,
+    Format,
     Matches,
-    as_hits,
     candidate_matches,
     contending,
     leading,
-    merge_hits,
+    merge_packed,
     search_few_queries,
     unit_vectors,
     without_surplus_copies,
@@ -125,7 +128,7 @@ def _cell_centres(district: pa.Table) -> np.ndarray:
     return unit_vectors(district.filter(district["item_id"].is_null()).sort_by("cell"))
 
 
-def search_district(reach: float, queries: pa.Table, district: pa.Table) -> pa.Table:
+def search_district(reach: float, emit: Callable, queries: pa.Table, district: pa.Table) -> pa.Table:
     """Search each query's nearest cells that hold its `candidates`, then the other cells in reach.
 
     Hits below a query's `bar` are left out, as it has enough better ones elsewhere.
@@ -155,12 +158,14 @@ def search_district(reach: float, queries: pa.Table, district: pa.Table) -> pa.T
         floors[full] = np.maximum(floors[full], cosine[counts.cumsum()[full] - 1])
         bars, further = block["bar"].to_numpy(), _in_reach(borders, floors, reach) & ~nearest
         found = tuple(values[cosine >= bars[row] - TIE_WIDTH] for values in found)
-        return as_hits(block, visit(further, found, np.maximum(floors, bars)))
+        return emit(block, visit(further, found, np.maximum(floors, bars)))
 
     return pa.concat_tables(map(answer, queries.to_batches(QUERIES_PER_BLOCK)))
 
 
-def search_districts(visits: DataFrame, rows: DataFrame, reach: float, widest: int, width: int) -> DataFrame:
+def search_districts(
+    visits: DataFrame, rows: DataFrame, reach: float, widest: int, width: int, form: Format = LISTED
+) -> DataFrame:
     """The hits of each visit to a `district`, the `widest` of which has so many vectors of this `width`.
 
     A district travels once per lane of queries, so lanes grow with the districts and with their vectors.
@@ -170,8 +175,9 @@ def search_districts(visits: DataFrame, rows: DataFrame, reach: float, widest: i
         lane_rows=min(widest * width // VALUES_PER_VISIT, MAX_LANE_ROWS),
         task_rows=min(2 * TILES_PER_TASK * widest, VALUES_PER_TASK // width),
     )
-    search = partial(search_district, reach)
-    return search_in_tiles(visits, rows.drop("region"), "district", search, whole=True, **sizes)
+    emit, schema = form
+    search, items = partial(search_district, reach, emit), rows.drop("region")
+    return search_in_tiles(visits, items, "district", search, whole=True, schema=schema, **sizes)
 
 
 def least_reach(
@@ -289,11 +295,11 @@ class CellIndex:
         return further("vector", "region", "floor", "candidates")
 
     def _visit(self, visits: DataFrame) -> DataFrame:
-        """The hits of each visit in every district of its `region`."""
+        """The packed hits of each visit in every district of its `region`."""
         district = F.explode(_districts_of("region", self.first_districts)).alias("district")
         asking = visits.select("query_id", "vector", "k", "floor", "bar", "candidates", district)
         widest = int((self.sizes / np.diff(self.first_districts)).max())
-        return search_districts(asking, self.rows, self.reach, widest, self.regions.shape[1])
+        return search_districts(asking, self.rows, self.reach, widest, self.regions.shape[1], PACKED)
 
     def search(self, queries: DataFrame, candidates: Column | int = 0) -> DataFrame:
         """(query_id, hits) for (query_id, vector, k); each query sees at least `candidates` items."""
@@ -310,20 +316,25 @@ class CellIndex:
             F.lit(-np.inf).alias("bar"),
         )
         homed = materialize(homed)
-        at_home = merge_hits(self._visit(homed), homed, self.depth)
-        floor = F.coalesce(F.try_element_at("hits", "k")["score"], "floor")
-        routed = homed.join(at_home, "query_id", "left").withColumn("floor", floor)
-        routed = materialize(routed.withColumn("further", self._further_regions()))
+        at_home, divided = self._visit(homed), self.first_districts[-1] > len(self.regions)
+        # The hits wait in a table of their own for the next merge. Routing needs only the last one's score.
+        found = materialize(merge_packed(at_home, PACKED) if divided else at_home)
+
+        def raised(own: DataFrame, name: str, hits: DataFrame) -> DataFrame:
+            scored = own.join(hits.select("query_id", "last"), "query_id", "left")
+            return scored.withColumn(name, F.coalesce("last", "floor")).drop("last")
+
+        routed = materialize(raised(homed, "floor", found).withColumn("further", self._further_regions()))
         unseen = F.col("candidates") - constant(self.sizes.tolist(), "array<bigint>")[F.col("region")]
 
-        def after_visiting(own: DataFrame, regions: Column) -> DataFrame:
+        def after_visiting(own: DataFrame, regions: Column, hits: DataFrame, form: Format) -> DataFrame:
             away = self._visit(own.withColumn("candidates", unseen).withColumn("region", F.explode(regions)))
-            return merge_hits(away.unionByName(own.select("query_id", "hits").dropna()), homed, self.depth)
+            return merge_packed(away.unionByName(hits), form)
 
         # Every region would return up to k hits. Those of a first few set a bar that the others seldom clear.
         if (visits := routed.agg(F.avg(F.size("further"))).first()[0] or 0) > MANY_REGIONS:
             first = math.ceil(math.sqrt(visits))
-            so_far = after_visiting(routed, F.slice("further", 1, first))
-            left = {"further": F.slice("further", first + 1, len(self.regions)), "bar": floor}
-            routed = materialize(routed.drop("hits").join(so_far, "query_id", "left").withColumns(left))
-        return after_visiting(routed, F.col("further"))
+            found = materialize(after_visiting(routed, F.slice("further", 1, first), found, PACKED))
+            left = F.slice("further", first + 1, len(self.regions))
+            routed = materialize(raised(routed, "bar", found).withColumn("further", left))
+        return after_visiting(routed, F.col("further"), found, LISTED)

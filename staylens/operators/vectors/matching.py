@@ -5,14 +5,15 @@ all vectors must be valid. Results are (query_id, hits), best first: by cosine r
 decimals, then by item id. Cosines exist only as blocks of a matrix product inside a task.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylens.plans.arrays import as_matrix, row_blocks, unit_rows
+from staylens.plans.arrays import as_matrix, row_blocks, unit_rows, whole_groups
 from staylens.plans.ordering import merge_ranked, top_per_group
 from staylens.plans.sizing import spread
 from staylens.plans.tiles import HITS_SCHEMA, hits_table, search_in_tiles
@@ -26,6 +27,11 @@ Rows = pa.Table | pa.RecordBatch
 Matches = tuple[np.ndarray, np.ndarray, np.ndarray]
 NO_MATCHES = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
 
+# Hits that are still to be merged travel as one string of these records, which Spark copies in one piece.
+PACKED_HIT = np.dtype([("item_id", "<i8"), ("score", "<f8")])
+# `last` is the score of the k-th hit; null if there are fewer.
+PACKED_SCHEMA = "query_id bigint, k bigint, last double, hits binary"
+
 
 def unit_vectors(rows: Rows) -> np.ndarray:
     """The `vector` column as a matrix of unit rows."""
@@ -35,9 +41,15 @@ def unit_vectors(rows: Rows) -> np.ndarray:
 def leading(parts: list[Matches], wanted: np.ndarray) -> Matches:
     """Each query's best matches in order, as many as it wants."""
     row, item, cosine = map(np.concatenate, zip(*parts, strict=True))
-    order = np.lexsort((item, -np.round(cosine, COSINE_DECIMALS), row))
-    row = row[order]
-    kept = np.arange(len(row)) - np.searchsorted(row, row) < wanted[row]
+    # Rounded cosines span fewer than 2**32 steps, so one number orders all matches but the tied ones.
+    standing = (row.astype(np.int64) << 32) - np.rint(cosine * 10**COSINE_DECIMALS).astype(np.int64)
+    order = standing.argsort()
+    level = np.diff(standing[order]) == 0
+    if level.any():
+        tied = np.append(level, False) | np.append(False, level)
+        order[tied] = order[tied][np.lexsort((item[order[tied]], standing[order[tied]]))]
+    row, counts = row[order], np.bincount(row, minlength=len(wanted))
+    kept = np.arange(len(row)) < (counts.cumsum() - counts + wanted)[row]
     return row[kept], item[order[kept]], cosine[order[kept]]
 
 
@@ -87,6 +99,45 @@ def as_hits(queries: Rows, matches: Matches) -> pa.Table:
     return hits_table(queries["query_id"], counts, item, cosine, COSINE_DECIMALS)
 
 
+def as_packed(queries: Rows, matches: Matches) -> pa.Table:
+    """`as_hits` as rows of `PACKED_SCHEMA`."""
+    row, item, cosine = matches
+    records = np.empty(len(row), PACKED_HIT)
+    records["item_id"], records["score"] = item, cosine
+    found, counts = np.unique(row, return_counts=True)
+    ends, wanted = counts.cumsum(), queries["k"].to_numpy()[found].astype(np.int64)
+    buffers = [None, pa.py_buffer(np.append(0, ends) * PACKED_HIT.itemsize), pa.py_buffer(records.tobytes())]
+    return pa.table(
+        {
+            "query_id": queries["query_id"].take(found),
+            "k": wanted,
+            "last": pa.array(cosine[ends - 1], mask=counts < wanted),
+            "hits": pa.Array.from_buffers(pa.large_binary(), len(found), buffers).cast(pa.binary()),
+        }
+    )
+
+
+Format = tuple[Callable[[Rows, Matches], pa.Table], str]
+# The two forms of hits, each as the function that makes its rows and their schema.
+LISTED, PACKED = (as_hits, HITS_SCHEMA), (as_packed, PACKED_SCHEMA)
+
+
+def merge_packed(partials: DataFrame, form: Format) -> DataFrame:
+    """Merge the rows of `PACKED_SCHEMA` that several tasks found per query into one row of this form."""
+    emit, schema = form
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in whole_groups(batches, "query_id"):
+            _, first, query = np.unique(rows["query_id"].to_numpy(), return_index=True, return_inverse=True)
+            queries = rows.select(["query_id", "k"]).take(first)
+            records = np.frombuffer(b"".join(rows["hits"].to_numpy()), PACKED_HIT)
+            row = query.repeat(pc.binary_length(rows["hits"]).to_numpy() // PACKED_HIT.itemsize)
+            best = leading([(row, records["item_id"], records["score"])], queries["k"].to_numpy())
+            yield from emit(queries, best).to_batches()
+
+    return partials.repartition("query_id").sortWithinPartitions("query_id").mapInArrow(merge, schema)
+
+
 def _best_hits(queries: Rows, items: Rows) -> pa.Table:
     return as_hits(queries, _match_rows(queries, items))
 
